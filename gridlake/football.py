@@ -17,6 +17,8 @@ LINEBACKERS = ["OLB", "ILB", "MLB", "LB"]
 SAFETIES = ["SS", "FS"]
 CORNERBACKS = ["CB"]
 DEFENDERS = LINEBACKERS + SAFETIES + CORNERBACKS
+# Defensive backs whose code is too vague for any of the groups.
+UNGROUPED_BACKS = ["DB", "S"]
 QUARTERBACK = "QB"
 TIGHT_END = "TE"
 WIDE_RECEIVER = "WR"

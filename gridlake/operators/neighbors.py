@@ -75,15 +75,14 @@ def _split(crowded: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
         "vector",
         F.xxhash64("cell").alias("next_cell"),
     )
-    pivots = crowded.where(F.pmod(draw, size) < pivot_count).select(
-        F.col("cell").alias("pivot_cell"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("pivot_slice"),
-        "vector",
-        draw.alias("next_cell"),
+    pivots = (
+        crowded.where(F.pmod(draw, size) < pivot_count)
+        .select("cell", F.explode(F.sequence(F.lit(0), slices - 1)), "vector", draw)
+        .toDF("cell", "slice", "vector", "next_cell")
     )
     return (
         points.groupBy("cell", "slice")
-        .cogroup(pivots.groupBy("pivot_cell", "pivot_slice"))
+        .cogroup(pivots.groupBy("cell", "slice"))
         .applyInArrow(join_pivots, crowded.select("id", "vector", "cell").schema)
     )
 
