@@ -25,6 +25,7 @@ MAX_CELL_POINTS = 2048
 _MAX_PIVOTS = 1024
 _POINTS_PER_SLICE = 50_000
 _ROWS_PER_BLOCK = 256
+_TIE_WIDTH = 1e-12
 # Cells vary in size, so they are aimed this many times below the limit.
 _SIZE_MARGIN = 4
 
@@ -34,21 +35,23 @@ def _vectors(points: pa.Table) -> np.ndarray:
     return values.reshape(points.num_rows, -1)
 
 
-def _closest(points: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _closest(
+    points: np.ndarray, targets: np.ndarray, count: int, spread_ties: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs that link each point to its ``count`` nearest targets.
 
-    Each block of points sees the targets in another order, which spreads ties among them.
+    With ``spread_ties`` each point chooses at random among targets that are equally near.
     """
     count = min(count, len(targets))
-    shuffler = np.random.default_rng(len(points))
+    half_norms = (targets**2).sum(axis=1) / 2
+    noise = np.random.default_rng(len(points))
     chosen = []
     for start in range(0, len(points), _ROWS_PER_BLOCK):
-        order = shuffler.permutation(len(targets))
-        shuffled = targets[order]
-        block = points[start : start + _ROWS_PER_BLOCK]
-        scores = (shuffled**2).sum(axis=1) / 2 - block @ shuffled.T
-        chosen.append(order[np.argpartition(scores, count - 1, axis=1)[:, :count]])
-    return np.repeat(np.arange(len(points)), count), np.concatenate(chosen).ravel()
+        scores = half_norms - points[start : start + _ROWS_PER_BLOCK] @ targets.T
+        if spread_ties:
+            scores += noise.random(scores.shape) * _TIE_WIDTH * (1 + np.abs(scores))
+        chosen.append(np.argpartition(scores, count - 1, axis=1)[:, :count].flatten())
+    return np.repeat(np.arange(len(points)), count), np.concatenate(chosen)
 
 
 def _split(crowded: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
@@ -61,7 +64,7 @@ def _split(crowded: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
         members = points.select(["id", "vector"])
         if not points.num_rows or not pivots.num_rows:
             return members.append_column("cell", points["next_cell"])
-        rows, nearest = _closest(_vectors(points), _vectors(pivots), overlap)
+        rows, nearest = _closest(_vectors(points), _vectors(pivots), overlap, spread_ties=True)
         return members.take(rows).append_column("cell", pivots["next_cell"].take(nearest))
 
     size = F.col("size")

@@ -11,20 +11,25 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The library does not depend on these settings and works in any session.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split a hot join key even where that costs the next step its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression slows down building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session in UTC. Without ``master`` it runs wherever ``spark-submit`` puts it.
-
-    The library does not depend on these settings and works in any session.
-    """
-    builder = (
-        SparkSession.builder.appName("gridlake")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    """A session for the jobs. Without ``master`` it runs wherever ``spark-submit`` puts it."""
+    builder = SparkSession.builder.appName("gridlake")
+    builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
