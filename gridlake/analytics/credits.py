@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridlake.football import COMPLETE, PLAY_KEY, SACK, TRACK_KEY
 from gridlake.functions.identity import short_name
 from gridlake.functions.plays import has_result
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.tables.frames import first_frames
 
 # As in "A.Passer sacked for -7 yards (C.One; D.Two)."
@@ -20,12 +20,12 @@ def _players_by_short_name(tracking: DataFrame) -> DataFrame:
     )
 
 
-def sack_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def sack_credits(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's sacks, a shared one split evenly among all who are named.
 
     A name that fits no player on the field, or several, credits nobody.
     """
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     unambiguous = (
         _players_by_short_name(season.tracking)
         .groupBy(*PLAY_KEY, "name")
@@ -46,9 +46,9 @@ def sack_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reception_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def reception_credits(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's catches and receiving yards. A catch that two players fit credits neither."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     as_receiver = F.concat(F.lit(" to "), "name", F.lit(" for "))
     return (
         _players_by_short_name(season.tracking)

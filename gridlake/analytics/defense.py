@@ -16,7 +16,7 @@ from gridlake.functions.plays import (
 )
 from gridlake.operators.numbering import ranked
 from gridlake.operators.reduce import union_all
-from gridlake.sources.season import Season, read_season
+from gridlake.sources.season import Season, Source, read_season
 from gridlake.storage import materialize
 from gridlake.tables.participation import player_plays, scheduled_plays
 from gridlake.tables.roster import roster
@@ -57,17 +57,17 @@ def rank_sack_presence(
     return leaderboard(totals, roster_rows, "sack_plays", top)
 
 
-def sack_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def sack_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all defenders by the sacks they were on the field for, whoever made them."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     defenders = player_plays(season, "position").where(has_position(*DEFENDERS))
     return rank_sack_presence([defenders], roster(season))
 
 
-def pass_rush_efficiency(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
+def pass_rush_efficiency(spark: SparkSession, source: Source, top: int | None = None) -> DataFrame:
     """Rank teams by their sacks per passing play defended."""
     totals = (
-        _defended_plays(read_season(spark, data_dir))
+        _defended_plays(read_season(spark, source))
         .groupBy("team")
         .agg(F.count("*").alias("plays_defended"), count_results(SACK).alias("sacks"))
         .withColumn("sack_rate", F.col("sacks") / F.col("plays_defended"))
@@ -75,7 +75,7 @@ def pass_rush_efficiency(spark: SparkSession, data_dir: str, top: int | None = N
     return ranked(totals, "sack_rate", "team", top)
 
 
-def blitz_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def blitz_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """How each defense fares with five or more pass rushers, with fewer, and where unknown."""
     rushers = F.col("number_of_pass_rushers")
     rush = (
@@ -85,7 +85,7 @@ def blitz_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     plays = F.count("*")
     return (
-        dropbacks(read_season(spark, data_dir))
+        dropbacks(read_season(spark, source))
         .withColumns({"team": F.col("defense"), "rush": rush})
         .groupBy("team", "rush")
         .agg(
@@ -99,11 +99,13 @@ def blitz_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def defensive_lineups(spark: SparkSession, data_dir: str, top: int = LINEUPS_PER_TEAM) -> DataFrame:
+def defensive_lineups(
+    spark: SparkSession, source: Source, top: int = LINEUPS_PER_TEAM
+) -> DataFrame:
     """Each team's most used sets of defenders, with the stops they make and yards they allow."""
     by_use = Window.partitionBy("team").orderBy(F.desc("plays"), "lineup")
     return (
-        _defended_plays(read_season(spark, data_dir))
+        _defended_plays(read_season(spark, source))
         .groupBy("team", "lineup")
         .agg(
             F.count("*").alias("plays"),
@@ -116,13 +118,13 @@ def defensive_lineups(spark: SparkSession, data_dir: str, top: int = LINEUPS_PER
     )
 
 
-def defender_on_off(spark: SparkSession, data_dir: str) -> DataFrame:
+def defender_on_off(spark: SparkSession, source: Source) -> DataFrame:
     """The mean yards a team allows with each defender on the field, and without them.
 
     The plays without a defender are never listed: they are the team's totals less the player's.
     """
     lineups = materialize(
-        _defended_plays(read_season(spark, data_dir))
+        _defended_plays(read_season(spark, source))
         .where(F.col("offense_play_result").isNotNull())
         .select("team", "lineup", F.col("offense_play_result").alias("yards")),
         "lineups",

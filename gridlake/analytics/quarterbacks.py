@@ -15,7 +15,7 @@ from gridlake.football import (
 )
 from gridlake.functions.plays import count_results, has_position, has_result, yards_or_zero
 from gridlake.operators.numbering import with_row_number
-from gridlake.sources.season import Season, read_season
+from gridlake.sources.season import Season, Source, read_season
 from gridlake.storage import materialize
 from gridlake.tables.participation import player_plays
 from gridlake.tables.roster import roster
@@ -59,19 +59,19 @@ def rank_first_down_accuracy(
     return leaderboard(totals, roster_rows, "completion_rate", top)
 
 
-def best_first_down_qbs(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_first_down_qbs(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all quarterbacks by the yards they gained with completed passes on first down."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return rank_first_down_yards(_quarterback_plays(season), roster(season))
 
 
-def first_down_qb_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_down_qb_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all quarterbacks by their completion rate on first down."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return rank_first_down_accuracy(_quarterback_plays(season), roster(season))
 
 
-def qb_situation_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def qb_situation_splits(spark: SparkSession, source: Source) -> DataFrame:
     """Each quarterback's dropbacks by down and distance, with subtotals labelled ``all``."""
     to_go = F.col("yards_to_go")
     distance = (
@@ -83,7 +83,7 @@ def qb_situation_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     down_label = F.coalesce(F.col("down").cast("string"), F.lit("unknown"))
     levels = ["nfl_id", "down_label", "distance"]
     return (
-        _quarterback_plays(read_season(spark, data_dir))
+        _quarterback_plays(read_season(spark, source))
         .where(has_result(*DROPBACKS))
         .withColumns({"down_label": down_label, "distance": distance})
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
@@ -98,14 +98,14 @@ def qb_situation_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def qb_weekly_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def qb_weekly_form(spark: SparkSession, source: Source) -> DataFrame:
     """Each quarterback's passing by week, with season yards, recent accuracy and weekly rank.
 
     The rank is read off a histogram of each week's yardages. A window over the week itself
     would put all of the week's players into one task.
     """
     weekly = materialize(
-        _quarterback_plays(read_season(spark, data_dir))
+        _quarterback_plays(read_season(spark, source))
         .where(has_result(*ATTEMPTS))
         .groupBy("nfl_id", "week")
         .agg(
@@ -132,7 +132,7 @@ def qb_weekly_form(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def qb_completion_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def qb_completion_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Each quarterback's longest run of completed passes, which may span games and teams.
 
     Number all attempts, and then the completions alone: the difference of the two numbers stays
@@ -140,7 +140,7 @@ def qb_completion_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     order = ["nfl_id", "game_date", *PLAY_KEY]
     attempts = (
-        _quarterback_plays(read_season(spark, data_dir))
+        _quarterback_plays(read_season(spark, source))
         .where(has_result(*ATTEMPTS))
         .select(*order, "pass_result")
     )

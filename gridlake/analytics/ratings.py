@@ -11,7 +11,7 @@ from gridlake.analytics.defense import dropbacks
 from gridlake.football import PLAY_KEY, SACK
 from gridlake.functions.plays import has_result
 from gridlake.operators.ridge import fit_effects
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.tables.participation import player_plays
 
 TEAM_PENALTY = 50.0
@@ -21,9 +21,9 @@ PLAYER_PENALTY = 100.0
 _DEFENSE, _OFFENSE = "D", "O"
 
 
-def adjusted_pass_rush_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_pass_rush_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """The rates at which each team would sack, and be sacked by, an average opponent."""
-    plays = dropbacks(read_season(spark, data_dir)).select(
+    plays = dropbacks(read_season(spark, source)).select(
         F.array(
             F.concat(F.lit(_DEFENSE), "defense"), F.concat(F.lit(_OFFENSE), "possession_team")
         ).alias("terms"),
@@ -43,10 +43,10 @@ def adjusted_pass_rush_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def adjusted_player_yards(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_player_yards(spark: SparkSession, source: Source) -> DataFrame:
     """The yards a play would gain with each player among average ones; low is good on defense."""
     plays = (
-        player_plays(read_season(spark, data_dir))
+        player_plays(read_season(spark, source))
         .where(F.col("offense_play_result").isNotNull())
         .groupBy(*PLAY_KEY, F.col("offense_play_result").alias("outcome"))
         .agg(F.sort_array(F.collect_list("nfl_id")).alias("terms"))

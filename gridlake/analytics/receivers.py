@@ -7,7 +7,7 @@ from gridlake.analytics.leaderboard import leaderboard
 from gridlake.football import COMPLETE, PLAY_KEY, QUARTERBACK, RECEIVERS
 from gridlake.functions.plays import count_results, has_position, yards_or_zero
 from gridlake.operators.numbering import ranked
-from gridlake.sources.season import Season, read_season
+from gridlake.sources.season import Season, Source, read_season
 from gridlake.tables.participation import player_plays
 from gridlake.tables.positions import TE_STATS, WR_STATS
 from gridlake.tables.roster import per_player, roster
@@ -57,29 +57,29 @@ def rank_colleges(wr_stats: DataFrame, roster_rows: DataFrame, top: int | None =
     return ranked(totals, "total_yards", "college_name", top)
 
 
-def blocking_tight_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocking_tight_ends(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all tight ends by the completed passes on which they stayed in to block."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return rank_blockers(_tight_end_plays(season), roster(season))
 
 
-def route_running_tight_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_running_tight_ends(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all tight ends by the completed passes on which they ran a route."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return rank_route_runners(_tight_end_plays(season), roster(season))
 
 
-def best_receiver_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_receiver_colleges(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all colleges by the yards of completed passes with their wide receivers playing."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return rank_colleges(player_plays(season, "position").where(WR_STATS.takes()), roster(season))
 
 
-def receiver_route_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def receiver_route_mix(spark: SparkSession, source: Source) -> DataFrame:
     """How often each wide receiver and tight end runs each route, and how those plays end."""
     player = Window.partitionBy("nfl_id")
     return (
-        player_plays(read_season(spark, data_dir), "position", "route")
+        player_plays(read_season(spark, source), "position", "route")
         .where(has_position(*RECEIVERS) & F.col("route").isNotNull())
         .groupBy("nfl_id", "route")
         .agg(F.count("*").alias("runs"), count_results(COMPLETE).alias("completed_plays"))
@@ -94,7 +94,7 @@ def receiver_route_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def qb_receiver_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def qb_receiver_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """What the offense gains with each quarterback and each of their receivers on the field.
 
     Pairs are formed within one team's players on one play, which is a handful.
@@ -102,7 +102,7 @@ def qb_receiver_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     is_passer, player = has_position(QUARTERBACK), F.col("nfl_id")
     by_yards = Window.partitionBy("qb_id").orderBy(F.desc("yards"), "receiver_id")
     return (
-        player_plays(read_season(spark, data_dir), "side", "position")
+        player_plays(read_season(spark, source), "side", "position")
         .where(has_position(QUARTERBACK, *RECEIVERS))
         .groupBy(*PLAY_KEY, "team", "pass_result", "offense_play_result")
         .agg(

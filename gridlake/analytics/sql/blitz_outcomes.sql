@@ -1,4 +1,5 @@
-SELECT team, rush, count(*) AS plays, count(*) / sum(count(*)) OVER (PARTITION BY team) AS play_share,
+SELECT team, rush, count(*) AS plays,
+    count(*) / sum(count(*)) OVER (PARTITION BY team) AS play_share,
     count(*) FILTER (pass_result = 'S') AS sacks,
     count(*) FILTER (pass_result = 'C') AS completions,
     count(*) FILTER (pass_result = 'IN') AS interceptions, avg(offense_play_result) AS mean_yards

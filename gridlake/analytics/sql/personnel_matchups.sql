@@ -5,7 +5,8 @@ entries AS (
     FROM listed UNPIVOT (personnel FOR unit IN (personnel_o, personnel_d))
 ),
 counts AS (
-    SELECT game_id, play_id, unit || ' ' || trim(regexp_replace(entry, '^ *\d\d?', ''), ' ') AS code,
+    SELECT game_id, play_id,
+        unit || ' ' || trim(regexp_replace(entry, '^ *\d\d?', ''), ' ') AS code,
         arg_min(regexp_extract(entry, '\d\d?')::INT, place) AS number
     FROM entries WHERE regexp_matches(entry, '^ *\d') GROUP BY ALL
 ),

@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from gridlake.football import COMPLETE, SACK
 from gridlake.functions.plays import count_results, personnel_count
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize
 from gridlake.tables.participation import player_plays
 from gridlake.tables.roster import per_player, roster
 
 
-def snap_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def snap_shares(spark: SparkSession, source: Source) -> DataFrame:
     """The share of their unit's passing plays that each player was on the field for, by game."""
     unit_key = ["game_id", "team", "unit"]
     unit = F.when(F.col("team") == F.col("possession_team"), "offense").otherwise("defense")
     lineups = materialize(
-        player_plays(read_season(spark, data_dir), "side")
+        player_plays(read_season(spark, source), "side")
         .where(F.col("possession_team").isNotNull())
         .withColumn("unit", unit)
         .groupBy(*unit_key, "play_id")
@@ -33,11 +33,11 @@ def snap_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def personnel_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+def personnel_matchups(spark: SparkSession, source: Source) -> DataFrame:
     """Results of each offensive grouping against each number of defensive backs."""
     offense, defense = F.col("personnel_o"), F.col("personnel_d")
     return (
-        read_season(spark, data_dir)
+        read_season(spark, source)
         .plays.where(offense.isNotNull() & defense.isNotNull())
         .groupBy(
             personnel_count(offense, "RB").alias("backs"),
@@ -54,12 +54,12 @@ def personnel_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def roster_physical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_physical_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Typical height, weight and age on opening day of the roster's players, by position.
 
     The medians are exact. Spark keeps one counter per distinct height or birthday, not per player.
     """
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     opening_day = season.games.select(F.min("game_date")).scalar()
     return (
         per_player(roster(season), "position", "height_inches", "weight", "birth_date")

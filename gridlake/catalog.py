@@ -1,4 +1,4 @@
-"""All jobs by name. A job takes a session and the folder of source tables, and returns a table."""
+"""All jobs by name. A job takes a session and the source tables, and returns a table."""
 
 from collections.abc import Callable
 
@@ -15,8 +15,9 @@ from gridlake import (
     streaming,
     tables,
 )
+from gridlake.sources.season import Source
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[[SparkSession, Source], DataFrame]
 
 _PACKAGES = (sources, tables, plans, analytics, movement, linkage, profiling, models, streaming)
 

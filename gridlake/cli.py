@@ -16,6 +16,7 @@ from gridlake.plans.resume import resume_build
 from gridlake.session import build_session
 from gridlake.sinks.lake import Lake, UnfinishedTableError
 from gridlake.sources.audit import audit_files
+from gridlake.sources.ingest import convert_files
 from gridlake.sources.landing import LandingFolder
 from gridlake.sources.season import read_season
 
@@ -65,6 +66,11 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
     _emit(audit_files(LandingFolder(spark, options.source), options.quarantine), options)
 
 
+def _convert(spark: SparkSession, options: Namespace) -> None:
+    """Parse raw files into Parquet source tables."""
+    convert_files(spark, LandingFolder(spark, options.source), options.tables)
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run one job over the source tables."""
     _emit(JOBS[options.job](spark, options.source), options)
@@ -107,6 +113,7 @@ def _parser() -> ArgumentParser:
     sql.add_argument("lake", help="root of the lake")
     sql.add_argument("statement")
     add("audit", _audit, reads, emits).add_argument("quarantine", help="folder for damaged lines")
+    add("convert", _convert, reads).add_argument("tables", help="new folder for the tables")
     add("run", _run, reads, emits).add_argument("job", choices=sorted(JOBS))
     return parser
 

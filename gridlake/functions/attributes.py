@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridlake.functions.text import matches_whole
+
 # The formats in which a birth date is accepted.
 DATE_FORMATS = ("MM/dd/yyyy", "yyyy-MM-dd")
 
@@ -14,11 +16,6 @@ INCHES_PER_FOOT = 12
 LEAST_HEIGHT_IN_INCHES = 10
 
 
-def matches_whole(text: Column, pattern: str) -> Column:
-    """Whether a regular expression matches all of ``text``."""
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
 def listed_height(text: Column) -> Column:
     """The roster's height to one decimal: ``6-2`` gives 6.2 and ``71`` (inches) gives 5.9.
 

@@ -32,4 +32,5 @@ def name_key(name: Column) -> Column:
 def short_name(name: Column) -> Column:
     """A name as play descriptions write it: ``Al Ash Jr.`` gives ``A.Ash Jr.``."""
     space = F.instr(name, " ")
-    return F.when(space > 0, F.concat(F.substring(name, 1, 1), F.lit("."), F.substr(name, space + 1)))
+    initial, surname = F.substring(name, 1, 1), F.substr(name, space + 1)
+    return F.when(space > 0, F.concat(initial, F.lit("."), surname))

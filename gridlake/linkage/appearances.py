@@ -3,13 +3,13 @@
 Frames are always reduced before two appearances are paired, or the pairs would be frames squared.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.football import AWAY, HOME, INSTANT_KEY
 from gridlake.functions.plays import team_of_side
 from gridlake.operators.reduce import first_per_key
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.tables.frames import condense, without_ball
 from gridlake.tables.roster import ROSTER_LABELS, bios_by_id
 
@@ -26,9 +26,9 @@ def player_games(tracking: DataFrame) -> DataFrame:
     )
 
 
-def player_game_bios(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_game_bios(spark: SparkSession, source: Source) -> DataFrame:
     """Each player's games with birthplace and high school, once per biography they have."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return (
         player_games(season.tracking)
         .select("nfl_id", "game_id", "play_id", "display_name", "jersey_number", "position")
@@ -36,18 +36,14 @@ def player_game_bios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def home_and_away_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_and_away_players(spark: SparkSession, source: Source) -> DataFrame:
     """Players seen on both sides, with their games for each team at home and each team away."""
-    season = read_season(spark, data_dir)
-    spells = [
-        F.collect_list(
-            F.when(
-                F.col("side") == side,
-                F.struct(F.col("team").alias(f"{side}_team"), F.col("count").alias(f"{side}_games")),
-            )
-        ).alias(side)
-        for side in (HOME, AWAY)
-    ]
+    season = read_season(spark, source)
+
+    def teams_on(side: str) -> Column:
+        team = F.struct(F.col("team").alias(f"{side}_team"), F.col("count").alias(f"{side}_games"))
+        return F.collect_list(F.when(F.col("side") == side, team)).alias(side)
+
     return (
         _on_sides(season.tracking, HOME, AWAY)
         .select("nfl_id", "game_id", "side")
@@ -56,16 +52,18 @@ def home_and_away_players(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("nfl_id", "side", team_of_side().alias("team"))
         .count()
         .groupBy("nfl_id")
-        .agg(*spells)
+        .agg(teams_on(HOME), teams_on(AWAY))
         .select("*", F.inline(HOME))
         .select("*", F.inline(AWAY))
         .select("nfl_id", "home_team", "away_team", "home_games", "away_games")
     )
 
 
-def home_players_across_weeks(spark: SparkSession, data_dir: str, weeks_apart: int = 1) -> DataFrame:
+def home_players_across_weeks(
+    spark: SparkSession, source: Source, weeks_apart: int = 1
+) -> DataFrame:
     """Players who were at home in two successive weeks; the second week's columns end in ``_2``."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     at_home = (
         condense(_on_sides(season.tracking, HOME), ["display_name", "position"])
         .join(season.games.withColumnRenamed("home_team_abbr", "team"), "game_id")
@@ -80,9 +78,9 @@ def home_players_across_weeks(spark: SparkSession, data_dir: str, weeks_apart: i
     return weeks.join(later_weeks, ["nfl_id", "week"]).drop("play_id", "frame_id")
 
 
-def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_team_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every team each player appeared for, in order, so that trades stay visible."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     by_arrival = Window.partitionBy("nfl_id").orderBy("first_date", "team")
     return (
         condense(_on_sides(season.tracking, HOME, AWAY), ["side", "position", "jersey_number"])

@@ -7,7 +7,7 @@ from gridlake.functions.identity import linked_id
 from gridlake.linkage.names import TEAM_AND_NAME, named_bios, named_roster
 from gridlake.operators.components import connected_components
 from gridlake.operators.reduce import union_all
-from gridlake.sources.season import Season, read_season
+from gridlake.sources.season import Season, Source, read_season
 
 _PLAYERS, _BIOS, _ROSTER = "players:", "bios:", "roster:"
 
@@ -36,12 +36,12 @@ def _name_links(season: Season) -> DataFrame:
     return link(bios, roster).unionByName(link(roster, bios))
 
 
-def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Group all records that are connected through ids or through names within a team.
 
     A cluster with several ``player_records`` has chained namesakes together and needs a look.
     """
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     records = union_all(
         [
             season.players.select(_record(_PLAYERS, "nfl_id")),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.identity import linked_id, name_key, name_slug
 from gridlake.operators.edit_distance import edit_distance_join
 from gridlake.operators.reduce import first_per_key
-from gridlake.sources.season import Season, read_season
+from gridlake.sources.season import Season, Source, read_season
 
 ACTIVE_STATUS = "Active"
 MAX_NAME_EDITS = 3
@@ -29,12 +29,12 @@ def named_bios(season: Season) -> DataFrame:
     )
 
 
-def link_rosters_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_rosters_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """Pair season roster rows with the active biographies of the same name and team.
 
     Namesakes cannot be told apart, so each is paired with each.
     """
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     active = (
         named_bios(season)
         .where(F.col("current_status") == ACTIVE_STATUS)
@@ -56,12 +56,12 @@ def link_rosters_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_name_and_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_name_and_id_links(spark: SparkSession, source: Source) -> DataFrame:
     """Count each player's biographies by name, by id and both ways, to see if names can be trusted.
 
     Biographies are counted before they are joined, so a common name multiplies nothing.
     """
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     keys = (
         named_bios(season)
         .select("player_id", "name_key", linked_id(F.col("player_id")).alias("nfl_id"))
@@ -79,13 +79,13 @@ def compare_name_and_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_roster_links(
-    spark: SparkSession, data_dir: str, max_edits: int = MAX_NAME_EDITS
+    spark: SparkSession, source: Source, max_edits: int = MAX_NAME_EDITS
 ) -> DataFrame:
     """Find each season roster name's closest biography on its team, despite a few wrong letters.
 
     ``tied`` counts the biographies that are equally close, and is 0 if none is close enough.
     """
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     entry = ["gsis_id", "team", "full_player_name"]
     names = named_roster(season).dropna(subset=entry).select(*entry, *TEAM_AND_NAME).distinct()
     slugs = (

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from gridlake.football import PLAY_KEY, QUARTERBACK
 from gridlake.functions.plays import has_position
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.tables.frames import first_frames
 
 # The second source's play_type for passes and sacks.
 OTHER_PASS_TYPE = "pass"
 
 
-def reconcile_play_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_play_sources(spark: SparkSession, source: Source) -> DataFrame:
     """For each passing play of either source, whether the other has it and agrees on the yards."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     ours = season.plays.select(
         *PLAY_KEY, F.col("offense_play_result").alias("plays_yards"), F.lit(True).alias("listed")
     )
@@ -41,9 +41,9 @@ def reconcile_play_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def passer_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def passer_id_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     """Map the second source's passer ids to ours: each play votes for its quarterbacks."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     passes = season.play_by_play.select(*PLAY_KEY, "passer_player_id").dropna().distinct()
     return (
         first_frames(season.tracking, ["position"])

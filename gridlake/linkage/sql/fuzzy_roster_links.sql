@@ -4,17 +4,20 @@ WITH entries AS (
     WHERE team IS NOT NULL AND full_player_name IS NOT NULL
 ),
 pairs AS (
-    SELECT DISTINCT team_name, name_key, player_id,
-        regexp_extract_all(name_key, '(?s).') AS name_letters,
-        regexp_extract_all(slug, '(?s).') AS slug_letters, name_key || slug AS alphabet
+    SELECT DISTINCT team_name, name_key, player_id, slug, name_key || slug AS alphabet
     FROM entries JOIN bio_keys ON team_name = current_team WHERE player_id IS NOT NULL
 ),
+respelled AS (
+    SELECT *,
+        [chr(instr(alphabet, letter)::INT) FOR letter IN regexp_extract_all(name_key, '.')] AS a,
+        [chr(instr(alphabet, letter)::INT) FOR letter IN regexp_extract_all(slug, '.')] AS b
+    FROM pairs
+),
 candidates AS (
     SELECT team_name, name_key, player_id, levenshtein(
-        coalesce(array_to_string([chr(instr(alphabet, letter)::INT) FOR letter IN name_letters], ''), ''),
-        coalesce(array_to_string([chr(instr(alphabet, letter)::INT) FOR letter IN slug_letters], ''), '')
+        coalesce(array_to_string(a, ''), ''), coalesce(array_to_string(b, ''), '')
     )::INT AS distance
-    FROM pairs
+    FROM respelled
 ),
 closest AS (
     SELECT *, count(*) OVER (PARTITION BY team_name, name_key, distance) AS tied

@@ -47,7 +47,7 @@ def point_at(frame: Column) -> Column:
 
 
 def clipped(value: Column, low: float, high: float) -> Column:
-    """``value`` held within bounds, so that a wild coordinate cannot sway a fit. Null stays null."""
+    """``value`` held within bounds, so that a wild coordinate cannot sway a fit; null stays."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 

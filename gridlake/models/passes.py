@@ -10,12 +10,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.football import ARRIVAL_EVENT, ATTEMPTS, COMPLETE, FIELD_WIDTH_YARDS, PLAY_KEY
+from gridlake.football import ARRIVAL_EVENT, ATTEMPTS, COMPLETE, PLAY_KEY
 from gridlake.functions.geometry import depth, distance, is_located, nearest
 from gridlake.functions.plays import has_result
 from gridlake.models.features import LAST_TRAINING_WEEK, clipped, feature_vector, split_by_week
-from gridlake.movement.matchups import at_event
-from gridlake.sources.season import Season, read_season
+from gridlake.sources.season import Season, Source, read_season
+from gridlake.tables.moments import at_event
 from gridlake.tables.participation import scheduled_plays
 
 # Coefficients are shrunk as if by this many uninformative plays, which steadies a small season.
@@ -23,12 +23,12 @@ _PRIOR_PLAYS = 5
 
 
 def _arrivals(tracking: DataFrame) -> DataFrame:
-    """Per play, as the pass arrives: the ``ball``, and the ``target`` and ``defender`` nearest it."""
+    """Each pass as it arrives: the ``ball``, and the ``target`` and ``defender`` nearest it."""
     point = F.struct("nfl_id", "x", "y")
     is_ball, runs_route = F.col("nfl_id").isNull(), F.col("route").isNotNull()
     ball = F.col("ball")
     return (
-        at_event(tracking, ARRIVAL_EVENT)
+        at_event(tracking, ARRIVAL_EVENT, ["play_direction", "route", "x", "y"])
         .where(is_located())
         .groupBy(*PLAY_KEY)
         .agg(
@@ -85,10 +85,10 @@ def _pass_examples(
 
 
 def predict_completion(
-    spark: SparkSession, data_dir: str, last_training_week: int = LAST_TRAINING_WEEK
+    spark: SparkSession, source: Source, last_training_week: int = LAST_TRAINING_WEEK
 ) -> DataFrame:
     """The chance that each later pass is caught: a yardstick for a quarterback's precision."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     examples = _pass_examples(
         season, has_result(*ATTEMPTS), has_result(COMPLETE), _completion_predictors()
     )
@@ -102,10 +102,10 @@ def predict_completion(
 
 
 def predict_completion_yards(
-    spark: SparkSession, data_dir: str, last_training_week: int = LAST_TRAINING_WEEK
+    spark: SparkSession, source: Source, last_training_week: int = LAST_TRAINING_WEEK
 ) -> DataFrame:
     """The yards to expect from each later completion, so that gains beyond them stand out."""
-    season, yards = read_season(spark, data_dir), F.col("offense_play_result")
+    season, yards = read_season(spark, source), F.col("offense_play_result")
     examples = _pass_examples(
         season, has_result(COMPLETE) & yards.isNotNull(), yards, _yardage_predictors()
     )

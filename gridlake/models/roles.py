@@ -26,7 +26,7 @@ from gridlake.models.features import (
     snapped_tracks,
     split_by_week,
 )
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.tables.participation import scheduled_plays
 
 # The frames after the snap at which a path is sampled.
@@ -70,10 +70,10 @@ def _classify(training: DataFrame, unlabelled: DataFrame, label: str, prediction
 
 
 def classify_routes(
-    spark: SparkSession, data_dir: str, last_training_week: int = LAST_TRAINING_WEEK
+    spark: SparkSession, source: Source, last_training_week: int = LAST_TRAINING_WEEK
 ) -> DataFrame:
     """Name the route of every later run from its path, those charted as undefined included."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     runs = snapped_tracks(season.tracking, ["route", "play_direction"]).dropna(subset=["route"])
     examples = (
         _with_path(runs, ROUTE_OFFSETS)
@@ -81,17 +81,18 @@ def classify_routes(
         .select(*TRACK_KEY, "week", "route", feature_vector(_path_predictors(ROUTE_OFFSETS)))
     )
     early, later = split_by_week(examples, last_training_week)
-    return _classify(early.where(F.col("route") != UNDEFINED_ROUTE), later, "route", "predicted_route")
+    charted = early.where(F.col("route") != UNDEFINED_ROUTE)
+    return _classify(charted, later, "route", "predicted_route")
 
 
 def infer_position_group(
-    spark: SparkSession, data_dir: str, last_training_week: int = LAST_TRAINING_WEEK
+    spark: SparkSession, source: Source, last_training_week: int = LAST_TRAINING_WEEK
 ) -> DataFrame:
     """Place backs listed only as DB or S in a group, from their alignment and first steps.
 
     The later weeks' defenders with a ``listed_group`` are predicted too, to show the accuracy.
     """
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     listed_group = (
         F.when(has_position(*LINEBACKERS), "linebacker")
         .when(has_position(*SAFETIES), "safety")

@@ -27,7 +27,7 @@ from gridlake.models.features import (
     point_at,
     snapped_tracks,
 )
-from gridlake.sources.season import Season, read_season
+from gridlake.sources.season import Season, Source, read_season
 from gridlake.storage import materialize
 
 # Coverage is judged over the last frames before the throw or sack.
@@ -37,7 +37,7 @@ USUAL_HOLD_FRAMES = 5
 
 
 def _players_at_release(season: Season) -> DataFrame:
-    """Per play, its ``defenders`` and ``receivers``: where each is at the release, and ``before``."""
+    """Each play's ``defenders`` and ``receivers``, placed at the release and just ``before``."""
     play = Window.partitionBy(*PLAY_KEY)
     release = F.coalesce(F.min("release").over(play), F.min("snap").over(play) + USUAL_HOLD_FRAMES)
     own_release = first_frame_with(THROW_EVENT, SACK_EVENT)
@@ -85,12 +85,12 @@ def _coverage_measures(plays: DataFrame) -> DataFrame:
     )
 
 
-def detect_coverage_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_coverage_scheme(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each defender played ``man`` or ``zone`` on each play, and the measures behind it.
 
     The scheme is ``unknown`` for a defender who was never located, or faced no route runner.
     """
-    plays = _players_at_release(read_season(spark, data_dir))
+    plays = _players_at_release(read_season(spark, source))
     measures = materialize(_coverage_measures(plays), "coverage-measures")
     # These scales give the three measures about the same spread.
     features = feature_vector(

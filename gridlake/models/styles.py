@@ -1,14 +1,13 @@
 """Grouping route runners by the mix of routes they run."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.football import UNDEFINED_ROUTE
-from gridlake.models.features import SEED
+from gridlake.models.features import SEED, feature_vector
 from gridlake.session import run_concurrently
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize
 from gridlake.tables.frames import first_frames
 
@@ -41,8 +40,8 @@ def _assign_styles(shares: DataFrame, styles: int) -> DataFrame:
         return shares.select("nfl_id", F.lit(0).alias("style"))
     route = F.col("route")
     dimensions = [*(route == name for name in routes), ~route.isin(routes)]
-    mix = F.array(*(F.sum(F.col("share") * chosen.cast("int")) for chosen in dimensions))
-    mixes = materialize(shares.groupBy("nfl_id").agg(array_to_vector(mix).alias("features")), "mixes")
+    mix = feature_vector(F.sum(F.when(chosen, F.col("share"))) for chosen in dimensions)
+    mixes = materialize(shares.groupBy("nfl_id").agg(mix), "mixes")
     fits = run_concurrently(
         shares.sparkSession,
         lambda seed: KMeans(k=styles, seed=seed, predictionCol="style").fit(mixes),
@@ -52,13 +51,13 @@ def _assign_styles(shares: DataFrame, styles: int) -> DataFrame:
     return best.transform(mixes).select("nfl_id", "style")
 
 
-def cluster_receiver_styles(spark: SparkSession, data_dir: str, styles: int = STYLES) -> DataFrame:
+def cluster_receiver_styles(spark: SparkSession, source: Source, styles: int = STYLES) -> DataFrame:
     """Each regular route runner's style, and how far their mix is from that style's mean.
 
     The distance covers every route. It starts from the length of the mean mix, as if the player
     ran nothing, and is corrected for each route they do run.
     """
-    shares = materialize(_route_shares(read_season(spark, data_dir).tracking), "route-shares")
+    shares = materialize(_route_shares(read_season(spark, source).tracking), "route-shares")
     players = _assign_styles(shares, styles)
     styled = shares.join(players, "nfl_id")
     means = (

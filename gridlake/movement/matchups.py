@@ -23,21 +23,11 @@ from gridlake.football import (
 )
 from gridlake.functions.geometry import distance, is_located, nearest
 from gridlake.functions.plays import count_results, has_position, has_result, yards_or_zero
-from gridlake.sources.season import read_season
-from gridlake.tables.frames import event_frames, without_ball
+from gridlake.sources.season import Source, read_season
+from gridlake.tables.frames import without_ball
+from gridlake.tables.moments import at_event, between_events
 
-
-def at_event(tracking: DataFrame, event: str) -> DataFrame:
-    """All rows of the frame in which each play first has ``event``, on whichever row."""
-    return tracking.join(event_frames(tracking, frame_id=event), INSTANT_KEY, "left_semi")
-
-
-def from_snap_to_throw(tracking: DataFrame) -> DataFrame:
-    """All rows from each play's first snap to its first throw, both included."""
-    bounds = event_frames(tracking, snap=SNAP_EVENT, throw=THROW_EVENT)
-    return tracking.join(bounds, PLAY_KEY).where(
-        F.col("frame_id").between(F.col("snap"), F.col("throw"))
-    )
+PLAYER_FIELDS = ["side", "position", "route", "x", "y"]
 
 
 def nearest_opponents(frames: DataFrame, seeks: Column, is_sought: Column) -> DataFrame:
@@ -45,9 +35,12 @@ def nearest_opponents(frames: DataFrame, seeks: Column, is_sought: Column) -> Da
 
     Both are structs of the player's row, and ``distance`` is the yards between them.
     """
-    row = F.struct("nfl_id", "side", "position", "route", "x", "y")
-    player = F.col("player")
-    opponents = F.filter("sought", lambda other: other["side"] != player["side"])
+    row, player = F.struct("nfl_id", *PLAYER_FIELDS), F.col("player")
+
+    def is_opponent(other: Column) -> Column:
+        return other["side"] != player["side"]
+
+    opponents = F.filter("sought", is_opponent)
     return (
         without_ball(frames)
         .where(is_located() & F.col("side").isin(HOME, AWAY) & (seeks | is_sought))
@@ -57,15 +50,15 @@ def nearest_opponents(frames: DataFrame, seeks: Column, is_sought: Column) -> Da
             F.collect_set(F.when(is_sought, row)).alias("sought"),
         )
         .withColumn("player", F.explode("seekers"))
-        .where(F.exists("sought", lambda other: other["side"] != player["side"]))
+        .where(F.exists("sought", is_opponent))
         .select(*INSTANT_KEY, player, nearest(player, opponents).alias("opponent"))
         .withColumn("distance", distance(player, F.col("opponent")))
     )
 
 
-def receiver_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+def receiver_separation(spark: SparkSession, source: Source) -> DataFrame:
     """How open each route runner is as the ball is thrown: the nearest opponent and how far."""
-    throws = at_event(read_season(spark, data_dir).tracking, THROW_EVENT)
+    throws = at_event(read_season(spark, source).tracking, THROW_EVENT, PLAYER_FIELDS)
     return nearest_opponents(throws, F.col("route").isNotNull(), F.lit(True)).select(
         *PLAY_KEY,
         "player.nfl_id",
@@ -76,9 +69,10 @@ def receiver_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coverage_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_assignments(spark: SparkSession, source: Source) -> DataFrame:
     """The receiver each defender covered: the one most often nearest between snap and throw."""
-    frames = from_snap_to_throw(read_season(spark, data_dir).tracking)
+    tracking = read_season(spark, source).tracking
+    frames = between_events(tracking, SNAP_EVENT, THROW_EVENT, PLAYER_FIELDS)
     marks = nearest_opponents(frames, has_position(*DEFENDERS), F.col("route").isNotNull())
     assignment = F.struct("receiver_id", "frames_on_receiver", "mean_distance")
     most_marked = F.struct(-F.col("frames_on_receiver"), "receiver_id")
@@ -94,13 +88,14 @@ def coverage_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_defender_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_defender_results(spark: SparkSession, source: Source) -> DataFrame:
     """What each defender allows, charging a pass to whoever is nearest the ball as it arrives."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     is_ball, row = F.col("nfl_id").isNull(), F.struct("nfl_id", "x", "y")
     ball, defenders = F.col("ball"), F.col("defenders")
+    completed_yards = F.when(has_result(COMPLETE), yards_or_zero()).otherwise(0)
     return (
-        at_event(season.tracking, ARRIVAL_EVENT)
+        at_event(season.tracking, ARRIVAL_EVENT, ["position", "x", "y"])
         .where(is_located() & (is_ball | has_position(*DEFENDERS)))
         .groupBy(*PLAY_KEY)
         .agg(
@@ -115,7 +110,7 @@ def nearest_defender_results(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("targets"),
             count_results(COMPLETE).alias("completions"),
             count_results(INTERCEPTED).alias("interceptions"),
-            F.sum(F.when(has_result(COMPLETE), yards_or_zero()).otherwise(0)).alias("yards_allowed"),
+            F.sum(completed_yards).alias("yards_allowed"),
             F.avg(distance(ball, F.col("defender"))).alias("mean_distance"),
         )
     )

@@ -17,7 +17,7 @@ from gridlake.functions.geometry import (
 )
 from gridlake.functions.times import seconds_between
 from gridlake.operators.neighbors import nearest_neighbors
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.tables.frames import tracks, without_ball
 
 LONGEST_FILLED_GAP = 4
@@ -26,7 +26,7 @@ SHAPE_POINTS = 7
 SIMILAR_RUNS = 5
 
 
-def player_play_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_play_movement(spark: SparkSession, source: Source) -> DataFrame:
     """The frames, seconds, top speed and distance of every player on every play.
 
     A step that no human could make is a sensor jump and adds no distance.
@@ -37,7 +37,7 @@ def player_play_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     points = F.col("points")
     return tracks(
-        without_ball(read_season(spark, data_dir).tracking),
+        without_ball(read_season(spark, source).tracking),
         ["x", "y"],
         seconds=seconds_between(F.min("frame_time"), F.max("frame_time")),
         top_speed=F.max("speed"),
@@ -51,7 +51,7 @@ def player_play_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_missing_frames(
-    spark: SparkSession, data_dir: str, longest_gap: int = LONGEST_FILLED_GAP
+    spark: SparkSession, source: Source, longest_gap: int = LONGEST_FILLED_GAP
 ) -> DataFrame:
     """Estimate, on a straight line, where players were during short sensor dropouts.
 
@@ -64,7 +64,7 @@ def fill_missing_frames(
     progress = (frame - start["frame_id"]) / (end["frame_id"] - start["frame_id"])
     return (
         tracks(
-            without_ball(read_season(spark, data_dir).tracking),
+            without_ball(read_season(spark, source).tracking),
             ["x", "y"],
             unlocated=F.collect_set(F.when(~is_located(), frame)),
         )
@@ -78,7 +78,7 @@ def fill_missing_frames(
     )
 
 
-def field_heatmap(spark: SparkSession, data_dir: str, cell_yards: int = CELL_YARDS) -> DataFrame:
+def field_heatmap(spark: SparkSession, source: Source, cell_yards: int = CELL_YARDS) -> DataFrame:
     """The frames each position spends in each square of the field, and its mean speed there.
 
     Squares are measured from the line of scrimmage, with all plays turned to face one way.
@@ -87,7 +87,7 @@ def field_heatmap(spark: SparkSession, data_dir: str, cell_yards: int = CELL_YAR
     def cell(yards: Column) -> Column:
         return F.floor(F.round(yards, 2) / cell_yards)
 
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return (
         season.tracking.dropna(subset=["nfl_id", "position"])
         .where(is_located() & F.col("play_direction").isin("left", "right"))
@@ -123,9 +123,9 @@ def route_shapes(tracking: DataFrame) -> DataFrame:
     )
 
 
-def similar_routes(spark: SparkSession, data_dir: str, count: int = SIMILAR_RUNS) -> DataFrame:
+def similar_routes(spark: SparkSession, source: Source, count: int = SIMILAR_RUNS) -> DataFrame:
     """For every route run, the runs of the whole season most like it, found approximately."""
-    shapes = route_shapes(read_season(spark, data_dir).tracking)
+    shapes = route_shapes(read_season(spark, source).tracking)
     return nearest_neighbors(shapes, count).select(
         "id.*",
         "neighbor_rank",

@@ -34,7 +34,8 @@ def _probes(max_distance: int) -> Column:
 
 def _piece(text: str, shift: Column | int, segments: int) -> Column:
     """The part of ``text`` where ``segment`` of a text of ``length`` lies, moved by ``shift``."""
-    start, end = (F.floor((F.col("segment") + side) * F.col("length") / segments) for side in (0, 1))
+    segment, length = F.col("segment"), F.col("length")
+    start, end = F.floor(segment * length / segments), F.floor((segment + 1) * length / segments)
     return F.when(start + shift >= 0, F.substr(text, start + shift + 1, end - start))
 
 

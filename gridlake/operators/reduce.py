@@ -24,7 +24,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
     return _pick_per_key(F.min, rows, key, order)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """The greatest row of each key by ``order``; see :func:`first_per_key`."""
     return _pick_per_key(F.max, rows, key, order)
 

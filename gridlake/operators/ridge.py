@@ -6,11 +6,13 @@ pass of Spark over the observations. Unlike ``pyspark.ml``'s optimiser this reac
 solution and needs no rescaling of the penalty.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.storage import materialize
@@ -63,28 +65,31 @@ def _steps() -> Iterator[int]:
     raise ArithmeticError(f"the effects have not settled after {_MAX_STEPS} steps")
 
 
+def _cached_blocks(design: DataFrame, vocabulary: pa.Array) -> RDD:
+    """Each task's rows of ``X`` as three arrays: weights, and the row and column of every one."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            block = pa.concat_batches(held)
+            rows = pc.list_parent_indices(block["terms"])
+            columns = pc.index_in(block["terms"].flatten(), vocabulary)
+            parts = (part.to_numpy().astype(np.int64) for part in (block["weight"], rows, columns))
+            yield pa.record_batch({"parts": [[part.tobytes() for part in parts]]})
+
+    packed = design.select("terms", "weight").mapInArrow(pack, "parts array<binary>")
+    blocks = packed.rdd.map(lambda row: [np.frombuffer(part, np.int64) for part in row.parts])
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _solve_by_broadcast(design: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
-    """Each task caches its rows of ``X`` as arrays; the partial products are summed in a tree."""
-    spark = design.sparkSession
+    """Send the vector to every task, and sum their partial products in a tree."""
     table = terms.toArrow()
     size = table.num_rows
-    index = spark.sparkContext.broadcast({t: i for i, t in enumerate(table["term"].to_pylist())})
-
-    def to_block(rows: Iterable[Row]) -> Iterator[tuple[np.ndarray, ...]]:
-        weights, lengths, columns = [], [], []
-        for row_terms, weight in rows:
-            weights.append(weight)
-            lengths.append(len(row_terms))
-            columns.extend(index.value[term] for term in row_terms)
-        if columns:
-            yield np.repeat(np.arange(len(lengths)), lengths), np.array(columns), np.array(weights)
-
-    blocks = design.select("terms", "weight").rdd.mapPartitions(to_block)
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _cached_blocks(design, table["term"].combine_chunks())
 
     def multiply(vector: np.ndarray) -> np.ndarray:
-        def block_product(block: tuple[np.ndarray, ...]) -> np.ndarray:
-            rows, columns, weights = block
+        def block_product(block: list[np.ndarray]) -> np.ndarray:
+            weights, rows, columns = block
             fitted = np.bincount(rows, vector[columns], len(weights)) * weights
             return np.bincount(columns, fitted[rows], size)
 
@@ -105,8 +110,7 @@ def _solve_by_broadcast(design: DataFrame, terms: DataFrame, penalty: float) ->
             direction = residual / diagonal + (error / last_error) * direction
     finally:
         blocks.unpersist()
-        index.destroy()
-    return spark.createDataFrame(table.append_column("effect", [effect]))
+    return design.sparkSession.createDataFrame(table.append_column("effect", [effect]))
 
 
 def _solve_by_joins(design: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
@@ -135,9 +139,11 @@ def _solve_by_joins(design: DataFrame, terms: DataFrame, penalty: float) -> Data
             break
         state = with_product(state)
         length = error / state.agg(F.sum(direction * product)).first()[0]
-        state = state.withColumns(
-            {"effect": F.col("effect") + length * direction, "residual": residual - length * product}
-        ).drop("product")
+        state = (
+            state.withColumn("effect", F.col("effect") + length * direction)
+            .withColumn("residual", residual - length * product)
+            .drop("product")
+        )
         last_error, error = error, error_of(state)
         state = state.withColumn("direction", preconditioned + (error / last_error) * direction)
     return state

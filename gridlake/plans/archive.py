@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from gridlake.football import FRAME_KEY
 from gridlake.functions.plays import team_of_side
-from gridlake.plans.build import scratch_lake
-from gridlake.sinks.lake import Lake
-from gridlake.sources.season import Season, read_season
+from gridlake.sinks.lake import Lake, scratch_lake
+from gridlake.sources.season import Season, Source, read_season
 
 ARCHIVE = "tracking_frames"
 
@@ -34,10 +33,10 @@ def archive_frames(season: Season, lake: Lake) -> DataFrame:
 
 
 def archive_tracking_frames(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
+    spark: SparkSession, source: Source, lake: Lake | None = None
 ) -> DataFrame:
     """Archive the frames and report what the archive holds for each game and team."""
-    archive = archive_frames(read_season(spark, data_dir), lake or scratch_lake(spark))
+    archive = archive_frames(read_season(spark, source), lake or scratch_lake(spark))
     return archive.groupBy("game_id", "team", "week").agg(
         F.count("*").alias("frame_rows"),
         F.count_if(F.col("nfl_id").isNull()).alias("ball_rows"),

@@ -10,7 +10,7 @@ from gridlake.functions.plays import team_of_side
 from gridlake.functions.times import utc_date
 from gridlake.operators.reduce import last_per_key
 from gridlake.sinks.versions import Versions
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize, scratch_path
 from gridlake.tables.frames import without_ball
 from gridlake.tables.roster import ROSTER_LABELS
@@ -87,9 +87,11 @@ def merge_delivery(table: Versions, delivery: DataFrame, games: DataFrame, month
     )
 
 
-def upsert_current_roster(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def upsert_current_roster(
+    spark: SparkSession, source: Source, path: str | None = None
+) -> DataFrame:
     """Merge all tracking into the roster at ``path``, one month of deliveries at a time."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     table = current_roster_table(spark, path or scratch_path(spark, "current-roster"))
     dated = season.tracking.withColumn("month", F.trunc(utc_date(F.col("delivered_at")), "month"))
     deliveries = materialize(_last_frames(dated, "month"), "deliveries", ["month"])

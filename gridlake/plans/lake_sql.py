@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.plans.build import scratch_lake
 from gridlake.plans.staging import stage_lake
-from gridlake.sources.season import read_season
+from gridlake.sinks.lake import scratch_lake
+from gridlake.sources.season import Source, read_season
 
 TEAM_UNITS_SQL = """
 WITH appearances AS (
@@ -31,9 +31,9 @@ GROUP BY table_name, team
 
 
 def query_lake_sql(
-    spark: SparkSession, data_dir: str, statement: str = TEAM_UNITS_SQL
+    spark: SparkSession, source: Source, statement: str = TEAM_UNITS_SQL
 ) -> DataFrame:
     """Write the lake and query it; by default for the size and weight of each team's units."""
     lake = scratch_lake(spark)
-    lake.write_all(stage_lake(read_season(spark, data_dir)))
+    lake.write_all(stage_lake(read_season(spark, source)))
     return lake.sql(statement)

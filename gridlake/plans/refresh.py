@@ -6,35 +6,20 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.plans.build import scratch_lake
-from gridlake.plans.staging import stage_lake, stage_position_tables, with_condensed_tracking
+from gridlake.plans.staging import (
+    only_games,
+    stage_lake,
+    stage_position_tables,
+    with_condensed_tracking,
+)
 from gridlake.plans.summaries import rows_and_players, stacked
-from gridlake.session import run_concurrently
-from gridlake.sinks.lake import POSITION_TABLE_NAMES, TEAM_AND_GAME, Lake
-from gridlake.sources.season import Season, read_season
+from gridlake.sinks.lake import POSITION_TABLE_NAMES, TEAM_AND_GAME, Lake, scratch_lake
+from gridlake.sources.season import Season, Source, read_season
 from gridlake.storage import materialize
 from gridlake.tables.roster import ROSTER, roster
 
 CATCH_UP_PERIOD = timedelta(hours=720)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
-
-def delivery_span(tracking: DataFrame) -> tuple[datetime, datetime]:
-    """The first and last ``delivered_at``; the epoch for both if there are no rows."""
-    delivered = F.unix_micros("delivered_at")
-    first, last = tracking.agg(F.min(delivered), F.max(delivered)).first()
-    return _EPOCH + timedelta(microseconds=first or 0), _EPOCH + timedelta(microseconds=last or 0)
-
-
-def rebuild_games(season: Season, lake: Lake, changes: DataFrame) -> DataFrame:
-    """Replace each game that occurs in ``changes`` in all position tables, and return their ids."""
-    games = materialize(changes.select("game_id").distinct(), "changed-games")
-    affected = season.replacing(tracking=season.tracking.join(games, "game_id", "left_semi"))
-    tables = stage_position_tables(affected)
-    run_concurrently(lake.spark, lambda name: lake.replace_games(name, tables[name], games), tables)
-    return games
-
 
 def refresh(
     season: Season,
@@ -54,23 +39,29 @@ def refresh(
         changes = season.tracking.where(F.col("delivered_at") > cutoff)
     else:
         changes = lake.spark.createDataFrame(list(zip(game_ids)), "game_id bigint")
+    games = materialize(changes.select("game_id").distinct(), "changed-games")
 
     condensed = with_condensed_tracking(season)
-    games = rebuild_games(condensed, lake, changes)
+    tables = stage_position_tables(only_games(condensed, games))
+    lake.replace_partitions(tables, dict.fromkeys(tables, games))
     lake.write(ROSTER, materialize(roster(condensed), ROSTER))
     return games
 
 
+def _last_delivery(tracking: DataFrame) -> datetime:
+    micros = tracking.agg(F.max(F.unix_micros("delivered_at"))).first()[0]
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0)
+
+
 def refresh_lake(
-    spark: SparkSession, data_dir: str, period: timedelta = CATCH_UP_PERIOD
+    spark: SparkSession, source: Source, period: timedelta = CATCH_UP_PERIOD
 ) -> DataFrame:
     """Build the lake as it stood ``period`` before the last delivery, then catch it up.
 
     Returns the size of every partition afterwards, and whether its game was ``refreshed``.
     """
-    season, lake = read_season(spark, data_dir), scratch_lake(spark)
-    _, last_delivery = delivery_span(season.tracking)
-    cutoff = last_delivery - period
+    season, lake = read_season(spark, source), scratch_lake(spark)
+    cutoff = _last_delivery(season.tracking) - period
     known_then = season.tracking.where(F.col("delivered_at") <= cutoff)
     lake.write_all(stage_lake(season.replacing(tracking=known_then)))
 

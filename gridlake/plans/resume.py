@@ -7,12 +7,11 @@ from gridlake.operators.reduce import union_all
 from gridlake.plans.staging import stage_lake, stage_position_tables
 from gridlake.plans.summaries import table_sizes
 from gridlake.sinks.lake import TABLE_NAMES, Completion, Lake
+from gridlake.sources.schemas import LAKE_INPUTS
 from gridlake.sources.season import read_season
 from gridlake.tables.positions import POSITION_TABLES
 from gridlake.tables.roster import ROSTER, roster
 
-LAKE_INPUTS = ("tracking", "games", "plays", "players", "bios")
-
 
 def input_version(lake: Lake, data_dir: str) -> str:
     """A digest of the names, sizes and times of the input files. Their content is not read."""

@@ -5,11 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.plans.build import scratch_lake
 from gridlake.plans.staging import stage_lake
 from gridlake.plans.summaries import stacked
-from gridlake.sinks.lake import Lake, Tables
-from gridlake.sources.season import read_season
+from gridlake.sinks.lake import Lake, Tables, scratch_lake
+from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize
 from gridlake.tables.positions import DEFENSE_TABLES, QB_STATS, RECEIVER_TABLES, PositionTable
 from gridlake.tables.roster import ROSTER, per_player
@@ -31,10 +30,12 @@ def _count_rows_in(tables: Iterable[PositionTable]) -> Column:
     return F.count_if(F.col("table_name").isin([table.name for table in tables]))
 
 
-def sample_fifty_players(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def sample_fifty_players(
+    spark: SparkSession, source: Source, lake: Lake | None = None
+) -> DataFrame:
     """Write a lake of fifty players and count each one's rows in it."""
     lake = lake or scratch_lake(spark)
-    lake.write_all(sample_players(stage_lake(read_season(spark, data_dir)), DEMO_PLAYERS))
+    lake.write_all(sample_players(stage_lake(read_season(spark, source)), DEMO_PLAYERS))
     return (
         stacked(lake.read_all())
         .groupBy("nfl_id")

@@ -20,6 +20,11 @@ def with_condensed_tracking(season: Season) -> Season:
     return season.replacing(tracking=materialize(condensed, "condensed-tracking"))
 
 
+def only_games(season: Season, games: DataFrame) -> Season:
+    """The season with the tracking of just those games whose ``game_id`` occurs in ``games``."""
+    return season.replacing(tracking=season.tracking.join(games, "game_id", "left_semi"))
+
+
 def stage_position_tables(
     season: Season, tables: Sequence[PositionTable] = POSITION_TABLES
 ) -> dict[str, DataFrame]:

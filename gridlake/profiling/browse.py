@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlake.football import FRAME_KEY, PLAY_KEY, SACK, TRACK_KEY
 from gridlake.functions.plays import has_result
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize
 from gridlake.tables.participation import scheduled_plays
 
@@ -49,9 +49,9 @@ def preview(
     return table.where(condition).select(shown).orderBy(shown).limit(rows)
 
 
-def lookup_play_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_play_frames(spark: SparkSession, source: Source) -> DataFrame:
     """Every tracking row, as delivered, of the play with the biggest gain of each week."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     gain = F.col("offense_play_result").cast("bigint")
     biggest = (
         scheduled_plays(season)
@@ -65,7 +65,7 @@ def lookup_play_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def preview_sack_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_sack_plays(spark: SparkSession, source: Source) -> DataFrame:
     """The description and result of the season's first five sacks."""
     columns = [*PLAY_KEY, "play_description", "play_type", "pass_result", "offense_play_result"]
-    return preview(read_season(spark, data_dir).plays, columns, has_result(SACK))
+    return preview(read_season(spark, source).plays, columns, has_result(SACK))

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.operators.reduce import union_all
-from gridlake.sources.season import read_season
+from gridlake.sources.schemas import LAKE_INPUTS
+from gridlake.sources.season import Source, read_season
 
-PROFILED_TABLES = ("tracking", "games", "plays", "players", "bios", "season_roster", "play_by_play")
+PROFILED_TABLES = (*LAKE_INPUTS, "season_roster", "play_by_play")
 
 _SLOT_TYPES = ("bigint", "double", "string")
 
@@ -53,9 +54,9 @@ def profile(table: DataFrame) -> DataFrame:
     return columns.join(counts, "index", "left").drop("index").fillna(0)
 
 
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Profile all columns of the source tables."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return union_all(
         profile(season.table(name)).select(F.lit(name).alias("table_name"), "*")
         for name in PROFILED_TABLES

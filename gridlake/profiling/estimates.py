@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.football import TRACK_KEY
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize, scratch_path
 from gridlake.tables.frames import without_ball
 
@@ -16,11 +16,11 @@ SKETCH_BITS = 14
 HEAVY_SHARE = 0.002
 
 
-def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_speed_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Each position's exact top speed, and its approximate median and upper speeds."""
     quantiles = F.percentile_approx("speed", list(SPEED_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        without_ball(read_season(spark, data_dir).tracking)
+        without_ball(read_season(spark, source).tracking)
         .where(F.col("position").isNotNull() & F.col("speed").isNotNull())
         .groupBy("position")
         .agg(
@@ -74,14 +74,14 @@ def weekly_reach(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct players and player-plays of each week, and the players to date."""
-    season, path = read_season(spark, data_dir), scratch_path(spark, "week-sketches")
+    season, path = read_season(spark, source), scratch_path(spark, "week-sketches")
     store_week_sketches(season.tracking, season.games, path)
     return weekly_reach(spark, path)
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, source: Source, share: float = HEAVY_SHARE) -> DataFrame:
     """The games and players with an outsized ``share`` of rows, a sign of misfiled data.
 
     The estimates happen to be exact: a file holds few games and players, so its counters are
@@ -89,7 +89,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = HEAVY_S
     """
     keys = F.stack(F.lit(2), F.lit("game"), "game_id", F.lit("player"), "nfl_id")
     counts = materialize(
-        read_season(spark, data_dir)
+        read_season(spark, source)
         .tracking.select(keys.alias("kind", "key_id"))
         .dropna()
         .groupBy("kind", "key_id")

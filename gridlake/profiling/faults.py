@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from gridlake.football import PLAY_KEY, TRACK_KEY
 from gridlake.functions.geometry import frames_apart, is_jump, located, steps
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.tables.frames import condense, tracks, without_ball
 
 CHECKED_LABELS = ["team", "position", "route", "jersey_number", "display_name"]
 
 
-def frame_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_label_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Labels that change within a player's play: the value the lake keeps, and the first other."""
-    variants = condense(without_ball(read_season(spark, data_dir).table("tracking")), CHECKED_LABELS)
+    variants = condense(without_ball(read_season(spark, source).table("tracking")), CHECKED_LABELS)
     kept, changed = F.col("history")[0], F.col("history")[1]
     return (
         variants.withColumn("combinations", F.count("*").over(Window.partitionBy(*TRACK_KEY)))
@@ -39,7 +39,7 @@ def frame_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tracking_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracking_gap_report(spark: SparkSession, source: Source) -> DataFrame:
     """Each play's repeated rows, missing frames, missing coordinates and impossible jumps."""
 
     def is_sudden_jump(step: Column) -> Column:
@@ -50,7 +50,7 @@ def tracking_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     spanned = F.element_at(points, -1)["frame_id"].cast("bigint") - points[0]["frame_id"] + 1
     longest_gap = F.array_max(F.transform("steps", frames_apart)) - 1
     return (
-        tracks(read_season(spark, data_dir).tracking, ["x", "y"], rows=F.count("*"))
+        tracks(read_season(spark, source).tracking, ["x", "y"], rows=F.count("*"))
         .withColumn("steps", steps(points))
         .groupBy(*PLAY_KEY)
         .agg(

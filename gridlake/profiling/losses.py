@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from gridlake.football import PLAY_KEY, TRACK_KEY
 from gridlake.functions.plays import has_position
 from gridlake.operators.reduce import union_all
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize
 from gridlake.tables.frames import first_frames
 from gridlake.tables.positions import POSITION_TABLES
 from gridlake.tables.roster import bios_by_id
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """How tracking shrinks from raw rows to one row per player and game, by week and overall.
 
     The ball counts as an id until the last stage. Unscheduled games count only under ``all``.
     """
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     player_games = materialize(season.tracking.groupBy("game_id", "nfl_id").count(), "player-games")
 
     def funnel(rows: DataFrame, *scope: str) -> DataFrame:
@@ -36,13 +36,13 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(player_games.join(weeks, "game_id"), "scope").unionByName(overall)
 
 
-def position_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Every position in tracking with the table that takes it; null where none does."""
     table_name = F.coalesce(
         *(F.when(has_position(*table.positions), table.name) for table in POSITION_TABLES)
     )
     return (
-        first_frames(read_season(spark, data_dir).tracking, ["position"])
+        first_frames(read_season(spark, source).tracking, ["position"])
         .groupBy("position")
         .agg(
             table_name.alias("table_name"),
@@ -52,12 +52,12 @@ def position_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _orphans(link: str, source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row on the keys of ``source`` that ``target`` lacks. ``count`` weighs a source row."""
+def _orphans(link: str, origin: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row on the keys of ``origin`` that ``target`` lacks. A row stands for ``count`` rows."""
     known = target.select(*key).distinct().withColumn("known", F.lit(True))
     is_orphan = F.col("known").isNull()
     return (
-        source.dropna(subset=key)
+        origin.dropna(subset=key)
         .groupBy(*key)
         .agg(F.sum("count").alias("rows"))
         .join(known, list(key), "left")
@@ -70,12 +70,13 @@ def _orphans(link: str, source: DataFrame, target: DataFrame, key: Sequence[str]
     )
 
 
-def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_key_report(spark: SparkSession, source: Source) -> DataFrame:
     """For each reference between tables, the keys and rows that the build's inner joins lose."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     tracking = materialize(season.tracking.groupBy(*TRACK_KEY).count(), "track-sizes")
     games, plays, players = (
-        table.withColumn("count", F.lit(1)) for table in (season.games, season.plays, season.players)
+        table.withColumn("count", F.lit(1))
+        for table in (season.games, season.plays, season.players)
     )
     return union_all(
         [

@@ -1,4 +1,5 @@
-SELECT game_id, play_id, count(DISTINCT [nfl_id]) AS tracks, sum(copies - 1)::BIGINT AS repeated_rows,
+SELECT game_id, play_id, count(DISTINCT [nfl_id]) AS tracks,
+    sum(copies - 1)::BIGINT AS repeated_rows,
     coalesce(sum(gap), 0)::BIGINT AS missing_frames, coalesce(max(gap), 0)::BIGINT AS longest_gap,
     count(*) FILTER (x IS NULL OR y IS NULL) AS unlocated_rows,
     count(*) FILTER (gap = 0 AND yards > 10 AND nfl_id IS NOT NULL) AS jumps

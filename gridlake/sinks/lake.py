@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.session import run_concurrently
 from gridlake.sinks.partitioned import PartitionedTable
-from gridlake.storage import list_names, touch
+from gridlake.storage import list_names, scratch_path, touch
 from gridlake.tables.positions import POSITION_TABLES
 from gridlake.tables.roster import ROSTER, ROSTER_SCHEMA
 
@@ -70,7 +70,7 @@ class Lake:
 
     def write_all(self, tables: Tables, completion: Completion = Completion()) -> None:
         """Replace several tables side by side."""
-        run_concurrently(self.spark, lambda name: self.write(name, tables[name], completion), tables)
+        run_concurrently(self.spark, lambda table: self.write(*table, completion), tables.items())
 
     def read(self, name: str) -> DataFrame:
         """A complete table. What an interrupted write left behind is never read as data."""
@@ -80,9 +80,13 @@ class Lake:
         """Several tables by name; their folders are listed side by side."""
         return dict(run_concurrently(self.spark, lambda name: (name, self.read(name)), names))
 
-    def replace_games(self, name: str, rows: DataFrame, games: DataFrame) -> None:
-        """Make ``rows`` the whole content of a position table for each ``game_id`` in ``games``."""
-        self._complete_table(name).overwrite_partitions(rows, games.select("game_id"))
+    def replace_partitions(self, tables: Tables, scopes: Tables) -> None:
+        """Replace, in each table, the games or the teams' games that its scope lists."""
+
+        def replace(name: str) -> None:
+            self._complete_table(name).overwrite_partitions(tables[name], scopes[name])
+
+        run_concurrently(self.spark, replace, tables)
 
     def create_views(self) -> None:
         """Make the seven tables available to the session's SQL under their names."""
@@ -98,3 +102,8 @@ class Lake:
         if self.completion(name) is None:
             raise UnfinishedTableError(f"{name} has not been completely written to {self.root}")
         return self.table(name)
+
+
+def scratch_lake(spark: SparkSession, max_rows_per_file: int | None = None) -> Lake:
+    """A new, empty lake that lasts as long as the application."""
+    return Lake(spark, scratch_path(spark, "lake"), max_rows_per_file)

@@ -46,23 +46,15 @@ class PartitionedTable:
     def overwrite_partitions(self, rows: DataFrame, scope: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that match a row of ``scope``.
 
-        Spark's dynamic overwrite reaches only the partitions that occur in ``rows``. Those in
-        scope whose new content is nothing are overwritten one by one, which leaves no data file.
-        Other partitions' files stay untouched, and running it again after a crash is safe.
+        ``scope`` has some or all of the partition columns. Spark's dynamic overwrite reaches only
+        the partitions that occur in ``rows``; those whose new content is nothing are overwritten
+        one by one, which leaves them no data file. Other partitions' files stay untouched, and
+        running it again after a crash is safe.
         """
-        partition = list(self.partition_by)
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-        vacated = (
-            self.read()
-            .select(*partition, folder.alias("folder"))
-            .join(scope, scope.columns, "left_semi")
-            .distinct()
-            .join(rows.select(*partition).distinct(), partition, "left_anti")
-        )
-        # No more names than the listing of the table, which Spark already holds.
-        folders = [unquote(row.folder) for row in vacated.select("folder").collect()]
-        run_concurrently(self.spark, lambda path: self._save(rows.limit(0), path), folders)
-        self._save(self._arrange(rows), self.path, "dynamic")
+        in_scope = rows.join(scope, scope.columns, "left_semi")
+        vacated = self._vacated_folders(in_scope, scope)
+        run_concurrently(self.spark, lambda folder: self._save(rows.limit(0), folder), vacated)
+        self._save(self._arrange(in_scope), self.path, "dynamic")
 
     def file_sizes(self) -> DataFrame:
         """One row per stored data file: its partition, ``file_path`` and number of ``rows``."""
@@ -72,6 +64,25 @@ class PartitionedTable:
             .agg(F.count("*").alias("rows"))
         )
 
+    def _vacated_folders(self, rows: DataFrame, scope: DataFrame) -> list[str]:
+        """The stored partitions in scope that get no rows: a part of the listing that Spark holds.
+
+        A scope that names whole partitions spares that listing if all of them get rows.
+        """
+        partition = list(self.partition_by)
+        filled = rows.select(partition).distinct()
+        if scope.columns == partition and scope.join(filled, partition, "left_anti").isEmpty():
+            return []
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        vacated = (
+            self.read()
+            .select(*partition, folder.alias("folder"))
+            .join(scope, scope.columns, "left_semi")
+            .distinct()
+            .join(filled, partition, "left_anti")
+        )
+        return [unquote(row.folder) for row in vacated.collect()]
+
     def _save(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
         is_local = qualify(self.spark, path).startswith("file:")
         (

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +82,8 @@ class UpsertTable:
         self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch with at most one row per key. A batch that is sent again changes nothing."""
-        snapshot, changes = self._current_versions()
+        """Store a batch with at most one row per key. Sending it again changes nothing."""
+        snapshot, changes = self._versions()
         if batch_id <= max(snapshot + changes, default=-1):
             # A stateful stream only saves its state once the batch has been read in full.
             rows.write.format("noop").mode("append").save()
@@ -93,22 +94,22 @@ class UpsertTable:
         else:
             self._snapshots.commit(batch_id, self._latest(self._stored().unionByName(stamped)))
 
-    def read(self) -> DataFrame:
-        """The table as of the last stored batch."""
-        return self._latest(self._stored()).drop("_batch")
+    def read(self, as_of: float = inf) -> DataFrame:
+        """The table after the batch ``as_of``; by default after the last one stored."""
+        return self._latest(self._stored(as_of)).drop("_batch")
 
     def changed_by(self, batch_id: int) -> DataFrame:
-        """The rows that the last stored batch, ``batch_id``, wrote."""
-        return self._stored().where(F.col("_batch") == batch_id).drop("_batch")
+        """The rows that a batch wrote."""
+        return self._stored(batch_id).where(F.col("_batch") == batch_id).drop("_batch")
 
-    def _current_versions(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the changes after it."""
-        snapshot = self._snapshots.numbers()[-1:]
+    def _versions(self, as_of: float = inf) -> tuple[list[int], list[int]]:
+        """The latest snapshot up to a batch, if any, and the changes from there on."""
+        snapshot = [number for number in self._snapshots.numbers() if number <= as_of][-1:]
         covered = max(snapshot, default=-1)
-        return snapshot, [number for number in self._changes.numbers() if number > covered]
+        return snapshot, [number for number in self._changes.numbers() if covered < number <= as_of]
 
-    def _stored(self) -> DataFrame:
-        snapshot, changes = self._current_versions()
+    def _stored(self, as_of: float = inf) -> DataFrame:
+        snapshot, changes = self._versions(as_of)
         return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
 
     def _latest(self, stamped: DataFrame) -> DataFrame:

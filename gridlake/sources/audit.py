@@ -9,6 +9,7 @@ from gridlake.operators.reduce import union_all
 from gridlake.sources.csv_files import LAKE_FEEDS, CsvFeed, split_fields
 from gridlake.sources.ingest import read_landing_table
 from gridlake.sources.landing import Landing
+from gridlake.sources.season import Source
 from gridlake.storage import scratch_path
 
 TOO_FEW_FIELDS = "too_few_fields"
@@ -61,6 +62,6 @@ def audit_files(
     )
 
 
-def audit_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_landing_files(spark: SparkSession, source: Source) -> DataFrame:
     """Audit every CSV file that has landed, with the quarantine in scratch space."""
-    return audit_files(read_landing_table(spark, data_dir), scratch_path(spark, "quarantine"))
+    return audit_files(read_landing_table(spark, source), scratch_path(spark, "quarantine"))

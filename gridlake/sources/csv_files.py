@@ -4,12 +4,14 @@ Spark's CSV reader binds a schema by position, or takes one file's header for al
 columns were reordered would be read wrongly without any error.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.attributes import matches_whole, parse_date
+from gridlake.functions.attributes import parse_date
+from gridlake.functions.text import camel_case, matches_whole
 from gridlake.sources import schemas
 from gridlake.sources.landing import Landing
 
@@ -53,23 +55,18 @@ def parse_value(text: Column, sql_type: str) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text.try_cast(sql_type))
 
 
-def camel_case(name: str) -> str:
-    """``game_id`` as ``gameId``."""
-    first, *rest = name.split("_")
-    return first + "".join(word.capitalize() for word in rest)
-
-
 @dataclass(frozen=True)
 class CsvFeed:
-    """One kind of CSV file: how such files are named and which columns they should have."""
+    """One kind of CSV file: how such files are named, their columns, and how headers spell them."""
 
     pattern: str
     schema: schemas.Schema
+    spelling: Callable[[str], str] = camel_case
 
     @property
     def header_names(self) -> list[str]:
         """The columns as the files spell them."""
-        return [camel_case(name) for name in self.schema]
+        return [self.spelling(name) for name in self.schema]
 
     def locate_columns(self, header_line: Column) -> Column:
         """The index of each declared column in a header; -1 for one that is absent."""
@@ -108,3 +105,8 @@ GAMES_FEED = CsvFeed("games.csv", schemas.GAMES)
 PLAYS_FEED = CsvFeed("plays.csv", schemas.PLAYS)
 PLAYERS_FEED = CsvFeed("players.csv", schemas.PLAYERS)
 LAKE_FEEDS = (TRACKING_FEED, GAMES_FEED, PLAYS_FEED, PLAYERS_FEED)
+
+BIOS_FEED = CsvFeed("Basic_Stats.csv", schemas.BIOS, str.title)
+SEASON_ROSTER_FEED = CsvFeed("*roster*.csv", schemas.SEASON_ROSTER, str.lower)
+PLAY_BY_PLAY_FEED = CsvFeed("*pbp*.csv", schemas.PLAY_BY_PLAY, str.lower)
+TEAMS_FEED = CsvFeed("teams.csv", schemas.TEAMS, str.lower)

@@ -1,36 +1,52 @@
 """Turning raw source files into typed tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.football import INSTANT_KEY, PLAY_KEY
+from gridlake.football import FRAME_KEY, INSTANT_KEY, PLAY_KEY
 from gridlake.functions.identity import id_text, name_slug
-from gridlake.operators.reduce import first_per_key
-from gridlake.sources.csv_files import GAMES_FEED, PLAYERS_FEED, PLAYS_FEED, TRACKING_FEED, CsvFeed
-from gridlake.sources.json_files import read_bio_documents
+from gridlake.operators.reduce import last_per_key, union_all
+from gridlake.session import run_concurrently
+from gridlake.sources.csv_files import (
+    BIOS_FEED,
+    GAMES_FEED,
+    PLAY_BY_PLAY_FEED,
+    PLAYERS_FEED,
+    PLAYS_FEED,
+    SEASON_ROSTER_FEED,
+    TEAMS_FEED,
+    TRACKING_FEED,
+    CsvFeed,
+)
+from gridlake.sources.json_files import BIO_DOCUMENTS, read_bio_documents
 from gridlake.sources.landing import Landing, LandingTable
-from gridlake.sources.season import Season, read_season
+from gridlake.sources.schemas import LAKE_INPUTS
+from gridlake.sources.season import Season, Source, read_season
+from gridlake.storage import scratch_path
 
+RAW_TABLES = (*LAKE_INPUTS, "season_roster", "play_by_play", "teams")
 
-def read_landing_table(spark: SparkSession, data_dir: str) -> LandingTable:
-    """The files held in the ``landing_files`` table of ``data_dir``."""
-    return LandingTable(read_season(spark, data_dir).table("landing_files"))
+
+def read_landing_table(spark: SparkSession, source: Source) -> LandingTable:
+    """The files held in the ``landing_files`` table of ``source``."""
+    return LandingTable(read_season(spark, source).table("landing_files"))
 
 
 def season_from_files(landing: Landing) -> Season:
-    """The source tables read from raw files, made fit for the jobs.
+    """The source tables read from raw files, made fit for building the lake.
 
-    Records that lack an id or a team are dropped, and a game, play or player that is listed
-    several times is kept once. Repeated frames stay, since every job folds them itself.
+    Records that lack an id or a team are dropped. A game, play or player that is listed several
+    times is kept once, a filled value winning over a null. Repeated frames stay, since the build
+    folds them itself.
     """
 
     def complete(feed: CsvFeed, required: Sequence[str]) -> DataFrame:
         return feed.read(landing).drop("file_path").dropna(subset=required)
 
     def unique(feed: CsvFeed, key: Sequence[str], *required: str) -> DataFrame:
-        return first_per_key(complete(feed, [*key, *required]), key)
+        return last_per_key(complete(feed, [*key, *required]), key)
 
     readers = {
         "tracking": lambda: complete(TRACKING_FEED, INSTANT_KEY),
@@ -38,25 +54,67 @@ def season_from_files(landing: Landing) -> Season:
         "plays": lambda: unique(PLAYS_FEED, PLAY_KEY),
         "players": lambda: unique(PLAYERS_FEED, ["nfl_id"]),
         "bios": lambda: read_bio_documents(landing).drop("file_path"),
+        "season_roster": lambda: complete(SEASON_ROSTER_FEED, ["gsis_id"]),
+        "play_by_play": lambda: complete(PLAY_BY_PLAY_FEED, PLAY_KEY),
+        "teams": lambda: unique(TEAMS_FEED, ["team_abbr"], "team_name"),
     }
     return Season(lambda name: readers[name]())
 
 
-def ingest_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_files(
+    spark: SparkSession, landing: Landing, folder: str, names: Iterable[str] = RAW_TABLES
+) -> Season:
+    """Parse raw files once into new Parquet source tables in ``folder``, which any job can read.
+
+    Each frame is stored once, in key order, with the present time as its ``delivered_at``.
+    Biographies may also be given as CSV, which is used if there is no JSON.
+    """
+    season = season_from_files(landing)
+    if landing.documents(BIO_DOCUMENTS).isEmpty():
+        season = season.replacing(bios=BIOS_FEED.read(landing).drop("file_path"))
+    frames = last_per_key(season.table("tracking"), FRAME_KEY).sortWithinPartitions(*FRAME_KEY)
+    season = season.replacing(tracking=frames.withColumn("delivered_at", F.current_timestamp()))
+    run_concurrently(
+        spark, lambda name: season.table(name).write.parquet(f"{folder}/{name}.parquet"), names
+    )
+    return read_season(spark, folder)
+
+
+def convert_landing_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Convert the landed files into the lake's five input tables, and size those that got rows."""
+    landing, folder = read_landing_table(spark, source), scratch_path(spark, "tables")
+    season = convert_files(spark, landing, folder, LAKE_INPUTS)
+    return union_all(
+        season.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in LAKE_INPUTS
+    ).where(F.col("row_count") > 0)
+
+
+def ingest_game_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Every line of every schedule file as one typed table, repeats included."""
+    return GAMES_FEED.read(read_landing_table(spark, source))
+
+
+def ingest_player_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Every line of every player file as one typed table, with height and birth date as written."""
+    return PLAYERS_FEED.read(read_landing_table(spark, source))
+
+
+def ingest_tracking_files(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of every weekly tracking file as one typed table, repeats included."""
-    return TRACKING_FEED.read(read_landing_table(spark, data_dir))
+    return TRACKING_FEED.read(read_landing_table(spark, source))
 
 
-def ingest_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_play_files(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of every play file, typed, with the columns that the position tables carry."""
-    plays = PLAYS_FEED.read(read_landing_table(spark, data_dir))
+    plays = PLAYS_FEED.read(read_landing_table(spark, source))
     return plays.drop("quarter", "possession_team", "absolute_yardline")
 
 
-def ingest_bio_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_bio_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Every biography of every intact document, with its key split into name slug and id."""
     player_id = F.col("player_id")
-    return read_bio_documents(read_landing_table(spark, data_dir)).select(
+    return read_bio_documents(read_landing_table(spark, source)).select(
         "file_path",
         "player_id",
         name_slug(player_id).alias("name_slug"),

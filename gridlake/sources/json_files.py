@@ -15,11 +15,6 @@ _STRICT_JSON = {
 }
 
 
-def title_case(name: str) -> str:
-    """``high_school`` as ``High_School``."""
-    return "_".join(word.capitalize() for word in name.split("_"))
-
-
 def parse_documents(documents: DataFrame, schema: schemas.Schema) -> DataFrame:
     """One row per object of each document that is a single object or an array of objects.
 
@@ -42,5 +37,5 @@ def parse_documents(documents: DataFrame, schema: schemas.Schema) -> DataFrame:
 
 def read_bio_documents(landing: Landing, pattern: str = BIO_DOCUMENTS) -> DataFrame:
     """One row per biography, with ``file_path``. A damaged document gives no rows at all."""
-    as_spelled = {title_case(name): sql_type for name, sql_type in schemas.BIOS.items()}
+    as_spelled = {name.title(): sql_type for name, sql_type in schemas.BIOS.items()}
     return parse_documents(landing.documents(pattern), as_spelled).toDF("file_path", *schemas.BIOS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gridlake.functions.attributes import matches_whole
+from gridlake.functions.text import matches_whole
 from gridlake.storage import materialize
 
 HeaderSummary = Callable[[Column], Column]

@@ -68,10 +68,16 @@ class Season:
         return self.table("teams")
 
 
-def read_season(spark: SparkSession, data_dir: str) -> Season:
-    """The season stored in ``data_dir`` as one ``<table>.parquet`` file or folder per table."""
+# What a job reads: a folder with one <table>.parquet file or folder per table, or any season.
+Source = str | Season
+
+
+def read_season(spark: SparkSession, source: Source) -> Season:
+    """The season that ``source`` stands for."""
+    if isinstance(source, Season):
+        return source
 
     def open_table(name: str) -> DataFrame:
-        return spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(f"{data_dir}/{name}.parquet")
+        return spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(f"{source}/{name}.parquet")
 
     return Season(open_table)

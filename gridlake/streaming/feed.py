@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake.football import FRAME_KEY, INSTANT_KEY, PLAY_KEY
 from gridlake.functions.geometry import is_located
 from gridlake.functions.times import SECONDS_PER_DAY, seconds_between, utc_date
-from gridlake.operators.reduce import first_per_key
+from gridlake.operators.reduce import last_per_key
 from gridlake.sources.csv_files import TRACKING_FEED
 from gridlake.sources.ingest import read_landing_table
 from gridlake.sources.landing import attach_headers, scan_lines
 from gridlake.sources.schemas import ddl
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.storage import make_folder, materialize, scratch_path
 from gridlake.streaming.live_table import LiveTable
 from gridlake.streaming.replay import REPLAY_BATCHES, deliver, replay_tracking
@@ -49,7 +49,7 @@ class FrameLoader:
         """Store the new frames among some files' lines, sorted so that later batches can skip."""
         records = TRACKING_FEED.parse(attach_headers(scanned_lines, TRACKING_FEED.locate_columns))
         frames = materialize(
-            first_per_key(records.drop("file_path").dropna(subset=INSTANT_KEY), FRAME_KEY), "frames"
+            last_per_key(records.drop("file_path").dropna(subset=INSTANT_KEY), FRAME_KEY), "frames"
         )
         first_game, last_game = frames.agg(F.min("game_id"), F.max("game_id")).first()
         stored = self.read().where(F.col("game_id").between(first_game, last_game))
@@ -99,9 +99,9 @@ def live_delivery_monitor(frames: DataFrame, path: str, games: DataFrame) -> Liv
     return LiveTable(counts, key, path, finish=by_day)
 
 
-def stream_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tracking_files(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the landed weekly files through a :class:`FrameLoader` and size up each play."""
-    files = read_landing_table(spark, data_dir).documents(TRACKING_FEED.pattern)
+    files = read_landing_table(spark, source).documents(TRACKING_FEED.pattern)
     arrivals = (
         files.where(F.pmod(F.xxhash64("file_path"), REPLAY_BATCHES) == batch)
         .select("content")
@@ -122,9 +122,9 @@ def stream_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Replay all tracking through :func:`live_delivery_monitor`."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return replay_tracking(
         season,
         ["game_id", "frame_time", "x", "y", "delivered_at"],

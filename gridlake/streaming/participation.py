@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from gridlake.football import FRAME_KEY, TRACK_KEY
 from gridlake.functions.plays import team_of_side
-from gridlake.operators.reduce import first_per_key
-from gridlake.plans.build import scratch_lake
-from gridlake.plans.refresh import rebuild_games
-from gridlake.plans.staging import stage_position_tables
+from gridlake.operators.reduce import first_per_key, union_all
+from gridlake.plans.staging import only_games, stage_position_tables
 from gridlake.plans.summaries import stacked
-from gridlake.sinks.lake import POSITION_TABLE_NAMES, Lake
-from gridlake.sources.season import Season, read_season
+from gridlake.sinks.lake import POSITION_TABLE_NAMES, TEAM_AND_GAME, Lake, scratch_lake
+from gridlake.sources.season import Season, Source, read_season
+from gridlake.storage import materialize
 from gridlake.streaming.live_table import LiveTable
 from gridlake.streaming.replay import replay_tracking
 from gridlake.tables.frames import without_ball
-from gridlake.tables.positions import POSITION_LABELS
+from gridlake.tables.positions import POSITION_LABELS, position_rows
 
 FRAME_COLUMNS = [*FRAME_KEY, *POSITION_LABELS]
 
@@ -44,10 +43,10 @@ def live_participation(frames: DataFrame, path: str, games: DataFrame) -> LiveTa
 
 
 class LivePositionTables(LiveTable):
-    """Keeps each track's lowest frame, and after every batch rebuilds the games it touched.
+    """Keeps each track's lowest frame, and after every batch rewrites the partitions it touched.
 
-    Whole games are replaced, so a row that a late frame moves to another team or table, or out of
-    all of them, leaves nothing behind. The stream must therefore carry all frames of its games.
+    Those are the partitions that a row enters and the ones it leaves, so a late frame that changes
+    a player's team or position leaves nothing behind. The lake is the stream's alone to write.
     """
 
     def __init__(self, frames: DataFrame, path: str, season: Season, lake: Lake):
@@ -60,27 +59,40 @@ class LivePositionTables(LiveTable):
         """Store the lowest frames, then bring the lake in line. Both steps can be repeated."""
         super().store_batch(rows, batch_id)
         so_far = self._season.replacing(tracking=self._table.read())
-        if all(map(self._lake.completion, POSITION_TABLE_NAMES)):
-            rebuild_games(so_far, self._lake, self._table.changed_by(batch_id))
-        else:
+        if not all(map(self._lake.completion, POSITION_TABLE_NAMES)):
             self._lake.write_all(stage_position_tables(so_far))
+            return
+        touched = self._touched_partitions(batch_id)
+        tables = stage_position_tables(only_games(so_far, touched))
+        scopes = {
+            name: touched.where(F.col("table_name") == name).select(TEAM_AND_GAME)
+            for name in tables
+        }
+        self._lake.replace_partitions(tables, scopes)
+
+    def _touched_partitions(self, batch_id: int) -> DataFrame:
+        """Where the batch's tracks belong now, and where they belonged before it."""
+        now = self._table.changed_by(batch_id)
+        before = self._table.read(as_of=batch_id - 1).join(now, TRACK_KEY, "left_semi")
+        rows = union_all(position_rows(self._season.replacing(tracking=t)) for t in (now, before))
+        return materialize(rows.select("table_name", *TEAM_AND_GAME).distinct(), "touched")
 
     def read(self) -> DataFrame:
         """The rows of the six tables as they read back from the lake, with ``table_name``."""
         return stacked(self._lake.read_all(POSITION_TABLE_NAMES))
 
 
-def stream_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_participation(spark: SparkSession, source: Source) -> DataFrame:
     """Replay all tracking through :func:`live_participation`."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return replay_tracking(
         season, FRAME_COLUMNS, lambda frames, path: live_participation(frames, path, season.games)
     )
 
 
-def stream_position_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_position_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Replay all tracking through :class:`LivePositionTables` and list the rows it leaves."""
-    season, lake = read_season(spark, data_dir), scratch_lake(spark)
+    season, lake = read_season(spark, source), scratch_lake(spark)
     stored = replay_tracking(
         season, FRAME_COLUMNS, lambda frames, path: LivePositionTables(frames, path, season, lake)
     )

@@ -58,12 +58,13 @@ def replay_tracking(
     spark = season.tracking.sparkSession
     frames = season.tracking.select(*columns)
     feed = make_folder(spark, scratch_path(spark, "feed"))
-    job = make_job(spark.readStream.schema(frames.schema).parquet(feed), scratch_path(spark, "live"))
+    stream = spark.readStream.schema(frames.schema).parquet(feed)
+    job = make_job(stream, scratch_path(spark, "live"))
     deliveries = (
         rows.select(*columns).write.format("parquet")
         for rows in split_by_delivery(season.tracking, batches)
     )
-    # State partitions are fixed by the first batch and never merged, so they are sized to the input.
+    # State partitions are fixed by the first batch and never merged, so size them to the input.
     partitions = max(spark.sparkContext.defaultParallelism, frames.rdd.getNumPartitions())
     with overridden_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         return deliver(deliveries, feed, job)

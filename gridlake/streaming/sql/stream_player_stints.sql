@@ -6,6 +6,7 @@ WITH pauses AS (
 SELECT game_id, nfl_id, min(frame_time) AS stint_start, max(frame_time) AS stint_end,
     count(*) AS frames, count(DISTINCT play_id) AS plays
 FROM (
-    SELECT *, count(*) FILTER (rested) OVER (PARTITION BY game_id, nfl_id ORDER BY frame_time) AS stint
+    SELECT *,
+        count(*) FILTER (rested) OVER (PARTITION BY game_id, nfl_id ORDER BY frame_time) AS stint
     FROM pauses
 ) GROUP BY game_id, nfl_id, stint

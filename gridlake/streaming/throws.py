@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlake.football import PLAY_KEY, SACK_EVENT, SNAP_EVENT, THROW_EVENT
 from gridlake.functions.times import seconds_between
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.streaming.live_table import LiveTable
 from gridlake.streaming.replay import replay_tracking
 
@@ -44,7 +44,7 @@ def live_time_to_throw(frames: DataFrame, path: str) -> LiveTable:
     return LiveTable(plays, PLAY_KEY, path, finish=lambda rows: rows.dropna(subset=["seconds"]))
 
 
-def stream_time_to_throw(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_time_to_throw(spark: SparkSession, source: Source) -> DataFrame:
     """Replay all tracking through :func:`live_time_to_throw`."""
     columns = [*PLAY_KEY, "frame_time", "event"]
-    return replay_tracking(read_season(spark, data_dir), columns, live_time_to_throw)
+    return replay_tracking(read_season(spark, source), columns, live_time_to_throw)

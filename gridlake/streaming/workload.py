@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlake.football import FRAME_KEY, TRACK_KEY
 from gridlake.functions.times import period_number, seconds_between
-from gridlake.sources.season import read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.streaming.live_table import LiveTable
 from gridlake.streaming.replay import replay_tracking
 from gridlake.tables.frames import without_ball
@@ -87,13 +87,13 @@ def live_player_stints(frames: DataFrame, path: str) -> LiveTable:
     return LiveTable(pieces, _PIECE_KEY, path, finish=_join_into_stints)
 
 
-def stream_player_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_player_load(spark: SparkSession, source: Source) -> DataFrame:
     """Replay all tracking through :func:`live_player_load`."""
     columns = [*FRAME_KEY, "frame_time", "speed"]
-    return replay_tracking(read_season(spark, data_dir), columns, live_player_load)
+    return replay_tracking(read_season(spark, source), columns, live_player_load)
 
 
-def stream_player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_player_stints(spark: SparkSession, source: Source) -> DataFrame:
     """Replay all tracking through :func:`live_player_stints`."""
     columns = [*FRAME_KEY, "frame_time"]
-    return replay_tracking(read_season(spark, data_dir), columns, live_player_stints)
+    return replay_tracking(read_season(spark, source), columns, live_player_stints)

@@ -47,18 +47,3 @@ def tracks(tracking: DataFrame, fields: Sequence[str], **measures: Column) -> Da
         F.sort_array(F.collect_set(F.struct("frame_id", *fields))).alias("points"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
-
-
-def event_frames(tracking: DataFrame, **events: str) -> DataFrame:
-    """One row per play that has any of ``events``, with the first frame of each by keyword."""
-    event = F.col("event")
-    return (
-        tracking.where(event.isin(*events.values()))
-        .groupBy(*PLAY_KEY)
-        .agg(
-            *(
-                F.min(F.when(event == value, F.col("frame_id"))).alias(name)
-                for name, value in events.items()
-            )
-        )
-    )

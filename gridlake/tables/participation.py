@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.football import PLAY_KEY, TRACK_KEY
 from gridlake.functions.plays import team_of_side
-from gridlake.sources.season import Season, read_season
+from gridlake.sources.season import Season, Source, read_season
 from gridlake.tables.frames import LABELS, first_frames
 
 
@@ -41,7 +41,7 @@ def player_plays(season: Season, *labels: str) -> DataFrame:
     return rows.withColumn("team", team_of_side()) if "side" in labels else rows
 
 
-def build_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_participation(spark: SparkSession, source: Source) -> DataFrame:
     """Collapse tracking frames to the players on the field for each play."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return participation(season.tracking, season.games)

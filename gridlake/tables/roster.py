@@ -9,7 +9,7 @@ from gridlake.football import HOME, INSTANT_KEY
 from gridlake.functions.attributes import height_inches, listed_height, parse_date
 from gridlake.functions.identity import linked_id
 from gridlake.functions.plays import team_of_side
-from gridlake.sources.season import Season, read_season
+from gridlake.sources.season import Season, Source, read_season
 from gridlake.tables.frames import condense, without_ball
 
 Sides = Literal["home", "both"]
@@ -111,20 +111,20 @@ def per_player(roster_rows: DataFrame, *columns: str) -> DataFrame:
     return roster_rows.select("nfl_id", *columns).distinct()
 
 
-def build_roster_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_roster_base(spark: SparkSession, source: Source) -> DataFrame:
     """Every player seen at home, with the name, position, team and number they first had."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     return first_appearances(season.tracking, season.games).drop("seen_at_home")
 
 
-def clean_player_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_player_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Every player's height and birth date in one form, with unreadable values flagged."""
-    return cleaned_players(read_season(spark, data_dir).players).drop("weight", "college_name")
+    return cleaned_players(read_season(spark, source).players).drop("weight", "college_name")
 
 
-def full_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_roster(spark: SparkSession, source: Source) -> DataFrame:
     """Everyone who played a snap, with the three conditions that put them on the roster or not."""
-    season = read_season(spark, data_dir)
+    season = read_season(spark, source)
     listed = season.players.select("nfl_id", "college_name", F.lit(True).alias("in_players"))
     bio_counts = bios_by_id(season.bios).groupBy("nfl_id").agg(F.count("*").alias("bio_rows"))
     on_roster = F.col("seen_at_home") & F.col("in_players") & (F.col("bio_rows") > 0)

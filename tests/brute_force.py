@@ -9,7 +9,7 @@ import numpy as np
 def ridge_solution(observations: Sequence[tuple[Sequence, float]], penalty: float) -> dict:
     """The mean outcome plus each term's effect, from the dense normal equations."""
     terms = sorted({term for row_terms, _ in observations for term in row_terms})
-    design = np.array([[term in row_terms for term in terms] for row_terms, _ in observations], float)
+    design = np.array([[term in present for term in terms] for present, _ in observations], float)
     outcomes = np.array([outcome for _, outcome in observations], float)
     gram = design.T @ design + penalty * np.eye(len(terms))
     effects = np.linalg.solve(gram, design.T @ (outcomes - outcomes.mean()))

@@ -23,7 +23,7 @@ _ARROW_TYPES = {
 
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """``rows`` as the source table ``name``, with null for the columns they leave out."""
-    columns = [(column, _ARROW_TYPES[sql_type]) for column, sql_type in SOURCE_SCHEMAS[name].items()]
+    columns = {column: _ARROW_TYPES[sql_type] for column, sql_type in SOURCE_SCHEMAS[name].items()}
     return pa.Table.from_pylist(list(rows), pa.schema(columns))
 
 

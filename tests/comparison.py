@@ -17,7 +17,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         database.sql("SET TimeZone = 'UTC'")
         for name in SOURCE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 
@@ -29,7 +30,7 @@ def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    """Rows sorted with nulls first, and by their floats last so that rounding cannot reorder them."""
+    """Rows in a fixed order. Floats count last, so that rounding cannot reorder them."""
 
     def key(row: Sequence) -> tuple:
         exact = [(value is not None, value) for value in row if not isinstance(value, float)]
@@ -49,7 +50,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     found, wanted = rows_of(actual), in_order(expected)
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}: {found[:10]}"
     for row, wanted_row in zip(found, wanted, strict=True):
-        assert len(row) == len(wanted_row) and all(map(_is_same, row, wanted_row)), (row, wanted_row)
+        assert len(row) == len(wanted_row), (row, wanted_row)
+        assert all(map(_is_same, row, wanted_row)), (row, wanted_row)
 
 
 def _types(table: pa.Table) -> list[tuple[str, pa.DataType]]:

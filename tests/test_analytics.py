@@ -8,7 +8,8 @@ from gridlake import analytics
 from gridlake.analytics.defense import rank_sack_presence
 from gridlake.analytics.quarterbacks import rank_first_down_accuracy, rank_first_down_yards
 from gridlake.analytics.receivers import rank_blockers, rank_colleges, rank_route_runners
-from gridlake.plans.build import publish_season, scratch_lake
+from gridlake.plans.build import publish_season
+from gridlake.sinks.lake import scratch_lake
 from gridlake.sources.season import read_season
 from gridlake.specs import with_terms
 from tests.brute_force import ridge_solution

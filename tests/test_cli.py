@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from gridlake.cli import main
+from tests.builders import write_files
 from tests.comparison import assert_rows
 
 
@@ -27,6 +28,14 @@ def test_failures_are_named_and_set_the_exit_status(spark, small_dir, tmp_path,
     assert "has not been completely written" in caplog.text
 
 
-def test_a_job_runs_by_name(spark, small_dir, capsys):
-    assert main(["run", small_dir, "preview_sack_plays"]) == 0
-    assert capsys.readouterr().out.count("sacked") == 2
+def test_converted_files_serve_any_job(spark, tmp_path, capsys):
+    files = {
+        "Basic_Stats.csv": "Current_Status,Player_Id,Current_Team\nActive,alash/1,Anvils\n",
+        "season_roster.csv": "gsis_id,full_player_name,team\n00-7,Al Ash,AAA\n00-8,Al Ash,BBB\n",
+        "teams.csv": "team_abbr,team_name\nAAA,Anvils\n",
+    }
+    tables = str(tmp_path / "tables")
+    assert main(["convert", write_files(tmp_path / "raw", files), tables]) == 0
+    assert main(["run", tables, "link_rosters_by_name"]) == 0
+    shown = capsys.readouterr().out
+    assert "00-7" in shown and "00-8" not in shown

@@ -13,7 +13,9 @@ from gridlake.functions.plays import personnel_count, team_of_side
 from gridlake.sources.csv_files import split_fields
 
 UNREADABLE_HEIGHTS = dict.fromkeys([None, "", "tall", "188cm", "6-2-0", "-6", "6-", "74\n", "1e1"])
-UNREADABLE_DATES = dict.fromkeys([None, "", "x", "3/4/1991", "02/30/1991", "1991-3-4", " 1991-03-04"])
+UNREADABLE_DATES = dict.fromkeys(
+    [None, "", "x", "3/4/1991", "02/30/1991", "1991-3-4", " 1991-03-04"]
+)
 
 
 def wide_receivers(personnel):

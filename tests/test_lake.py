@@ -77,7 +77,11 @@ def test_a_failed_check_is_named_and_leaves_the_lake_as_it_was(spark, staged, la
 
 
 def test_every_check_can_fail(staged):
-    uncleaned = {"height": F.lit("6-2"), "birth_date": F.lit("1/2/1990"), "height_lost": F.lit(True)}
+    uncleaned = {
+        "height": F.lit("6-2"),
+        "birth_date": F.lit("1/2/1990"),
+        "height_lost": F.lit(True),
+    }
     damaged = {
         "roster": staged["roster"].withColumns(uncleaned).withColumn("nfl_id", F.lit(1)),
         "qb_stats": staged["qb_stats"].unionByName(staged["qb_stats"]),

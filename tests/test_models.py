@@ -92,8 +92,8 @@ def test_the_fewest_training_examples(spark, season_of, job, weeks, rows):
 
 def test_neither_later_outcomes_nor_later_frames_reach_a_prediction(spark, odd_dir, season_of):
     tables = odd_season.tables()
-    arrivals = "SELECT [game_id, play_id], arrival_frame FROM play_events"
-    last_frames = {tuple(key): last for key, last in rows_of(run_sql(odd_dir, with_terms(arrivals)))}
+    arrivals = with_terms("SELECT [game_id, play_id], arrival_frame FROM play_events")
+    last_frames = {tuple(key): last for key, last in rows_of(run_sql(odd_dir, arrivals))}
     later_games = {row["game_id"] for row in tables["games"] if row["week"] > 12}
     tables["tracking"] = [
         row

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from gridlake import movement
+from gridlake.specs import sql_for
+from gridlake.tables import moments
 from tests.brute_force import assert_mostly_nearest
 from tests.builders import frame
-from tests.comparison import assert_rows, rows_of, run_sql
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 def shapes_of(data_dir):
@@ -37,6 +39,12 @@ def test_similar_routes(spark, request, source):
     assert_mostly_nearest(rows, shapes_of(data_dir), 5)
 
 
+@pytest.mark.parametrize("job", [movement.coverage_assignments, movement.receiver_separation])
+def test_matchups_are_the_same_with_too_many_plays_to_broadcast(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(moments, "MAX_BROADCAST_PLAYS", 0)
+    assert_matches_sql(job(spark, odd_dir), odd_dir, sql_for(job))
+
+
 def test_only_short_inner_gaps_are_filled(spark, season_of):
     xs = {1: None, 2: 0.0, 3: None, 5: 6.0, 11: 9.0, 12: None}
     data_dir = season_of(tracking=[frame(1, number, x=x, y=1.0) for number, x in xs.items()] * 2)

@@ -72,10 +72,9 @@ def levenshtein(a: str, b: str) -> int:
 @pytest.mark.parametrize("max_distance", [0, 1, 3])
 def test_edit_distance_join_misses_no_pair(spark, max_distance):
     draw = random.Random(max_distance)
-    left, right = (
-        [(draw.randrange(2), "".join(draw.choices("abé𝒜", k=draw.randrange(10)))) for _ in range(150)]
-        for _ in range(2)
-    )
+    texts = ["".join(draw.choices("abé𝒜", k=draw.randrange(10))) for _ in range(300)]
+    rows = [(draw.randrange(2), text) for text in texts]
+    left, right = rows[:150], rows[150:]
     joined = edit_distance_join(
         spark.createDataFrame([*left, (0, None)], "team int, name string"),
         spark.createDataFrame([*right, (None, "a")], "team int, slug string"),

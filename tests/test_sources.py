@@ -6,7 +6,13 @@ import pytest
 from gridlake import sources
 from gridlake.session import overridden_settings
 from gridlake.sources.audit import audit_files
-from gridlake.sources.csv_files import LAKE_FEEDS, PLAYS_FEED, TRACKING_FEED
+from gridlake.sources.csv_files import (
+    GAMES_FEED,
+    LAKE_FEEDS,
+    PLAYERS_FEED,
+    PLAYS_FEED,
+    TRACKING_FEED,
+)
 from gridlake.sources.ingest import read_landing_table
 from gridlake.sources.json_files import read_bio_documents
 from gridlake.sources.landing import LandingFolder
@@ -34,14 +40,22 @@ def assert_records(result, records):
     assert_rows(result, [[record[name] for name in result.columns] for record in records])
 
 
-def test_tracking_files(spark, data_dir, files):
-    expected = plain_readers.read_csv(files, TRACKING_FEED)
-    assert_records(sources.ingest_tracking_files(spark, data_dir), expected)
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (sources.ingest_tracking_files, TRACKING_FEED),
+        (sources.ingest_game_files, GAMES_FEED),
+        (sources.ingest_play_files, PLAYS_FEED),
+        (sources.ingest_player_files, PLAYERS_FEED),
+    ],
+)
+def test_csv_files(spark, data_dir, files, job, feed):
+    assert_records(job(spark, data_dir), plain_readers.read_csv(files, feed))
 
 
-def test_play_files(spark, data_dir, files):
-    expected = plain_readers.read_csv(files, PLAYS_FEED)
-    assert_records(sources.ingest_play_files(spark, data_dir), expected)
+def test_conversion_keeps_one_complete_record_per_key(spark, data_dir, files):
+    expected = [(name, len(rows)) for name, rows in plain_readers.read_tables(files).items()]
+    assert_rows(sources.convert_landing_files(spark, data_dir), expected)
 
 
 def test_bio_documents(spark, data_dir, files):
@@ -70,7 +84,8 @@ def test_audit_counts_every_fault(spark, data_dir, files):
 
 def test_quarantine_holds_damaged_lines_unchanged(spark, odd_dir, odd_folder, tmp_path):
     *_, long, short, blank, cut = odd_season.FILES["late/week3.csv"].split("\r\n")
-    expected = [("too_many_fields", long)] + [("too_few_fields", line) for line in (short, blank, cut)]
+    expected = [("too_many_fields", long)]
+    expected += [("too_few_fields", line) for line in (short, blank, cut)]
     for landing in (read_landing_table(spark, odd_dir), odd_folder):
         audit_files(landing, str(tmp_path / "quarantine"))
         quarantine = pq.read_table(tmp_path / "quarantine")

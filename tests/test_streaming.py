@@ -1,4 +1,4 @@
-"""The streams under late, repeated and reordered rows. Each batch is a restart from the checkpoint."""
+"""The streams under late, repeated and reordered rows. Each batch is also a restart."""
 
 from datetime import date
 
@@ -69,7 +69,9 @@ def test_late_frames_move_and_remove_rows_of_the_position_tables(spark, send, se
         return send(LivePositionTables, rows, season, lake).select("nfl_id", "table_name", "team")
 
     early = [frame(1, 2, position="QB"), frame(2, 2, position="WR"), frame(3, 2, position="WR")]
-    assert_rows(placed(early), [(1, "qb_stats", "AAA"), (2, "wr_stats", "AAA"), (3, "wr_stats", "AAA")])
+    assert_rows(
+        placed(early), [(1, "qb_stats", "AAA"), (2, "wr_stats", "AAA"), (3, "wr_stats", "AAA")]
+    )
     late = [frame(1, position="QB", team="away"), frame(2, position="TE"), frame(3, position="RB")]
     assert_rows(placed(late + early), [(1, "qb_stats", "BBB"), (2, "te_stats", "AAA")])
 

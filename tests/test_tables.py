@@ -7,7 +7,7 @@ import pytest
 
 from gridlake.sources.season import read_season
 from gridlake.tables.participation import participation
-from gridlake.tables.positions import SAFETIES_STATS, position_rows
+from gridlake.tables.positions import SAFETIES_STATS, WR_STATS, position_rows
 from gridlake.tables.roster import roster
 from tests.comparison import assert_rows, rows_of
 from tests.small_season import FIRST_GAME, SECOND_GAME, TABLE_SIZES
@@ -42,7 +42,11 @@ def test_roster_keeps_first_teams_and_cleans_attributes(season):
 
 @pytest.mark.parametrize(
     ("options", "added"),
-    [({"sides": "both"}, [9]), ({"how": "left"}, [8]), ({"sides": "both", "how": "left"}, range(8, 12))],
+    [
+        ({"sides": "both"}, [9]),
+        ({"how": "left"}, [8]),
+        ({"sides": "both", "how": "left"}, [8, 9, 10, 11]),
+    ],
 )
 def test_roster_can_be_widened(season, options, added):
     assert_rows(roster(season, **options).select("nfl_id"), zip([*range(1, 8), *added]))
@@ -52,7 +56,7 @@ def test_position_tables_take_their_own_plays(season):
     rows = position_rows(season)
     assert dict(rows.groupBy("table_name").count().collect()) | {"roster": 7} == TABLE_SIZES
     assert_rows(
-        rows.where("table_name = 'wr_stats'").select("game_id", "nfl_id", "team", "play_description"),
+        WR_STATS.select(rows).select("game_id", "nfl_id", "team", "play_description"),
         [
             (FIRST_GAME, 2, "AAA", 'short left, "quick" throw'),
             (SECOND_GAME, 2, "BBB", "deep right"),
