@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.identity import linked_id
 from gridlake.linkage.names import TEAM_AND_NAME, named_bios, named_roster
 from gridlake.operators.components import connected_components
+from gridlake.operators.joins import join_summary
 from gridlake.operators.reduce import union_all
 from gridlake.sources.season import Season, Source, read_season
 
@@ -31,7 +32,7 @@ def _name_links(season: Season) -> DataFrame:
 
     def link(records: DataFrame, others: DataFrame) -> DataFrame:
         delegates = others.groupBy(*TEAM_AND_NAME).agg(F.min("record_id").alias("linked_to"))
-        return records.join(delegates, TEAM_AND_NAME).drop(*TEAM_AND_NAME)
+        return join_summary(records, delegates, TEAM_AND_NAME).drop(*TEAM_AND_NAME)
 
     return link(bios, roster).unionByName(link(roster, bios))
 
@@ -60,6 +61,6 @@ def player_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.count_if(F.col("record_id").startswith(_PLAYERS)).alias("player_records"),
     )
-    return clustered.join(sizes, "cluster_id").select(
+    return join_summary(clustered, sizes, ["cluster_id"]).select(
         "record_id", "cluster_id", "cluster_size", "player_records"
     )

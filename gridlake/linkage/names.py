@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.identity import linked_id, name_key, name_slug
 from gridlake.operators.edit_distance import edit_distance_join
+from gridlake.operators.joins import join_summary
 from gridlake.operators.reduce import first_per_key
 from gridlake.sources.season import Season, Source, read_season
 
@@ -74,7 +75,8 @@ def compare_name_and_id_links(spark: SparkSession, source: Source) -> DataFrame:
     }
     counts = season.players.select("nfl_id", name_key(F.col("display_name")).alias("name_key"))
     for measure, link in links.items():
-        counts = counts.join(keys.groupBy(link).agg(F.count("*").alias(measure)), link, "left")
+        matches = keys.groupBy(link).agg(F.count("*").alias(measure))
+        counts = join_summary(counts, matches, link, "left")
     return counts.fillna(0, subset=list(links))
 
 
@@ -99,8 +101,9 @@ def fuzzy_roster_links(
         .groupBy(*TEAM_AND_NAME, "distance")
         .agg(F.min("player_id").alias("player_id"), F.sum("bios").alias("tied"))
     )
+    closest = first_per_key(by_distance, TEAM_AND_NAME, ["distance"])
     return (
-        names.join(first_per_key(by_distance, TEAM_AND_NAME, ["distance"]), TEAM_AND_NAME, "left")
+        join_summary(names, closest, TEAM_AND_NAME, "left")
         .select(*entry, "player_id", "distance", "tied")
         .fillna({"tied": 0})
     )

@@ -8,6 +8,7 @@ edges never grows. Each step is an aggregate and a join, so no node's neighbours
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.operators.joins import join_summary
 from gridlake.storage import materialize
 
 
@@ -18,14 +19,15 @@ def _least_neighbors(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on its least one."""
     least = _least_neighbors(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    joined = join_summary(edges, least, ["low"], "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its lesser neighbours on the least of those."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_least_neighbors(edges), "high")
+        join_summary(edges, _least_neighbors(edges), ["high"])
         .select(moved.alias("high"), F.col("least").alias("low"))
         .distinct()
     )

@@ -90,10 +90,9 @@ def _split(crowded: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
     )
 
 
-def _carve(points: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
-    """The points, each in one or more cells of at most ``max_cell_points``."""
+def _carve(level: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
+    """Split the cells of ``level`` until none has more than ``max_cell_points``."""
     finished = []
-    level = points.withColumn("cell", F.lit(0).cast("bigint"))
     while True:
         sizes = level.groupBy("cell").agg(F.count("*").alias("size"))
         crowded = materialize(sizes.where(F.col("size") > max_cell_points), "crowded-cells")
@@ -138,8 +137,9 @@ def nearest_neighbors(
     The result has ``id``, ``neighbor``, their exact Euclidean ``distance`` and ``neighbor_rank``.
     A greater ``overlap`` (cells joined per split) or cell size misses fewer true neighbours.
     """
-    stored = materialize(points.select("id", "vector"), "points")
-    reserves = stored.orderBy("id").limit(count + 1).toArrow()
+    root_cell = F.lit(0).cast("bigint").alias("cell")
+    stored = materialize(points.select("id", "vector", root_cell), "points")
+    reserves = stored.drop("cell").orderBy("id").limit(count + 1).toArrow()
     by_distance = Window.partitionBy("id").orderBy("distance", "neighbor")
     return (
         _search(_carve(stored, overlap, max_cell_points), count, reserves)

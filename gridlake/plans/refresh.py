@@ -10,13 +10,13 @@ from gridlake.plans.staging import (
     only_games,
     stage_lake,
     stage_position_tables,
+    stage_roster,
     with_condensed_tracking,
 )
 from gridlake.plans.summaries import rows_and_players, stacked
 from gridlake.sinks.lake import POSITION_TABLE_NAMES, TEAM_AND_GAME, Lake, scratch_lake
 from gridlake.sources.season import Season, Source, read_season
 from gridlake.storage import materialize
-from gridlake.tables.roster import ROSTER, roster
 
 CATCH_UP_PERIOD = timedelta(hours=720)
 
@@ -44,7 +44,7 @@ def refresh(
     condensed = with_condensed_tracking(season)
     tables = stage_position_tables(only_games(condensed, games))
     lake.replace_partitions(tables, dict.fromkeys(tables, games))
-    lake.write(ROSTER, materialize(roster(condensed), ROSTER))
+    lake.write_all(stage_roster(condensed))
     return games
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.reduce import union_all
-from gridlake.plans.staging import stage_lake, stage_position_tables
+from gridlake.plans.staging import stage_lake, stage_position_tables, stage_roster
 from gridlake.plans.summaries import table_sizes
 from gridlake.sinks.lake import TABLE_NAMES, Completion, Lake
 from gridlake.sources.schemas import LAKE_INPUTS
 from gridlake.sources.season import read_season
 from gridlake.tables.positions import POSITION_TABLES
-from gridlake.tables.roster import ROSTER, roster
+from gridlake.tables.roster import ROSTER
 
 
 def input_version(lake: Lake, data_dir: str) -> str:
@@ -41,7 +41,7 @@ def resume_build(data_dir: str, lake: Lake) -> list[str]:
     season = read_season(lake.spark, data_dir)
     positions = [table for table in POSITION_TABLES if table.name not in done]
     if not positions:
-        pending = {} if ROSTER in done else {ROSTER: roster(season)}
+        pending = {} if ROSTER in done else stage_roster(season)
     elif ROSTER in done:
         pending = stage_position_tables(season, positions)
     else:

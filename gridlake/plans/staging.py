@@ -25,6 +25,11 @@ def only_games(season: Season, games: DataFrame) -> Season:
     return season.replacing(tracking=season.tracking.join(games, "game_id", "left_semi"))
 
 
+def stage_roster(season: Season) -> dict[str, DataFrame]:
+    """The roster, by name."""
+    return {ROSTER: materialize(roster(season), ROSTER)}
+
+
 def stage_position_tables(
     season: Season, tables: Sequence[PositionTable] = POSITION_TABLES
 ) -> dict[str, DataFrame]:
@@ -38,10 +43,7 @@ def stage_lake(
 ) -> dict[str, DataFrame]:
     """The roster and the position tables, by name."""
     condensed = with_condensed_tracking(season)
-    return {
-        ROSTER: materialize(roster(condensed), ROSTER),
-        **stage_position_tables(condensed, tables),
-    }
+    return stage_roster(condensed) | stage_position_tables(condensed, tables)
 
 
 def limit_rows(tables: Tables, row_limit: int | None) -> Tables:

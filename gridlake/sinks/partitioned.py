@@ -7,13 +7,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.operators.joins import join_summary
 from gridlake.operators.numbering import with_row_number
 from gridlake.session import run_concurrently
 from gridlake.sources.schemas import Schema, ddl
 from gridlake.storage import qualify
 
-# A folder with more rows than this is shared among tasks when files are packed.
-PACKED_ROWS_PER_TASK = 1_000_000
+# About the most rows that one task writes; a larger folder is shared among several.
+ROWS_PER_TASK = 1_000_000
 
 # Hadoop's local file system adds a checksum file to every file, though Parquet has its own.
 _WITHOUT_CHECKSUM_FILES = {
@@ -24,7 +25,10 @@ _WITHOUT_CHECKSUM_FILES = {
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table at ``path``, split into folders by ``partition_by`` and sorted within them."""
+    """A table at ``path``, split into folders by ``partition_by`` and sorted within them.
+
+    Rows are sized and sampled before they are written, so they should be cheap to read again.
+    """
 
     spark: SparkSession
     path: str
@@ -96,10 +100,13 @@ class PartitionedTable:
         """Give every task an even, contiguous and sorted share of the rows.
 
         Hashing on the partition columns would leave an oversized folder to one task; ranges
-        split it. The task count is fixed because the cost lies in opening files, which adaptive
-        execution does not see when it merges small tasks.
+        split it. Few rows in many folders also need many tasks, since each file takes time to
+        open, and adaptive execution would merge those tasks by size.
         """
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        folders = F.approx_count_distinct(F.struct(*self.partition_by))
+        row_count, folder_count = rows.agg(F.count("*"), folders).first()
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(row_count // ROWS_PER_TASK + 1, min(folder_count, cores))
         rows, split_by = rows.select(*self.schema), self.sort_by
         if self.max_rows_per_file is not None:
             rows, split_by = self._with_whole_file_shares(rows, self.max_rows_per_file), ["_share"]
@@ -112,8 +119,8 @@ class PartitionedTable:
     def _with_whole_file_shares(self, rows: DataFrame, rows_per_file: int) -> DataFrame:
         """Cut folders into shares of whole files, so that only a folder's last file is short."""
         folder = list(self.partition_by)
-        share_rows = rows_per_file * max(1, PACKED_ROWS_PER_TASK // rows_per_file)
+        share_rows = rows_per_file * max(1, ROWS_PER_TASK // rows_per_file)
         numbered = with_row_number(rows, [*folder, *self.sort_by], "_number")
         starts = numbered.groupBy(*folder).agg(F.min("_number").alias("_start"))
         share = F.floor((F.col("_number") - F.col("_start")) / share_rows)
-        return numbered.join(starts, folder).withColumn("_share", share)
+        return join_summary(numbered, starts, folder).withColumn("_share", share)

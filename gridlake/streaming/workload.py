@@ -54,12 +54,18 @@ def live_player_load(frames: DataFrame, path: str) -> LiveTable:
 
 
 def _join_into_stints(pieces: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("game_id", "nfl_id").orderBy("start", "play_id")
-    busy_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    rested = seconds_between(busy_until, F.col("start")) > LONGEST_PAUSE_SECONDS
+    """Rests are looked for between periods, of which the clock bounds the number per player."""
+    period_key = ["game_id", "nfl_id", "period"]
+    in_order = Window.partitionBy("game_id", "nfl_id").orderBy("period")
+    pause = seconds_between(F.lag("end").over(in_order), F.col("start"))
+    stints = (
+        pieces.groupBy(*period_key)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .withColumn("rested", pause > LONGEST_PAUSE_SECONDS)
+        .select(*period_key, F.count_if("rested").over(in_order).alias("stint"))
+    )
     return (
-        pieces.withColumn("rested", rested)
-        .withColumn("stint", F.count_if("rested").over(in_order))
+        pieces.join(stints, period_key)
         .groupBy("game_id", "nfl_id", "stint")
         .agg(
             F.min("start").alias("stint_start"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlake import storage
 from gridlake.catalog import JOBS
+from gridlake.operators.joins import join_summary
 from gridlake.plans import staging
 from gridlake.profiling.browse import lookup
 from gridlake.session import overridden_settings
@@ -66,6 +67,23 @@ def test_frames_are_pruned_and_folded_before_any_shuffle(spark, small_dir):
     assert "HashAggregate" in first_step
 
 
+def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark):
+    rows = spark.range(0, 30_000, 1, 8).withColumn("key", F.greatest("id", F.lit(20_000)))
+    summary = rows.groupBy("key").count()
+    tiny_thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+
+    def is_split(joined):
+        joined.collect()
+        return "skew=true" in plan_of(joined)
+
+    with overridden_settings(spark, tiny_thresholds):
+        assert not is_split(rows.join(summary, "key"))
+        assert is_split(join_summary(rows, summary, ["key"]))
+
+
 def test_files_of_a_landing_table_are_parsed_without_a_shuffle(spark, small_dir):
     assert "Exchange" not in plan_of(JOBS["ingest_tracking_files"](spark, small_dir))
 
