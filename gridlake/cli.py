@@ -35,15 +35,12 @@ def _emit(result: DataFrame, options: Namespace) -> None:
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Build, check and publish the seven tables."""
     lake = Lake(spark, options.lake, options.max_rows_per_file)
-    if options.raw_files:
-        publish_folder(options.source, lake, options.row_limit, options.max_lost)
-    else:
-        season = read_season(spark, options.source)
-        publish_season(season, lake, options.row_limit, options.max_lost)
+    publish = publish_folder if options.raw_files else publish_season
+    publish(options.source, lake, options.row_limit, options.max_lost)
 
 
 def _resume(spark: SparkSession, options: Namespace) -> None:
-    """Build only the tables that an earlier run of this command did not finish."""
+    """Build only the tables that an earlier build did not finish."""
     written = resume_build(options.source, Lake(spark, options.lake, options.max_rows_per_file))
     logger.info("wrote %s", ", ".join(written) or "nothing")
 

@@ -1,52 +1,47 @@
 """A build that can be started again after a crash and keeps the tables it had finished."""
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.reduce import union_all
+from gridlake.plans.build import publish
 from gridlake.plans.staging import stage_lake, stage_position_tables, stage_roster
 from gridlake.plans.summaries import table_sizes
-from gridlake.sinks.lake import TABLE_NAMES, Completion, Lake
-from gridlake.sources.schemas import LAKE_INPUTS
-from gridlake.sources.season import read_season
+from gridlake.sinks.lake import TABLE_NAMES, Completion, Lake, Tables
+from gridlake.sources.season import Season, input_version, read_season
 from gridlake.tables.positions import POSITION_TABLES
 from gridlake.tables.roster import ROSTER
 
 
-def input_version(lake: Lake, data_dir: str) -> str:
-    """A digest of the names, sizes and times of the input files. Their content is not read."""
-    files = union_all(
-        lake.spark.read.format("binaryFile")
-        .load(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
-        .select(F.xxhash64("path", "length", "modificationTime").alias("digest"))
-        for name in LAKE_INPUTS
-    )
-    return files.agg(F.hex(F.bit_xor("digest"))).first()[0] or "empty"
+def _stage_missing(season: Season, done: Container[str]) -> Tables:
+    positions = [table for table in POSITION_TABLES if table.name not in done]
+    if ROSTER in done:
+        return stage_position_tables(season, positions) if positions else {}
+    return stage_lake(season, positions) if positions else stage_roster(season)
 
 
-def resume_build(data_dir: str, lake: Lake) -> list[str]:
+def resume_build(folder: str, lake: Lake, checked: bool = True) -> list[str]:
     """Write the tables that the lake does not yet hold for this input, and return their names.
 
     A table counts as done only if it was completed from the same input files, so a restart never
     mixes two versions of the data. Each table records the number of the run that completed it.
+    Unless ``checked`` is off, the missing tables must first pass the quality checks.
     """
-    version = input_version(lake, data_dir)
+    version = input_version(lake.spark, folder)
     records = {name: lake.completion(name) for name in TABLE_NAMES}
     done = {
         name: record.run
         for name, record in records.items()
         if record is not None and record.input_version == version
     }
-
-    season = read_season(lake.spark, data_dir)
-    positions = [table for table in POSITION_TABLES if table.name not in done]
-    if not positions:
-        pending = {} if ROSTER in done else stage_roster(season)
-    elif ROSTER in done:
-        pending = stage_position_tables(season, positions)
+    pending = _stage_missing(read_season(lake.spark, folder), done)
+    completion = Completion(max(done.values(), default=0) + 1, version)
+    if checked and pending:
+        publish(pending, lake, completion=completion)
     else:
-        pending = stage_lake(season, positions)
-    lake.write_all(pending, Completion(max(done.values(), default=0) + 1, version))
+        lake.write_all(pending, completion)
     return list(pending)
 
 

@@ -71,7 +71,7 @@ def _orphans(link: str, origin: DataFrame, target: DataFrame, key: Sequence[str]
 
 
 def orphan_key_report(spark: SparkSession, source: Source) -> DataFrame:
-    """For each reference between tables, the keys and rows that the build's inner joins lose."""
+    """For each link between tables, the keys and rows that the build's inner joins lose."""
     season = read_season(spark, source)
     tracking = materialize(season.tracking.groupBy(*TRACK_KEY).count(), "track-sizes")
     games, plays, players = (

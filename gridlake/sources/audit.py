@@ -62,6 +62,9 @@ def audit_files(
     )
 
 
-def audit_landing_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Audit every CSV file that has landed, with the quarantine in scratch space."""
-    return audit_files(read_landing_table(spark, source), scratch_path(spark, "quarantine"))
+def audit_landing_files(
+    spark: SparkSession, source: Source, quarantine_path: str | None = None
+) -> DataFrame:
+    """Audit every CSV file that has landed; by default the quarantine is in scratch space."""
+    landing = read_landing_table(spark, source)
+    return audit_files(landing, quarantine_path or scratch_path(spark, "quarantine"))

@@ -81,13 +81,13 @@ def convert_files(
 
 
 def convert_landing_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Convert the landed files into the lake's five input tables, and size those that got rows."""
+    """Convert the landed files into the lake's five input tables, and count the rows of each."""
     landing, folder = read_landing_table(spark, source), scratch_path(spark, "tables")
     season = convert_files(spark, landing, folder, LAKE_INPUTS)
     return union_all(
         season.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in LAKE_INPUTS
-    ).where(F.col("row_count") > 0)
+    )
 
 
 def ingest_game_files(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,8 +4,9 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlake.sources.schemas import SOURCE_SCHEMAS, ddl
+from gridlake.sources.schemas import LAKE_INPUTS, SOURCE_SCHEMAS, ddl
 
 
 def with_side(tracking: DataFrame) -> DataFrame:
@@ -81,3 +82,11 @@ def read_season(spark: SparkSession, source: Source) -> Season:
         return spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(f"{source}/{name}.parquet")
 
     return Season(open_table)
+
+
+def input_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of the lake's input files, which are not opened."""
+    paths = [f"{folder}/{name}.parquet" for name in LAKE_INPUTS]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(digest)).first()[0] or "empty"

@@ -10,7 +10,6 @@ from gridlake.analytics.quarterbacks import rank_first_down_accuracy, rank_first
 from gridlake.analytics.receivers import rank_blockers, rank_colleges, rank_route_runners
 from gridlake.plans.build import publish_season
 from gridlake.sinks.lake import scratch_lake
-from gridlake.sources.season import read_season
 from gridlake.specs import with_terms
 from tests.brute_force import ridge_solution
 from tests.builders import game, play
@@ -20,7 +19,7 @@ from tests.comparison import assert_rows, rows_of, run_sql
 @pytest.fixture(scope="module")
 def stored(spark, small_dir):
     lake = scratch_lake(spark)
-    publish_season(read_season(spark, small_dir), lake)
+    publish_season(small_dir, lake)
     return lake.read_all()
 
 

@@ -66,11 +66,11 @@ def test_overwriting_leaves_no_older_folder_and_may_leave_no_rows(staged, lake):
     assert lake.read("qb_stats").isEmpty()
 
 
-def test_a_failed_check_is_named_and_leaves_the_lake_as_it_was(spark, staged, lake, empty_dir):
+def test_a_failed_check_is_named_and_leaves_the_lake_as_it_was(staged, lake, empty_dir):
     publish(staged, lake)
     before = files_in(lake.root)
     with pytest.raises(QualityError, match=r"cb_stats\.non_empty.*wr_stats\.non_empty"):
-        publish_season(read_season(spark, empty_dir), lake)
+        publish_season(empty_dir, lake)
     with pytest.raises(QualityError, match=r"roster\.birth_date_lost \(1\)"):
         publish(staged, lake, max_lost=0)
     assert files_in(lake.root) == before
@@ -171,7 +171,7 @@ def test_a_restart_redoes_only_what_is_unfinished_or_outdated(lake, tmp_path, mo
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(partitioned.PartitionedTable, "overwrite", tear_quarterbacks)
-        resume_build(data_dir, lake)
+        publish_season(data_dir, lake)
     with pytest.raises(UnfinishedTableError):
         lake.read("qb_stats")
     finished = {path: time for path, time in files_in(lake.root).items() if "qb" not in str(path)}
