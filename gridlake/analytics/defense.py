@@ -18,8 +18,8 @@ from gridlake.operators.numbering import ranked
 from gridlake.operators.reduce import union_all
 from gridlake.sources.season import Season, Source, read_season
 from gridlake.storage import materialize
-from gridlake.tables.participation import player_plays, scheduled_plays
-from gridlake.tables.roster import roster
+from gridlake.tables.participation import player_plays, plays_at_position, scheduled_plays
+from gridlake.tables.roster import rostered_players
 
 LEAST_BLITZ_RUSHERS = 5
 LINEUPS_PER_TEAM = 5
@@ -60,8 +60,8 @@ def rank_sack_presence(
 def sack_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all defenders by the sacks they were on the field for, whoever made them."""
     season = read_season(spark, source)
-    defenders = player_plays(season, "position").where(has_position(*DEFENDERS))
-    return rank_sack_presence([defenders], roster(season))
+    defenders = plays_at_position(season, *DEFENDERS)
+    return rank_sack_presence([defenders], rostered_players(season, "display_name"))
 
 
 def pass_rush_efficiency(spark: SparkSession, source: Source, top: int | None = None) -> DataFrame:

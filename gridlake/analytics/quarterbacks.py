@@ -13,22 +13,18 @@ from gridlake.football import (
     QUARTERBACK,
     SACK,
 )
-from gridlake.functions.plays import count_results, has_position, has_result, yards_or_zero
+from gridlake.functions.plays import count_results, has_result, yards_or_zero
 from gridlake.operators.numbering import with_row_number
-from gridlake.sources.season import Season, Source, read_season
+from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize
-from gridlake.tables.participation import player_plays
-from gridlake.tables.roster import roster
+from gridlake.tables.participation import plays_at_position
+from gridlake.tables.roster import rostered_players
 
 SHORT_YARDS_TO_GO = 3
 MEDIUM_YARDS_TO_GO = 7
 RECENT_WEEKS = 4
 
 
-def _quarterback_plays(season: Season) -> DataFrame:
-    return player_plays(season, "position").where(has_position(QUARTERBACK))
-
-
 def rank_first_down_yards(
     qb_stats: DataFrame, roster_rows: DataFrame, top: int | None = None
 ) -> DataFrame:
@@ -62,13 +58,15 @@ def rank_first_down_accuracy(
 def best_first_down_qbs(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all quarterbacks by the yards they gained with completed passes on first down."""
     season = read_season(spark, source)
-    return rank_first_down_yards(_quarterback_plays(season), roster(season))
+    passes = plays_at_position(season, QUARTERBACK)
+    return rank_first_down_yards(passes, rostered_players(season, "display_name"))
 
 
 def first_down_qb_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all quarterbacks by their completion rate on first down."""
     season = read_season(spark, source)
-    return rank_first_down_accuracy(_quarterback_plays(season), roster(season))
+    passes = plays_at_position(season, QUARTERBACK)
+    return rank_first_down_accuracy(passes, rostered_players(season, "display_name"))
 
 
 def qb_situation_splits(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,7 +81,7 @@ def qb_situation_splits(spark: SparkSession, source: Source) -> DataFrame:
     down_label = F.coalesce(F.col("down").cast("string"), F.lit("unknown"))
     levels = ["nfl_id", "down_label", "distance"]
     return (
-        _quarterback_plays(read_season(spark, source))
+        plays_at_position(read_season(spark, source), QUARTERBACK)
         .where(has_result(*DROPBACKS))
         .withColumns({"down_label": down_label, "distance": distance})
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
@@ -105,7 +103,7 @@ def qb_weekly_form(spark: SparkSession, source: Source) -> DataFrame:
     would put all of the week's players into one task.
     """
     weekly = materialize(
-        _quarterback_plays(read_season(spark, source))
+        plays_at_position(read_season(spark, source), QUARTERBACK)
         .where(has_result(*ATTEMPTS))
         .groupBy("nfl_id", "week")
         .agg(
@@ -140,7 +138,7 @@ def qb_completion_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """
     order = ["nfl_id", "game_date", *PLAY_KEY]
     attempts = (
-        _quarterback_plays(read_season(spark, source))
+        plays_at_position(read_season(spark, source), QUARTERBACK)
         .where(has_result(*ATTEMPTS))
         .select(*order, "pass_result")
     )

@@ -8,9 +8,9 @@ from gridlake.football import COMPLETE, PLAY_KEY, QUARTERBACK, RECEIVERS
 from gridlake.functions.plays import count_results, has_position, yards_or_zero
 from gridlake.operators.numbering import ranked
 from gridlake.sources.season import Season, Source, read_season
-from gridlake.tables.participation import player_plays
+from gridlake.tables.participation import player_plays, plays_at_position
 from gridlake.tables.positions import TE_STATS, WR_STATS
-from gridlake.tables.roster import per_player, roster
+from gridlake.tables.roster import per_player, rostered_players
 
 
 def _tight_end_plays(season: Season) -> DataFrame:
@@ -60,19 +60,20 @@ def rank_colleges(wr_stats: DataFrame, roster_rows: DataFrame, top: int | None =
 def blocking_tight_ends(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all tight ends by the completed passes on which they stayed in to block."""
     season = read_season(spark, source)
-    return rank_blockers(_tight_end_plays(season), roster(season))
+    return rank_blockers(_tight_end_plays(season), rostered_players(season, "display_name"))
 
 
 def route_running_tight_ends(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all tight ends by the completed passes on which they ran a route."""
     season = read_season(spark, source)
-    return rank_route_runners(_tight_end_plays(season), roster(season))
+    return rank_route_runners(_tight_end_plays(season), rostered_players(season, "display_name"))
 
 
 def best_receiver_colleges(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all colleges by the yards of completed passes with their wide receivers playing."""
     season = read_season(spark, source)
-    return rank_colleges(player_plays(season, "position").where(WR_STATS.takes()), roster(season))
+    catches = plays_at_position(season, *WR_STATS.positions).where(WR_STATS.takes_play())
+    return rank_colleges(catches, rostered_players(season))
 
 
 def receiver_route_mix(spark: SparkSession, source: Source) -> DataFrame:

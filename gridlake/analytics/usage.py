@@ -8,7 +8,7 @@ from gridlake.functions.plays import count_results, personnel_count
 from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize
 from gridlake.tables.participation import player_plays
-from gridlake.tables.roster import per_player, roster
+from gridlake.tables.roster import rostered_players
 
 
 def snap_shares(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,7 +62,7 @@ def roster_physical_profile(spark: SparkSession, source: Source) -> DataFrame:
     season = read_season(spark, source)
     opening_day = season.games.select(F.min("game_date")).scalar()
     return (
-        per_player(roster(season), "position", "height_inches", "weight", "birth_date")
+        rostered_players(season, "position")
         .fillna({"position": "unknown"})
         .withColumn("age_days", F.datediff(opening_day, "birth_date"))
         .groupBy("position")

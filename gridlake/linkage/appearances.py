@@ -20,10 +20,8 @@ def _on_sides(tracking: DataFrame, *sides: str) -> DataFrame:
 
 def player_games(tracking: DataFrame) -> DataFrame:
     """One row per player and game, labelled as in the player's first frame of the game."""
-    labels = [label for label in ROSTER_LABELS if label != "side"]
-    return first_per_key(
-        condense(without_ball(tracking), labels), ["nfl_id", "game_id"], ["play_id", "frame_id"]
-    )
+    frames = condense(without_ball(tracking), ROSTER_LABELS)
+    return first_per_key(frames, ["nfl_id", "game_id"], ["play_id", "frame_id"])
 
 
 def player_game_bios(spark: SparkSession, source: Source) -> DataFrame:

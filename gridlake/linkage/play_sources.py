@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.football import PLAY_KEY, QUARTERBACK
-from gridlake.functions.plays import has_position
 from gridlake.sources.season import Source, read_season
-from gridlake.tables.frames import first_frames
+from gridlake.tables.frames import tracks_at_position
 
 # The second source's play_type for passes and sacks.
 OTHER_PASS_TYPE = "pass"
@@ -46,8 +45,7 @@ def passer_id_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     season = read_season(spark, source)
     passes = season.play_by_play.select(*PLAY_KEY, "passer_player_id").dropna().distinct()
     return (
-        first_frames(season.tracking, ["position"])
-        .where(has_position(QUARTERBACK))
+        tracks_at_position(season.tracking, QUARTERBACK)
         .join(passes, PLAY_KEY)
         .groupBy("passer_player_id", "nfl_id")
         .count()

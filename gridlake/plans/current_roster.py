@@ -38,7 +38,7 @@ def current_roster_table(spark: SparkSession, path: str) -> Versions:
 def _last_frames(tracking: DataFrame, *also_by: str) -> DataFrame:
     """Each player's last frame of each game: the only ones that can win a merge."""
     frames = without_ball(tracking).select(
-        *also_by, "nfl_id", "frame_time", *INSTANT_KEY, *ROSTER_LABELS
+        *also_by, "nfl_id", "frame_time", *INSTANT_KEY, "side", *ROSTER_LABELS
     )
     return last_per_key(
         frames, ["nfl_id", "game_id", *also_by], ["frame_time", "play_id", "frame_id"]

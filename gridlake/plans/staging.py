@@ -15,7 +15,7 @@ from gridlake.tables.roster import ROSTER, ROSTER_LABELS, ROSTER_SCHEMA, roster
 
 def with_condensed_tracking(season: Season) -> Season:
     """The season with tracking cut down to what the lake needs: the only pass over the frames."""
-    labels = list(dict.fromkeys(ROSTER_LABELS + POSITION_LABELS))
+    labels = list(dict.fromkeys([*POSITION_LABELS, *ROSTER_LABELS]))
     condensed = condense(without_ball(season.tracking), labels)
     return season.replacing(tracking=materialize(condensed, "condensed-tracking"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.football import PLAY_KEY, TRACK_KEY
+from gridlake.functions.plays import has_position
 from gridlake.operators.reduce import first_per_key
 
 # The columns that describe a whole track. They should not change within a play, but can.
@@ -37,6 +38,22 @@ def first_frames(tracking: DataFrame, labels: Sequence[str], keep_ball: bool = F
     return first_per_key(candidates.repartition(*PLAY_KEY), TRACK_KEY, ["frame_id"])
 
 
+def tracks_at_position(tracking: DataFrame, *positions: str) -> DataFrame:
+    """The keys of those :func:`first_frames` that have one of ``positions``.
+
+    Where no label is needed this is much cheaper: it only compares two frame numbers per track.
+    """
+    frame = F.col("frame_id")
+    starts_there = F.min(frame) == F.min(F.when(has_position(*positions), frame))
+    return (
+        without_ball(tracking)
+        .groupBy(*TRACK_KEY)
+        .agg(starts_there.alias("starts_there"))
+        .where("starts_there")
+        .select(*TRACK_KEY)
+    )
+
+
 def tracks(tracking: DataFrame, fields: Sequence[str], **measures: Column) -> DataFrame:
     """One row per track, with its distinct frames as ``points`` and any aggregate ``measures``.
 

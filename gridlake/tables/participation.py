@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.football import PLAY_KEY, TRACK_KEY
 from gridlake.functions.plays import team_of_side
 from gridlake.sources.season import Season, Source, read_season
-from gridlake.tables.frames import LABELS, first_frames
+from gridlake.tables.frames import LABELS, first_frames, tracks_at_position
 
 
 def participation(tracking: DataFrame, games: DataFrame, keep_ball: bool = False) -> DataFrame:
@@ -41,6 +41,11 @@ def player_plays(season: Season, *labels: str) -> DataFrame:
     return rows.withColumn("team", team_of_side()) if "side" in labels else rows
 
 
+def plays_at_position(season: Season, *positions: str) -> DataFrame:
+    """The :func:`player_plays` of players at one of ``positions``, without any labels."""
+    return tracks_at_position(season.tracking, *positions).join(scheduled_plays(season), PLAY_KEY)
+
+
 def build_participation(spark: SparkSession, source: Source) -> DataFrame:
     """Collapse tracking frames to the players on the field for each play."""
     season = read_season(spark, source)

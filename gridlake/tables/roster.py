@@ -1,5 +1,6 @@
 """The roster: each player's team and number, with biography and cleaned attributes."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from gridlake.tables.frames import condense, without_ball
 Sides = Literal["home", "both"]
 
 ROSTER = "roster"
-ROSTER_LABELS = ["side", "display_name", "position", "jersey_number"]
+ROSTER_LABELS = ("display_name", "position", "jersey_number")
 ROSTER_SCHEMA = {
     "nfl_id": "bigint",
     "display_name": "string",
@@ -33,30 +34,23 @@ ROSTER_SCHEMA = {
 }
 
 
-def first_appearances(tracking: DataFrame, games: DataFrame, sides: Sides = "home") -> DataFrame:
-    """One row per player, as first seen in a scheduled game on the given ``sides``.
+def first_appearances(
+    season: Season, sides: Sides = "home", labels: Sequence[str] = ROSTER_LABELS
+) -> DataFrame:
+    """Each player's ``game_id``, ``team`` and ``labels`` when first seen on the given ``sides``.
 
-    A traded player therefore keeps their first team and number.
+    Only scheduled games count. A traded player keeps their first team and number.
     """
     at_home = F.col("side").eqNullSafe(HOME)
-    seen = without_ball(tracking if sides == "both" else tracking.where(at_home))
-    appearance = F.struct(
-        *INSTANT_KEY, "display_name", "position", team_of_side().alias("team"), "jersey_number"
-    )
+    seen = without_ball(season.tracking if sides == "both" else season.tracking.where(at_home))
+    appearance = F.struct(*INSTANT_KEY, team_of_side().alias("team"), *labels)
     return (
-        condense(seen, ROSTER_LABELS)
-        .join(games, "game_id")
+        condense(seen, ["side", *labels])
+        .join(season.games, "game_id")
         .groupBy("nfl_id")
         .agg(F.min(appearance).alias("first"), F.bool_or(at_home).alias("seen_at_home"))
-        .select(
-            "nfl_id",
-            "first.display_name",
-            "first.position",
-            "first.team",
-            "first.jersey_number",
-            "first.game_id",
-            "seen_at_home",
-        )
+        .select("nfl_id", "first.*", "seen_at_home")
+        .drop("play_id", "frame_id")
     )
 
 
@@ -99,13 +93,25 @@ def roster(
     ``sides="both"`` adds those seen only away, and ``how="left"`` those who lack either record.
     """
     return (
-        first_appearances(season.tracking, season.games, sides)
+        first_appearances(season, sides)
         .join(cleaned_players(season.players), "nfl_id", how)
         .join(bios_by_id(season.bios), "nfl_id", how)
         .select(*ROSTER_SCHEMA, "height_lost", "birth_date_lost")
     )
 
 
+def rostered_players(season: Season, *labels: str) -> DataFrame:
+    """The players of the default :func:`roster`, once each, reading only ``labels`` from tracking.
+
+    They have their cleaned attributes, but nothing from their biographies.
+    """
+    return (
+        first_appearances(season, labels=labels)
+        .join(cleaned_players(season.players), "nfl_id")
+        .join(bios_by_id(season.bios), "nfl_id", "left_semi")
+    )
+
+
 def per_player(roster_rows: DataFrame, *columns: str) -> DataFrame:
     """Roster columns with each player once, however many biographies repeat them."""
     return roster_rows.select("nfl_id", *columns).distinct()
@@ -113,8 +119,9 @@ def per_player(roster_rows: DataFrame, *columns: str) -> DataFrame:
 
 def build_roster_base(spark: SparkSession, source: Source) -> DataFrame:
     """Every player seen at home, with the name, position, team and number they first had."""
-    season = read_season(spark, source)
-    return first_appearances(season.tracking, season.games).drop("seen_at_home")
+    return first_appearances(read_season(spark, source)).select(
+        "nfl_id", "display_name", "position", "team", "jersey_number", "game_id"
+    )
 
 
 def clean_player_attributes(spark: SparkSession, source: Source) -> DataFrame:
@@ -129,7 +136,7 @@ def full_roster(spark: SparkSession, source: Source) -> DataFrame:
     bio_counts = bios_by_id(season.bios).groupBy("nfl_id").agg(F.count("*").alias("bio_rows"))
     on_roster = F.col("seen_at_home") & F.col("in_players") & (F.col("bio_rows") > 0)
     return (
-        first_appearances(season.tracking, season.games, sides="both")
+        first_appearances(season, sides="both")
         .join(listed, "nfl_id", "left")
         .join(bio_counts, "nfl_id", "left")
         .fillna({"in_players": False, "bio_rows": 0})
