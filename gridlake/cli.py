@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from math import inf
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.catalog import JOBS
@@ -83,7 +84,7 @@ def _parser() -> ArgumentParser:
     reads.add_argument("source", help="folder of the input")
     writes = ArgumentParser(add_help=False)
     writes.add_argument("lake", help="root of the lake")
-    writes.add_argument("--max-rows-per-file", type=int, help="cap on the size of data files")
+    writes.add_argument("--max-rows-per-file", type=int, help="cap on rows per file; 0 for none")
     emits = ArgumentParser(add_help=False)
     emits.add_argument("--output", help="new Parquet folder for the result, instead of showing it")
     emits.add_argument("--show", type=int, default=20, help="number of rows to show")
@@ -116,13 +117,13 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a quality check fails or a table is unfinished."""
+    """Run one command. The exit status is 1 after a bad path or statement, or a failed check."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
         options.command(SparkSession.getActiveSession() or build_session(), options)
-    except (QualityError, UnfinishedTableError) as error:
+    except (AnalysisException, QualityError, UnfinishedTableError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -30,12 +30,14 @@ from gridlake.tables.moments import at_event, between_events
 PLAYER_FIELDS = ["side", "position", "route", "x", "y"]
 
 
-def nearest_opponents(frames: DataFrame, seeks: Column, is_sought: Column) -> DataFrame:
+def nearest_opponents(
+    frames: DataFrame, seeks: Column, is_sought: Column, *labels: str
+) -> DataFrame:
     """For each instant and ``player`` who ``seeks``: the nearest sought ``opponent``, if any.
 
-    Both are structs of the player's row, and ``distance`` is the yards between them.
+    Both are structs with ``nfl_id`` and ``labels``, and ``distance`` is the yards between them.
     """
-    row, player = F.struct("nfl_id", *PLAYER_FIELDS), F.col("player")
+    row, player = F.struct("nfl_id", "side", "x", "y", *labels), F.col("player")
 
     def is_opponent(other: Column) -> Column:
         return other["side"] != player["side"]
@@ -59,7 +61,8 @@ def nearest_opponents(frames: DataFrame, seeks: Column, is_sought: Column) -> Da
 def receiver_separation(spark: SparkSession, source: Source) -> DataFrame:
     """How open each route runner is as the ball is thrown: the nearest opponent and how far."""
     throws = at_event(read_season(spark, source).tracking, THROW_EVENT, PLAYER_FIELDS)
-    return nearest_opponents(throws, F.col("route").isNotNull(), F.lit(True)).select(
+    runs_route, anyone = F.col("route").isNotNull(), F.lit(True)
+    return nearest_opponents(throws, runs_route, anyone, "route", "position").select(
         *PLAY_KEY,
         "player.nfl_id",
         "player.route",

@@ -108,7 +108,7 @@ class PartitionedTable:
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(row_count // ROWS_PER_TASK + 1, min(folder_count, cores))
         rows, split_by = rows.select(*self.schema), self.sort_by
-        if self.max_rows_per_file is not None:
+        if self.max_rows_per_file:
             rows, split_by = self._with_whole_file_shares(rows, self.max_rows_per_file), ["_share"]
         return (
             rows.repartitionByRange(tasks, *self.partition_by, *split_by)

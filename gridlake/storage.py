@@ -1,7 +1,9 @@
 """Paths on any Hadoop file system, and scratch space that every executor can reach."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -9,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -68,7 +72,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not file_system.exists(location):
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-    return f"{root}/{label}-{uuid4().hex[:12]}"
+    return f"{_block_scratch.get() or root}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder and remove it afterwards, for work that recurs forever."""
+    folder = make_folder(spark, scratch_path(spark, "block"))
+    token = _block_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _block_scratch.reset(token)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:

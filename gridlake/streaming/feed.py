@@ -15,7 +15,7 @@ from gridlake.sources.ingest import read_landing_table
 from gridlake.sources.landing import attach_headers, scan_lines
 from gridlake.sources.schemas import ddl
 from gridlake.sources.season import Source, read_season
-from gridlake.storage import make_folder, materialize, scratch_path
+from gridlake.storage import make_folder, materialize, scratch_path, short_lived_scratch
 from gridlake.streaming.live_table import LiveTable
 from gridlake.streaming.replay import REPLAY_BATCHES, deliver, replay_tracking
 
@@ -37,10 +37,15 @@ class FrameLoader:
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start picking up files under a trigger, such as ``processingTime="1 minute"``."""
+
+        def store_batch(scanned_lines: DataFrame, _batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                self.append_new(scanned_lines)
+
         return (
             scan_lines(self.spark.readStream, self.folder, self.pattern)
             .writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(lambda lines, _: self.append_new(lines))
+            .foreachBatch(store_batch)
             .trigger(**trigger)
             .start()
         )

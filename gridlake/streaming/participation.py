@@ -10,7 +10,7 @@ from gridlake.plans.staging import only_games, stage_position_tables
 from gridlake.plans.summaries import stacked
 from gridlake.sinks.lake import POSITION_TABLE_NAMES, TEAM_AND_GAME, Lake, scratch_lake
 from gridlake.sources.season import Season, Source, read_season
-from gridlake.storage import materialize
+from gridlake.storage import materialize, short_lived_scratch
 from gridlake.streaming.live_table import LiveTable
 from gridlake.streaming.replay import replay_tracking
 from gridlake.tables.frames import without_ball
@@ -58,6 +58,14 @@ class LivePositionTables(LiveTable):
     def store_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store the lowest frames, then bring the lake in line. Both steps can be repeated."""
         super().store_batch(rows, batch_id)
+        with short_lived_scratch(self._lake.spark):
+            self._update_lake(batch_id)
+
+    def read(self) -> DataFrame:
+        """The rows of the six tables as they read back from the lake, with ``table_name``."""
+        return stacked(self._lake.read_all(POSITION_TABLE_NAMES))
+
+    def _update_lake(self, batch_id: int) -> None:
         so_far = self._season.replacing(tracking=self._table.read())
         if not all(map(self._lake.completion, POSITION_TABLE_NAMES)):
             self._lake.write_all(stage_position_tables(so_far))
@@ -70,10 +78,6 @@ class LivePositionTables(LiveTable):
         }
         self._lake.replace_partitions(tables, scopes)
 
-    def read(self) -> DataFrame:
-        """The rows of the six tables as they read back from the lake, with ``table_name``."""
-        return stacked(self._lake.read_all(POSITION_TABLE_NAMES))
-
     def _touched_partitions(self, batch_id: int) -> DataFrame:
         """Where the batch's tracks belong now, and where they belonged before it."""
         now = self._table.changed_by(batch_id)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from gridlake.session import overridden_settings
-from gridlake.storage import SHARED_FOLDER_SETTING, materialize, scratch_path
+from gridlake.session import overridden_settings, run_concurrently
+from gridlake.storage import SHARED_FOLDER_SETTING, materialize, scratch_path, short_lived_scratch
 
 MAY_CHANGE_CORE_SETTINGS = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
 
@@ -22,6 +22,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(session, tmp_path):
     assert all(str(tmp_path) in path for path in stored.inputFiles())
 
 
+def test_a_block_removes_its_own_tables_and_no_others(session, tmp_path):
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    kept = materialize(session.range(3), "kept")
+    with short_lived_scratch(session):
+        run_concurrently(session, lambda label: materialize(kept, label), ["passing"])
+        assert list(tmp_path.rglob("passing-*"))
+    assert not list(tmp_path.rglob("passing-*"))
+    assert kept.count() == 3
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder(session, monkeypatch):
     session.conf.set(SHARED_FOLDER_SETTING, "")
     monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
