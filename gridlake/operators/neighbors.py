@@ -32,7 +32,7 @@ _SIZE_MARGIN = 4
 
 def _vectors(points: pa.Table) -> np.ndarray:
     values = points["vector"].combine_chunks().flatten().to_numpy()
-    return values.reshape(points.num_rows, -1)
+    return np.asarray_chkfinite(values).reshape(points.num_rows, -1)
 
 
 def _closest(
@@ -132,7 +132,7 @@ def _search(cells: DataFrame, count: int, reserves: pa.Table) -> DataFrame:
 def nearest_neighbors(
     points: DataFrame, count: int, overlap: int = 3, max_cell_points: int = MAX_CELL_POINTS
 ) -> DataFrame:
-    """For each unique ``id`` and its ``vector``, ``count`` others, or all if there are fewer.
+    """For each unique ``id`` and its finite ``vector``, ``count`` others, or all there are.
 
     The result has ``id``, ``neighbor``, their exact Euclidean ``distance`` and ``neighbor_rank``.
     A greater ``overlap`` (cells joined per split) or cell size misses fewer true neighbours.

@@ -7,6 +7,7 @@ solution and needs no rescaling of the penalty.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from gridlake.storage import materialize
 # The most terms for which a vector of one double each (8 MB) is broadcast.
 MAX_BROADCAST_TERMS = 1_000_000
 
+# Arrow batches per cached block: about a hundred megabytes for lineups of a dozen players.
+_BATCHES_PER_BLOCK = 50
 _MAX_STEPS = 10_000
 # The solution is reached once the squared residual has shrunk by this factor.
 _TOLERANCE = 1e-22
@@ -66,10 +69,10 @@ def _steps() -> Iterator[int]:
 
 
 def _cached_blocks(design: DataFrame, vocabulary: pa.Array) -> RDD:
-    """Each task's rows of ``X`` as three arrays: weights, and the row and column of every one."""
+    """Blocks of ``X``, each as three arrays: row weights, and the row and column of every 1."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
+        while held := list(islice(batches, _BATCHES_PER_BLOCK)):
             block = pa.concat_batches(held)
             rows = pc.list_parent_indices(block["terms"])
             columns = pc.index_in(block["terms"].flatten(), vocabulary)

@@ -26,6 +26,8 @@ def test_failures_are_named_and_set_the_exit_status(spark, small_dir, tmp_path,
     assert "roster.birth_date_lost" in caplog.text
     assert main(["sql", str(tmp_path), "SELECT * FROM roster"]) == 1
     assert "has not been completely written" in caplog.text
+    assert main(["build", str(tmp_path / "nowhere"), str(tmp_path)]) == 1
+    assert "Path does not exist" in caplog.text
 
 
 def test_converted_files_serve_any_job(spark, tmp_path, capsys):

@@ -100,7 +100,7 @@ def test_every_check_can_fail(staged):
     }
 
 
-@pytest.mark.parametrize("rows_per_file", [None, 11])
+@pytest.mark.parametrize("rows_per_file", [None, 0, 11])
 def test_an_oversized_folder_is_shared_among_tasks(spark, tmp_path, monkeypatch, rows_per_file):
     monkeypatch.setattr(partitioned, "ROWS_PER_TASK", 30)
     rows = spark.range(300).withColumn("team", F.when(F.col("id") < 25, "cold").otherwise("hot"))

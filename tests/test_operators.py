@@ -8,12 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake.operators import ridge
 from gridlake.operators.components import connected_components
 from gridlake.operators.edit_distance import edit_distance_join
 from gridlake.operators.neighbors import nearest_neighbors
 from gridlake.operators.numbering import ranked, with_row_number
 from gridlake.operators.reduce import first_per_key, last_per_key
-from gridlake.operators.ridge import fit_effects
 from gridlake.session import overridden_settings
 from tests.brute_force import assert_mostly_nearest, ridge_solution
 from tests.comparison import assert_rows, rows_of
@@ -93,14 +93,16 @@ def test_edit_distance_join_misses_no_pair(spark, max_distance):
 
 
 @pytest.mark.parametrize("max_broadcast_terms", [100, 0], ids=["broadcast", "joined"])
-def test_effects_equal_the_closed_form(spark, max_broadcast_terms):
+def test_effects_equal_the_closed_form(spark, monkeypatch, max_broadcast_terms):
     draw = random.Random(2)
     observations = [
         ([0, *sorted(draw.sample(range(1, 6), draw.randint(0, 3)))], draw.randint(-5, 30))
         for _ in range(200)
     ]
     rows = spark.createDataFrame(observations, "terms array<int>, outcome int")
-    fitted = fit_effects(rows, 3.0, max_broadcast_terms)
+    monkeypatch.setattr(ridge, "_BATCHES_PER_BLOCK", 2)
+    with overridden_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        fitted = ridge.fit_effects(rows, 3.0, max_broadcast_terms)
     assert_rows(fitted.select("term", "adjusted"), ridge_solution(observations, 3.0).items())
 
 
