@@ -30,10 +30,8 @@ def split_fields(line: Column) -> Column:
     """A line's comma-separated fields, unquoted. An unclosed quote runs to the end of the line."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, _QUOTED_PART, "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        inner = F.replace(F.regexp_replace(field, _QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), F.transform(quoted_fields, unquoted)).otherwise(

@@ -105,7 +105,10 @@ def live_delivery_monitor(frames: DataFrame, path: str, games: DataFrame) -> Liv
 
 
 def stream_tracking_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Replay the landed weekly files through a :class:`FrameLoader` and size up each play."""
+    """Replay the landed weekly files through a :class:`FrameLoader` and size up each play.
+
+    Every file lands in one of the batches, whole, but under a name of Spark's choosing.
+    """
     files = read_landing_table(spark, source).documents(TRACKING_FEED.pattern)
     arrivals = (
         files.where(F.pmod(F.xxhash64("file_path"), REPLAY_BATCHES) == batch)

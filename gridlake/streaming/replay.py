@@ -1,6 +1,7 @@
-"""Running a streaming job over stored history, to backfill its table or to try it out."""
+"""Running a streaming job over stored history, to try it out or to see a past season's result."""
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -13,6 +14,8 @@ from gridlake.storage import make_folder, scratch_path
 
 REPLAY_BATCHES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamingJob(Protocol):
     """A stream into a stored result."""
@@ -40,9 +43,14 @@ def deliver(batches: Iterable[DataFrameWriter], feed: str, job: StreamingJob) ->
 def split_by_delivery(tracking: DataFrame, batches: int) -> list[DataFrame]:
     """Tracking cut into equally long periods of ``delivered_at``, earliest first."""
     delivered = F.unix_seconds("delivered_at")
-    first, last = (time or 0 for time in tracking.agg(F.min(delivered), F.max(delivered)).first())
-    period = F.floor((delivered - first) * batches / (last - first + 1))
-    return [tracking.where(period == number) for number in range(batches)]
+    span = F.zeroifnull(F.min(delivered)), F.zeroifnull(F.max(delivered))
+    first, last = tracking.agg(*span).first()
+    starts = (first + (last - first + 1) * number // batches for number in range(batches + 1))
+    time = F.col("delivered_at")
+    return [
+        tracking.where((time >= start) & (time < end))
+        for start, end in pairwise(F.timestamp_seconds(F.lit(second)) for second in starts)
+    ]
 
 
 def replay_tracking(
@@ -64,7 +72,8 @@ def replay_tracking(
         rows.select(*columns).write.format("parquet")
         for rows in split_by_delivery(season.tracking, batches)
     )
-    # State partitions are fixed by the first batch and never merged, so size them to the input.
-    partitions = max(spark.sparkContext.defaultParallelism, frames.rdd.getNumPartitions())
-    with overridden_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+    # State partitions are never merged as shuffle partitions are, so a small input gets fewer.
+    useful = max(spark.sparkContext.defaultParallelism, frames.rdd.getNumPartitions())
+    partitions = min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    with overridden_settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
         return deliver(deliveries, feed, job)

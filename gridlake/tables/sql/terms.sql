@@ -116,4 +116,24 @@ play_events AS (
 located_frames AS (
     SELECT * FROM frames JOIN play_events USING (game_id, play_id)
     WHERE x IS NOT NULL AND y IS NOT NULL
+),
+
+csv_files AS (
+    SELECT file_path, string_split(file_path, '/')[-1] AS file_name,
+        [
+            [
+                if(f[1] = '"', regexp_extract(f, '"((""|[^"])*)', 1).replace('""', '"'), f)
+                FOR f IN regexp_extract_all(',' || line, ',(("[^"]*"?)*[^,]*)', 1)
+            ]
+            FOR line IN regexp_split_to_array(content, '\r?\n') IF line <> ''
+        ] AS lines
+    FROM landing_files WHERE file_name LIKE '%.csv'
+),
+
+csv_records AS (
+    SELECT file_path, file_name,
+        map(header, [nullif(nullif(fields[i + 1], ''), 'NA') FOR i IN range(len(header))]) AS record
+    FROM (
+        SELECT file_path, file_name, lines[1] AS header, unnest(lines[2:]) AS fields FROM csv_files
+    )
 )
