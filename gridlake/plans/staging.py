@@ -1,10 +1,13 @@
 """Computing the lake's tables once, so that they can be checked and then written."""
 
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
 from gridlake.football import TRACK_KEY
+from gridlake.session import run_concurrently
 from gridlake.sinks.lake import Tables
 from gridlake.sources.season import Season
 from gridlake.storage import materialize
@@ -43,7 +46,9 @@ def stage_lake(
 ) -> dict[str, DataFrame]:
     """The roster and the position tables, by name."""
     condensed = with_condensed_tracking(season)
-    return stage_roster(condensed) | stage_position_tables(condensed, tables)
+    stages = [partial(stage_roster, condensed), partial(stage_position_tables, condensed, tables)]
+    roster_table, position_tables = run_concurrently(condensed.tracking.sparkSession, call, stages)
+    return roster_table | position_tables
 
 
 def limit_rows(tables: Tables, row_limit: int | None) -> Tables:
