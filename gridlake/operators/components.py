@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.joins import join_summary
-from gridlake.storage import materialize
+from gridlake.storage import LoopTable
 
 
 def _least_neighbors(edges: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     oriented = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    edges = materialize(oriented.where(F.col("high") != F.col("low")).distinct(), "edges")
+    state = LoopTable("edges")
+    edges = state.store(oriented.where(F.col("high") != F.col("low")).distinct())
     while not _is_all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = state.store(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -1,8 +1,8 @@
 """Paths on any Hadoop file system, and scratch space that every executor can reach."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
@@ -47,6 +47,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -62,17 +69,25 @@ def _application_scratch(shared_folder: str, application_id: str) -> str:
     return f"{shared_folder.rstrip('/')}/gridlake-{application_id}-{uuid4().hex[:8]}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
+def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
     """A fresh path in the cluster's shared folder.
 
     It lies in a folder that this application creates for itself and that goes when it exits.
+    A ``lasting`` path also outlives the :func:`short_lived_scratch` block in which it is made.
     """
     root = _application_scratch(_shared_folder(spark), spark.sparkContext.applicationId)
     file_system, location = _locate(spark, root)
     if not file_system.exists(location):
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-    return f"{_block_scratch.get() or root}/{label}-{uuid4().hex[:12]}"
+    folder = root if lasting else _block_scratch.get() or root
+    return f"{folder}/{label}-{uuid4().hex[:12]}"
+
+
+def _free_scratch(spark: SparkSession, own_path: str) -> None:
+    """Remove a path that :func:`scratch_path` made up in this run."""
+    file_system, location = _locate(spark, own_path)
+    file_system.delete(location, True)
 
 
 @contextmanager
@@ -84,8 +99,12 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _block_scratch.reset(token)
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        _free_scratch(spark, folder)
+
+
+def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -94,7 +113,30 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint the
     table is columnar and has a true size, which Spark needs to choose its joins.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, label), partition_by)
+
+
+def materialize_result(
+    spark: SparkSession, label: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the scratch tables that it made on the way."""
     path = scratch_path(spark, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    with short_lived_scratch(spark):
+        return _store(compute(), path)
+
+
+class LoopTable:
+    """The state of an iteration as a scratch table, of which only the latest version is kept."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may derive from the last version, and free that one."""
+        spark = rows.sparkSession
+        superseded, self._path = self._path, scratch_path(spark, self._label)
+        stored = _store(rows, self._path)
+        if superseded:
+            _free_scratch(spark, superseded)
+        return stored
