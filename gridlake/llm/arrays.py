@@ -54,12 +54,17 @@ def octets(data: bytes) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
 
 
+def low_bytes(values: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """The lowest ``counts`` bytes, from none to all eight, of 64-bit integers."""
+    return values & _LOW_BYTES[counts]
+
+
 def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each of some non-empty spans of ``data``."""
     steps = (lengths + 7) >> 3
     done = 8 * ranges(np.zeros_like(starts), steps)
     left = np.repeat(lengths, steps) - done
-    chunks = octets(data)[np.repeat(starts, steps) + done] & _LOW_BYTES[np.minimum(left, 8)]
+    chunks = low_bytes(octets(data)[np.repeat(starts, steps) + done], np.minimum(left, 8))
     return np.add.reduceat(mix(chunks + left.astype(np.uint64) * GOLDEN), bounds_of(steps)[:-1])
 
 
@@ -102,3 +107,8 @@ def binary_array(flat: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """A ragged array as an Arrow column that holds the bytes of each row."""
     offsets = pa.array(bounds * flat.itemsize, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(flat)])
+
+
+def matrix_array(rows: np.ndarray) -> pa.ListArray:
+    """A matrix as an Arrow column with one list per row."""
+    return list_array(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1))

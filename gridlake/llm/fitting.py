@@ -105,6 +105,6 @@ def derivative_histograms(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The summed residuals and curvatures of the logistic loss in each of ``size`` cells."""
     return (
-        np.bincount(cells, labels - chances, size),
-        np.bincount(cells, chances * (1 - chances), size),
+        np.bincount(cells, labels - chances, size).astype(float),
+        np.bincount(cells, chances * (1 - chances), size).astype(float),
     )
