@@ -1,11 +1,109 @@
-"""The operators applied, with their default settings, to the tables in a corpus folder."""
+"""The operators applied, with their default settings, to the tables in a corpus folder.
 
-from pyspark.sql import DataFrame, SparkSession
+Bulky results, such as token ids, are given as checksums, which makes two runs easy to compare.
+Models learn from two thirds of the labels, and the reports mark the other rows as ``held_out``.
+"""
 
-from gridlake.llm.corpus import read_table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridlake.llm import licenses, pii, toxicity
+from gridlake.llm.corpus import is_held_out, read_table, training_labels
+from gridlake.llm.decontamination import find_contamination
 from gridlake.llm.near_duplicates import near_duplicate_groups
+from gridlake.llm.packing import pack_documents
+from gridlake.llm.pii_patterns import KINDS
+from gridlake.llm.quality import score_quality, train_quality_model
+from gridlake.llm.token_store import read_token_store, write_token_store
+from gridlake.storage import scratch_path
+
+
+def _with_prediction(scored: DataFrame, threshold: float, *more: Column) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *more)
+
+
+def _listed(spans: Column | str, *fields: str) -> Column:
+    """Spans as text: their ``fields`` joined by colons, and the spans by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a checksum of what the patterns find, and all spans."""
+    tagger = pii.train_tagger(pii.starter_table(spark))
+    fixed = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(fixed, lambda span: span["kind"] == kind)).cast("long")
+
+    return pii.find_personal_data(read_table(spark, folder, "documents"), tagger).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(fixed, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("spans", "kind", "start", "end").alias("spans"),
+    )
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's confirmed licence families, and all paragraphs that look like notices."""
+    model = licenses.train_license_model(licenses.starter_table(spark))
+    return licenses.scan_licenses(read_table(spark, folder, "documents"), model).select(
+        "doc_id",
+        "family",
+        F.array_join("families", ",").alias("families"),
+        F.array_max("notices.probability").alias("probability"),
+        F.array_max("notices.similarity").alias("similarity"),
+        _listed("notices", "family", "start", "end").alias("notices"),
+    )
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good text."""
+    documents = read_table(spark, folder, "documents")
+    model = train_quality_model(documents, training_labels(spark, folder))
+    return _with_prediction(score_quality(documents, model), 0.5)
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, and its toxic passages."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity.train_toxicity_model(documents, training_labels(spark, folder))
+    passages = _listed("passages", "start", "end").alias("passages")
+    return _with_prediction(toxicity.score_toxicity(documents, model), toxicity.THRESHOLD, passages)
+
+
+def token_store_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents' token ids to scratch space, and describe what reads back."""
+    root = scratch_path(spark, "tokens")
+    write_token_store(read_table(spark, folder, "documents"), root)
+    return read_token_store(spark, root).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "stored_bytes"
+    )
+
+
+def packing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack_documents(read_table(spark, folder, "documents")).select(
+        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")),
+        *("doc_tokens", "sequence_id", "offset"),
+    )
+
+
+def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is benchmark text, and from which items."""
+    found = find_contamination(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
