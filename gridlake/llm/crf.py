@@ -114,9 +114,14 @@ def _expectations(
 
 
 def fit_random_field(
-    chain: Chain, states: np.ndarray, n_features: int, n_states: int, ridge: float = 0.1
+    chain: Chain, states: np.ndarray, n_features: int, allowed: np.ndarray, ridge: float = 0.1
 ) -> RandomField:
-    """Maximise the likelihood of the tokens' ``states``, less a penalty on the squared weights."""
+    """Maximise the likelihood of the tokens' ``states``, less a penalty on the squared weights.
+
+    ``allowed[a, b]`` says whether state ``b`` may follow state ``a``. That binds only the decoding,
+    so that the features must still learn to speak against a state where it is wrong.
+    """
+    n_states = len(allowed)
     shape = len(_OFFSETS), n_features, n_states
     starts, ends = runs(~chain.is_border)
     steps = _in_step(starts, ends + 1)
@@ -128,7 +133,7 @@ def fit_random_field(
     features = chain.features[chain.symbols[by_symbol[firsts]]]
 
     def unpack(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return flat[n_states**2 :].reshape(shape), flat[: n_states**2].reshape(n_states, n_states)
+        return flat[allowed.size :].reshape(shape), flat[: allowed.size].reshape(allowed.shape)
 
     def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
         weights, transitions = unpack(flat)
@@ -142,5 +147,6 @@ def fit_random_field(
         gradient = np.append(moves - seen_moves, slopes) + ridge * flat
         return log_total - seen_score + ridge * flat @ flat / 2, gradient
 
-    fitted = minimize(loss, np.zeros(n_states**2 + np.prod(shape)), max_steps=50)
-    return RandomField(*unpack(fitted.astype(np.float32)))
+    fitted = minimize(loss, np.zeros(allowed.size + np.prod(shape)), max_steps=50)
+    weights, transitions = unpack(fitted.astype(np.float32))
+    return RandomField(weights, np.where(allowed, transitions, _FORBIDDEN))

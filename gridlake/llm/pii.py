@@ -95,8 +95,8 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5000) -> Tagger:
     """Learn from at most ``max_examples`` distinct rows of ``text`` and ``spans``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and marks the tokens
-    that start within it. Null lists of spans are empty, and spans with a null are ignored. Without
-    examples the tagger adds nothing to the patterns.
+    that start within it. Null lists of spans are empty, and spans that hold a null or overlap an
+    earlier one are ignored. Without examples the tagger adds nothing to the patterns.
     """
     sample = bounded_sample(labelled.select(whole_text().alias("text"), "spans"), max_examples)
     examples = sample.collect()
@@ -111,12 +111,14 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5000) -> Tagger:
     states = np.zeros(len(tokens.starts), np.int64)
     for kind, start, end in spans:
         marked = states[slice(*np.searchsorted(tokens.starts, [start, end]))]
-        marked[:] = 2 * kinds.index(kind) + 2
-        marked[:1] -= 1
+        if not marked.any():
+            marked[:] = 2 * kinds.index(kind) + 2
+            marked[:1] -= 1
     words, counts = np.unique(tokens.hashes[tokens.is_alphabetic], return_counts=True)
     cue_words = HashIndex(words[counts >= _CUE_COUNT])
-    chain = tokens.chain(cue_words)
-    field = fit_random_field(chain, states, feature_count(cue_words), 2 * len(kinds) + 1)
+    earlier, later = np.indices((2 * len(kinds) + 1,) * 2)
+    allowed = (later == 0) | (later % 2 == 1) | (later == earlier) | (later == earlier + 1)
+    field = fit_random_field(tokens.chain(cue_words), states, feature_count(cue_words), allowed)
     return Tagger(kinds, cue_words, field)
 
 

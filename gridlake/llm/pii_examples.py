@@ -5,7 +5,7 @@ import re
 import string
 from collections.abc import Iterator
 
-from gridlake.llm.pii_patterns import Span
+from gridlake.llm.pii_patterns import KINDS, Span
 
 # In a form, # is a digit, % a hexadecimal digit, ^ a capital, ~ a lower-case word, * a capitalised
 # word, and & a number up to 255. All else stands for itself.
@@ -55,6 +55,7 @@ _DECOYS = [
     *["https://~.~.com/~/####", "~.~", "@~", "at ~", "~ at ~ and", "is *", "by *", "to * *"],
     *["* *", "the * * *", "the ^^^ * *", "^^ ^^-^^ #.#", "## * ~", "^^^^!! ^^!! ^^^^^^!!", "~ | ~ | *"],
     *["~$$$ *$$$ ~", '~ = "' + "%" * 40 + '"', "(~)", "~-~", "~: *", "* Street", "dear ~", "name ~"],
+    *["* * * * * * * * * * * *", "~.\n* * * * * *", "~. * * * *", "~, * *", "Is * *", "By *. *"],
 ]
 _COMMON_WORDS = "the of and to a in is that it for with as was on be by at this from or my me".split()
 
@@ -77,23 +78,35 @@ class _Writer:
         }
         return re.sub("[#%^~*&]", lambda sign: makers[sign[0]](), form)
 
+    def _sentence(self) -> str:
+        forms = self.draw.choices(["~"] * 25 + ["~,"] * 3 + _COMMON_WORDS, k=self.draw.randint(1, 5))
+        return self.spell(" ".join(forms)).capitalize() + self.draw.choice([". ", ". ", ".\n"])
+
     def prose(self) -> str:
-        forms = ["~"] * 20 + ["~,", "~. *", "~. *. *", "~.\n*"] * 2 + _COMMON_WORDS
-        chosen = self.draw.choices(forms, k=self.draw.randint(0, 5))
+        """A few words cut out of running text, at times with a decoy among them."""
+        words = "".join(self._sentence() for _ in range(4)).split(" ")
+        chosen = words[1 : self.draw.randint(1, 6)]
         if self.draw.random() < 0.4:
-            chosen.insert(self.draw.randint(0, len(chosen)), f"~ {self.draw.choice(_DECOYS)} ~")
-        return self.spell(" ".join(chosen))
+            decoy = self.spell(f"~ {self.draw.choice(_DECOYS)} ~")
+            chosen.insert(self.draw.randint(0, len(chosen)), decoy)
+        return " ".join(chosen).strip()
+
+    def example(self, kind: str) -> tuple[str, list[Span]]:
+        text = " ".join([*filter(None, [self.prose(), self.draw.choice(_CUES[kind])]), ""])
+        follower = [self.draw.choice(KINDS)] if kind in KINDS and self.draw.random() < 0.3 else []
+        spans = []
+        for own_kind in (kind, *follower):
+            value = self.spell(self.draw.choice(_FORMS[own_kind]))
+            spans.append(Span(own_kind, len(text), len(text) + len(value)))
+            text += f"{value} "
+        after = self.spell(self.draw.choice(["", "", "", " *", ",", ".", ". *", ".\n*", "!!"]))
+        return f"{text[:-1]}{after} {self.prose()}".rstrip(), spans
 
 
 def starter_sentences(per_kind: int = 150, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Texts with one piece of personal data each, and texts with none, and their spans."""
+    """Short texts with and without personal data, and their spans."""
     writer = _Writer(seed)
     for _ in range(per_kind):
-        for kind, forms in _FORMS.items():
-            before = " ".join([*filter(None, [writer.prose(), writer.draw.choice(_CUES[kind])]), ""])
-            value = writer.spell(writer.draw.choice(forms))
-            after = writer.spell(writer.draw.choice(["", "", "", ",", ".", ". *", ".\n*", "!!"]))
-            text = f"{before}{value}{after} {writer.prose()}".rstrip()
-            yield text, [Span(kind, len(before), len(before) + len(value))]
-        yield f"{writer.spell('*')} {writer.prose()}.", []
-        yield f"{writer.spell(writer.draw.choice(_DECOYS))} {writer.prose()}", []
+        yield from map(writer.example, _FORMS)
+        for opening in ("*", "*.", writer.draw.choice(_DECOYS)):
+            yield f"{writer.spell(opening)} {writer.prose()} {writer.prose()}", []

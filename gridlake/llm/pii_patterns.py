@@ -17,6 +17,8 @@ _PATTERNS = {
 }
 # Every match of those patterns lies within one such stretch.
 _NUMERIC_STRETCH = re.compile(r"[+0-9][ ().0-9-]{6,}")
+_NAME_WORD = r"[^\W\d_](?:[-']?[^\W\d_])++"
+_FULL_NAME = re.compile(rf"{_NAME_WORD}(?: (?:\w\. )*+{_NAME_WORD}){{1,3}}")
 
 
 class Span(NamedTuple):
@@ -84,12 +86,20 @@ def _is_account_number(text: str) -> bool:
     return 15 <= len(signs) <= 34 and int("".join(numerals)) % 97 == 1
 
 
+def _is_full_name(text: str) -> bool:
+    """Whether ``text`` is a few different words on one line, with at most initials between them."""
+    return bool(_FULL_NAME.fullmatch(text)) and len(set(text.split())) == len(text.split())
+
+
 _CHECKS = {
     "email": re.compile(r"@|\bat\b.*\bdot\b|[\[(]at[\])]", re.IGNORECASE).search,
     "ip": _is_ip_address,
     "card": lambda text: 13 <= len(_digits(text)) <= 19 and passes_luhn(text),
     "phone": lambda text: 7 <= len(_digits(text)) <= 15,
     "iban": _is_account_number,
+    "national_id": lambda text: 6 <= len(_digits(text)) <= 18,
+    "name": _is_full_name,
+    "address": lambda text: bool(_digits(text)) and any(map(str.isalpha, text)),
 }
 
 
