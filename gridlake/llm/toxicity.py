@@ -11,6 +11,7 @@ p-value, and a document's score follows from the combined p-values of its passag
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,10 @@ _PRIOR_SIGHTINGS = 2.0
 # The log-likelihood ratio at which a term is as likely to be telling as not: few terms are.
 _EVEN_EVIDENCE = 8.0
 _LEAST_EVIDENCE = 4.0
-# Smaller log-odds tend to reflect the topics and languages of the labelled documents.
-_LEAST_LOG_ODDS = 2.0
+# Small log-odds tend to reflect the topics, languages and copies among the labelled documents. The
+# least that count are chosen from these by leave-one-out loss.
+_FLOORS = (1.0, 2.0, 3.0, 4.0, 5.0)
+_OTHER_WORD = -0.03
 # A term's hash leaves so many low bits to the number of its text in a slice.
 _TEXT_BITS = 13
 # The term under which all sightings are totalled.
@@ -81,27 +84,31 @@ def _sightings(texts: pa.StringArray, labels: np.ndarray) -> pa.RecordBatch:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the telling ``terms``, and the one score of all other words."""
+    """The log-odds of the telling ``terms``."""
 
     terms: HashIndex
     log_odds: np.ndarray
-    otherwise: float = -0.03
 
-    def segments(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word, last word and score of each maximal segment of each text."""
+    def look_up(self, words: Words) -> np.ndarray:
+        """The greater log-odds of each word and its stem; 0 if neither is listed."""
         terms, places = _terms(words)
         found, rows = self.terms.find(terms)
-        scores = np.zeros(len(words.starts))
-        np.maximum.at(scores, places[found], self.log_odds[rows])
-        raised = np.flatnonzero(scores)
-        segments = []
-        for start, end in pairwise([*np.flatnonzero(is_new(words.owners[raised])), len(raised)]):
-            own = raised[start:end]
-            highs = scores[own].cumsum() + self.otherwise * (own - own[0] - np.arange(len(own)))
-            lows = highs - scores[own]
-            segments += maximal_segments(zip(own.tolist(), lows.tolist(), highs.tolist(), strict=True))
-        firsts, lasts, totals = np.array(segments).reshape(-1, 3).T
-        return firsts.astype(np.int64), lasts.astype(np.int64), totals
+        log_odds = np.zeros(len(words.starts))
+        np.maximum.at(log_odds, places[found], self.log_odds[rows])
+        return log_odds
+
+
+def _segments(words: Words, log_odds: np.ndarray, floor: float) -> tuple[np.ndarray, ...]:
+    """The first word, last word and score of each maximal segment of each text."""
+    raised = np.flatnonzero(log_odds > floor)
+    segments = []
+    for start, end in pairwise([*np.flatnonzero(is_new(words.owners[raised])), len(raised)]):
+        own = raised[start:end]
+        highs = log_odds[own].cumsum() + _OTHER_WORD * (own - own[0] - np.arange(len(own)))
+        lows = highs - log_odds[own]
+        segments += maximal_segments(zip(own.tolist(), lows.tolist(), highs.tolist(), strict=True))
+    firsts, lasts, totals = np.array(segments).reshape(-1, 3).T
+    return firsts.astype(np.int64), lasts.astype(np.int64), totals.copy()
 
 
 def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
@@ -113,8 +120,7 @@ def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     log_odds = np.log((toxic / share + _PRIOR_SIGHTINGS) / (clean / (1 - share) + _PRIOR_SIGHTINGS))
     total = toxic + clean
     evidence = toxic * np.log(toxic / total / share) + clean * np.log(clean / total / (1 - share))
-    telling = (evidence >= _LEAST_EVIDENCE) & (log_odds >= _LEAST_LOG_ODDS)
-    return np.where(telling, log_odds * sigmoid(evidence - _EVEN_EVIDENCE), 0.0)
+    return log_odds * sigmoid(evidence - _EVEN_EVIDENCE)
 
 
 def _combined(surprises: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
@@ -127,16 +133,17 @@ def _combined(surprises: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarr
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its chance segments, and the logistic link from surprise to score."""
+    """A lexicon and its floor, the law of chance segments, and the link from surprise to score."""
 
     lexicon: Lexicon
+    floor: float
     chance: ExtremeValues
     slope: float
     intercept: float
 
     def __call__(self, texts: pa.StringArray) -> pa.StructArray:
         words = _split(texts)
-        firsts, lasts, totals = self.lexicon.segments(words)
+        firsts, lasts, totals = _segments(words, self.lexicon.look_up(words), self.floor)
         owners = words.owners[firsts]
         surprises = self.chance.surprise(totals, words.counts[owners])
         scores = sigmoid(self.slope * _combined(surprises, owners, len(texts)) + self.intercept)
@@ -176,15 +183,17 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Table, float
 
 def _segment_scores(lexicon: Lexicon, texts: pa.StringArray) -> pa.StructArray:
     words = _split(texts)
-    firsts, _, totals = lexicon.segments(words)
-    bounds = np.searchsorted(firsts, words.bounds)
-    return struct_array(n_words=words.counts, scores=list_array(totals.copy(), bounds))
+    log_odds, by_floor = lexicon.look_up(words), {}
+    for floor in _FLOORS:
+        firsts, _, totals = _segments(words, log_odds, floor)
+        by_floor[f"above_{floor:g}"] = list_array(totals, np.searchsorted(firsts, words.bounds))
+    return struct_array(n_words=words.counts, **by_floor)
 
 
-def _calibrated(lexicon: Lexicon, scanned: pa.Table) -> ToxicityModel:
-    """Fit the chance law and the link to the ``label``, ``n_words`` and ``scores`` of examples."""
+def _calibrated(lexicon: Lexicon, floor: float, scanned: pa.Table) -> tuple[float, ToxicityModel]:
+    """Fit the chance law and the link to the examples' segments; return the loss and the model."""
     labels, lengths = scanned["label"].to_numpy(), scanned["n_words"].to_numpy()
-    per_text = scanned["scores"].combine_chunks()
+    per_text = scanned[f"above_{floor:g}"].combine_chunks()
     scores, owners = per_text.flatten().to_numpy(), pc.list_parent_indices(per_text).to_numpy()
     by_chance = scores[labels[owners] == 0]
     chance = ExtremeValues.fit(lengths[labels == 0].sum(), len(by_chance), by_chance.sum())
@@ -197,7 +206,8 @@ def _calibrated(lexicon: Lexicon, scanned: pa.Table) -> ToxicityModel:
         logits, drift = design @ link, link - prior
         return log_loss(logits, labels) + drift @ drift / 2, (sigmoid(logits) - labels) @ design + drift
 
-    return ToxicityModel(lexicon, chance, *minimize(loss, prior).tolist())
+    link = minimize(loss, prior)
+    return loss(link)[0], ToxicityModel(lexicon, floor, chance, *link.tolist())
 
 
 def train_toxicity_model(
@@ -215,12 +225,13 @@ def train_toxicity_model(
 
     def scanned_as_if_unseen(label: int) -> DataFrame:
         without_one = replace(lexicon, log_odds=_log_odds(toxic - label, clean - 1 + label, share))
-        scan = over_text(partial(_segment_scores, without_one), "n_words long, scores array<double>")
+        returns = ", ".join(["n_words long", *(f"above_{k:g} array<double>" for k in _FLOORS)])
+        scan = over_text(partial(_segment_scores, without_one), returns)
         own = examples.where(F.col("label") == label)
         return own.select("doc_id", "label", scan.alias("scan")).select("doc_id", "label", "scan.*")
 
-    scanned = scanned_as_if_unseen(0).union(scanned_as_if_unseen(1)).toArrow()
-    return _calibrated(lexicon, scanned.sort_by("doc_id"))
+    scanned = scanned_as_if_unseen(0).union(scanned_as_if_unseen(1)).toArrow().sort_by("doc_id")
+    return min((_calibrated(lexicon, floor, scanned) for floor in _FLOORS), key=itemgetter(0))[1]
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
