@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from gridlake.llm.arrays import is_new, runs
-from gridlake.llm.fitting import minimize
+from gridlake.llm.fitting import dot, minimize
 
 # A token's state depends on the features of so many tokens on either side.
 REACH = 3
@@ -145,7 +145,7 @@ def fit_random_field(
             np.add.at(slopes[offset], features, np.add.reduceat(watching, firsts)[:, None])
         seen_score = (emissions * seen_states).sum() + (transitions * seen_moves).sum()
         gradient = np.append(moves - seen_moves, slopes) + ridge * flat
-        return log_total - seen_score + ridge * flat @ flat / 2, gradient
+        return log_total - seen_score + ridge * dot(flat, flat) / 2, gradient
 
     fitted = minimize(loss, np.zeros(allowed.size + np.prod(shape)), max_steps=50)
     weights, transitions = unpack(fitted.astype(np.float32))

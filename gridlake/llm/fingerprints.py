@@ -110,7 +110,7 @@ class OnePermutation:
 
     def likeness(self, a: Column, b: Column) -> Column:
         """The Jaccard similarity of two texts' shingles, from 0 to 1, judged by their fingerprints."""
-        lowest_bits = sum(1 << place for place in range(0, 64, self.bits))
+        lowest_bits = sum(1 << place for place in range(0, 64, self.bits)) if self.bits > 1 else -1
 
         def add_differing(count: Column, word: Column) -> Column:
             any_bit = word

@@ -8,6 +8,11 @@ import numpy as np
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
+def dot(a: np.ndarray, b: np.ndarray) -> float:
+    """The inner product, without the threads that BLAS would start beside Spark's own."""
+    return np.einsum("i,i", a, b)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 1 / (1 + np.exp(-np.clip(logits, -700, 700)))
@@ -32,15 +37,15 @@ def prior_logit(labels: np.ndarray) -> float:
 def _descent_direction(gradient: np.ndarray, history: deque) -> np.ndarray:
     """The two-loop recursion over the latest pairs of a step and its change of gradient."""
     if not history:
-        return -gradient / max(np.linalg.norm(gradient), 1.0)
+        return -gradient / max(dot(gradient, gradient) ** 0.5, 1.0)
     direction, factors = -gradient, []
     for step, change in reversed(history):
-        factors.append(step @ direction / (step @ change))
+        factors.append(dot(step, direction) / dot(step, change))
         direction = direction - factors[-1] * change
     step, change = history[-1]
-    direction = direction * (step @ change) / (change @ change)
+    direction = direction * dot(step, change) / dot(change, change)
     for (step, change), factor in zip(history, reversed(factors), strict=True):
-        direction = direction + step * (factor - change @ direction / (step @ change))
+        direction = direction + step * (factor - dot(change, direction) / dot(step, change))
     return direction
 
 
@@ -50,16 +55,16 @@ def minimize(objective: Objective, start: np.ndarray, max_steps: int = 100) -> n
     history: deque = deque(maxlen=10)
     for _ in range(max_steps):
         step = _descent_direction(gradient, history)
-        if -(gradient @ step) <= 1e-7 * max(abs(value), 1.0):
+        if -dot(gradient, step) <= 1e-7 * max(abs(value), 1.0):
             break
         for _ in range(30):
             next_value, next_gradient = objective(point + step)
-            if next_value <= value + 1e-4 * (gradient @ step):
+            if next_value <= value + 1e-4 * dot(gradient, step):
                 break
             step = step / 2
         else:
             break
-        if step @ (next_gradient - gradient) > 1e-12:
+        if dot(step, next_gradient - gradient) > 1e-12:
             history.append((step, next_gradient - gradient))
         point, value, gradient = point + step, next_value, next_gradient
     return point

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridlake.llm.arrays import HashIndex, is_new, list_array, owners_of
 from gridlake.llm.batches import over_text, whole_text
 from gridlake.llm.corpus import bounded_sample
-from gridlake.llm.fitting import log_softmax, minimize
+from gridlake.llm.fitting import dot, log_softmax, minimize
 from gridlake.llm.license_notices import TEMPLATES, UNKNOWN, Template, starter_paragraphs
 from gridlake.llm.words import AT_PUNCTUATION, Words, ngram_hashes
 
@@ -133,7 +133,7 @@ def _fit_weights(presence: _Presence, wanted: np.ndarray) -> np.ndarray:
         log_chances = log_softmax(presence.times(weights[:-1]) + weights[-1])
         errors = np.exp(log_chances) * wanted.sum(axis=1, keepdims=True) - wanted
         gradient = np.vstack([presence.transposed_times(errors), errors.sum(axis=0)]).ravel()
-        return _RIDGE * flat @ flat / 2 - (wanted * log_chances).sum(), gradient + _RIDGE * flat
+        return _RIDGE * dot(flat, flat) / 2 - (wanted * log_chances).sum(), gradient + _RIDGE * flat
 
     return minimize(loss, np.zeros(shape).ravel(), max_steps=80).reshape(shape)
 
