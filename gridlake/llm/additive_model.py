@@ -122,5 +122,9 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, pairs: int = 6) ->
     booster = _Booster(binning.apply(rows), labels)
     features = range(rows.shape[1])
     tables = booster.boost([(feature,) for feature in features], _line_tree)
-    ranked = sorted(combinations(features, 2), key=lambda pair: -_pair_gain(*booster.histograms(pair)))
-    return AdditiveModel(binning, prior_logit(labels), tables | booster.boost(ranked[:pairs], _pair_tree))
+    ranked = sorted(
+        combinations(features, 2), key=lambda pair: -_pair_gain(*booster.histograms(pair))
+    )
+    return AdditiveModel(
+        binning, prior_logit(labels), tables | booster.boost(ranked[:pairs], _pair_tree)
+    )

@@ -56,7 +56,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slice, pa
 def over_text(
     kernel: Callable[[pa.StringArray], pa.Array], returns: str, column: str = "text"
 ) -> Column:
-    """What ``kernel``, which maps texts to one value of the type ``returns`` each, makes of a column.
+    """Apply ``kernel``, which maps texts to one value of the type ``returns`` each, to a column.
 
     Only that column travels to Python, as :func:`whole_text`.
     """

@@ -25,11 +25,15 @@ class _Tree:
         return self.leaves[nodes]
 
 
-def _descend(nodes: np.ndarray, bins: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def _descend(
+    nodes: np.ndarray, bins: np.ndarray, features: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
     return 2 * nodes + (bins[features[nodes], np.arange(len(nodes))] > cuts[nodes])
 
 
-def _grow(bins: np.ndarray, chances: np.ndarray, labels: np.ndarray, depth: int, rate: float) -> _Tree:
+def _grow(
+    bins: np.ndarray, chances: np.ndarray, labels: np.ndarray, depth: int, rate: float
+) -> _Tree:
     nodes = np.zeros(len(labels), np.int64)
     features, cuts = [], []
     for level in range(depth):

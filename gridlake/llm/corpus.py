@@ -7,7 +7,7 @@ _HASH_RANGE = 1 << 62
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels``, ``pages`` or ``benchmark`` of the corpus in ``folder``."""
+    """The corpus's ``documents``, ``labels``, ``pages`` or ``benchmark``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

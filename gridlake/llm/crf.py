@@ -21,7 +21,7 @@ _FORBIDDEN = -1e4
 
 
 class Chain(NamedTuple):
-    """Tokens by ``symbols``: each numbers a row of ``features``, which holds its feature numbers."""
+    """Tokens as ``symbols``. A symbol's row of ``features`` holds its feature numbers."""
 
     symbols: np.ndarray
     features: np.ndarray

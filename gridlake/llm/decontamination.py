@@ -70,7 +70,8 @@ class _Scanner:
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     items = benchmark.select(
-        F.col("item_id").cast("string"), F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+        F.col("item_id").cast("string"),
+        F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"),
     )
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = F.transform(firsts, lambda at: F.array_join(F.slice("words", at, window_words), " "))
@@ -96,7 +97,10 @@ def _scans(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterato
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window_words: int = 10, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``hit_words`` and ``items``.
 
@@ -110,7 +114,9 @@ def find_contamination(
     """
 
     def found_by(scan: Column) -> DataFrame:
-        rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), scan.alias("found"))
+        rows = documents.select(
+            "doc_id", F.xxhash64("text").alias("text_hash"), scan.alias("found")
+        )
         return materialize(rows.select("doc_id", "text_hash", "found.*"), "hits")
 
     def united(name: str) -> Column:
@@ -125,7 +131,10 @@ def find_contamination(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window_words: int = 10, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds no hit, with all their columns.
 

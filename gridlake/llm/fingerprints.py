@@ -53,7 +53,8 @@ class OnePermutation:
         ones = (1 << self._value_bits) - 1
         numbers = F.sequence(F.lit(-self.bins // 2), F.lit(self.bins // 2 - 1))
         stand_ins = F.transform(
-            numbers, lambda number: F.shiftleft(number.cast("long"), self._value_bits).bitwiseOR(ones)
+            numbers,
+            lambda number: F.shiftleft(number.cast("long"), self._value_bits).bitwiseOR(ones),
         )
 
         def firsts(ordered: Column) -> Column:
@@ -73,7 +74,9 @@ class OnePermutation:
 
         def fill(filled_bins: Column) -> Column:
             def value_of(value: Column, number: Column) -> Column:
-                probes = [F.xxhash64(number, F.lit(-1 - attempt)) for attempt in range(_DIRECT_PROBES)]
+                probes = [
+                    F.xxhash64(number, F.lit(-1 - attempt)) for attempt in range(_DIRECT_PROBES)
+                ]
                 ranked = F.transform(
                     filled_bins, lambda other: F.xxhash64(number, other).bitwiseAND(~mask) + other
                 )
@@ -95,7 +98,9 @@ class OnePermutation:
 
         return F.transform(
             F.sequence(F.lit(0), F.lit(self.bins - 1), F.lit(per_word)),
-            lambda at: F.aggregate(F.sequence(at, at + per_word - 1), F.lit(0).cast("long"), append),
+            lambda at: F.aggregate(
+                F.sequence(at, at + per_word - 1), F.lit(0).cast("long"), append
+            ),
         )
 
     def fingerprint(self, text: Column) -> Column:
@@ -109,7 +114,7 @@ class OnePermutation:
         return _let(_let(self._bin_minima(hashes), self._densified), self._packed)
 
     def likeness(self, a: Column, b: Column) -> Column:
-        """The Jaccard similarity of two texts' shingles, from 0 to 1, judged by their fingerprints."""
+        """From two fingerprints, an estimate of their shingle sets' Jaccard similarity."""
         lowest_bits = sum(1 << place for place in range(0, 64, self.bits)) if self.bits > 1 else -1
 
         def add_differing(count: Column, word: Column) -> Column:
@@ -118,7 +123,9 @@ class OnePermutation:
                 any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(word, place))
             return count + F.bit_count(any_bit.bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), add_differing)
+        differing = F.aggregate(
+            F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), add_differing
+        )
         differing_if_unrelated = self.bins * (1 - 0.5**self.bits)
         return 1 - F.least(differing / differing_if_unrelated, F.lit(1.0))
 
@@ -131,5 +138,5 @@ def to_hex(fingerprint: Column) -> Column:
 def fingerprint_documents(
     documents: DataFrame, scheme: OnePermutation = OnePermutation()
 ) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` for each row, so repeats stay and an empty table stays empty."""
+    """``doc_id`` and ``fingerprint`` for each row, so repeats stay and no rows give none."""
     return documents.select("doc_id", scheme.fingerprint(F.col("text")).alias("fingerprint"))

@@ -9,8 +9,19 @@ UNKNOWN = "unknown"
 # For each family, the names under which its licences are cited.
 _NAMES = {
     "MIT": ["MIT", "the MIT License", "an MIT-style license", "the Expat License"],
-    "BSD": ["BSD", "the BSD License", "a BSD-style license", "the BSD 3-Clause", "the BSD 2-Clause"],
-    "Apache": ["Apache-2.0", "the Apache License", "the Apache License, Version 2.0", "the Apache 2.0"],
+    "BSD": [
+        "BSD",
+        "the BSD License",
+        "a BSD-style license",
+        "the BSD 3-Clause",
+        "the BSD 2-Clause",
+    ],
+    "Apache": [
+        "Apache-2.0",
+        "the Apache License",
+        "the Apache License, Version 2.0",
+        "the Apache 2.0",
+    ],
     "MPL": ["MPL", "the MPL", "the Mozilla Public License", "the Mozilla Public License, v. 2.0"],
     "GPL": ["GPL", "GPLv2", "GPLv3", "the GPL", "the GNU GPL", "the GNU General Public License"],
     "LGPL": ["LGPL", "the LGPL", "the GNU LGPL", "the GNU Lesser General Public License"],

@@ -51,7 +51,9 @@ def _paragraphs(words: Words) -> Words:
     breaks = np.flatnonzero(codes == ord("\n"))
     closers = codes.take(breaks - 1 - (codes[breaks - 1] == ord("\r")), mode="clip")
     ends = breaks[np.isin(closers, list(b".!?\n"))] + 1
-    return Words(words.raw, words.folded, np.union1d(words.text_bounds, ends), words.starts, words.ends)
+    return Words(
+        words.raw, words.folded, np.union1d(words.text_bounds, ends), words.starts, words.ends
+    )
 
 
 class _Presence:
@@ -68,7 +70,9 @@ class _Presence:
         self._rows, self._columns = np.divmod(ordered[is_new(ordered)], 1 << 32)
 
     @staticmethod
-    def _product(targets: np.ndarray, sources: np.ndarray, dense: np.ndarray, size: int) -> np.ndarray:
+    def _product(
+        targets: np.ndarray, sources: np.ndarray, dense: np.ndarray, size: int
+    ) -> np.ndarray:
         return np.column_stack([np.bincount(targets, column[sources], size) for column in dense.T])
 
     def times(self, dense: np.ndarray) -> np.ndarray:
@@ -92,7 +96,10 @@ class _Wordings:
     def closest(self, family: str, word_hashes: np.ndarray) -> tuple[str | None, float]:
         """The family's template of which the words hold the most, longest first, and that share."""
         held = set(ngram_hashes(word_hashes, 2).tolist())
-        fits = ((len(pairs & held) / len(pairs), len(pairs), text) for pairs, text in self._by_family[family])
+        fits = (
+            (len(pairs & held) / len(pairs), len(pairs), text)
+            for pairs, text in self._by_family[family]
+        )
         share, _, text = max(fits, default=(0.0, 0, None))
         return text, share
 
@@ -121,11 +128,13 @@ class LicenseModel:
             family = self.families[chances.argmax()]
             closest = self.wordings.closest(family, paragraphs.hashes[firsts[k] : ends[k]])
             notices.append((starts[k], stops[k], family, chances.max(), *closest))
-        return list_array(pa.array(notices, _NOTICE), np.searchsorted(owners, np.arange(len(texts) + 1)))
+        return list_array(
+            pa.array(notices, _NOTICE), np.searchsorted(owners, np.arange(len(texts) + 1))
+        )
 
 
 def _fit_weights(presence: _Presence, wanted: np.ndarray) -> np.ndarray:
-    """One row of weights per n-gram, and a last one of biases. Zero rows of ``wanted`` count not."""
+    """A row of weights per n-gram, and one of biases. Zero rows of ``wanted`` are left out."""
     shape = presence.shape[1] + 1, wanted.shape[1]
 
     def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
@@ -165,7 +174,9 @@ def train_license_model(
 
     A null family is unknown, and a null text is empty. Without examples nothing is a notice.
     """
-    known = labelled.select(whole_text().alias("text"), F.coalesce("family", F.lit(UNKNOWN)).alias("family"))
+    known = labelled.select(
+        whole_text().alias("text"), F.coalesce("family", F.lit(UNKNOWN)).alias("family")
+    )
     examples = bounded_sample(known, max_examples).toArrow()
     named = examples["family"].to_pylist()
     families = [UNKNOWN, *sorted(set(named) - {UNKNOWN})]
@@ -180,7 +191,9 @@ def train_license_model(
     held_back = np.arange(len(named)) % _CALIBRATION_STRIDE == _CALIBRATION_STRIDE - 1
     fitted = _fit_weights(presence, wanted * ~held_back[:, None])
     weights, biases = fitted[:-1], fitted[-1]
-    factor, additions = _calibration((presence.times(weights) + biases)[held_back], wanted[held_back])
+    factor, additions = _calibration(
+        (presence.times(weights) + biases)[held_back], wanted[held_back]
+    )
     return LicenseModel(
         families, vocabulary, factor * weights, factor * biases + additions, _Wordings(templates)
     )
@@ -192,15 +205,18 @@ def scan_licenses(
     """For each row: ``doc_id``, its likeliest confirmed ``family``, all ``families``, ``notices``.
 
     A notice is a paragraph that the classifier assigns to a family: its ``start`` and exclusive
-    ``end`` in code points, the ``probability``, and the closest ``template`` with its ``similarity``.
-    It is confirmed if that reaches ``confirmation``. Equal probabilities go by the later name.
+    ``end`` in code points, the ``probability``, and the closest ``template`` with its
+    ``similarity``. It is confirmed if that reaches ``confirmation``. Equal probabilities go by the
+    later name.
 
-    Null and empty texts, like any without a confirmed notice, have the family ``unknown``. Long ones
-    are scanned whole. Repeated rows and null ids are scanned like any other, and an empty table
-    gives no rows.
+    Null and empty texts, like any without a confirmed notice, have the family ``unknown``. Long
+    ones are scanned whole. Repeated rows and null ids are scanned like any other, and an empty
+    table gives no rows.
     """
     confirmed = F.filter("notices", lambda notice: notice["similarity"] >= confirmation)
-    ranked = F.transform(confirmed, lambda notice: F.struct(notice["probability"], notice["family"].alias("name")))
+    ranked = F.transform(
+        confirmed, lambda notice: F.struct(notice["probability"], notice["family"].alias("name"))
+    )
     return documents.select("doc_id", over_text(model, _NOTICES).alias("notices")).select(
         "doc_id",
         F.coalesce(F.array_max(ranked)["name"], F.lit(UNKNOWN)).alias("family"),

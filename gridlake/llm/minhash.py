@@ -39,7 +39,9 @@ class MinHash:
     def match_threshold(self) -> int:
         """In how many coordinates two signatures must collide for their sets to be compared."""
         count, chance = self.coordinates, self.similarity
-        masses = (math.comb(count, k) * chance**k * (1 - chance) ** (count - k) for k in range(count))
+        masses = (
+            math.comb(count, k) * chance**k * (1 - chance) ** (count - k) for k in range(count)
+        )
         return sum(tail <= self.miss_rate for tail in accumulate(masses))
 
     @cached_property

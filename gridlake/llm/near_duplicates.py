@@ -92,7 +92,8 @@ def _prefixes(sets: DataFrame, scheme: MinHash) -> DataFrame:
 
     # One shuffle of all postings yields both the shared lists and each set's count of lone keys.
     is_lone = F.col("length") == 1
-    lists = postings(sets).groupBy("key").agg(F.count("*").alias("length"), F.min("set_id").alias("one"))
+    length, one = F.count("*").alias("length"), F.min("set_id").alias("one")
+    lists = postings(sets).groupBy("key").agg(length, one)
     tallies = materialize(
         lists.groupBy(
             F.when(~is_lone, F.col("key")).alias("key"),
@@ -220,7 +221,9 @@ def _home_tiles(members: DataFrame) -> DataFrame:
 
 def _undecided(members: DataFrame, merges: DataFrame) -> DataFrame:
     """The members that share a prefix list with another component, and their component's rank."""
-    labelled = materialize(_after(members.select("set_id", "component", "prefix"), merges), "labels")
+    labelled = materialize(
+        _after(members.select("set_id", "component", "prefix"), merges), "labels"
+    )
     postings = labelled.select("set_id", "component", F.explode("prefix").alias("key"))
     is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
     mixed_lists = postings.groupBy("key").agg(is_mixed).where("is_mixed")
@@ -277,7 +280,9 @@ def _visited_tiles(
     visitors = (
         join_summary(visits.drop("n_shingles"), crowds, ["host"])
         .join(undecided, "set_id")
-        .withColumns({"shift": F.pmod(F.xxhash64("set_id"), F.col("shifts")), "visits": F.lit(True)})
+        .withColumns(
+            {"shift": F.pmod(F.xxhash64("set_id"), F.col("shifts")), "visits": F.lit(True)}
+        )
     )
     return residents.unionByName(visitors).withColumn("tile", F.xxhash64("host", "shift"))
 
@@ -309,7 +314,10 @@ def _groups(documents: DataFrame, scheme: MinHash, block_weight: int) -> DataFra
         leaders = components.groupBy("component").agg(F.min("doc_id").alias("leader"))
         led = join_summary(components, leaders, ["component"]).select("digest", "leader")
         return sketches.join(led, "digest", "left").select(
-            "doc_id", "text_hash", "n_shingles", F.coalesce("leader", "doc_id").alias("component_id")
+            "doc_id",
+            "text_hash",
+            "n_shingles",
+            F.coalesce("leader", "doc_id").alias("component_id"),
         )
 
     with overridden_settings(documents.sparkSession, _FREE_SHUFFLES):
@@ -327,8 +335,9 @@ def near_duplicate_groups(
     does not depend on ``block_weight``, which only sizes the tasks' work.
 
     A text with fewer words than a shingle is one shingle. Null and wordless texts, and rows without
-    an id, link with nothing and are kept. Repeated rows give repeated results, different texts under
-    one id are grouped separately, and an empty table gives no rows. Texts of any length count whole.
+    an id, link with nothing and are kept. Repeated rows give repeated results, different texts
+    under one id are grouped separately, and an empty table gives no rows. Texts of any length count
+    whole.
     """
     return _groups(documents, scheme, block_weight).drop("text_hash")
 

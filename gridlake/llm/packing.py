@@ -98,7 +98,7 @@ def pack_documents(
     tokenizer_path: str | None = None,
     end_id: int = 0,
 ) -> DataFrame:
-    """Encode every text, append ``end_id``, and pack the ids into sequences of at most ``capacity``.
+    """Encode every text, append ``end_id``, and pack the ids into sequences of up to ``capacity``.
 
     One row per piece: ``doc_id``; ``start`` and ``length`` within the document's ``doc_tokens``;
     ``ids`` as little-endian unsigned 32-bit integers; ``sequence_id``, which is unique but not
@@ -119,7 +119,9 @@ def pack_documents(
         return _as_batches(marked, 0, capacity)
 
     def merge(batches: Batches) -> Batches:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
+        rows = chain.from_iterable(
+            zip(*batch.to_pydict().values(), strict=True) for batch in batches
+        )
         groups = ((Piece(*row[1:]) for row in group) for _, group in groupby(rows, itemgetter(0)))
         windows = chain.from_iterable(
             best_fit(pieces, capacity, open_windows * _TASKS_PER_MERGE) for pieces in groups

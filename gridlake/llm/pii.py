@@ -31,7 +31,7 @@ _FOUND_COLUMN = "array<struct<kind: string, start: long, end: long, by_pattern:
 
 @dataclass(frozen=True)
 class Tagger:
-    """Tags tokens. State ``2k + 1`` begins a span of kind number ``k``, and ``2k + 2`` continues it."""
+    """Tags tokens. State ``2k + 1`` begins a span of ``kinds[k]``, and ``2k + 2`` continues it."""
 
     kinds: list[str]
     cue_words: HashIndex
@@ -87,7 +87,9 @@ def _redacted(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
 def starter_table(spark: SparkSession) -> DataFrame:
     """Made-up labelled sentences for eight kinds; add your own to them with ``union``."""
     texts, spans = zip(*starter_sentences(), strict=True)
-    labelled = pa.table({"text": texts, "spans": pa.array(spans, pa.list_(pa.struct(_SPAN_FIELDS)))})
+    labelled = pa.table(
+        {"text": texts, "spans": pa.array(spans, pa.list_(pa.struct(_SPAN_FIELDS)))}
+    )
     return spark.createDataFrame(labelled)
 
 
@@ -123,18 +125,19 @@ def train_tagger(labelled: DataFrame, max_examples: int = 5000) -> Tagger:
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
-    """For each row: ``doc_id`` and its ``spans``, in the order of the tagger's kinds, then by start.
+    """For each row: ``doc_id`` and its ``spans``, ordered by the tagger's kinds and by start.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it was
-    found ``by_pattern``. Spans may overlap. Null and empty texts have none, and long ones are searched
-    whole. Repeated rows and null ids are searched like any other, and an empty table gives no rows.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it
+    was found ``by_pattern``. Spans may overlap. Null and empty texts have none, and long ones are
+    searched whole. Repeated rows and null ids are searched like any other, and an empty table gives
+    no rows.
     """
     spans = over_text(lambda texts: pa.array(tagger.find(texts.to_pylist()), _FOUND), _FOUND_COLUMN)
     return documents.select("doc_id", spans.alias("spans"))
 
 
 def redact_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
-    """All rows and columns, with each span of :func:`find_personal_data` replaced by its ``[KIND]``.
+    """All rows and columns, with each span of :func:`find_personal_data` replaced by ``[KIND]``.
 
     Overlapping spans go together, under the kind of the first. Other texts, null included, stay.
     """
@@ -142,6 +145,8 @@ def redact_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     def redact(batch: pa.StringArray) -> pa.StringArray:
         texts = batch.to_pylist()
         found = zip(texts, tagger.find(texts), strict=True)
-        return pa.array([_redacted(text, spans) if spans else None for text, spans in found], pa.string())
+        return pa.array(
+            [_redacted(text, spans) if spans else None for text, spans in found], pa.string()
+        )
 
     return documents.withColumn("text", F.coalesce(over_text(redact, "string"), F.col("text")))

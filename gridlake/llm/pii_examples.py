@@ -31,7 +31,11 @@ _FORMS = {
         "0# ## ## ## ##",
     ],
     "national_id": ["###-##-####"],
-    "iban": ["^^## #### #### #### #### ##", "^^####################", "^^## ^^^^ #### #### #### ##"],
+    "iban": [
+        "^^## #### #### #### #### ##",
+        "^^####################",
+        "^^## ^^^^ #### #### #### ##",
+    ],
     "name": ["* *", "* *", "* ^. *", "* *-*"],
     "address": ["## * Street", "### * Avenue", "#### * * Road", "# * Lane", "### * Drive, Apt ##"],
 }
@@ -49,15 +53,17 @@ _CUES = {
 }
 
 # What looks a little like personal data, and the noise of web text.
-_DECOYS = [
-    *["####-##-##", "##/##/####", "##:##:##", "version #.#.#", "#.#.", "version #.", "$#,###.##"],
-    *["####", "##", "in ####", "pages ###-###", "## ## ### #", "order ########", "ISBN ###-#-####-####-#"],
-    *["https://~.~.com/~/####", "~.~", "@~", "at ~", "~ at ~ and", "is *", "by *", "to * *"],
-    *["* *", "the * * *", "the ^^^ * *", "^^ ^^-^^ #.#", "## * ~", "^^^^!! ^^!! ^^^^^^!!", "~ | ~ | *"],
-    *["~$$$ *$$$ ~", '~ = "' + "%" * 40 + '"', "(~)", "~-~", "~: *", "* Street", "dear ~", "name ~"],
-    *["* * * * * * * * * * * *", "~.\n* * * * * *", "~. * * * *", "~, * *", "Is * *", "By *. *"],
-]
-_COMMON_WORDS = "the of and to a in is that it for with as was on be by at this from or my me".split()
+_DECOYS = (
+    "####-##-##;##/##/####;##:##:##;version #.#.#;#.#.;version #.;$#,###.##;"
+    "####;##;in ####;pages ###-###;## ## ### #;order ########;ISBN ###-#-####-####-#;"
+    "https://~.~.com/~/####;~.~;@~;at ~;~ at ~ and;is *;by *;to * *;"
+    "* *;the * * *;the ^^^ * *;^^ ^^-^^ #.#;## * ~;^^^^!! ^^!! ^^^^^^!!;~ | ~ | *;"
+    '~$$$ *$$$ ~;~ = "%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%%";(~);~-~;~: *;* Street;dear ~;'
+    "name ~;* * * * * * * * * * * *;~.\n* * * * * *;~. * * * *;~, * *;Is * *;By *. *"
+).split(";")
+_COMMON_WORDS = (
+    "the of and to a in is that it for with as was on be by at this from or my me".split()
+)
 
 
 class _Writer:
@@ -79,7 +85,9 @@ class _Writer:
         return re.sub("[#%^~*&]", lambda sign: makers[sign[0]](), form)
 
     def _sentence(self) -> str:
-        forms = self.draw.choices(["~"] * 25 + ["~,"] * 3 + _COMMON_WORDS, k=self.draw.randint(1, 5))
+        forms = self.draw.choices(
+            ["~"] * 25 + ["~,"] * 3 + _COMMON_WORDS, k=self.draw.randint(1, 5)
+        )
         return self.spell(" ".join(forms)).capitalize() + self.draw.choice([". ", ". ", ".\n"])
 
     def prose(self) -> str:

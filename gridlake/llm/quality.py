@@ -54,7 +54,9 @@ def measure_texts(texts: pa.StringArray) -> np.ndarray:
     """The ``MEASURES`` of each whole text. Most are shares, and all are 0 for an empty text."""
     size, counts, words = len(texts), byte_counts(texts), Words.of(texts, AT_BLANKS)
     n_bytes, n_words = np.maximum(counts.sum(axis=1), 1), np.maximum(words.counts, 1)
-    found = {name: counts[:, list(own)].sum(axis=1) / n_bytes for name, own in _BYTE_CLASSES.items()}
+    found = {
+        name: counts[:, list(own)].sum(axis=1) / n_bytes for name, own in _BYTE_CLASSES.items()
+    }
     found["byte_entropy"] = entropy(counts)
 
     found["words"] = words.counts
@@ -69,8 +71,12 @@ def measure_texts(texts: pa.StringArray) -> np.ndarray:
     owners = np.searchsorted(words.text_bounds, starts, "right") - 1
     n_lines = np.maximum(np.bincount(owners, minlength=size), 1)
     found["words_per_line"] = words.counts / n_lines
-    found["distinct_lines"], _ = _variety(hash_spans(words.raw, starts, ends - starts), owners, size)
-    found["closed_lines"] = np.bincount(owners, np.isin(codes[ends - 1], list(b'.?"')), size) / n_lines
+    found["distinct_lines"], _ = _variety(
+        hash_spans(words.raw, starts, ends - starts), owners, size
+    )
+    found["closed_lines"] = (
+        np.bincount(owners, np.isin(codes[ends - 1], list(b'.?"')), size) / n_lines
+    )
     return np.column_stack([found[name] for name in MEASURES])
 
 
@@ -93,8 +99,8 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     """For each row: ``doc_id`` and ``score``, the chance that its text is of good quality.
 
-    A null text scores as the empty one, and a long one is measured whole. Repeated rows and null ids
-    are scored like any other, and an empty table gives no rows.
+    A null text scores as the empty one, and a long one is measured whole. Repeated rows and null
+    ids are scored like any other, and an empty table gives no rows.
     """
     score = over_text(lambda texts: pa.array(model.predict(measure_texts(texts))), "double")
     return documents.select("doc_id", score.alias("score"))

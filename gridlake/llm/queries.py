@@ -25,11 +25,13 @@ def _with_prediction(scored: DataFrame, threshold: float, *more: Column) -> Data
 
 def _listed(spans: Column | str, *fields: str) -> Column:
     """Spans as text: their ``fields`` joined by colons, and the spans by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
+    return F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ","
+    )
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's personal data: counts and a checksum of what the patterns find, and all spans."""
+    """Each document's spans of personal data, with counts and a checksum of the patterns' ones."""
     tagger = pii.train_tagger(pii.starter_table(spark))
     fixed = F.filter("spans", lambda span: span["by_pattern"])
 

@@ -49,7 +49,10 @@ _TRAILER = struct.Struct("<Q")
 
 _SHARD_COLUMNS = "file string, first_id long, last_id long, documents long, tokens long"
 _SHARD_SCHEMA = pa.schema(
-    {"file": pa.string(), **dict.fromkeys(["first_id", "last_id", "documents", "tokens"], pa.int64())}
+    {
+        "file": pa.string(),
+        **dict.fromkeys(["first_id", "last_id", "documents", "tokens"], pa.int64()),
+    }
 )
 _SHORT_CHARS = 4096
 _IDS_PER_BATCH = 1 << 20
@@ -81,7 +84,9 @@ class TokenFolder:
     def fetch(self, doc_id: int) -> np.ndarray:
         """The ids of one document, for which one frame is read; KeyError if there is none."""
         covers = [("first_id", "<=", doc_id), ("last_id", ">=", doc_id)]
-        shards = pq.read_table(f"{self._path}/{CATALOG}", filesystem=self._file_system, filters=covers)
+        shards = pq.read_table(
+            f"{self._path}/{CATALOG}", filesystem=self._file_system, filters=covers
+        )
         for name in sorted(shards["file"].to_pylist()):
             with self.open(name) as file:
                 shard = _Shard(self, file)
@@ -107,7 +112,9 @@ class _Shard:
         """The concatenated ids of consecutive entries of the index."""
         bounds = bounds_of(entries["size"]).tolist()
         frames = self._file.read_at(bounds[-1], int(entries["offset"][0]))
-        plain = (self._decompressor.decompress(frames[start:end]) for start, end in pairwise(bounds))
+        plain = (
+            self._decompressor.decompress(frames[start:end]) for start, end in pairwise(bounds)
+        )
         return np.frombuffer(b"".join(plain), self._id_type)
 
 
@@ -118,7 +125,9 @@ def _serialize(tokenizer: Broadcast, end_id: int, texts: pa.StringArray) -> pa.B
 def _train_dictionary(
     texts: DataFrame, tokenizer: Broadcast, end_id: int, size: int, max_samples: int
 ) -> bytes:
-    short = bounded_sample(texts.select("text").where(F.length("text") <= _SHORT_CHARS), max_samples)
+    short = bounded_sample(
+        texts.select("text").where(F.length("text") <= _SHORT_CHARS), max_samples
+    )
     serialized = short.select(over_text(partial(_serialize, tokenizer, end_id), "binary"))
     samples = sorted(bytes(row[0]) for row in serialized.collect())
     if sum(map(len, samples)) > size:
@@ -132,7 +141,9 @@ def _encoded(tokenizer: Broadcast, end_id: int, batches: Batches) -> Iterator[Do
     for batch in batches:
         for rows, texts in slices(batch["text"]):
             ids, bounds = encoder_for(tokenizer.value).encode(texts, end_id)
-            yield from zip(batch["doc_id"][rows].to_pylist(), np.split(ids, bounds[1:-1]), strict=True)
+            yield from zip(
+                batch["doc_id"][rows].to_pylist(), np.split(ids, bounds[1:-1]), strict=True
+            )
 
 
 def _write_shards(
@@ -191,7 +202,9 @@ def write_token_store(
     write_bytes(spark, f"{root}/{hashlib.sha256(dictionary).hexdigest()}.zdict", dictionary)
 
     def write(batches: Batches) -> Batches:
-        return _write_shards(_encoded(tokenizer, end_id, batches), root, dictionary, level, shard_bytes)
+        return _write_shards(
+            _encoded(tokenizer, end_id, batches), root, dictionary, level, shard_bytes
+        )
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     shards = map_batches(
@@ -206,7 +219,8 @@ def _read_shard(folder: TokenFolder, name: str, start: int) -> Batches:
     with folder.open(name) as file:
         shard = _Shard(folder, file)
         starts = bounds_of(shard.index["n_tokens"])[:-1]
-        for first, end in pairwise([*np.flatnonzero(is_new(starts // _IDS_PER_BATCH)), len(starts)]):
+        firsts = np.flatnonzero(is_new(starts // _IDS_PER_BATCH))
+        for first, end in pairwise([*firsts, len(starts)]):
             entries = shard.index[first:end]
             counts = entries["n_tokens"].astype(np.int64)
             yield pa.record_batch(

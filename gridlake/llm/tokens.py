@@ -105,7 +105,9 @@ class Encoder:
             and not splitter["add_prefix_space"]
             and not settings["normalizer"]
             and all(sign in model["vocab"] for sign in ByteLevel.alphabet())
-            and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+            and not any(
+                map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"])
+            )
             and not any(
                 token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,!?;:")
                 for token in settings["added_tokens"]
@@ -135,7 +137,7 @@ class Encoder:
         return np.fromiter(chain.from_iterable(rows), self.id_type), bounds_of(list(map(len, rows)))
 
     def _tokenize_in_phrases(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Join pieces wherever they could be cut apart again, since a call costs more than a word."""
+        """Join pieces where they could be cut apart again, as a call costs more than a word."""
         data, bounds = concatenate(pieces, "")
         codes, starts = np.frombuffer(data + b" ", np.uint8), bounds[:-1]
         joins = (codes[starts] == SPACE) & self._may_follow_cut[codes[starts + 1]]

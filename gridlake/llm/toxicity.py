@@ -47,7 +47,8 @@ _TEXT_BITS = 13
 _ALL_TERMS = 0
 
 _FINDINGS = (
-    "score double, passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
+    "score double, "
+    "passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"
 )
 
 
@@ -176,7 +177,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Table, float
         toxic, clean = F.col("toxic"), F.col("clean")
         own_share = toxic / (toxic + clean)
         against = F.coalesce(clean * F.log((1 - own_share) / (1 - share)), F.lit(0.0))
-        evidence = F.when(toxic > share * (toxic + clean), toxic * F.log(own_share / share) + against)
+        evidence = F.when(
+            toxic > share * (toxic + clean), toxic * F.log(own_share / share) + against
+        )
         leaning = counts.where(evidence >= _LEAST_EVIDENCE).orderBy(evidence.desc(), "term")
         return leaning.limit(max_terms).toArrow(), share
 
@@ -204,7 +207,10 @@ def _calibrated(lexicon: Lexicon, floor: float, scanned: pa.Table) -> tuple[floa
 
     def loss(link: np.ndarray) -> tuple[float, np.ndarray]:
         logits, drift = design @ link, link - prior
-        return log_loss(logits, labels) + drift @ drift / 2, (sigmoid(logits) - labels) @ design + drift
+        return (
+            log_loss(logits, labels) + drift @ drift / 2,
+            (sigmoid(logits) - labels) @ design + drift,
+        )
 
     link = minimize(loss, prior)
     return loss(link)[0], ToxicityModel(lexicon, floor, chance, *link.tolist())
@@ -244,6 +250,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return per_document(documents, over_text(model, _FINDINGS))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that :func:`score_toxicity` scores below ``threshold``, with all their columns."""
     return documents.where(over_text(model, _FINDINGS)["score"] < threshold)

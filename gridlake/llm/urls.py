@@ -66,13 +66,16 @@ class _Parsed:
         return np.column_stack(columns)
 
     def keys(self) -> list[Words]:
-        """The hosts' last label and last two labels, the paths' extensions, and the hosts' words."""
+        """The hosts' last one and two labels, the paths' extensions, and the hosts' words."""
         suffixes = (
             _part(self.hosts, r"(?P<part>[^.]*)$"),
             _part(self.hosts, r"(?P<part>[^.]*\.[^.]*)$"),
             _part(self.paths, r"(?P<part>\.[^./]*)$"),
         )
-        return [*(Words.of(part, AT_BLANKS) for part in suffixes), Words.of(self.hosts, AT_PUNCTUATION)]
+        return [
+            *(Words.of(part, AT_BLANKS) for part in suffixes),
+            Words.of(self.hosts, AT_PUNCTUATION),
+        ]
 
 
 class _BlockRates:
@@ -104,14 +107,20 @@ class UrlModel:
 
     def __call__(self, urls: pa.StringArray) -> pa.DoubleArray:
         parsed = _Parsed(urls)
-        statistics = [rates.worst(keys) for rates, keys in zip(self.rates, parsed.keys(), strict=True)]
-        return pa.array(self.trees.predict(np.column_stack([parsed.lexical_features(), *statistics])))
+        statistics = [
+            rates.worst(keys) for rates, keys in zip(self.rates, parsed.keys(), strict=True)
+        ]
+        return pa.array(
+            self.trees.predict(np.column_stack([parsed.lexical_features(), *statistics]))
+        )
 
 
 def _out_of_fold(keys: Words, labels: np.ndarray) -> np.ndarray:
     """Each example's statistic as the other folds give it, so that its own label cannot leak in."""
     folds = np.arange(len(labels)) % _FOLDS
-    return np.choose(folds, [_BlockRates(keys, labels, folds != k).worst(keys) for k in range(_FOLDS)])
+    return np.choose(
+        folds, [_BlockRates(keys, labels, folds != k).worst(keys) for k in range(_FOLDS)]
+    )
 
 
 def train_url_model(labelled: DataFrame, max_examples: int = 100_000) -> UrlModel:
@@ -121,7 +130,8 @@ def train_url_model(labelled: DataFrame, max_examples: int = 100_000) -> UrlMode
     """
     known = labelled.select("url", F.col("blocked").cast("boolean").cast("int")).dropna()
     examples = bounded_sample(known.withColumn("url", whole_text("url")), max_examples).toArrow()
-    urls, labels = examples["url"].combine_chunks().cast(pa.string()), examples["blocked"].to_numpy()
+    urls = examples["url"].combine_chunks().cast(pa.string())
+    labels = examples["blocked"].to_numpy()
     parts = [part for _, part in slices(urls)] or [urls]
     lexical = np.vstack([_Parsed(part).lexical_features() for part in parts])
     all_keys = _Parsed(urls).keys()
@@ -132,7 +142,9 @@ def train_url_model(labelled: DataFrame, max_examples: int = 100_000) -> UrlMode
 
 def _ruling(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     """The name and verdict of the longest rule that fits; on ties, by longer host, then block."""
-    ranked = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), reverse=True)
+    ranked = sorted(
+        rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict), reverse=True
+    )
     dotted = F.concat(F.lit("."), host)
     rulings = (
         F.when(
@@ -147,11 +159,11 @@ def _ruling(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """For each row of ``page_id`` and ``url``: its ``host``, ``path``, ``rule``, ``verdict``, ``score``.
+    """For each ``url``: its ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     The verdict is that of the longest rule that fits. Without one, ``rule`` is null, and the URL is
-    blocked if the model's ``score`` exceeds ``threshold``. The host follows the first ``://`` and is
-    lower-cased in A-Z.
+    blocked if the model's ``score`` exceeds ``threshold``. The host follows the first ``://`` and
+    is lower-cased in A-Z.
 
     A null URL, or one without ``://``, has an empty host and path and is left to the model. A long
     one counts whole. Repeated rows and null ids are judged like any other, and an empty table gives

@@ -22,7 +22,7 @@ _LONGEST = 23
 # Lengths of words matter only roughly, unlike those of numbers.
 _ROUGH_LENGTHS = np.array([0, 1, 2, 3] + [4] * (_LONGEST - 3))
 _SHAPES = 256 + 2 * _CAPITAL * (_LONGEST + 1)
-# Whether a token touches the one before, follows a space or starts a line, by its character classes.
+# Whether a token touches the one before, follows a space or starts a line, by its classes.
 _SPACINGS = 3 * _NOT_HEX
 
 
@@ -47,7 +47,12 @@ def _reductions() -> np.ndarray:
 def _classes_of(byte: int) -> int:
     sign = bytes([{_OTHER_UPPER: ord("Z"), _OTHER_LETTER: ord("z")}.get(byte, byte)])
     beyond_hex = sign.isalpha() and sign.lower() > b"f"
-    return _UPPER * sign.isupper() + _LOWER * sign.islower() + _DIGIT * sign.isdigit() + _NOT_HEX * beyond_hex
+    return (
+        _UPPER * sign.isupper()
+        + _LOWER * sign.islower()
+        + _DIGIT * sign.isdigit()
+        + _NOT_HEX * beyond_hex
+    )
 
 
 _CLASSES = bytes(map(_classes_of, range(256)))
@@ -60,7 +65,7 @@ def feature_count(cue_words: HashIndex) -> int:
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of a batch of texts. ``origins`` says where each text starts among the positions."""
+    """The tokens of a batch of texts. ``origins`` holds the position at which each text starts."""
 
     origins: np.ndarray
     starts: np.ndarray
@@ -88,8 +93,10 @@ class Tokens:
         mixture = np.bitwise_or.reduceat(classes, starts).astype(np.int64)
         lengths = np.minimum(ends - starts, _LONGEST)
         has_digit = mixture & _DIGIT > 0
-        kinds = np.where(has_digit, mixture, mixture | _NOT_HEX) + _CAPITAL * (classes[starts] & _UPPER)
-        word_shapes = 256 + kinds * (_LONGEST + 1) + np.where(has_digit, lengths, _ROUGH_LENGTHS[lengths])
+        capitals = _CAPITAL * (classes[starts] & _UPPER)
+        kinds = np.where(has_digit, mixture, mixture | _NOT_HEX) + capitals
+        sizes = np.where(has_digit, lengths, _ROUGH_LENGTHS[lengths])
+        word_shapes = 256 + kinds * (_LONGEST + 1) + sizes
         before = codes[starts - 1]
         gaps = (before == ord(" ")) + 2 * ((before == ord("\n")) | (before == _BORDER))
         return cls(
@@ -111,7 +118,8 @@ class Tokens:
         cues = np.zeros(len(self.starts), np.int64)
         found, numbers = cue_words.find(self.hashes)
         cues[found] = numbers + 1
-        encoded = pa.array((cues * _SPACINGS + self.spacings) * _SHAPES + self.shapes).dictionary_encode()
+        combined = (cues * _SPACINGS + self.spacings) * _SHAPES + self.shapes
+        encoded = pa.array(combined).dictionary_encode()
         rest, shapes = np.divmod(encoded.dictionary.to_numpy(), _SHAPES)
         cues, spacings = np.divmod(rest, _SPACINGS)
         features = np.column_stack([shapes, _SHAPES + spacings, _SHAPES + _SPACINGS + cues])

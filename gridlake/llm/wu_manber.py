@@ -34,7 +34,8 @@ class _LengthClass:
             self._shifts[self._block_hashes(view, ends - shift)] = shift
 
         buckets = defaultdict(set)
-        for key, pattern in zip(self._suffix_hashes(suffixes, ends).tolist(), patterns, strict=True):
+        keys = self._suffix_hashes(suffixes, ends).tolist()
+        for key, pattern in zip(keys, patterns, strict=True):
             buckets[key].add(len(pattern))
         self._bucket_index = HashIndex(np.array(list(buckets), np.uint64))
         self._bucket_lengths = [tuple(lengths) for lengths in buckets.values()]

@@ -72,7 +72,9 @@ def test_the_search_finds_every_occurrence(patterns, order):
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1600], ids=["one block", "three blocks"])
 def test_hits_equal_those_of_a_plain_search(spark, benchmark_items, block_bytes):
     documents, expected = documents_of(spark, ROWS), {row: plain_search(*row) for row in ROWS}
-    assert_rows(find_contamination(documents, benchmark_items, block_bytes=block_bytes), expected.values())
+    assert_rows(
+        find_contamination(documents, benchmark_items, block_bytes=block_bytes), expected.values()
+    )
     clean = drop_contaminated(documents, benchmark_items, block_bytes=block_bytes)
     assert clean.columns == documents.columns
     assert_rows(clean.select("doc_id", "text"), [row for row in ROWS if not expected[row][2]])
@@ -80,7 +82,9 @@ def test_hits_equal_those_of_a_plain_search(spark, benchmark_items, block_bytes)
 
 def test_empty_tables(spark, benchmark_items):
     assert find_contamination(documents_of(spark, []), benchmark_items).isEmpty()
-    assert drop_contaminated(documents_of(spark, ROWS), benchmark_items.limit(0)).count() == len(ROWS)
+    assert (
+        drop_contaminated(documents_of(spark, ROWS), benchmark_items.limit(0)).count() == len(ROWS)
+    )
 
 
 def test_the_report_agrees_with_its_sql(spark, sample_dir):

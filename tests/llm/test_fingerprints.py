@@ -14,7 +14,9 @@ def likenesses(spark, scheme, pairs):
     return np.array([row[0] for row in rows.select(scheme.likeness(*prints)).collect()])
 
 
-@pytest.mark.parametrize("scheme", [OnePermutation(), OnePermutation(bits=1)], ids=["8 bits", "1 bit"])
+@pytest.mark.parametrize(
+    "scheme", [OnePermutation(), OnePermutation(bits=1)], ids=["8 bits", "1 bit"]
+)
 def test_likeness_is_unbiased_however_many_bins_are_empty(spark, scheme):
     def text(seed, first, shingles):
         return " ".join(f"{seed}-{number}" for number in range(first, first + shingles + 4))
@@ -29,7 +31,10 @@ def test_likeness_is_unbiased_however_many_bins_are_empty(spark, scheme):
 
 def test_the_end_of_a_long_text_counts(spark):
     other_ending = LONG_TEXT[: len(LONG_TEXT) // 2] + prose(60_000, "ending")
-    assert likenesses(spark, OnePermutation(), [(LONG_TEXT, other_ending)]) == pytest.approx([1 / 3], abs=0.1)
+    assert (
+        likenesses(spark, OnePermutation(), [(LONG_TEXT, other_ending)])
+        == pytest.approx([1 / 3], abs=0.1)
+    )
 
 
 def test_odd_rows_get_fingerprints_without_python(spark):

@@ -52,7 +52,10 @@ def tangled_corpus():
         # A chain in which only close neighbours are similar.
         *(" ".join(road[at : at + 100]) for at in range(0, 500, 12)),
         # Similarities of exactly 75 in 100, and of 59 in 79.
-        *(" ".join(part) for part in (numbered[:79], numbered[:104], numbered[-63:], numbered[-83:])),
+        *(
+            " ".join(part)
+            for part in (numbered[:79], numbered[:104], numbered[-63:], numbered[-83:])
+        ),
         *["Same words", "same\tWORDS", "words same", "É", "é"],
         *[prose(50, "copy")] * 200,
         *(prose(60, seed) for seed in range(50)),
@@ -65,7 +68,9 @@ def test_small_blocks_lose_no_link_and_stay_small(spark, monkeypatch):
     largest_tiles, merges = [], near_duplicates._merges
 
     def recording(tiles, scheme):
-        largest_tiles.append(tiles.groupBy("tile", "visits").count().agg({"count": "max"}).first()[0])
+        largest_tiles.append(
+            tiles.groupBy("tile", "visits").count().agg({"count": "max"}).first()[0]
+        )
         return merges(tiles, scheme)
 
     monkeypatch.setattr(near_duplicates, "_merges", recording)
@@ -91,7 +96,9 @@ def test_dropping_keeps_one_row_of_each_group_with_all_columns(spark):
 
 def test_signatures_collide_as_often_as_sets_overlap():
     scheme = MinHash()
-    texts = [" ".join(f"{pair}-{k}" for k in range(size)) for pair in range(500) for size in (79, 104)]
+    texts = [
+        " ".join(f"{pair}-{k}" for k in range(size)) for pair in range(500) for size in (79, 104)
+    ]
     keys, _ = scheme.signatures(*scheme.shingle_sets(pa.array(texts)))
     pairs = keys.reshape(-1, 2, scheme.coordinates)
     collisions = (pairs[:, 0] == pairs[:, 1]).sum(axis=1)

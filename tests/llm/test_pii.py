@@ -27,7 +27,16 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@@..+- ()_aé1", "a@b.c", "1.2.", "256", "0255", "4111", "4111111111111111", "555-0134"]
+FRAGMENTS = [
+    *"@@..+- ()_aé1",
+    "a@b.c",
+    "1.2.",
+    "256",
+    "0255",
+    "4111",
+    "4111111111111111",
+    "555-0134",
+]
 
 
 def plain_matches(text):
@@ -35,7 +44,10 @@ def plain_matches(text):
         digits = len(re.sub("[^0-9]", "", found))
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"card": 16 <= digits <= 19 and passes_luhn(found), "phone": 8 <= digits <= 15}.get(kind, True)
+        return {
+            "card": 16 <= digits <= 19 and passes_luhn(found),
+            "phone": 8 <= digits <= 15,
+        }.get(kind, True)
 
     return [
         (kind, *match.span())
@@ -87,14 +99,19 @@ def test_held_out_sentences_are_tagged_exactly(tagger):
 def test_redaction_covers_both_methods_and_spares_the_rest(spark, tagger):
     cases = {
         "😀 write to a.b@mail.example from 10.0.0.7!": "😀 write to [EMAIL] from [IP]!",
-        "Call (415) 555-0134 or write to jo at example dot org today": "Call [PHONE] or write to [EMAIL] today",
+        "Call (415) 555-0134 or write to jo at example dot org today": (
+            "Call [PHONE] or write to [EMAIL] today"
+        ),
         "so my name is Ada Quill and she lives at 12 Maple Street now": (
             "so my name is [NAME] and she lives at [ADDRESS] now"
         ),
         "cards 4111111111111111 4012888888881881 here": "cards [CARD] [CARD] here",
         f"{LONG_TEXT} +44 20 7946 0958": f"{LONG_TEXT} [PHONE]",
     }
-    harmless = [*ODD_ROWS, (9, "On 2024-05-01 version 1.2.3 of the Daily Town News cost $1,200.50.")]
+    harmless = [
+        *ODD_ROWS,
+        (9, "On 2024-05-01 version 1.2.3 of the Daily Town News cost $1,200.50."),
+    ]
     documents = documents_of(spark, [*enumerate(cases), *harmless])
     redacted = redact_personal_data(documents, tagger)
     assert redacted.columns == documents.columns

@@ -50,7 +50,9 @@ def test_the_sequences_decode_to_just_the_clean_and_redacted_texts(spark, corpus
     for piece in corpus_pipeline.run(spark, corpus).orderBy("start").collect():
         ids[piece.doc_id] += np.frombuffer(piece.ids, ID_TYPE).tolist()
     tokenizer = Tokenizer.from_str(definition_of())
-    expected = {doc_id: text or "" for doc_id, text in [*CLEAN, *ODD_ROWS, (304, "Mail [EMAIL] today.")]}
+    expected = {
+        doc_id: text or "" for doc_id, text in [*CLEAN, *ODD_ROWS, (304, "Mail [EMAIL] today.")]
+    }
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == expected
 
 

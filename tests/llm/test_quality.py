@@ -47,7 +47,9 @@ def test_odd_rows_can_be_learnt_from_and_scored(spark):
     rows = [*((k, prose(20 + k, k) if k % 2 else "buy " * (20 + k)) for k in range(100)), *ODD_ROWS]
     labels = [*((k, k % 2) for k in range(80)), (1, 1), (901, 0), (908, 1), (902, None), (None, 1)]
     documents = documents_of(spark, rows)
-    model = train_quality_model(documents, spark.createDataFrame(labels, "doc_id long, quality int"))
+    model = train_quality_model(
+        documents, spark.createDataFrame(labels, "doc_id long, quality int")
+    )
     scored = score_quality(documents, model).collect()
     scores = dict(scored)
     assert len(scored) == len(rows) and all(0 <= score <= 1 for score in scores.values())
@@ -72,5 +74,7 @@ def test_samples_are_bounded_distinct_and_independent_of_row_order(spark):
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = read_table(spark, folder, "labels")
-    scored = queries.quality_report(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    scored = (
+        queries.quality_report(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    )
     assert (scored.predicted == scored.quality).groupby(scored.quality).mean().min() >= 0.95

@@ -32,7 +32,9 @@ def definition_of(name=DEFAULT_TOKENIZER):
 @pytest.fixture(scope="module")
 def ids_of():
     tokenizer = Tokenizer.from_str(definition_of())
-    return lambda text: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], ID_TYPE)
+    return lambda text: np.array(
+        [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], ID_TYPE
+    )
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,9 @@ def encoder():
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join), min_size=1))
 def test_pieces_encode_as_whole_texts_do(encoder, ids_of, texts):
     ids, bounds = encoder.encode(pa.array(texts), 0)
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(t).tolist() for t in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
+        ids_of(t).tolist() for t in texts
+    ]
 
 
 def test_a_tokenizer_that_allows_no_cuts_gets_whole_texts():
@@ -105,7 +109,9 @@ def test_empty_tables(spark, tmp_path):
 
 def test_best_fit_takes_the_tightest_window_and_emits_the_fullest():
     pieces = (Piece(1, 0, length, length, b"") for length in [6, 7, 2, 5, 4, 10, 3])
-    windows = [([p.length for p in content], is_open) for content, is_open in best_fit(pieces, 10, 2)]
+    windows = [
+        ([p.length for p in content], is_open) for content, is_open in best_fit(pieces, 10, 2)
+    ]
     assert windows == [([7, 2], False), ([6, 4], False), ([10], False), ([5, 3], True)]
 
 
@@ -117,7 +123,9 @@ def test_every_id_is_packed_once_with_little_padding(spark, ids_of):
     for doc_id, text in ROWS:
         ids = ids_of(text)
         parts = ((start, ids[start : start + capacity]) for start in range(0, len(ids), capacity))
-        expected.update((doc_id, start, len(part), len(ids), part.tobytes()) for start, part in parts)
+        expected.update(
+            (doc_id, start, len(part), len(ids), part.tobytes()) for start, part in parts
+        )
     assert Counter((*piece[:4], bytes(piece.ids)) for piece in pieces) == expected
 
     sequences = []
@@ -126,6 +134,10 @@ def test_every_id_is_packed_once_with_little_padding(spark, ids_of):
         lengths = [piece.length for piece in own]
         assert [piece.offset for piece in own] == np.cumsum([0, *lengths[:-1]]).tolist()
         assert sum(lengths) <= capacity
-        sequences.append((sequence_id, b"".join(p.ids for p in own).ljust(4 * capacity, b"\0"), lengths))
+        sequences.append(
+            (sequence_id, b"".join(p.ids for p in own).ljust(4 * capacity, b"\0"), lengths)
+        )
     assert_rows(assemble_sequences(packed, capacity), sequences)
-    assert np.mean([sum(lengths) for *_, lengths in sequences if lengths != [capacity]]) > 0.9 * capacity
+    assert np.mean(
+        [sum(lengths) for *_, lengths in sequences if lengths != [capacity]]
+    ) > 0.9 * capacity

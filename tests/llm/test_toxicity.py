@@ -21,7 +21,9 @@ INSULTS = ["grobnik", "snarfle", "blöderich", "quimp"]
 def best_first(scores, origin=0):
     """The best segment, the shortest on ties, and then the same on either side of it."""
     spans = [(a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
-    a, b = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=(0, 0))
+    a, b = max(
+        spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=(0, 0)
+    )
     if sum(scores[a:b]) <= 0:
         return []
     best = origin + a, origin + b - 1, sum(scores[a:b])
@@ -30,7 +32,9 @@ def best_first(scores, origin=0):
 
 def segments_of(scores):
     totals = np.cumsum(scores).tolist()
-    return maximal_segments((at, totals[at] - s, totals[at]) for at, s in enumerate(scores) if s > 0)
+    return maximal_segments(
+        (at, totals[at] - s, totals[at]) for at, s in enumerate(scores) if s > 0
+    )
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -44,7 +48,9 @@ def test_p_values_of_random_sequences_are_about_as_rare_as_they_say():
     sequences = np.where(draw.random((1500, 400)) < 0.01, draw.exponential(2, (1500, 400)), -0.3)
     found = [[score for *_, score in segments_of(scores.tolist())] for scores in sequences]
     law = ExtremeValues.fit(sequences.size, sum(map(len, found)), sum(map(sum, found)))
-    p_values = np.exp(-law.surprise(np.array([max(own, default=0) for own in found]), np.array(400)))
+    p_values = np.exp(
+        -law.surprise(np.array([max(own, default=0) for own in found]), np.array(400))
+    )
     assert (p_values < 0.05).mean() == pytest.approx(0.05, abs=0.025)
 
 
@@ -86,6 +92,8 @@ def test_without_labels_nothing_is_toxic(spark):
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = read_table(spark, folder, "labels")
-    scored = queries.toxicity_report(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    scored = (
+        queries.toxicity_report(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+    )
     assert scored.toxic[scored.predicted == 1].mean() >= 0.95
     assert scored.predicted[scored.toxic == 1].mean() >= 0.85

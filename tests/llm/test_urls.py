@@ -47,7 +47,9 @@ def model(spark):
 
 def pages_of(spark, urls):
     pages = spark.createDataFrame([(None, url) for url in urls], "page_id long, url string")
-    return pages.withColumns({name: F.lit(0) for name in ("host", "path", "rule", "score")}).coalesce(2)
+    return pages.withColumns(
+        {name: F.lit(0) for name in ("host", "path", "rule", "score")}
+    ).coalesce(2)
 
 
 def test_trees_learn_an_interaction():
@@ -65,14 +67,21 @@ def test_held_out_accuracy(model):
 def test_the_longest_rule_wins_and_the_model_judges_the_rest(spark, model):
     cases = {
         "https://SHOP.test/cart/1?a=/b": ("shop.test", "/cart/1", "shop.test/cart/", "block"),
-        "ftp://a.www.shop.test/cart/#x": ("a.www.shop.test", "/cart/", "www.shop.test/cart/", "allow"),
+        "ftp://a.www.shop.test/cart/#x": (
+            "a.www.shop.test",
+            "/cart/",
+            "www.shop.test/cart/",
+            "allow",
+        ),
         "https://myshop.test/cart/a.exe": ("myshop.test", "/cart/a.exe", "test/", "allow"),
         "https://shop.test/CART/": ("shop.test", "/CART/", "test/", "allow"),
         "x://tie.example/?to=y://z.test/": ("tie.example", "/", "tie.example/", "block"),
         "https://kalo.example/mi/nu.html": ("kalo.example", "/mi/nu.html", None, "allow"),
         "https://kalo.example/mi/nu.exe": ("kalo.example", "/mi/nu.exe", None, "block"),
     }
-    assert_rows(judge_urls(pages_of(spark, cases), model, RULES).drop("page_id", "score"), cases.values())
+    assert_rows(
+        judge_urls(pages_of(spark, cases), model, RULES).drop("page_id", "score"), cases.values()
+    )
 
 
 def test_odd_urls_and_empty_tables(spark):

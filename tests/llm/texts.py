@@ -11,7 +11,9 @@ Row = tuple[int | None, str | None]
 
 _SYLLABLES = "ka lo mi nu ré sa ti vo we zu ön ña".split()
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "score spans label result sketch digest text_hash kept found start ids notices".split()
+CLASHING_NAMES = (
+    "score spans label result sketch digest text_hash kept found start ids notices".split()
+)
 
 
 def words(count: int, seed: object) -> list[str]:
