@@ -15,7 +15,7 @@ _NAME_SEPARATOR = "; "
 
 
 def _players_by_short_name(tracking: DataFrame) -> DataFrame:
-    return first_frames(tracking, ["display_name"]).select(
+    return first_frames(tracking, ["display_name"], by_play=True).select(
         *TRACK_KEY, short_name(F.col("display_name")).alias("name")
     )
 

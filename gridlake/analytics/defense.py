@@ -18,6 +18,7 @@ from gridlake.operators.numbering import ranked
 from gridlake.operators.reduce import union_all
 from gridlake.sources.season import Season, Source, read_season
 from gridlake.storage import materialize
+from gridlake.tables.frames import condensed_season
 from gridlake.tables.participation import player_plays, plays_at_position, scheduled_plays
 from gridlake.tables.roster import rostered_players
 
@@ -59,7 +60,7 @@ def rank_sack_presence(
 
 def sack_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all defenders by the sacks they were on the field for, whoever made them."""
-    season = read_season(spark, source)
+    season = condensed_season(read_season(spark, source), "position", "display_name")
     defenders = plays_at_position(season, *DEFENDERS)
     return rank_sack_presence([defenders], rostered_players(season, "display_name"))
 

@@ -17,6 +17,7 @@ from gridlake.functions.plays import count_results, has_result, yards_or_zero
 from gridlake.operators.numbering import with_row_number
 from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize
+from gridlake.tables.frames import condensed_season
 from gridlake.tables.participation import plays_at_position
 from gridlake.tables.roster import rostered_players
 
@@ -57,14 +58,14 @@ def rank_first_down_accuracy(
 
 def best_first_down_qbs(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all quarterbacks by the yards they gained with completed passes on first down."""
-    season = read_season(spark, source)
+    season = condensed_season(read_season(spark, source), "position", "display_name")
     passes = plays_at_position(season, QUARTERBACK)
     return rank_first_down_yards(passes, rostered_players(season, "display_name"))
 
 
 def first_down_qb_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all quarterbacks by their completion rate on first down."""
-    season = read_season(spark, source)
+    season = condensed_season(read_season(spark, source), "position", "display_name")
     passes = plays_at_position(season, QUARTERBACK)
     return rank_first_down_accuracy(passes, rostered_players(season, "display_name"))
 

@@ -8,13 +8,16 @@ from gridlake.football import COMPLETE, PLAY_KEY, QUARTERBACK, RECEIVERS
 from gridlake.functions.plays import count_results, has_position, yards_or_zero
 from gridlake.operators.numbering import ranked
 from gridlake.sources.season import Season, Source, read_season
+from gridlake.tables.frames import condensed_season
 from gridlake.tables.participation import player_plays, plays_at_position
 from gridlake.tables.positions import TE_STATS, WR_STATS
 from gridlake.tables.roster import per_player, rostered_players
 
 
-def _tight_end_plays(season: Season) -> DataFrame:
-    return player_plays(season, "position", "route").where(TE_STATS.takes())
+def _tight_end_plays_and_roster(season: Season) -> tuple[DataFrame, DataFrame]:
+    condensed = condensed_season(season, "position", "route", "display_name")
+    plays = player_plays(condensed, "position", "route").where(TE_STATS.takes())
+    return plays, rostered_players(condensed, "display_name")
 
 
 def rank_blockers(te_stats: DataFrame, roster_rows: DataFrame, top: int | None = None) -> DataFrame:
@@ -59,19 +62,17 @@ def rank_colleges(wr_stats: DataFrame, roster_rows: DataFrame, top: int | None =
 
 def blocking_tight_ends(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all tight ends by the completed passes on which they stayed in to block."""
-    season = read_season(spark, source)
-    return rank_blockers(_tight_end_plays(season), rostered_players(season, "display_name"))
+    return rank_blockers(*_tight_end_plays_and_roster(read_season(spark, source)))
 
 
 def route_running_tight_ends(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all tight ends by the completed passes on which they ran a route."""
-    season = read_season(spark, source)
-    return rank_route_runners(_tight_end_plays(season), rostered_players(season, "display_name"))
+    return rank_route_runners(*_tight_end_plays_and_roster(read_season(spark, source)))
 
 
 def best_receiver_colleges(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all colleges by the yards of completed passes with their wide receivers playing."""
-    season = read_season(spark, source)
+    season = condensed_season(read_season(spark, source), "position")
     catches = plays_at_position(season, *WR_STATS.positions).where(WR_STATS.takes_play())
     return rank_colleges(catches, rostered_players(season))
 

@@ -36,24 +36,19 @@ def nearest(point: Column, players: Column) -> Column:
     return F.array_min(F.transform(players, ranked))["player"]
 
 
-def steps(points: Column) -> Column:
-    """The pairs of successive elements of an array, as structs of ``start`` and ``end``."""
-    count = F.greatest(F.size(points) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(points, 1, count),
-        F.slice(points, 2, count),
-        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
-    )
+def frames_apart() -> Column:
+    """The frames from a step's ``start`` to its ``end``: 1 unless some are missing."""
+    return F.col("end.frame_id").cast("bigint") - F.col("start.frame_id")
 
 
-def frames_apart(step: Column) -> Column:
-    """The difference in ``frame_id`` across a step: 1 unless frames are missing."""
-    return step["end"]["frame_id"].cast("bigint") - step["start"]["frame_id"]
+def step_length() -> Column:
+    """The distance from a step's ``start`` to its ``end``."""
+    return distance(F.col("start"), F.col("end"))
 
 
-def is_jump(step: Column) -> Column:
+def is_jump() -> Column:
     """Whether a step is faster than anyone can run, and so a fault of the sensor."""
-    return distance(step["start"], step["end"]) > frames_apart(step) * MAX_YARDS_PER_FRAME
+    return step_length() > frames_apart() * MAX_YARDS_PER_FRAME
 
 
 def heading(play_direction: Column) -> Column:

@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridlake.football import SNAP_EVENT, TRACK_KEY
 from gridlake.functions.geometry import located
@@ -15,34 +17,31 @@ LAST_TRAINING_WEEK = 12
 SEED = 7
 
 
-def first_frame_with(*events: str) -> Column:
-    """Aggregate: the lowest frame that has one of ``events``."""
-    return F.min(F.when(F.col("event").isin(*events), F.col("frame_id"))).cast("bigint")
+def snapped_tracks(tracking: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Each player's first ``labels`` and located ``points`` on each play.
 
-
-def snapped_tracks(tracking: DataFrame, labels: Sequence[str], **measures: Column) -> DataFrame:
-    """Each player's first ``labels``, located ``points`` and ``snap`` frame on each play.
-
-    A track that missed the snap event starts from its first frame instead.
+    The points' ``time``, and the track's ``snap`` and ``finish``, are in milliseconds. A track that
+    missed the snap event starts from its first frame instead.
     """
+    time = F.col("time")
     return tracks(
-        without_ball(tracking),
-        ["x", "y"],
+        without_ball(tracking).withColumn("time", F.unix_millis("frame_time")),
+        ["time", "x", "y"],
         first=F.min(F.struct("frame_id", *labels)),
-        snap=F.coalesce(first_frame_with(SNAP_EVENT), F.min("frame_id")),
-        **measures,
+        snap=F.coalesce(F.min(F.when(F.col("event") == SNAP_EVENT, time)), F.min(time)),
+        finish=F.max(time),
     ).select(
         *TRACK_KEY,
         *(f"first.{label}" for label in labels),
         located(F.col("points")).alias("points"),
         "snap",
-        *measures,
+        "finish",
     )
 
 
-def point_at(frame: Column) -> Column:
-    """Where the track's ``points`` last were at ``frame``; their start if they begin later."""
-    earlier = F.filter("points", lambda point: point["frame_id"] <= frame)
+def point_at(time: Column) -> Column:
+    """Where the track's ``points`` last were at ``time``; their start if they begin later."""
+    earlier = F.filter("points", lambda point: point["time"] <= time)
     return F.coalesce(F.try_element_at(earlier, F.lit(-1)), F.get("points", 0))
 
 
@@ -57,6 +56,17 @@ def feature_vector(values: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*filled)).alias("features")
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """The ``features`` column from ascending ``indices`` and their ``values``.
+
+    Spark has no function that makes a sparse vector, but it can read one from JSON.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    parsed = F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))
+    return parsed["vector"].alias("features")
+
+
 def split_by_week(examples: DataFrame, last_training_week: int) -> tuple[DataFrame, DataFrame]:
     """The examples up to a week and those after it, computed once for both."""
     stored = materialize(examples, "examples")

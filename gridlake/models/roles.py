@@ -1,5 +1,7 @@
 """Naming what a player did, or is, from where they lined up and ran."""
 
+from itertools import pairwise
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,30 +31,40 @@ from gridlake.models.features import (
 from gridlake.sources.season import Source, read_season
 from gridlake.tables.participation import scheduled_plays
 
-# The frames after the snap at which a path is sampled.
-ROUTE_OFFSETS = (0, 1, 2, 3, 4, 5, 6, 8)
-DROP_OFFSETS = (0, 2, 4)
+# A path is described twice: as a whole, in equal shares of its time, and by the clock for its
+# opening, where plays of any length are alike.
+WHOLE_LEGS = 8
+OPENING_LEGS = 6
+OPENING_LEG_MILLISECONDS = 500
+
 
+def _with_paths(snapped: DataFrame) -> DataFrame:
+    def path(legs: int, duration: Column | int) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(legs))
+        return F.transform(
+            numbers, lambda number: point_at(F.col("snap") + number * duration / legs)
+        )
 
-def _with_path(snapped: DataFrame, offsets: tuple[int, ...]) -> DataFrame:
-    path = F.transform(F.lit(list(offsets)), lambda offset: point_at(F.col("snap") + offset))
-    return snapped.withColumn("path", path).drop("points")
+    paths = {
+        "whole": path(WHOLE_LEGS, F.col("finish") - F.col("snap")),
+        "opening": path(OPENING_LEGS, OPENING_LEGS * OPENING_LEG_MILLISECONDS),
+    }
+    return snapped.withColumns(paths).drop("points")
 
 
-def _path_predictors(offsets: tuple[int, ...]) -> list[Column]:
-    """How wide a player lined up, then each leg of the ``path`` in yards downfield and outwards.
+def _path_predictors() -> list[Column]:
+    """How wide a player lined up, then each leg of both paths in yards downfield and outwards.
 
     Measured this way, a move looks the same in either direction and on either side of the field.
     """
-    path = F.col("path")
-    from_middle = path[0]["y"] - FIELD_WIDTH_YARDS / 2
+    from_middle = F.col("whole")[0]["y"] - FIELD_WIDTH_YARDS / 2
     turns = {"x": heading(F.col("play_direction")), "y": F.signum(from_middle)}
-    legs = [(index - 1, index) for index in range(1, len(offsets))] + [(0, len(offsets) - 1)]
     return [
         F.abs(from_middle),
         *(
-            (path[end][axis] - path[start][axis]) * turn
-            for start, end in legs
+            (F.col(path)[end][axis] - F.col(path)[start][axis]) * turn
+            for path, legs in (("whole", WHOLE_LEGS), ("opening", OPENING_LEGS))
+            for start, end in (*pairwise(range(legs + 1)), (0, legs))
             for axis, turn in turns.items()
         ),
     ]
@@ -76,9 +88,9 @@ def classify_routes(
     season = read_season(spark, source)
     runs = snapped_tracks(season.tracking, ["route", "play_direction"]).dropna(subset=["route"])
     examples = (
-        _with_path(runs, ROUTE_OFFSETS)
+        _with_paths(runs)
         .join(season.games, "game_id")
-        .select(*TRACK_KEY, "week", "route", feature_vector(_path_predictors(ROUTE_OFFSETS)))
+        .select(*TRACK_KEY, "week", "route", feature_vector(_path_predictors()))
     )
     early, later = split_by_week(examples, last_training_week)
     charted = early.where(F.col("route") != UNDEFINED_ROUTE)
@@ -88,7 +100,7 @@ def classify_routes(
 def infer_position_group(
     spark: SparkSession, source: Source, last_training_week: int = LAST_TRAINING_WEEK
 ) -> DataFrame:
-    """Place backs listed only as DB or S in a group, from their alignment and first steps.
+    """Place backs listed only as DB or S in a group, from their alignment and path.
 
     The later weeks' defenders with a ``listed_group`` are predicted too, to show the accuracy.
     """
@@ -98,10 +110,10 @@ def infer_position_group(
         .when(has_position(*SAFETIES), "safety")
         .when(has_position(*CORNERBACKS), "cornerback")
     )
-    predictors = [depth(F.col("path")[0]["x"]), *_path_predictors(DROP_OFFSETS)]
+    predictors = [depth(F.col("whole")[0]["x"]), *_path_predictors()]
     players = snapped_tracks(season.tracking, ["position", "play_direction"])
     examples = (
-        _with_path(players.where(has_position(*DEFENDERS, *UNGROUPED_BACKS)), DROP_OFFSETS)
+        _with_paths(players.where(has_position(*DEFENDERS, *UNGROUPED_BACKS)))
         .join(scheduled_plays(season), PLAY_KEY)
         .select(*TRACK_KEY, "week", listed_group.alias("listed_group"), feature_vector(predictors))
     )

@@ -1,112 +1,105 @@
-"""Telling man from zone coverage without any labels.
+"""Telling man from zone coverage by movement alone.
 
-A defender in man coverage runs after one receiver, ends up beside them and moves as they do; one in
-a zone does not. Two clusters over such measures separate the two. The idea is that of Dutta, Yurko
-and Ventura, "Unsupervised Methods for Identifying Pass Coverage Among Defensive Backs" (2020).
+A defender in man coverage stays with one receiver, ends up beside them and moves as they do. Each
+defender is judged by fixed limits on these measures, over all frames from the snap to the release,
+so no label depends on any other play. Later frames count more, as everyone starts from a cushion.
 """
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.football import (
     DEFENDERS,
     PLAY_KEY,
     SACK_EVENT,
+    SNAP_EVENT,
     THROW_EVENT,
     TRACK_KEY,
     UNGROUPED_BACKS,
 )
-from gridlake.functions.geometry import distance, nearest
+from gridlake.functions.geometry import distance, is_located
 from gridlake.functions.plays import has_position
-from gridlake.models.features import (
-    SEED,
-    clipped,
-    feature_vector,
-    first_frame_with,
-    point_at,
-    snapped_tracks,
-)
-from gridlake.sources.season import Season, Source, read_season
-from gridlake.storage import materialize
-
-# Coverage is judged over the last frames before the throw or sack.
-JUDGED_FRAMES = 2
-# How long after the snap that is taken to be where neither event was recorded.
-USUAL_HOLD_FRAMES = 5
+from gridlake.movement.matchups import nearest_opponents
+from gridlake.sources.season import Source, read_season
+from gridlake.tables.frames import track_steps, tracks_at_position, without_ball
+from gridlake.tables.moments import first_frame_with, within_spans
 
+# Man coverage meets all four limits. The separations are in yards.
+LEAST_SHARE = 0.5
+MOST_MEAN_SEPARATION = 4.0
+MOST_FINAL_SEPARATION = 3.0
+LEAST_MIRRORING = 0.2
 
-def _players_at_release(season: Season) -> DataFrame:
-    """Each play's ``defenders`` and ``receivers``, placed at the release and just ``before``."""
-    play = Window.partitionBy(*PLAY_KEY)
-    release = F.coalesce(F.min("release").over(play), F.min("snap").over(play) + USUAL_HOLD_FRAMES)
-    own_release = first_frame_with(THROW_EVENT, SACK_EVENT)
-    player = F.struct("nfl_id", "now.x", "now.y", "before")
-    is_defender = has_position(*DEFENDERS, *UNGROUPED_BACKS).eqNullSafe(True)
-    is_receiver = ~is_defender & F.col("route").isNotNull() & F.col("now").isNotNull()
-    return (
-        snapped_tracks(season.tracking, ["position", "route"], release=own_release)
-        .join(season.plays, PLAY_KEY, "left_semi")
-        .withColumn("release", release)
-        .withColumn("now", point_at(F.col("release")))
-        .withColumn("before", point_at(F.col("release") - JUDGED_FRAMES))
-        .groupBy(*PLAY_KEY)
-        .agg(
-            F.collect_list(F.when(is_defender, player)).alias("defenders"),
-            F.collect_list(F.when(is_receiver, player)).alias("receivers"),
-        )
-    )
+_COVERING_POSITIONS = [*DEFENDERS, *UNGROUPED_BACKS]
 
 
-def _coverage_measures(plays: DataFrame) -> DataFrame:
-    """Each defender's nearest receiver, and three measures of the pair in yards.
+def _coverage_steps(tracking: DataFrame) -> DataFrame:
+    """Each player's ``move`` into each frame of the coverage, and that frame's ``weight``.
 
-    ``separation`` is their distance, ``drift`` the difference between their last moves, and
-    ``pursuit`` how much closer the defender's own move brought them to where the receiver is.
+    Where the snap or the release was not recorded, the play's first or last frame stands in.
     """
+    spans = tracking.groupBy(*PLAY_KEY).agg(
+        F.coalesce(first_frame_with(SNAP_EVENT), F.min("frame_id")).alias("first_frame"),
+        F.coalesce(
+            first_frame_with(THROW_EVENT, SACK_EVENT), F.max("frame_id")
+        ).alias("last_frame"),
+    )
+    frames = within_spans(without_ball(tracking).where(is_located()), spans)
+    weighted = frames.withColumn("weight", F.col("frame_id").cast("double") - F.col("first_frame"))
+    move = F.struct(*((F.col("end")[axis] - F.col("start")[axis]).alias(axis) for axis in "xy"))
+    steps = track_steps(weighted, ["side", "position", "route", "weight"])
+    return steps.where(F.col("start").isNotNull()).withColumn("move", move)
 
-    def move(player: Column) -> Column:
-        return F.struct(*((player[axis] - player["before"][axis]).alias(axis) for axis in "xy"))
 
-    defender, receiver = F.col("defender"), F.col("receiver")
-    separation = distance(defender, receiver)
-    closest = F.when(defender["x"].isNotNull(), nearest(defender, F.col("receivers")))
+def _matchups(steps: DataFrame) -> DataFrame:
+    """The receiver who was nearest to each defender for the longest, and how the two related."""
+    covers = has_position(*_COVERING_POSITIONS).eqNullSafe(True)
+    runs_route = F.col("route").isNotNull() & ~covers
+    weight, own, other = F.col("player.weight"), F.col("player.move"), F.col("opponent.move")
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * weight) / F.sum(weight)
+
+    travelled = F.hypot(own["x"], own["y"]) + F.hypot(other["x"], other["y"])
+    mirroring = F.zeroifnull(1 - F.try_divide(distance(own, other), travelled))
+    measures = F.struct("receiver_id", "mean_separation", "final_separation", "mirroring")
     return (
-        plays.withColumn("defender", F.explode("defenders"))
-        .withColumn("receiver", closest)
-        .select(
-            *PLAY_KEY,
-            "defender.nfl_id",
-            receiver["nfl_id"].alias("receiver_id"),
-            separation.alias("separation"),
-            distance(move(defender), move(receiver)).alias("drift"),
-            (distance(defender["before"], receiver) - separation).alias("pursuit"),
+        nearest_opponents(steps, covers, runs_route, "move", "weight")
+        .groupBy(*PLAY_KEY, "player.nfl_id", F.col("opponent.nfl_id").alias("receiver_id"))
+        .agg(
+            F.sum(weight).alias("time"),
+            mean(F.col("distance")).alias("mean_separation"),
+            F.max_by("distance", "frame_id").alias("final_separation"),
+            mean(mirroring).alias("mirroring"),
+        )
+        .groupBy(*TRACK_KEY)
+        .agg(
+            F.max_by(measures, F.struct("time", "receiver_id")).alias("closest"),
+            (F.max("time") / F.sum("time")).alias("share"),
         )
+        .select(*TRACK_KEY, "closest.*", "share")
     )
 
 
 def detect_coverage_scheme(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each defender played ``man`` or ``zone`` on each play, and the measures behind it.
 
-    The scheme is ``unknown`` for a defender who was never located, or faced no route runner.
+    ``receiver_id`` was the nearest route runner for that ``share`` of the coverage. ``mirroring``
+    is 1 if the two made the same moves then, and 0 if one stood still or they ran opposite ways.
+    The scheme is ``unknown`` for a defender who was not located twice, or faced no route runner.
     """
-    plays = _players_at_release(read_season(spark, source))
-    measures = materialize(_coverage_measures(plays), "coverage-measures")
-    # These scales give the three measures about the same spread.
-    features = feature_vector(
-        [
-            F.log(clipped(F.col("separation"), 1, 10)),
-            F.log(clipped(F.col("drift"), 0.5, 5)),
-            clipped(F.col("pursuit"), 0, 6) / 3,
-        ]
+    season = read_season(spark, source)
+    matchups = _matchups(_coverage_steps(season.tracking))
+    is_man = (
+        (F.col("share") >= LEAST_SHARE)
+        & (F.col("mean_separation") <= MOST_MEAN_SEPARATION)
+        & (F.col("final_separation") <= MOST_FINAL_SEPARATION)
+        & (F.col("mirroring") >= LEAST_MIRRORING)
+    )
+    scheme = F.when(is_man, "man").when(~is_man, "zone").otherwise("unknown")
+    return (
+        tracks_at_position(season.tracking, *_COVERING_POSITIONS)
+        .join(season.plays, PLAY_KEY, "left_semi")
+        .join(matchups, TRACK_KEY, "left")
+        .select(*TRACK_KEY, scheme.alias("scheme"), *matchups.drop(*TRACK_KEY).columns)
     )
-    is_measured = F.col("separation").isNotNull()
-    labelled = measures.where(~is_measured).withColumn("scheme", F.lit("unknown"))
-    examples = measures.where(is_measured).select("*", features)
-    if not examples.isEmpty():
-        model = KMeans(k=2, seed=SEED).fit(examples)
-        separations = [center[0] for center in model.clusterCenters()]
-        is_man = F.col("prediction") == separations.index(min(separations))
-        scheme = F.when(is_man, "man").otherwise("zone").alias("scheme")
-        labelled = labelled.unionByName(model.transform(examples).select(*measures.columns, scheme))
-    return labelled.select(*TRACK_KEY, "scheme", "receiver_id", "separation", "drift", "pursuit")

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.football import UNDEFINED_ROUTE
-from gridlake.models.features import SEED, feature_vector
+from gridlake.models.features import SEED, sparse_vector
+from gridlake.operators.numbering import with_row_number
 from gridlake.session import run_concurrently
 from gridlake.sources.season import Source, read_season
 from gridlake.storage import materialize
@@ -14,8 +15,6 @@ from gridlake.tables.frames import first_frames
 STYLES = 4
 LEAST_RUNS = 10
 
-# K-means sees one share for each of the commonest routes and one for all the rest together.
-_NAMED_ROUTES = 64
 _RESTARTS = 3
 
 
@@ -32,16 +31,19 @@ def _route_shares(tracking: DataFrame) -> DataFrame:
     )
 
 
+def _mixes(shares: DataFrame) -> DataFrame:
+    """Each player's shares as sparse ``features``, with one dimension for every route there is."""
+    routes = with_row_number(shares.select("route").distinct(), ["route"], "number")
+    entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "share")))
+    mix = sparse_vector(routes.count(), entries["index"], entries["share"])
+    return shares.join(routes, "route").groupBy("nfl_id").agg(mix)
+
+
 def _assign_styles(shares: DataFrame, styles: int) -> DataFrame:
     """Each player's ``style`` under the best of a few k-means runs."""
-    commonest = shares.groupBy("route").sum("share").orderBy(F.desc("sum(share)"), "route")
-    routes = [row.route for row in commonest.take(_NAMED_ROUTES)]
-    if not routes:
+    if shares.isEmpty():
         return shares.select("nfl_id", F.lit(0).alias("style"))
-    route = F.col("route")
-    dimensions = [*(route == name for name in routes), ~route.isin(routes)]
-    mix = feature_vector(F.sum(F.when(chosen, F.col("share"))) for chosen in dimensions)
-    mixes = materialize(shares.groupBy("nfl_id").agg(mix), "mixes")
+    mixes = materialize(_mixes(shares), "mixes")
     fits = run_concurrently(
         shares.sparkSession,
         lambda seed: KMeans(k=styles, seed=seed, predictionCol="style").fit(mixes),

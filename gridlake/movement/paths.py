@@ -1,24 +1,22 @@
 """Where single players run."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.football import FRAME_KEY, PLAY_KEY, TRACK_KEY
 from gridlake.functions.geometry import (
     depth,
-    distance,
     frames_apart,
     heading,
     is_jump,
     is_located,
-    located,
-    steps,
+    step_length,
     width,
 )
 from gridlake.functions.times import seconds_between
 from gridlake.operators.neighbors import nearest_neighbors
 from gridlake.sources.season import Source, read_season
-from gridlake.tables.frames import tracks, without_ball
+from gridlake.tables.frames import track_steps, tracks, without_ball
 
 LONGEST_FILLED_GAP = 4
 CELL_YARDS = 5
@@ -31,22 +29,16 @@ def player_play_movement(spark: SparkSession, source: Source) -> DataFrame:
 
     A step that no human could make is a sensor jump and adds no distance.
     """
-
-    def add_step(total: Column, step: Column) -> Column:
-        return F.when(is_jump(step), total).otherwise(total + distance(step["start"], step["end"]))
-
-    points = F.col("points")
-    return tracks(
-        without_ball(read_season(spark, source).tracking),
-        ["x", "y"],
-        seconds=seconds_between(F.min("frame_time"), F.max("frame_time")),
-        top_speed=F.max("speed"),
-    ).select(
-        *TRACK_KEY,
-        F.size(points).cast("bigint").alias("frames"),
-        "seconds",
-        "top_speed",
-        F.aggregate(steps(located(points)), F.lit(0.0), add_step).alias("distance"),
+    players = without_ball(read_season(spark, source).tracking)
+    return (
+        track_steps(players, ["frame_time", "speed"], bridge=True)
+        .groupBy(*TRACK_KEY)
+        .agg(
+            F.count("*").alias("frames"),
+            seconds_between(F.min("frame_time"), F.max("frame_time")).alias("seconds"),
+            F.max("speed").alias("top_speed"),
+            F.sum(F.when(~is_jump(), step_length()).otherwise(0.0)).alias("distance"),
+        )
     )
 
 
@@ -57,23 +49,19 @@ def fill_missing_frames(
 
     Only the estimates are returned. ``was_absent`` tells a missing row from missing coordinates.
     """
-    points, start, end, frame = F.col("points"), F.col("start"), F.col("end"), F.col("frame_id")
-    gaps = F.filter(
-        steps(located(points)), lambda step: frames_apart(step).between(2, longest_gap + 1)
-    )
-    progress = (frame - start["frame_id"]) / (end["frame_id"] - start["frame_id"])
+    players = without_ball(read_season(spark, source).tracking)
+    start, end, frame = F.col("start"), F.col("end"), F.col("frame_id")
+    progress = (frame - start["frame_id"]) / frames_apart()
+    just_before = Window.partitionBy(*TRACK_KEY).orderBy(frame).rowsBetween(-longest_gap, 0)
     return (
-        tracks(
-            without_ball(read_season(spark, source).tracking),
-            ["x", "y"],
-            unlocated=F.collect_set(F.when(~is_located(), frame)),
-        )
-        .select(*TRACK_KEY, "unlocated", F.inline(gaps))
+        track_steps(players, bridge=True)
+        .withColumn("recorded", F.collect_list(frame).over(just_before))
+        .where(is_located() & frames_apart().between(2, longest_gap + 1))
         .withColumn("frame_id", F.explode(F.sequence(start["frame_id"] + 1, end["frame_id"] - 1)))
         .select(
             *FRAME_KEY,
             *((start[axis] + (end[axis] - start[axis]) * progress).alias(axis) for axis in "xy"),
-            (~F.array_contains("unlocated", frame)).alias("was_absent"),
+            (~F.array_contains("recorded", frame)).alias("was_absent"),
         )
     )
 

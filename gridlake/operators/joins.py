@@ -1,8 +1,13 @@
-"""Joins in which one key may hold much of the data."""
+"""Joins in which one key may hold much of the data, or most of the data has none of the keys."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MAX_RANGES = 64
 
 
 def join_summary(
@@ -14,3 +19,22 @@ def join_summary(
     aggregate's result already lies where the join wants it. Moving it once restores that choice.
     """
     return rows.join(summary.hint("rebalance"), list(key), how)
+
+
+def near_any(wanted: DataFrame, name: str) -> Column:
+    """A filter that all values of the integer column ``name`` in ``wanted`` pass, and few others.
+
+    It is a bounded number of ranges, so it reaches the scan, where it skips folders and row groups
+    that a join with ``wanted`` would have to read. Only values that agree in their leading bits
+    share a range, so an outlier does not widen any.
+    """
+    value, shifts = F.col(name).cast("bigint"), range(0, 64, 4)
+    counts = wanted.agg(
+        *(F.approx_count_distinct(F.shiftright(value, bits), 0.2) for bits in shifts)
+    )
+    fitting = (
+        bits for bits, count in zip(shifts, counts.first(), strict=True) if count <= _MAX_RANGES
+    )
+    ranges = wanted.groupBy(F.shiftright(value, next(fitting))).agg(F.min(name), F.max(name))
+    within = (F.col(name).between(low, high) for _, low, high in ranges.collect())
+    return reduce(or_, within, F.lit(False))

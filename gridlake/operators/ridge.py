@@ -1,152 +1,124 @@
 """Ridge regression on indicator terms, such as the players who were on the field for a play.
 
-The effects solve ``(X'X + penalty I) b = X'(y - mean)``. ``X'X`` is never formed: conjugate
-gradients, preconditioned by its diagonal, need only its product with a vector, and that is one
-pass of Spark over the observations. Unlike ``pyspark.ml``'s optimiser this reaches the exact
-solution and needs no rescaling of the penalty.
+The effects solve ``(X'X + penalty I) b = X'(y - mean)``. The sparse ``X'X``, which counts how often
+two terms met, is aggregated once, so the solver's cost does not depend on the number of plays.
+Conjugate gradients then run on tables, in the form of Chronopoulos and Gear (1989) that needs one
+sum per step. They are preconditioned by solving bounded blocks of terms exactly, which leaves only
+the meetings between blocks to iterate on.
 """
 
-from collections.abc import Iterator
-from itertools import islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.storage import materialize
+from gridlake.operators.numbering import with_row_number
+from gridlake.storage import LoopTable, materialize, materialize_result
 
-# The most terms for which a vector of one double each (8 MB) is broadcast.
-MAX_BROADCAST_TERMS = 1_000_000
+# A block's dense matrix takes 32 MB.
+BLOCK_TERMS = 2048
 
-# Arrow batches per cached block: about a hundred megabytes for lineups of a dozen players.
-_BATCHES_PER_BLOCK = 50
 _MAX_STEPS = 10_000
 # The solution is reached once the squared residual has shrunk by this factor.
 _TOLERANCE = 1e-22
 
 
 def fit_effects(
-    observations: DataFrame, penalty: float, max_broadcast_terms: int = MAX_BROADCAST_TERMS
+    observations: DataFrame, penalty: float, block_terms: int = BLOCK_TERMS
 ) -> DataFrame:
     """Estimate each term's effect on an outcome, all other terms held equal.
 
-    ``observations`` has a numeric ``outcome`` and ``terms``, a sorted array without repeats. The
-    result has one row per ``term``, with its ``observations``, the ``mean`` of all outcomes, and
-    ``adjusted``: that mean plus the term's effect. Up to ``max_broadcast_terms`` the vectors are
-    broadcast; beyond, they are tables that are joined.
+    ``observations`` has a numeric ``outcome`` and ``terms``, a short sorted array without repeats.
+    The result has one row per ``term``, with its ``observations``, the ``mean`` of all outcomes,
+    and ``adjusted``: that mean plus the term's effect.
     """
-    design = materialize(
-        observations.groupBy("terms")
-        .agg(F.count("*").alias("weight"), F.sum("outcome").cast("double").alias("total"))
-        .withColumn("row", F.monotonically_increasing_id()),
-        "design",
-    )
-    mean = design.agg(F.sum("total") / F.sum("weight")).first()[0] or 0.0
-    terms = materialize(
-        design.withColumn("term", F.explode("terms"))
-        .groupBy("term")
-        .agg(
+
+    def compute() -> DataFrame:
+        sums = F.count("*").alias("weight"), F.sum("outcome").cast("double").alias("total")
+        design = materialize(observations.groupBy("terms").agg(*sums), "design")
+        mean = design.agg(F.sum("total") / F.sum("weight")).first()[0] or 0.0
+        entries = design.withColumn("term", F.explode("terms"))
+        totals = entries.groupBy("term").agg(
             F.sum("weight").alias("observations"),
             F.sum(F.col("total") - F.col("weight") * mean).alias("residual"),
-        ),
-        "terms",
-    )
-    solve = _solve_by_broadcast if terms.count() <= max_broadcast_terms else _solve_by_joins
-    return solve(design, terms, penalty).select(
-        "term",
-        "observations",
-        F.lit(mean).alias("mean"),
-        (F.col("effect") + mean).alias("adjusted"),
+        )
+        terms = with_row_number(totals, ["term"], "row")
+        matrix = materialize(_normal_matrix(entries, terms, penalty), "meetings")
+        return terms.join(
+            _solve(matrix, terms.select("row", "residual"), block_terms), "row"
+        ).select(
+            "term",
+            "observations",
+            F.lit(mean).alias("mean"),
+            (F.col("effect") + mean).alias("adjusted"),
+        )
+
+    return materialize_result(observations.sparkSession, "effects", compute)
+
+
+def _normal_matrix(entries: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
+    """The non-zero ``value`` at each ``row`` and ``column`` of ``X'X + penalty I``."""
+    on_diagonal = (F.col("row") == F.col("column")).cast("double")
+    return (
+        entries.withColumn("other", F.explode("terms"))
+        .groupBy("term", "other")
+        .agg(F.sum("weight").alias("meetings"))
+        .join(terms.select("term", "row"), "term")
+        .join(terms.select("term", "row").toDF("other", "column"), "other")
+        .select("row", "column", (F.col("meetings") + penalty * on_diagonal).alias("value"))
     )
 
 
-def _steps() -> Iterator[int]:
-    yield from range(_MAX_STEPS)
-    raise ArithmeticError(f"the effects have not settled after {_MAX_STEPS} steps")
-
-
-def _cached_blocks(design: DataFrame, vocabulary: pa.Array) -> RDD:
-    """Blocks of ``X``, each as three arrays: row weights, and the row and column of every 1."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, _BATCHES_PER_BLOCK)):
-            block = pa.concat_batches(held)
-            rows = pc.list_parent_indices(block["terms"])
-            columns = pc.index_in(block["terms"].flatten(), vocabulary)
-            parts = (part.to_numpy().astype(np.int64) for part in (block["weight"], rows, columns))
-            yield pa.record_batch({"parts": [[part.tobytes() for part in parts]]})
-
-    packed = design.select("terms", "weight").mapInArrow(pack, "parts array<binary>")
-    blocks = packed.rdd.map(lambda row: [np.frombuffer(part, np.int64) for part in row.parts])
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _solve_by_broadcast(design: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
-    """Send the vector to every task, and sum their partial products in a tree."""
-    table = terms.toArrow()
-    size = table.num_rows
-    blocks = _cached_blocks(design, table["term"].combine_chunks())
-
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        def block_product(block: list[np.ndarray]) -> np.ndarray:
-            weights, rows, columns = block
-            fitted = np.bincount(rows, vector[columns], len(weights)) * weights
-            return np.bincount(columns, fitted[rows], size)
-
-        return blocks.map(block_product).treeReduce(np.add) + penalty * vector
-
-    diagonal = table["observations"].to_numpy() + penalty
-    residual = table["residual"].to_numpy()
-    effect, direction = np.zeros(size), residual / diagonal
-    error = first_error = residual @ direction
-    try:
-        for _ in _steps():
-            if error <= _TOLERANCE * first_error:
-                break
-            product = multiply(direction)
-            length = error / (direction @ product)
-            effect, residual = effect + length * direction, residual - length * product
-            last_error, error = error, residual @ (residual / diagonal)
-            direction = residual / diagonal + (error / last_error) * direction
-    finally:
-        blocks.unpersist()
-    return design.sparkSession.createDataFrame(table.append_column("effect", [effect]))
-
-
-def _solve_by_joins(design: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
-    """The same iteration with the vectors as columns of a table, for any number of terms."""
-    entries = design.select("row", "weight", F.explode("terms").alias("term"))
-    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
-    preconditioned = residual / (F.col("observations") + penalty)
-
-    def with_product(state: DataFrame) -> DataFrame:
-        fitted = (
-            entries.join(state, "term")
-            .groupBy("row")
-            .agg(F.sum(F.col("weight") * direction).alias("fitted"))
-        )
-        sums = entries.join(fitted, "row").groupBy("term").agg(F.sum("fitted").alias("product"))
-        joined = state.join(sums, "term").withColumn("product", product + penalty * direction)
-        return materialize(joined, "ridge-step")
+def _with_guess(state: DataFrame, matrix: DataFrame, block_terms: int) -> DataFrame:
+    """Add the ``guess`` that would remove the residual if no block met another."""
+
+    def solve_block(rows: pa.Table, cells: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row")
+        dense = np.zeros((rows.num_rows, rows.num_rows))
+        places = (cells[axis].to_numpy() - rows["row"][0].as_py() for axis in ("row", "column"))
+        dense[tuple(places)] = cells["value"].to_numpy()
+        return rows.append_column("guess", [np.linalg.solve(dense, rows["residual"].to_numpy())])
+
+    row_block, column_block = (F.floor(F.col(axis) / block_terms) for axis in ("row", "column"))
+    return (
+        state.groupBy(row_block)
+        .cogroup(matrix.where(row_block == column_block).groupBy(row_block))
+        .applyInArrow(solve_block, state.withColumn("guess", F.col("residual")).schema)
+    )
 
-    def error_of(state: DataFrame) -> float:
-        return state.agg(F.sum(residual * preconditioned)).first()[0] or 0.0
 
-    state = terms.withColumns({"effect": F.lit(0.0), "direction": preconditioned})
-    error = first_error = error_of(state)
-    for _ in _steps():
-        if error <= _TOLERANCE * first_error:
+def _with_product(state: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Add the ``product`` of the matrix and the guess."""
+    guesses = state.select(F.col("row").alias("column"), "guess")
+    product = F.sum(F.col("value") * F.col("guess")).alias("product")
+    return state.join(matrix.join(guesses, "column").groupBy("row").agg(product), "row")
+
+
+def _solve(matrix: DataFrame, residuals: DataFrame, block_terms: int) -> DataFrame:
+    """The ``effect`` of each ``row``. ``pull`` is the matrix times the search ``direction``."""
+    guess, product, residual = F.col("guess"), F.col("product"), F.col("residual")
+    table = LoopTable("ridge-step")
+    state = residuals.withColumns(dict.fromkeys(["effect", "direction", "pull"], residual * 0))
+    errors, length = [], 1.0
+    for step in count():
+        state = table.store(_with_guess(state, matrix, block_terms))
+        state = table.store(_with_product(state, matrix))
+        error, curvature = state.agg(F.sum(residual * guess), F.sum(product * guess)).first()
+        if not error or (errors and error <= _TOLERANCE * errors[0]):
             break
-        state = with_product(state)
-        length = error / state.agg(F.sum(direction * product)).first()[0]
-        state = (
-            state.withColumn("effect", F.col("effect") + length * direction)
-            .withColumn("residual", residual - length * product)
-            .drop("product")
+        if step == _MAX_STEPS:
+            raise ArithmeticError(f"the effects have not settled after {_MAX_STEPS} steps")
+        carried = error / errors[-1] if errors else 0.0
+        length = error / (curvature - carried * error / length)
+        errors.append(error)
+        direction, pull = guess + carried * F.col("direction"), product + carried * F.col("pull")
+        state = state.select(
+            "row",
+            (residual - length * pull).alias("residual"),
+            (F.col("effect") + length * direction).alias("effect"),
+            direction.alias("direction"),
+            pull.alias("pull"),
         )
-        last_error, error = error, error_of(state)
-        state = state.withColumn("direction", preconditioned + (error / last_error) * direction)
-    return state
+    return state.select("row", "effect")

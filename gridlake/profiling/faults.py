@@ -1,12 +1,12 @@
 """Faults of the tracking feed within single plays."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.football import PLAY_KEY, TRACK_KEY
-from gridlake.functions.geometry import frames_apart, is_jump, located, steps
+from gridlake.functions.geometry import frames_apart, is_jump, is_located
 from gridlake.sources.season import Source, read_season
-from gridlake.tables.frames import condense, tracks, without_ball
+from gridlake.tables.frames import condense, track_steps, without_ball
 
 CHECKED_LABELS = ["team", "position", "route", "jersey_number", "display_name"]
 
@@ -41,24 +41,16 @@ def frame_label_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 def tracking_gap_report(spark: SparkSession, source: Source) -> DataFrame:
     """Each play's repeated rows, missing frames, missing coordinates and impossible jumps."""
-
-    def is_sudden_jump(step: Column) -> Column:
-        return (frames_apart(step) == 1) & is_jump(step) & F.col("nfl_id").isNotNull()
-
-    points = F.col("points")
-    frames = F.size(points)
-    spanned = F.element_at(points, -1)["frame_id"].cast("bigint") - points[0]["frame_id"] + 1
-    longest_gap = F.array_max(F.transform("steps", frames_apart)) - 1
+    gap = F.zeroifnull(frames_apart() - 1)
     return (
-        tracks(read_season(spark, source).tracking, ["x", "y"], rows=F.count("*"))
-        .withColumn("steps", steps(points))
+        track_steps(read_season(spark, source).tracking)
         .groupBy(*PLAY_KEY)
         .agg(
-            F.count("*").alias("tracks"),
-            F.sum(F.col("rows") - frames).alias("repeated_rows"),
-            F.sum(spanned - frames).alias("missing_frames"),
-            F.coalesce(F.max(longest_gap), F.lit(0)).alias("longest_gap"),
-            F.sum(frames - F.size(located(points))).alias("unlocated_rows"),
-            F.sum(F.size(F.filter("steps", is_sudden_jump))).alias("jumps"),
+            F.count_if(F.col("start").isNull()).alias("tracks"),
+            F.sum(F.col("copies") - 1).alias("repeated_rows"),
+            F.sum(gap).alias("missing_frames"),
+            F.max(gap).alias("longest_gap"),
+            F.count_if(~is_located()).alias("unlocated_rows"),
+            F.count_if((gap == 0) & is_jump() & F.col("nfl_id").isNotNull()).alias("jumps"),
         )
     )

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.football import PLAY_KEY, TRACK_KEY
+from gridlake.football import FRAME_KEY, PLAY_KEY, TRACK_KEY
+from gridlake.functions.geometry import is_located
 from gridlake.functions.plays import has_position
 from gridlake.operators.reduce import first_per_key
+from gridlake.sources.season import Season
+from gridlake.storage import materialize
 
 # The columns that describe a whole track. They should not change within a play, but can.
 LABELS = ["side", "display_name", "jersey_number", "position", "play_direction", "route"]
@@ -28,14 +31,26 @@ def condense(tracking: DataFrame, labels: Sequence[str]) -> DataFrame:
     return tracking.groupBy(*TRACK_KEY, *labels).agg(F.min("frame_id").alias("frame_id"))
 
 
-def first_frames(tracking: DataFrame, labels: Sequence[str], keep_ball: bool = False) -> DataFrame:
+def condensed_season(season: Season, *labels: str) -> Season:
+    """The season after one pass over its frames, for a job that would otherwise need several.
+
+    Its tracking is :func:`condense` of the players' rows, by their side and ``labels``.
+    """
+    condensed = condense(without_ball(season.tracking), list(dict.fromkeys(["side", *labels])))
+    return season.replacing(tracking=materialize(condensed, "condensed-tracking"))
+
+
+def first_frames(
+    tracking: DataFrame, labels: Sequence[str], keep_ball: bool = False, by_play: bool = False
+) -> DataFrame:
     """One row per player and play: its lowest ``frame_id`` and the ``labels`` of that frame.
 
-    The result is partitioned by play, so joining or grouping it by play needs no further
-    shuffle, and an oversized game is spread over all tasks.
+    With ``by_play`` the result is partitioned by play rather than by track, so that joining or
+    grouping it by play needs no further shuffle.
     """
     candidates = condense(tracking if keep_ball else without_ball(tracking), labels)
-    return first_per_key(candidates.repartition(*PLAY_KEY), TRACK_KEY, ["frame_id"])
+    placed = candidates.repartition(*PLAY_KEY) if by_play else candidates
+    return first_per_key(placed, TRACK_KEY, ["frame_id"])
 
 
 def tracks_at_position(tracking: DataFrame, *positions: str) -> DataFrame:
@@ -54,6 +69,23 @@ def tracks_at_position(tracking: DataFrame, *positions: str) -> DataFrame:
     )
 
 
+def track_steps(
+    tracking: DataFrame, columns: Sequence[str] = (), bridge: bool = False
+) -> DataFrame:
+    """Each distinct frame, with its ``columns`` and ``copies``, as a step of its track.
+
+    ``end`` holds its ``frame_id``, ``x`` and ``y``, and ``start`` those of the frame before; with
+    ``bridge``, of the last located one before. No track is gathered, so one of any length will do.
+    """
+    end = F.struct("frame_id", "x", "y")
+    earlier = Window.partitionBy(*TRACK_KEY).orderBy("frame_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    start = F.last(F.when(is_located(), end) if bridge else end, ignorenulls=True).over(earlier)
+    frames = tracking.groupBy(*FRAME_KEY, "x", "y", *columns).agg(F.count("*").alias("copies"))
+    return frames.withColumns({"start": start, "end": end})
+
+
 def tracks(tracking: DataFrame, fields: Sequence[str], **measures: Column) -> DataFrame:
     """One row per track, with its distinct frames as ``points`` and any aggregate ``measures``.
 

@@ -1,48 +1,48 @@
 """Picking out the frames at or between the events of each play.
 
 An event may be marked on only some rows of its frame, so the frames are found first, per play, and
-then joined back to all rows.
+then joined back to all rows. They are stored, which tells Spark whether they are few enough to
+broadcast. The rows come back with their copies, for the callers' aggregates to fold.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.football import FRAME_KEY, PLAY_KEY
+from gridlake.football import FRAME_KEY, INSTANT_KEY, PLAY_KEY
 from gridlake.storage import materialize
 
-# The most plays whose two frame numbers (24 bytes with the key) are broadcast.
-MAX_BROADCAST_PLAYS = 1_000_000
+
+def first_frame_with(*events: str) -> Column:
+    """Aggregate: the lowest frame that has one of ``events``."""
+    return F.min(F.when(F.col("event").isin(*events), F.col("frame_id")))
+
+
+def within_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows from their play's ``first_frame`` to its ``last_frame``, with these two columns."""
+    in_span = F.col("frame_id").between(F.col("first_frame"), F.col("last_frame"))
+    return rows.join(materialize(spans, "spans"), PLAY_KEY).where(in_span)
 
 
 def between_events(
     tracking: DataFrame, first_event: str, last_event: str, columns: Sequence[str]
 ) -> DataFrame:
-    """The keys and ``columns`` of all rows from one event's first frame to the other's, inclusive.
-
-    If the plays are few, the rows are filtered as they are read and may still hold copies.
-    Otherwise copies are folded before the join, so that no repeated row can swamp a task.
-    """
-    event, frame = F.col("event"), F.col("frame_id")
-    spans = materialize(
-        tracking.where(event.isin(first_event, last_event))
+    """The keys and ``columns`` of all rows from one event's first frame to the other's."""
+    spans = (
+        tracking.where(F.col("event").isin(first_event, last_event))
         .groupBy(*PLAY_KEY)
         .agg(
-            F.min(F.when(event == first_event, frame)).alias("first_frame"),
-            F.min(F.when(event == last_event, frame)).alias("last_frame"),
-        ),
-        "event-frames",
+            first_frame_with(first_event).alias("first_frame"),
+            first_frame_with(last_event).alias("last_frame"),
+        )
     )
-    rows = tracking.select(*FRAME_KEY, *columns)
-    if spans.count() <= MAX_BROADCAST_PLAYS:
-        joined = rows.join(F.broadcast(spans), PLAY_KEY)
-    else:
-        joined = rows.distinct().join(spans, PLAY_KEY)
-    in_span = frame.between(F.col("first_frame"), F.col("last_frame"))
-    return joined.where(in_span).select(*rows.columns)
+    return within_spans(tracking, spans).select(*FRAME_KEY, *columns)
 
 
 def at_event(tracking: DataFrame, event: str, columns: Sequence[str]) -> DataFrame:
-    """:func:`between_events` for the one frame in which each play first has ``event``."""
-    return between_events(tracking, event, event, columns)
+    """The keys and ``columns`` of all rows of the frame in which each play first has ``event``."""
+    marked = tracking.where(F.col("event") == event)
+    instants = marked.groupBy(*PLAY_KEY).agg(F.min("frame_id").alias("frame_id"))
+    chosen = tracking.join(materialize(instants, "instants"), INSTANT_KEY, "left_semi")
+    return chosen.select(*FRAME_KEY, *columns)

@@ -37,7 +37,8 @@ def player_plays(season: Season, *labels: str) -> DataFrame:
     Only the named ``labels`` are read from tracking; asking for ``side`` also adds ``team``.
     Games are joined to plays rather than to players, so the large side is never keyed by game.
     """
-    rows = first_frames(season.tracking, labels).join(scheduled_plays(season), PLAY_KEY)
+    players = first_frames(season.tracking, labels, by_play=True)
+    rows = players.join(scheduled_plays(season), PLAY_KEY)
     return rows.withColumn("team", team_of_side()) if "side" in labels else rows
 
 

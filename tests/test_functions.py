@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlake.functions.attributes import height_inches, listed_height, parse_date
-from gridlake.functions.geometry import nearest, steps
+from gridlake.functions.geometry import nearest
 from gridlake.functions.identity import id_text, linked_id, name_key, name_slug, short_name
 from gridlake.functions.plays import personnel_count, team_of_side
 from gridlake.sources.csv_files import split_fields
+from gridlake.tables.frames import track_steps
+from tests.builders import arrow_table, frame
 
 UNREADABLE_HEIGHTS = dict.fromkeys([None, "", "tall", "188cm", "6-2-0", "-6", "6-", "74\n", "1e1"])
 UNREADABLE_DATES = dict.fromkeys(
@@ -96,7 +98,11 @@ def test_nearest_treats_rounding_noise_as_a_tie(spark):
     assert spark.range(1).select(nearest(origin, players)["nfl_id"]).first()[0] == 1
 
 
-def test_steps_pair_successive_elements(spark):
-    arrays = spark.sql("SELECT explode(array(array(), array(1), array(1, 2, 3))) AS points")
-    found = [row[0] for row in arrays.select(steps(F.col("points"))).collect()]
-    assert found == [[], [], [(1, 2), (2, 3)]]
+def test_steps_pair_successive_frames(spark):
+    xs = [(1, 0.0), (2, None), (2, None), (4, 1.0)]
+    rows = [frame(2), *(frame(1, number, x=x, y=0.0) for number, x in xs)]
+    tracking = spark.createDataFrame(arrow_table("tracking", rows))
+    for bridge, before_last in ((False, 2), (True, 1)):
+        steps = track_steps(tracking, bridge=bridge).orderBy("nfl_id", "frame_id")
+        found = steps.select("start.frame_id", "end.frame_id", "copies").collect()
+        assert found == [(None, 1, 1), (1, 2, 2), (before_last, 4, 1), (None, 1, 1)]

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from gridlake import models
+from gridlake.football import TRACK_KEY
 from gridlake.specs import with_terms
 from tests import odd_season
 from tests.builders import frame, game, play
@@ -132,7 +133,42 @@ def test_equal_mixes_share_a_style(spark, season_of):
     assert_rows(styles, [(1, 10, 0, 0.0), (2, 10, 0, 0.0)])
 
 
-def test_followers_play_man_and_those_who_hold_a_spot_play_zone(spark, season_of):
+def test_the_rarest_of_many_routes_still_set_styles_apart(spark, season_of):
+    routes_by_player = {nfl_id: [f"common {k}" for k in range(64)] for nfl_id in range(70)}
+    routes_by_player |= {nfl_id: [f"rare {nfl_id}"] * 10 for nfl_id in (70, 71, 72)}
+    runs = [
+        frame(nfl_id, play_id=number, route=route)
+        for nfl_id, routes in routes_by_player.items()
+        for number, route in enumerate(routes)
+    ]
+    result = models.cluster_receiver_styles(spark, season_of(tracking=runs)).toPandas()
+    assert sorted(result["style"].value_counts()) == [1, 1, 1, 70]
+    assert result.distance.max() < 1e-6
+
+
+def test_routes_that_part_only_at_their_end_are_told_apart(spark, season_of):
+    tracking = [
+        frame(nfl_id, step, game_id=week, play_id=number, route=route, x=2.0 * step, y=10.0 + turn)
+        for week in (1, 13)
+        for number in range(10)
+        for nfl_id, route in enumerate(["GO", "POST"])
+        for step, turn in enumerate([0] * 25 + [nfl_id * yards for yards in range(5)], start=1)
+    ]
+    data_dir = season_of(tracking=tracking, games=[game(1, 1), game(13, 13)])
+    named = models.classify_routes(spark, data_dir).groupBy("route", "predicted_route").count()
+    assert_rows(named, [("GO", "GO", 10), ("POST", "POST", 10)])
+
+
+def test_schemes_mostly_agree_with_those_charted_from_film(spark, sample_dir):
+    charts = spark.read.parquet(f"{sample_dir}/coverage_charts.parquet").distinct()
+    charted = charts.where("scheme IN ('man', 'zone')").withColumnRenamed("scheme", "charted")
+    result = models.detect_coverage_scheme(spark, sample_dir).join(charted, TRACK_KEY)
+    both = result.select("scheme", "charted").toPandas()
+    assert (both.scheme == both.charted).groupby(both.charted).mean().mean() >= 0.75
+
+
+@pytest.mark.parametrize("schemes", [("man", "zone", "unknown"), ("man",), ("zone",)], ids="-".join)
+def test_followers_play_man_and_sitters_zone_whoever_else_played(spark, season_of, schemes):
     draw = random.Random(4)
     receiver, follower, sitter, unseen = 1, 2, 3, 4
     tracking = []
@@ -148,8 +184,11 @@ def test_followers_play_man_and_those_who_hold_a_spot_play_zone(spark, season_of
                 frame(unseen, step, position="DB", team="away"),
             ]
             tracking += [row | {"play_id": play_id, "event": event} for row in rows]
+    played = {follower: "man", sitter: "zone", unseen: "unknown"}
+    present = {nfl_id: scheme for nfl_id, scheme in played.items() if scheme in schemes}
+    tracking = [row for row in tracking if row["nfl_id"] in (receiver, *present)]
     data_dir = season_of(tracking=tracking, plays=[play(number) for number in range(30)])
     assert_rows(
         models.detect_coverage_scheme(spark, data_dir).groupBy("nfl_id", "scheme").count(),
-        [(follower, "man", 30), (sitter, "zone", 30), (unseen, "unknown", 30)],
+        [(nfl_id, scheme, 30) for nfl_id, scheme in present.items()],
     )

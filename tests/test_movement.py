@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from gridlake import movement
+from gridlake.session import overridden_settings
 from gridlake.specs import sql_for
-from gridlake.tables import moments
 from tests.brute_force import assert_mostly_nearest
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -40,9 +40,9 @@ def test_similar_routes(spark, request, source):
 
 
 @pytest.mark.parametrize("job", [movement.coverage_assignments, movement.receiver_separation])
-def test_matchups_are_the_same_with_too_many_plays_to_broadcast(spark, odd_dir, monkeypatch, job):
-    monkeypatch.setattr(moments, "MAX_BROADCAST_PLAYS", 0)
-    assert_matches_sql(job(spark, odd_dir), odd_dir, sql_for(job))
+def test_matchups_are_the_same_with_too_many_plays_to_broadcast(spark, odd_dir, job):
+    with overridden_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(job(spark, odd_dir), odd_dir, sql_for(job))
 
 
 def test_only_short_inner_gaps_are_filled(spark, season_of):

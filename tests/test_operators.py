@@ -92,17 +92,15 @@ def test_edit_distance_join_misses_no_pair(spark, max_distance):
     assert_rows(joined, expected)
 
 
-@pytest.mark.parametrize("max_broadcast_terms", [100, 0], ids=["broadcast", "joined"])
-def test_effects_equal_the_closed_form(spark, monkeypatch, max_broadcast_terms):
+@pytest.mark.parametrize("block_terms", [100, 2], ids=["one block", "four blocks"])
+def test_effects_equal_the_closed_form(spark, block_terms):
     draw = random.Random(2)
     observations = [
         ([0, *sorted(draw.sample(range(1, 6), draw.randint(0, 3)))], draw.randint(-5, 30))
         for _ in range(200)
     ]
     rows = spark.createDataFrame(observations, "terms array<int>, outcome int")
-    monkeypatch.setattr(ridge, "_BATCHES_PER_BLOCK", 2)
-    with overridden_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
-        fitted = ridge.fit_effects(rows, 3.0, max_broadcast_terms)
+    fitted = ridge.fit_effects(rows, 3.0, block_terms)
     assert_rows(fitted.select("term", "adjusted"), ridge_solution(observations, 3.0).items())
 
 
