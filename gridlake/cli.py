@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.catalog import JOBS
 from gridlake.plans.build import publish_folder, publish_season
+from gridlake.plans.changes import export_changes
+from gridlake.plans.compaction import LARGE_FILE_ROWS, compact
+from gridlake.plans.conversion import PROMISED, SourceStore
+from gridlake.plans.daily import take_delivery
+from gridlake.plans.leaderboards import QUESTIONS, answer
 from gridlake.plans.quality import QualityError
 from gridlake.plans.refresh import refresh
 from gridlake.plans.resume import resume_build
 from gridlake.session import build_session
 from gridlake.sinks.lake import Lake, UnfinishedTableError
 from gridlake.sources.audit import audit_files
-from gridlake.sources.ingest import convert_files
+from gridlake.sources.ingest import Dialect
 from gridlake.sources.landing import LandingFolder
 from gridlake.sources.season import read_season
 
@@ -36,8 +41,11 @@ def _emit(result: DataFrame, options: Namespace) -> None:
 def _build(spark: SparkSession, options: Namespace) -> None:
     """Build, check and publish the seven tables."""
     lake = Lake(spark, options.lake, options.max_rows_per_file)
-    publish = publish_folder if options.raw_files else publish_season
-    publish(options.source, lake, options.row_limit, options.max_lost)
+    arguments = options.source, lake, options.row_limit, options.max_lost
+    if options.raw_files:
+        publish_folder(*arguments, Dialect(options.ignore_case))
+    else:
+        publish_season(*arguments)
 
 
 def _resume(spark: SparkSession, options: Namespace) -> None:
@@ -54,6 +62,28 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     logger.info("refreshed %d games", games.count())
 
 
+def _take(spark: SparkSession, options: Namespace) -> None:
+    """Bring the lake up to date with the raw files that it has not taken yet."""
+    lake = Lake(spark, options.lake, options.max_rows_per_file)
+    take_delivery(LandingFolder(spark, options.source), lake, Dialect(options.ignore_case))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of each partition."""
+    _emit(compact(Lake(spark, options.lake), options.max_rows_per_file or LARGE_FILE_ROWS), options)
+
+
+def _changes(spark: SparkSession, options: Namespace) -> None:
+    """Export the rows that differ between two lakes."""
+    old, new = Lake(spark, options.old_lake), Lake(spark, options.new_lake)
+    _emit(export_changes(old, new, options.change_sets), options)
+
+
+def _rank(spark: SparkSession, options: Namespace) -> None:
+    """Rank players and colleges from the lake's tables."""
+    _emit(answer(Lake(spark, options.lake), options.questions), options)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL over the lake's tables."""
     _emit(Lake(spark, options.lake).sql(options.statement), options)
@@ -65,8 +95,10 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
 
 
 def _convert(spark: SparkSession, options: Namespace) -> None:
-    """Parse raw files into Parquet source tables."""
-    convert_files(spark, LandingFolder(spark, options.source), options.tables)
+    """Add the raw files that are new to Parquet source tables."""
+    landing = LandingFolder(spark, options.source)
+    dialect = Dialect(options.ignore_case, csv_bios=True)
+    SourceStore(spark, options.tables, PROMISED).take(landing, dialect, options.delivered_at)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -82,6 +114,8 @@ def _utc_time(text: str) -> datetime:
 def _parser() -> ArgumentParser:
     reads = ArgumentParser(add_help=False)
     reads.add_argument("source", help="folder of the input")
+    parses = ArgumentParser(add_help=False)
+    parses.add_argument("--ignore-case", action="store_true", help="bind CSV headers in any case")
     writes = ArgumentParser(add_help=False)
     writes.add_argument("lake", help="root of the lake")
     writes.add_argument("--max-rows-per-file", type=int, help="cap on rows per file; 0 for none")
@@ -97,7 +131,7 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    build = add("build", _build, reads, writes)
+    build = add("build", _build, reads, parses, writes)
     build.add_argument("--raw-files", action="store_true", help="the input is CSV and JSON files")
     build.add_argument("--row-limit", type=int, help="rows per table, for a trial run")
     build.add_argument(
@@ -107,11 +141,27 @@ def _parser() -> ArgumentParser:
     scope = add("refresh", _refresh, reads, writes).add_mutually_exclusive_group(required=True)
     scope.add_argument("--cutoff", type=_utc_time, help="ISO time of the last run; UTC by default")
     scope.add_argument("--games", type=int, nargs="+", help="ids of the games to rewrite")
+    add("take", _take, reads, parses, writes)
+    add("compact", _compact, writes, emits)
+    changes = add("changes", _changes, emits)
+    changes.add_argument("old_lake")
+    changes.add_argument("new_lake")
+    changes.add_argument("change_sets", help="new folder for one change set per table")
+    rank = add("rank", _rank, emits)
+    rank.add_argument("lake", help="root of the lake")
+    rank.add_argument("--questions", nargs="+", choices=QUESTIONS, default=list(QUESTIONS))
     sql = add("sql", _sql, emits)
     sql.add_argument("lake", help="root of the lake")
     sql.add_argument("statement")
     add("audit", _audit, reads, emits).add_argument("quarantine", help="folder for damaged lines")
-    add("convert", _convert, reads).add_argument("tables", help="new folder for the tables")
+    convert = add("convert", _convert, reads, parses)
+    convert.add_argument("tables", help="folder of the tables")
+    convert.add_argument(
+        "--delivered-at",
+        type=_utc_time,
+        default=datetime.now(UTC),
+        help="ISO time at which the new files arrived; by default now",
+    )
     add("run", _run, reads, emits).add_argument("job", choices=sorted(JOBS))
     return parser
 

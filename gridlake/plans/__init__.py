@@ -12,8 +12,13 @@ from gridlake.plans.build import (
     trial_lake_build,
     write_capped_partitions,
 )
+from gridlake.plans.changes import export_lake_changes
+from gridlake.plans.compaction import compact_lake
+from gridlake.plans.conversion import convert_landing_files
 from gridlake.plans.current_roster import upsert_current_roster
+from gridlake.plans.daily import refresh_lake_from_files
 from gridlake.plans.lake_sql import query_lake_sql
+from gridlake.plans.leaderboards import lake_leaderboards
 from gridlake.plans.refresh import refresh_lake
 from gridlake.plans.sample import sample_fifty_players
 
@@ -25,9 +30,14 @@ __all__ = [
     "build_qb_stats",
     "build_receiver_stats",
     "build_roster",
+    "compact_lake",
+    "convert_landing_files",
+    "export_lake_changes",
+    "lake_leaderboards",
     "lake_quality_report",
     "query_lake_sql",
     "refresh_lake",
+    "refresh_lake_from_files",
     "sample_fifty_players",
     "trial_lake_build",
     "upsert_current_roster",

@@ -6,14 +6,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.plans.staging import (
-    only_games,
-    stage_lake,
-    stage_position_tables,
-    stage_roster,
-    with_condensed_tracking,
-)
-from gridlake.plans.summaries import rows_and_players, stacked
+from gridlake.plans.staging import only_games, stage_lake, stage_position_tables, stage_roster
+from gridlake.plans.summaries import partition_sizes
 from gridlake.sinks.lake import POSITION_TABLE_NAMES, TEAM_AND_GAME, Lake, scratch_lake
 from gridlake.sources.season import Season, Source, read_season
 from gridlake.storage import materialize
@@ -21,6 +15,12 @@ from gridlake.storage import materialize
 CATCH_UP_PERIOD = timedelta(hours=720)
 
 
+def rewrite_games(season: Season, lake: Lake, games: DataFrame) -> None:
+    """Rebuild the position tables' rows of each ``game_id`` in ``games``, from its frames alone."""
+    tables = stage_position_tables(only_games(season, games))
+    lake.replace_partitions(tables, dict.fromkeys(tables, games))
+
+
 def refresh(
     season: Season,
     lake: Lake,
@@ -31,7 +31,8 @@ def refresh(
     """Rebuild the games with rows delivered after ``cutoff``, or ``game_ids``, and return them.
 
     The roster is rebuilt in full, because a late row of any game can be a player's first.
-    Afterwards the lake equals a full build, and refreshing again changes nothing.
+    Afterwards the lake equals a full build, and refreshing again changes nothing. If it
+    stops, each table reads as it was, as it should be, or not at all, until it is run again.
     """
     if (cutoff is None) == (game_ids is None):
         raise ValueError("give either a cutoff or game ids")
@@ -40,17 +41,20 @@ def refresh(
     else:
         changes = lake.spark.createDataFrame(list(zip(game_ids)), "game_id bigint")
     games = materialize(changes.select("game_id").distinct(), "changed-games")
-
-    condensed = with_condensed_tracking(season)
-    tables = stage_position_tables(only_games(condensed, games))
-    lake.replace_partitions(tables, dict.fromkeys(tables, games))
-    lake.write_all(stage_roster(condensed))
+    rewrite_games(season, lake, games)
+    lake.write_all(stage_roster(season))
     return games
 
 
-def _last_delivery(tracking: DataFrame) -> datetime:
-    micros = tracking.agg(F.max(F.unix_micros("delivered_at"))).first()[0]
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0)
+def catch_up_cutoff(season: Season, period: timedelta = CATCH_UP_PERIOD) -> datetime:
+    """The time that lies ``period`` before the last delivery."""
+    micros = season.tracking.agg(F.max(F.unix_micros("delivered_at"))).first()[0]
+    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros or 0) - period
+
+
+def as_delivered_by(season: Season, cutoff: datetime) -> Season:
+    """The season without the tracking that came after ``cutoff``."""
+    return season.replacing(tracking=season.tracking.where(F.col("delivered_at") <= cutoff))
 
 
 def refresh_lake(
@@ -61,15 +65,12 @@ def refresh_lake(
     Returns the size of every partition afterwards, and whether its game was ``refreshed``.
     """
     season, lake = read_season(spark, source), scratch_lake(spark)
-    cutoff = _last_delivery(season.tracking) - period
-    known_then = season.tracking.where(F.col("delivered_at") <= cutoff)
-    lake.write_all(stage_lake(season.replacing(tracking=known_then)))
+    cutoff = catch_up_cutoff(season, period)
+    lake.write_all(stage_lake(as_delivered_by(season, cutoff)))
 
     games = refresh(season, lake, cutoff=cutoff)
     return (
-        stacked(lake.read_all(POSITION_TABLE_NAMES))
-        .groupBy("table_name", *TEAM_AND_GAME)
-        .agg(*rows_and_players())
+        partition_sizes(lake.read_all(POSITION_TABLE_NAMES))
         .join(games.withColumn("refreshed", F.lit(True)), "game_id", "left")
         .fillna({"refreshed": False})
         .select("table_name", *TEAM_AND_GAME, "row_count", "players", "refreshed")

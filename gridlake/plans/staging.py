@@ -7,25 +7,21 @@ from operator import call
 from pyspark.sql import DataFrame
 
 from gridlake.football import TRACK_KEY
+from gridlake.operators.joins import near_any
 from gridlake.session import run_concurrently
 from gridlake.sinks.lake import Tables
 from gridlake.sources.season import Season
 from gridlake.storage import materialize
-from gridlake.tables.frames import condense, without_ball
+from gridlake.tables.frames import condensed_season
 from gridlake.tables.positions import POSITION_LABELS, POSITION_TABLES, PositionTable, position_rows
 from gridlake.tables.roster import ROSTER, ROSTER_LABELS, ROSTER_SCHEMA, roster
 
 
-def with_condensed_tracking(season: Season) -> Season:
-    """The season with tracking cut down to what the lake needs: the only pass over the frames."""
-    labels = list(dict.fromkeys([*POSITION_LABELS, *ROSTER_LABELS]))
-    condensed = condense(without_ball(season.tracking), labels)
-    return season.replacing(tracking=materialize(condensed, "condensed-tracking"))
-
-
 def only_games(season: Season, games: DataFrame) -> Season:
     """The season with the tracking of just those games whose ``game_id`` occurs in ``games``."""
-    return season.replacing(tracking=season.tracking.join(games, "game_id", "left_semi"))
+    near = near_any(games, "game_id")
+    tracking = season.tracking.where(near).join(games, "game_id", "left_semi")
+    return season.replacing(tracking=tracking, plays=season.plays.where(near))
 
 
 def stage_roster(season: Season) -> dict[str, DataFrame]:
@@ -45,7 +41,7 @@ def stage_lake(
     season: Season, tables: Sequence[PositionTable] = POSITION_TABLES
 ) -> dict[str, DataFrame]:
     """The roster and the position tables, by name."""
-    condensed = with_condensed_tracking(season)
+    condensed = condensed_season(season, *POSITION_LABELS, *ROSTER_LABELS)
     stages = [partial(stage_roster, condensed), partial(stage_position_tables, condensed, tables)]
     roster_table, position_tables = run_concurrently(condensed.tracking.sparkSession, call, stages)
     return roster_table | position_tables

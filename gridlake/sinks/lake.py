@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.session import run_concurrently
 from gridlake.sinks.partitioned import PartitionedTable
+from gridlake.sinks.updates import UpdateLog
 from gridlake.storage import list_names, scratch_path, touch
 from gridlake.tables.positions import POSITION_TABLES
 from gridlake.tables.roster import ROSTER, ROSTER_SCHEMA
@@ -23,14 +24,15 @@ _COMPLETE_MARKER = "_COMPLETE"
 
 
 class UnfinishedTableError(RuntimeError):
-    """A table was asked for whose write has not finished, or never began."""
+    """A table was asked for whose write has not finished, never began, or was only a trial."""
 
 
 class Completion(NamedTuple):
-    """Which run of a build finished a table, and from which version of the input."""
+    """Which run of a build finished a table, from which input, and under which trial's limit."""
 
     run: int = 1
     input_version: str = "unknown"
+    row_limit: int | None = None
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,8 @@ class Lake:
         markers = list_names(self.spark, self.table(name).path, f"{_COMPLETE_MARKER}-*")
         if not markers:
             return None
-        _, run, input_version = markers[0].split("-", 2)
-        return Completion(int(run), input_version)
+        _, run, input_version, *row_limit = markers[0].split("-")
+        return Completion(int(run), input_version, *map(int, row_limit))
 
     def write(self, name: str, rows: DataFrame, completion: Completion = Completion()) -> None:
         """Replace a table, then record it as complete.
@@ -65,7 +67,8 @@ class Lake:
         """
         table = self.table(name)
         table.overwrite(rows)
-        marker = f"{_COMPLETE_MARKER}-{completion.run}-{completion.input_version}"
+        self._log(name).restart(rows)
+        marker = "-".join(str(part) for part in (_COMPLETE_MARKER, *completion) if part is not None)
         touch(self.spark, f"{table.path}/{marker}")
 
     def write_all(self, tables: Tables, completion: Completion = Completion()) -> None:
@@ -74,7 +77,9 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """A complete table. What an interrupted write left behind is never read as data."""
-        return self._complete_table(name).read()
+        if not self.update_log(name).is_settled():
+            raise UnfinishedTableError(f"an update of {name} in {self.root} has not finished")
+        return self.table(name).read()
 
     def read_all(self, names: Iterable[str] = TABLE_NAMES) -> dict[str, DataFrame]:
         """Several tables by name; their folders are listed side by side."""
@@ -84,8 +89,11 @@ class Lake:
         """Replace, in each table, the games or the teams' games that its scope lists."""
 
         def replace(name: str) -> None:
-            self._complete_table(name).overwrite_partitions(tables[name], scopes[name])
+            logs[name].replace(tables[name], scopes[name])
 
+        logs = {name: self.update_log(name) for name in tables}
+        if any(self.completion(name).row_limit is not None for name in tables):
+            raise UnfinishedTableError(f"{self.root} holds a trial build; build it in full first")
         run_concurrently(self.spark, replace, tables)
 
     def create_views(self) -> None:
@@ -98,10 +106,14 @@ class Lake:
         self.create_views()
         return self.spark.sql(statement)
 
-    def _complete_table(self, name: str) -> PartitionedTable:
+    def update_log(self, name: str) -> UpdateLog:
+        """The means to change a complete table in place, or to finish a change that stopped."""
         if self.completion(name) is None:
             raise UnfinishedTableError(f"{name} has not been completely written to {self.root}")
-        return self.table(name)
+        return self._log(name)
+
+    def _log(self, name: str) -> UpdateLog:
+        return UpdateLog(self.table(name), f"{self.root}/_updates/{name}")
 
 
 def scratch_lake(spark: SparkSession, max_rows_per_file: int | None = None) -> Lake:

@@ -1,33 +1,41 @@
 """Writing Parquet tables with one folder per partition value."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from io import BytesIO
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridlake.operators.joins import join_summary
 from gridlake.operators.numbering import with_row_number
-from gridlake.session import run_concurrently
-from gridlake.sources.schemas import Schema, ddl
-from gridlake.storage import qualify
+from gridlake.sinks.versions import no_rows
+from gridlake.sources.schemas import Schema, ddl, without
+from gridlake.storage import list_names, write_bytes
 
-# About the most rows that one task writes; a larger folder is shared among several.
+# About the most rows that one task writes to one folder when the rows per file are capped.
 ROWS_PER_TASK = 1_000_000
 
-# Hadoop's local file system adds a checksum file to every file, though Parquet has its own.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# The characters that Spark escapes in a folder's name, and its name for an empty value.
+_ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder_of(partition: Row) -> str:
+    def escaped(value: object) -> str:
+        return re.sub(_ESCAPED, lambda sign: f"%{ord(sign[0]):02X}", str(value)) or _NO_VALUE
+
+    return "/".join(f"{name}={escaped(value)}" for name, value in partition.asDict().items())
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table at ``path``, split into folders by ``partition_by`` and sorted within them.
 
-    Rows are sized and sampled before they are written, so they should be cheap to read again.
+    Rows are sampled before they are written, so they should be cheap to read again.
     """
 
     spark: SparkSession
@@ -45,20 +53,24 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._save(self._arrange(rows), self.path)
+        self._save(rows, "static")
 
-    def overwrite_partitions(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that match a row of ``scope``.
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``. The others' files stay untouched."""
+        self._save(rows, "dynamic")
 
-        ``scope`` has some or all of the partition columns. Spark's dynamic overwrite reaches only
-        the partitions that occur in ``rows``; those whose new content is nothing are overwritten
-        one by one, which leaves them no data file. Other partitions' files stay untouched, and
-        running it again after a crash is safe.
+    def empty_partitions(self, partitions: DataFrame) -> None:
+        """Overwrite the files of ``partitions`` with files of no rows, which any reader accepts.
+
+        Spark's own overwrite reaches only partitions that get rows. The folders stay.
         """
-        in_scope = rows.join(scope, scope.columns, "left_semi")
-        vacated = self._vacated_folders(in_scope, scope)
-        run_concurrently(self.spark, lambda folder: self._save(rows.limit(0), folder), vacated)
-        self._save(self._arrange(in_scope), self.path, "dynamic")
+        columns = no_rows(self.spark, without(self.schema, self.partition_by)).schema
+        blank = BytesIO()
+        pq.write_table(to_arrow_schema(columns).empty_table(), blank)
+        for partition in partitions.select(*self.partition_by).toLocalIterator():
+            folder = f"{self.path}/{_folder_of(partition)}"
+            for name in list_names(self.spark, folder, "part-*"):
+                write_bytes(self.spark, f"{folder}/{name}", blank.getvalue())
 
     def file_sizes(self) -> DataFrame:
         """One row per stored data file: its partition, ``file_path`` and number of ``rows``."""
@@ -68,32 +80,12 @@ class PartitionedTable:
             .agg(F.count("*").alias("rows"))
         )
 
-    def _vacated_folders(self, rows: DataFrame, scope: DataFrame) -> list[str]:
-        """The stored partitions in scope that get no rows: a part of the listing that Spark holds.
-
-        A scope that names whole partitions spares that listing if all of them get rows.
-        """
-        partition = list(self.partition_by)
-        filled = rows.select(partition).distinct()
-        if scope.columns == partition and scope.join(filled, partition, "left_anti").isEmpty():
-            return []
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-        vacated = (
-            self.read()
-            .select(*partition, folder.alias("folder"))
-            .join(scope, scope.columns, "left_semi")
-            .distinct()
-            .join(filled, partition, "left_anti")
-        )
-        return [unquote(row.folder) for row in vacated.collect()]
-
-    def _save(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
-        is_local = qualify(self.spark, path).startswith("file:")
+    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
         (
-            rows.write.options(**(_WITHOUT_CHECKSUM_FILES if is_local else {}))
-            .option("partitionOverwriteMode", overwrite_mode)
+            self._arrange(rows)
+            .write.option("partitionOverwriteMode", overwrite_mode)
             .option("maxRecordsPerFile", self.max_rows_per_file or 0)
-            .parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
+            .parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
         )
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -103,10 +95,7 @@ class PartitionedTable:
         split it. Few rows in many folders also need many tasks, since each file takes time to
         open, and adaptive execution would merge those tasks by size.
         """
-        folders = F.approx_count_distinct(F.struct(*self.partition_by))
-        row_count, folder_count = rows.agg(F.count("*"), folders).first()
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(row_count // ROWS_PER_TASK + 1, min(folder_count, cores))
+        tasks = max(rows.rdd.getNumPartitions(), self.spark.sparkContext.defaultParallelism)
         rows, split_by = rows.select(*self.schema), self.sort_by
         if self.max_rows_per_file:
             rows, split_by = self._with_whole_file_shares(rows, self.max_rows_per_file), ["_share"]

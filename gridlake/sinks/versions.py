@@ -65,6 +65,7 @@ class UpsertTable:
 
     A batch stores only the rows it changed, so its cost does not grow with the table. Every
     ``snapshot_every`` batches the whole table is stored instead, which bounds what a reader merges.
+    Files are sorted by key, so a filter on the key skips most of them or of their pages.
     """
 
     def __init__(
@@ -90,9 +91,10 @@ class UpsertTable:
             return
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         if len(changes) + 1 < self._snapshot_every:
-            self._changes.commit(batch_id, stamped)
+            self._changes.commit(batch_id, stamped.sortWithinPartitions(*self._key))
         else:
-            self._snapshots.commit(batch_id, self._latest(self._stored().unionByName(stamped)))
+            merged = self._latest(self._stored().unionByName(stamped))
+            self._snapshots.commit(batch_id, merged.sortWithinPartitions(*self._key))
 
     def read(self, as_of: float = inf) -> DataFrame:
         """The table after the batch ``as_of``; by default after the last one stored."""
@@ -100,7 +102,8 @@ class UpsertTable:
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that a batch wrote."""
-        return self._stored(batch_id).where(F.col("_batch") == batch_id).drop("_batch")
+        versions = self._snapshots if batch_id in self._snapshots.numbers() else self._changes
+        return versions.read([batch_id]).where(F.col("_batch") == batch_id).drop("_batch")
 
     def _versions(self, as_of: float = inf) -> tuple[list[int], list[int]]:
         """The latest snapshot up to a batch, if any, and the changes from there on."""

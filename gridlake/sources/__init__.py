@@ -2,7 +2,6 @@
 
 from gridlake.sources.audit import audit_landing_files
 from gridlake.sources.ingest import (
-    convert_landing_files,
     ingest_bio_documents,
     ingest_game_files,
     ingest_play_files,
@@ -12,7 +11,6 @@ from gridlake.sources.ingest import (
 
 __all__ = [
     "audit_landing_files",
-    "convert_landing_files",
     "ingest_bio_documents",
     "ingest_game_files",
     "ingest_play_files",

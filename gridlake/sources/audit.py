@@ -1,60 +1,72 @@
 """Checking CSV files on arrival, since the readers turn damage into nulls without complaint."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.operators.reduce import union_all
 from gridlake.sources.csv_files import LAKE_FEEDS, CsvFeed, split_fields
 from gridlake.sources.ingest import read_landing_table
-from gridlake.sources.landing import Landing
+from gridlake.sources.landing import Landing, is_named
 from gridlake.sources.season import Source
-from gridlake.storage import scratch_path
+from gridlake.storage import materialize, scratch_path
 
 TOO_FEW_FIELDS = "too_few_fields"
 TOO_MANY_FIELDS = "too_many_fields"
 
 
-def _checked_lines(landing: Landing, feed: CsvFeed) -> DataFrame:
-    """A feed's lines, each with its header's faults and its own ``reason`` for quarantine."""
+def _checked_lines(landing: Landing, feeds: Sequence[CsvFeed]) -> DataFrame:
+    """The feeds' lines, each with its header's faults and its own ``reason`` for quarantine."""
+    wanted = F.coalesce(*(F.when(is_named(own.pattern), F.lit(own.header_names)) for own in feeds))
 
     def compare(header_line: Column) -> Column:
         found = F.coalesce(split_fields(header_line), F.array().cast("array<string>"))
         return F.struct(
             F.size(found).alias("width"),
-            F.size(F.array_except(F.lit(feed.header_names), found)).alias("missing"),
-            F.size(F.filter(found, lambda name: ~name.isin(feed.header_names))).alias("extra"),
+            F.size(F.array_except(wanted, found)).alias("missing"),
+            F.size(F.filter(found, lambda name: ~F.array_contains(wanted, name))).alias("extra"),
         )
 
     width, expected = F.col("width"), F.col("header.width")
     reason = F.when(width < expected, TOO_FEW_FIELDS).when(width > expected, TOO_MANY_FIELDS)
     return (
-        landing.lines(feed.pattern, compare)
+        landing.lines(compare, *(feed.pattern for feed in feeds))
         .withColumn("width", F.array_size(split_fields(F.col("line"))))
         .withColumn("reason", reason)
     )
 
 
 def audit_files(
-    landing: Landing, quarantine_path: str, feeds: Iterable[CsvFeed] = LAKE_FEEDS
+    landing: Landing, quarantine_path: str, feeds: Sequence[CsvFeed] = LAKE_FEEDS
 ) -> DataFrame:
     """Report on each file's header and line widths, and set damaged lines aside for repair.
 
     The quarantine is a Parquet table of ``file_path``, ``reason`` and the unchanged ``line``.
     A file passes if it has data, every expected column and no damaged line.
     """
-    lines = union_all(_checked_lines(landing, feed) for feed in feeds)
-    damaged = lines.where(F.col("reason").isNotNull()).select("file_path", "reason", "line")
-    damaged.hint("rebalance").write.parquet(quarantine_path, mode="overwrite")
+    is_data, reason = F.col("line").isNotNull(), F.col("reason")
+    # One pass leaves the damaged lines, and of all others only their number in each file.
+    tallies = materialize(
+        _checked_lines(landing, feeds)
+        .withColumns({"is_data": is_data, "line": F.when(reason.isNotNull(), F.col("line"))})
+        .withColumn("copy", F.when(reason.isNotNull(), F.monotonically_increasing_id()))
+        .groupBy("file_path", "header", "is_data", "reason", "line", "copy")
+        .count(),
+        "audited-lines",
+    )
+    damaged = tallies.where(reason.isNotNull()).select("file_path", "reason", "line")
+    damaged.write.parquet(quarantine_path, mode="overwrite")
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     faults = F.col("short_lines") + F.col("long_lines") + F.col("missing_columns")
     return (
-        lines.groupBy("file_path")
+        tallies.groupBy("file_path")
         .agg(
-            F.count("line").alias("data_lines"),
-            F.count_if(F.col("reason") == TOO_FEW_FIELDS).alias("short_lines"),
-            F.count_if(F.col("reason") == TOO_MANY_FIELDS).alias("long_lines"),
+            lines_where(F.col("is_data")).alias("data_lines"),
+            lines_where(reason == TOO_FEW_FIELDS).alias("short_lines"),
+            lines_where(reason == TOO_MANY_FIELDS).alias("long_lines"),
             F.max("header.missing").alias("missing_columns"),
             F.max("header.extra").alias("extra_columns"),
         )

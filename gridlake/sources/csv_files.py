@@ -60,6 +60,7 @@ class CsvFeed:
     pattern: str
     schema: schemas.Schema
     spelling: Callable[[str], str] = camel_case
+    ignore_case: bool = False
 
     @property
     def header_names(self) -> list[str]:
@@ -68,9 +69,14 @@ class CsvFeed:
 
     def locate_columns(self, header_line: Column) -> Column:
         """The index of each declared column in a header; -1 for one that is absent."""
-        found = split_fields(header_line)
+
+        def folded(text: Column) -> Column:
+            return F.lower(text) if self.ignore_case else text
+
+        found = split_fields(folded(header_line))
         return F.transform(
-            F.lit(self.header_names), lambda name: (F.array_position(found, name) - 1).cast("int")
+            F.lit(self.header_names),
+            lambda name: (F.array_position(found, folded(name)) - 1).cast("int"),
         )
 
     def parse(self, lines: DataFrame) -> DataFrame:
@@ -95,7 +101,7 @@ class CsvFeed:
         A value is null if its column is absent, its line ends early, it is marked as missing or
         it does not parse. Unknown columns and surplus fields are ignored.
         """
-        return self.parse(landing.lines(self.pattern, self.locate_columns))
+        return self.parse(landing.lines(self.locate_columns, self.pattern))
 
 
 TRACKING_FEED = CsvFeed("week*.csv", schemas.without(schemas.TRACKING, ["delivered_at"]))

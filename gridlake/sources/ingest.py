@@ -1,14 +1,16 @@
 """Turning raw source files into typed tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.football import FRAME_KEY, INSTANT_KEY, PLAY_KEY
 from gridlake.functions.identity import id_text, name_slug
 from gridlake.operators.reduce import last_per_key, union_all
-from gridlake.session import run_concurrently
 from gridlake.sources.csv_files import (
     BIOS_FEED,
     GAMES_FEED,
@@ -22,11 +24,59 @@ from gridlake.sources.csv_files import (
 )
 from gridlake.sources.json_files import BIO_DOCUMENTS, read_bio_documents
 from gridlake.sources.landing import Landing, LandingTable
-from gridlake.sources.schemas import LAKE_INPUTS
 from gridlake.sources.season import Season, Source, read_season
-from gridlake.storage import scratch_path
 
-RAW_TABLES = (*LAKE_INPUTS, "season_roster", "play_by_play", "teams")
+_FEEDS = {
+    "tracking": TRACKING_FEED,
+    "games": GAMES_FEED,
+    "plays": PLAYS_FEED,
+    "players": PLAYERS_FEED,
+    "bios": BIOS_FEED,
+    "season_roster": SEASON_ROSTER_FEED,
+    "play_by_play": PLAY_BY_PLAY_FEED,
+    "teams": TEAMS_FEED,
+}
+# Records that agree in these columns stand for each other.
+KEYS = {
+    "tracking": FRAME_KEY,
+    "games": ["game_id"],
+    "plays": PLAY_KEY,
+    "players": ["nfl_id"],
+    "teams": ["team_abbr"],
+}
+# The columns without which a record is of no use.
+BUILD_NEEDS = {
+    "tracking": INSTANT_KEY,
+    "games": ["game_id", "home_team_abbr", "visitor_team_abbr"],
+    "plays": PLAY_KEY,
+    "players": ["nfl_id"],
+    "bios": [],
+    "season_roster": ["gsis_id"],
+    "play_by_play": PLAY_KEY,
+    "teams": ["team_abbr", "team_name"],
+}
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """Whether CSV headers bind in any case, and whether biographies may come as CSV beside JSON."""
+
+    ignore_case: bool = False
+    csv_bios: bool = False
+
+    def patterns(self, name: str) -> list[str]:
+        """How the files of the source table ``name`` are named."""
+        documents = [BIO_DOCUMENTS] if name == "bios" else []
+        return documents + [feed.pattern for feed in self._feeds(name)]
+
+    def read(self, landing: Landing, name: str) -> DataFrame:
+        """Every record in the files of the source table ``name``, with its ``file_path``."""
+        documents = [read_bio_documents(landing)] if name == "bios" else []
+        return union_all(documents + [feed.read(landing) for feed in self._feeds(name)])
+
+    def _feeds(self, name: str) -> list[CsvFeed]:
+        is_csv = name != "bios" or self.csv_bios
+        return [replace(_FEEDS[name], ignore_case=self.ignore_case)] if is_csv else []
 
 
 def read_landing_table(spark: SparkSession, source: Source) -> LandingTable:
@@ -34,7 +84,12 @@ def read_landing_table(spark: SparkSession, source: Source) -> LandingTable:
     return LandingTable(read_season(spark, source).table("landing_files"))
 
 
-def season_from_files(landing: Landing) -> Season:
+def has_all(columns: Sequence[str]) -> Column:
+    """Whether none of ``columns`` is null."""
+    return reduce(and_, map(F.isnotnull, columns), F.lit(True))
+
+
+def season_from_files(landing: Landing, dialect: Dialect = Dialect()) -> Season:
     """The source tables read from raw files, made fit for building the lake.
 
     Records that lack an id or a team are dropped. A game, play or player that is listed several
@@ -42,52 +97,11 @@ def season_from_files(landing: Landing) -> Season:
     folds them itself.
     """
 
-    def complete(feed: CsvFeed, required: Sequence[str]) -> DataFrame:
-        return feed.read(landing).drop("file_path").dropna(subset=required)
-
-    def unique(feed: CsvFeed, key: Sequence[str], *required: str) -> DataFrame:
-        return last_per_key(complete(feed, [*key, *required]), key)
-
-    readers = {
-        "tracking": lambda: complete(TRACKING_FEED, INSTANT_KEY),
-        "games": lambda: unique(GAMES_FEED, ["game_id"], "home_team_abbr", "visitor_team_abbr"),
-        "plays": lambda: unique(PLAYS_FEED, PLAY_KEY),
-        "players": lambda: unique(PLAYERS_FEED, ["nfl_id"]),
-        "bios": lambda: read_bio_documents(landing).drop("file_path"),
-        "season_roster": lambda: complete(SEASON_ROSTER_FEED, ["gsis_id"]),
-        "play_by_play": lambda: complete(PLAY_BY_PLAY_FEED, PLAY_KEY),
-        "teams": lambda: unique(TEAMS_FEED, ["team_abbr"], "team_name"),
-    }
-    return Season(lambda name: readers[name]())
-
-
-def convert_files(
-    spark: SparkSession, landing: Landing, folder: str, names: Iterable[str] = RAW_TABLES
-) -> Season:
-    """Parse raw files once into new Parquet source tables in ``folder``, which any job can read.
+    def open_table(name: str) -> DataFrame:
+        records = dialect.read(landing, name).drop("file_path").where(has_all(BUILD_NEEDS[name]))
+        return last_per_key(records, KEYS[name]) if name in KEYS and name != "tracking" else records
 
-    Each frame is stored once, in key order, with the present time as its ``delivered_at``.
-    Biographies may also be given as CSV, which is used if there is no JSON.
-    """
-    season = season_from_files(landing)
-    if landing.documents(BIO_DOCUMENTS).isEmpty():
-        season = season.replacing(bios=BIOS_FEED.read(landing).drop("file_path"))
-    frames = last_per_key(season.table("tracking"), FRAME_KEY).sortWithinPartitions(*FRAME_KEY)
-    season = season.replacing(tracking=frames.withColumn("delivered_at", F.current_timestamp()))
-    run_concurrently(
-        spark, lambda name: season.table(name).write.parquet(f"{folder}/{name}.parquet"), names
-    )
-    return read_season(spark, folder)
-
-
-def convert_landing_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Convert the landed files into the lake's five input tables, and count the rows of each."""
-    landing, folder = read_landing_table(spark, source), scratch_path(spark, "tables")
-    season = convert_files(spark, landing, folder, LAKE_INPUTS)
-    return union_all(
-        season.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name in LAKE_INPUTS
-    )
+    return Season(open_table)
 
 
 def ingest_game_files(spark: SparkSession, source: Source) -> DataFrame:

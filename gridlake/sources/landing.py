@@ -1,54 +1,83 @@
 """Raw source files as they arrive: in a folder, or as the rows of a table of files.
 
-Both kinds of landing zone hand out the same two views, so one set of parsers serves them.
+Both kinds of landing zone hand out the same views, so one set of parsers serves them.
 """
 
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from gridlake.functions.text import matches_whole
+from gridlake.operators.reduce import union_all
 from gridlake.storage import materialize
 
 HeaderSummary = Callable[[Column], Column]
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 class Landing(Protocol):
-    """Source files, chosen by a pattern on the file name in which ``*`` stands for any text."""
+    """Source files, chosen by patterns on the file name in which ``*`` stands for any text."""
+
+    def files(self, *patterns: str) -> DataFrame:
+        """The ``file_path`` of each file, even of an empty one."""
+
+    def only(self, files: DataFrame) -> "Landing":
+        """Just those files whose ``file_path`` is in the non-empty table ``files``."""
 
     def documents(self, pattern: str) -> DataFrame:
-        """One row per file: ``file_path`` and its whole ``content``."""
+        """One row per file: ``file_path`` and its whole ``content``, less a byte-order mark."""
 
-    def lines(self, pattern: str, summarize: HeaderSummary) -> DataFrame:
+    def lines(self, summarize: HeaderSummary, *patterns: str) -> DataFrame:
         """The non-empty lines below each file's first: ``file_path``, ``header`` and ``line``.
 
-        ``header`` is ``summarize`` of the first line, worked out once per file. That line is
-        itself represented by a null ``line``, so a file without data still shows.
+        ``header`` is ``summarize`` of the first line, worked out once per file. Each file also has
+        one row with a null ``line``, so one without data, or without any line, still shows.
         """
 
 
+def is_named(*patterns: str) -> Column:
+    """Whether the name at the end of ``file_path`` matches one of ``patterns``."""
+    wanted = "|".join("[^/]*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
+    return matches_whole(F.substring_index("file_path", "/", -1), wanted)
+
+
+def _without_mark(name: str) -> Column:
+    text = F.col(name)
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 @dataclass(frozen=True)
 class LandingTable:
     """Small files kept whole in a table of ``file_path`` and ``content``."""
 
-    files: DataFrame
+    table: DataFrame
 
-    def documents(self, pattern: str) -> DataFrame:
+    def files(self, *patterns: str) -> DataFrame:
+        """See :meth:`Landing.files`."""
+        return self.table.where(is_named(*patterns)).select("file_path")
+
+    def only(self, files: DataFrame) -> "LandingTable":
+        """See :meth:`Landing.only`."""
+        return LandingTable(self.table.join(files, "file_path", "left_semi"))
+
+    def documents(self, *patterns: str) -> DataFrame:
         """See :meth:`Landing.documents`."""
-        name = F.substring_index("file_path", "/", -1)
-        wanted = "[^/]*".join(map(re.escape, pattern.split("*")))
-        return self.files.where(matches_whole(name, wanted)).select("file_path", "content")
+        chosen = self.table.where(is_named(*patterns))
+        return chosen.select("file_path", _without_mark("content").alias("content"))
 
-    def lines(self, pattern: str, summarize: HeaderSummary) -> DataFrame:
+    def lines(self, summarize: HeaderSummary, *patterns: str) -> DataFrame:
         """See :meth:`Landing.lines`. Needs no shuffle, as each row holds its own header."""
         lines = F.array_remove(F.split("content", r"\r?\n"), "")
         return (
-            self.documents(pattern)
+            self.documents(*patterns)
             .select("file_path", lines.alias("lines"))
             .withColumn("header", summarize(F.get("lines", 0)))
             .select("file_path", "header", F.posexplode_outer("lines").alias("index", "text"))
@@ -58,30 +87,49 @@ class LandingTable:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Files of any size at any depth below a folder."""
+    """Files of any size at any depth below a folder; with ``chosen``, just those."""
 
     spark: SparkSession
     folder: str
+    chosen: Sequence[str] = ()
+
+    def files(self, *patterns: str) -> DataFrame:
+        """See :meth:`Landing.files`. This is the listing that Spark makes for any scan."""
+        listed = _matching(self.spark.read, patterns).text(self._paths).inputFiles()
+        paths = pa.array([path.replace(":///", ":/", 1) for path in listed], pa.string())
+        return self.spark.createDataFrame(pa.table({"file_path": paths}))
+
+    def only(self, files: DataFrame) -> "LandingFolder":
+        """See :meth:`Landing.only`."""
+        paths = (unquote(row.file_path) for row in files.collect())
+        return replace(self, chosen=[re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
 
     def documents(self, pattern: str) -> DataFrame:
         """See :meth:`Landing.documents`."""
-        files = _matching(self.spark.read, pattern).text(self.folder, wholetext=True)
-        return files.select("_metadata.file_path", F.col("value").alias("content"))
+        files = _matching(self.spark.read, [pattern]).text(self._paths, wholetext=True)
+        return files.select("_metadata.file_path", _without_mark("value").alias("content"))
+
+    def lines(self, summarize: HeaderSummary, *patterns: str) -> DataFrame:
+        """See :meth:`Landing.lines`."""
+        scanned = scan_lines(self.spark.read, self._paths, *patterns)
+        return attach_headers(scanned, summarize, self.files(*patterns))
 
-    def lines(self, pattern: str, summarize: HeaderSummary) -> DataFrame:
-        """See :meth:`Landing.lines`. A file without a single line does not show."""
-        return attach_headers(scan_lines(self.spark.read, self.folder, pattern), summarize)
+    @property
+    def _paths(self) -> list[str]:
+        return list(self.chosen or [self.folder])
 
 
-def _matching(reader: DataFrameReader | DataStreamReader, pattern: str):
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+def _matching(reader: DataFrameReader | DataStreamReader, patterns: Sequence[str]):
+    return reader.options(recursiveFileLookup=True, pathGlobFilter="{" + ",".join(patterns) + "}")
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
-    """The non-empty lines of a folder's files. Large files are split among tasks."""
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], *patterns: str
+) -> DataFrame:
+    """The non-empty lines of the files at or below ``paths``. Large files are split among tasks."""
     return (
-        _matching(reader, pattern)
-        .text(folder, lineSep="\n")
+        _matching(reader, patterns)
+        .text(paths, lineSep="\n")
         .select(
             "_metadata.file_path",
             "_metadata.file_block_start",
@@ -91,19 +139,28 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern:
     )
 
 
-def attach_headers(scanned: DataFrame, summarize: HeaderSummary) -> DataFrame:
-    """Turn :func:`scan_lines` into the form of :meth:`Landing.lines`.
+def attach_headers(
+    scanned: DataFrame, summarize: HeaderSummary, files: DataFrame | None = None
+) -> DataFrame:
+    """Turn :func:`scan_lines` into the form of :meth:`Landing.lines`, for all listed ``files``.
 
     A task that reads the middle of a file never sees its header, so a first pass finds the
-    headers. They are stored, which tells Spark whether they are few enough to broadcast.
-    A later line that repeats the header, as in concatenated files, is no data line either.
+    headers. They are stored, which tells Spark whether they are few enough to broadcast. Of the
+    lines that equal the header, as in concatenated files, all but one are data.
     """
     headers = (
         scanned.withColumn("sequence", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(F.min_by("text", F.struct("file_block_start", "sequence")).alias("first_text"))
-        .withColumn("header", summarize(F.col("first_text")))
     )
-    return scanned.join(materialize(headers, "headers"), "file_path").select(
-        "file_path", "header", F.nullif("text", "first_text").alias("line")
+    headers = headers if files is None else files.join(headers, "file_path", "full")
+    headers = materialize(headers.withColumn("header", summarize(F.col("first_text"))), "headers")
+    lines = scanned.join(headers, "file_path").withColumnRenamed("text", "line")
+    is_header = F.col("line") == F.col("first_text")
+    copy = F.row_number().over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    parts = (
+        headers.withColumn("line", F.lit(None).cast("string")),
+        lines.where(~is_header),
+        lines.where(is_header).withColumn("copy", copy).where(F.col("copy") > 1),
     )
+    return union_all(part.select("file_path", "header", "line") for part in parts)

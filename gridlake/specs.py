@@ -16,5 +16,6 @@ def with_terms(statement: str) -> str:
 
 def sql_for(job: Callable) -> str | None:
     """The self-contained statement for ``job``; None where SQL cannot state its result."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0] or __package__
+    statement = files(package) / "sql" / f"{job.__name__}.sql"
     return with_terms(statement.read_text(encoding="utf-8")) if statement.is_file() else None

@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlake.football import FRAME_KEY, INSTANT_KEY, PLAY_KEY
 from gridlake.functions.geometry import is_located
 from gridlake.functions.times import SECONDS_PER_DAY, seconds_between, utc_date
-from gridlake.operators.reduce import last_per_key
+from gridlake.sinks.appends import GrowingTable
 from gridlake.sources.csv_files import TRACKING_FEED
 from gridlake.sources.ingest import read_landing_table
 from gridlake.sources.landing import attach_headers, scan_lines
-from gridlake.sources.schemas import ddl
 from gridlake.sources.season import Source, read_season
-from gridlake.storage import make_folder, materialize, scratch_path, short_lived_scratch
+from gridlake.storage import make_folder, scratch_path, short_lived_scratch
 from gridlake.streaming.live_table import LiveTable
 from gridlake.streaming.replay import REPLAY_BATCHES, deliver, replay_tracking
 
@@ -51,23 +50,17 @@ class FrameLoader:
         )
 
     def append_new(self, scanned_lines: DataFrame) -> None:
-        """Store the new frames among some files' lines, sorted so that later batches can skip."""
+        """Store the new frames among some files' lines, reading only their games' stored rows."""
         records = TRACKING_FEED.parse(attach_headers(scanned_lines, TRACKING_FEED.locate_columns))
-        frames = materialize(
-            last_per_key(records.drop("file_path").dropna(subset=INSTANT_KEY), FRAME_KEY), "frames"
-        )
-        first_game, last_game = frames.agg(F.min("game_id"), F.max("game_id")).first()
-        stored = self.read().where(F.col("game_id").between(first_game, last_game))
-        is_same_frame = [frames[name].eqNullSafe(stored[name]) for name in FRAME_KEY]
-        unseen = frames.join(stored, is_same_frame, "left_anti")
-        unseen.orderBy(*FRAME_KEY).write.parquet(self._table_path(), mode="append")
+        self._frames.append_new(records.dropna(subset=INSTANT_KEY))
 
     def read(self) -> DataFrame:
         """The stored frames."""
-        return self.spark.read.schema(ddl(TRACKING_FEED.schema)).parquet(self._table_path())
+        return self._frames.read()
 
-    def _table_path(self) -> str:
-        return make_folder(self.spark, f"{self.path}/frames")
+    @property
+    def _frames(self) -> GrowingTable:
+        return GrowingTable(self.spark, f"{self.path}/frames", TRACKING_FEED.schema, FRAME_KEY)
 
 
 def live_delivery_monitor(frames: DataFrame, path: str, games: DataFrame) -> LiveTable:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlake.football import FRAME_KEY, TRACK_KEY
 from gridlake.functions.plays import team_of_side
+from gridlake.operators.joins import near_any
 from gridlake.operators.reduce import first_per_key, union_all
 from gridlake.plans.staging import only_games, stage_position_tables
 from gridlake.plans.summaries import stacked
@@ -20,7 +21,21 @@ FRAME_COLUMNS = [*FRAME_KEY, *POSITION_LABELS]
 
 
 def live_participation(frames: DataFrame, path: str, games: DataFrame) -> LiveTable:
-    """Each player's lowest frame so far on each play, and how many different frames have come."""
+    """Each player's lowest frame so far on each play, and how many different frames have come.
+
+    The schedule is joined when the table is read, since a stream cannot split an oversized game.
+    """
+
+    def with_teams(stored: DataFrame) -> DataFrame:
+        return stored.join(games, "game_id").select(
+            *TRACK_KEY,
+            team_of_side().alias("team"),
+            "position",
+            "route",
+            F.col("frame_id").alias("first_frame_id"),
+            "frames",
+        )
+
     per_track = (
         without_ball(frames)
         .groupBy(*TRACK_KEY)
@@ -29,17 +44,8 @@ def live_participation(frames: DataFrame, path: str, games: DataFrame) -> LiveTa
             F.size(F.collect_set("frame_id")).cast("bigint").alias("frames"),
         )
         .select(*TRACK_KEY, "first.*", "frames")
-        .join(games, "game_id")
-        .select(
-            *TRACK_KEY,
-            team_of_side().alias("team"),
-            "position",
-            "route",
-            F.col("frame_id").alias("first_frame_id"),
-            "frames",
-        )
     )
-    return LiveTable(per_track, TRACK_KEY, path)
+    return LiveTable(per_track, TRACK_KEY, path, finish=with_teams)
 
 
 class LivePositionTables(LiveTable):
@@ -81,8 +87,10 @@ class LivePositionTables(LiveTable):
     def _touched_partitions(self, batch_id: int) -> DataFrame:
         """Where the batch's tracks belong now, and where they belonged before it."""
         now = self._table.changed_by(batch_id)
-        before = self._table.read(as_of=batch_id - 1).join(now, TRACK_KEY, "left_semi")
-        rows = union_all(position_rows(self._season.replacing(tracking=t)) for t in (now, before))
+        near = near_any(now, "game_id")
+        before = self._table.read(as_of=batch_id - 1).where(near).join(now, TRACK_KEY, "left_semi")
+        season = self._season.replacing(plays=self._season.plays.where(near))
+        rows = union_all(position_rows(season.replacing(tracking=own)) for own in (now, before))
         return materialize(rows.select("table_name", *TEAM_AND_GAME).distinct(), "touched")
 
 

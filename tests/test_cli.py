@@ -11,7 +11,7 @@ def test_a_trial_build_from_raw_files_can_be_queried(spark, small_files, tmp_pat
     lake, answer = str(tmp_path / "lake"), str(tmp_path / "answer")
     options = ["--raw-files", "--row-limit", "5", "--max-rows-per-file", "2"]
     assert main(["build", small_files, lake, *options]) == 0
-    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*")) == 2
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("team=*/**/part-*")) == 2
 
     question = """
         SELECT nfl_id, display_name, count(*) AS plays
@@ -20,6 +20,10 @@ def test_a_trial_build_from_raw_files_can_be_queried(spark, small_files, tmp_pat
     assert main(["sql", lake, question, "--output", answer]) == 0
     assert_rows(pq.read_table(answer), [(1, "Al Ash", 4), (6, None, 1)])
 
+    ranking = str(tmp_path / "ranking")
+    assert main(["rank", lake, "--questions", "blocking_tight_ends", "--output", ranking]) == 0
+    assert_rows(pq.read_table(ranking), [("blocking_tight_ends", 1, 3, "Cy Cedar", 1.0)])
+
 
 def test_failures_are_named_and_set_the_exit_status(spark, small_dir, tmp_path, caplog):
     assert main(["build", small_dir, str(tmp_path), "--max-lost", "0"]) == 1

@@ -24,17 +24,12 @@ from gridlake.specs import with_terms
 from tests import plain_readers
 from tests.builders import KICKOFF, arrow_table, at, frame, game, play, write_season
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.faults import files_in
 from tests.small_season import FIRST_GAME, SECOND_GAME, TABLE_SIZES, tables
 
 LATER = KICKOFF + timedelta(days=40)
 
 
-def files_in(folder, pattern="*"):
-    """The time each data file below ``folder`` was written, by its relative path."""
-    found = (path for path in Path(folder).rglob("part-*") if path.match(pattern))
-    return {path.relative_to(folder): path.stat().st_mtime_ns for path in found}
-
-
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "the lake"))
@@ -148,7 +143,8 @@ def test_refresh_moves_and_removes_rows_and_spares_other_games(spark, season_of,
                 ("te_stats", 1, 3, "A/B é%", "TE"),
             ],
         )
-        assert len(files_in(lake.root)) == 4
+        stored = [pq.read_metadata(lake.root / path).num_rows for path in files_in(lake.root)]
+        assert sorted(stored) == [0, 0, 1, 1, 1, 1]
         assert files_in(lake.root, "game_id=2/*") == other_game
 
 

@@ -2,13 +2,16 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gridlake import sources
+from gridlake.plans.conversion import PROMISED, convert_landing_files
 from gridlake.session import overridden_settings
 from gridlake.sources.audit import audit_files
 from gridlake.sources.csv_files import (
     GAMES_FEED,
     LAKE_FEEDS,
+    PLAY_BY_PLAY_FEED,
     PLAYERS_FEED,
     PLAYS_FEED,
     TRACKING_FEED,
@@ -17,7 +20,7 @@ from gridlake.sources.ingest import read_landing_table
 from gridlake.sources.json_files import read_bio_documents
 from gridlake.sources.landing import LandingFolder
 from tests import odd_season, plain_readers
-from tests.builders import write_files
+from tests.builders import landing_rows, write_files
 from tests.comparison import assert_rows, rows_of
 
 
@@ -54,8 +57,12 @@ def test_csv_files(spark, data_dir, files, job, feed):
 
 
 def test_conversion_keeps_one_complete_record_per_key(spark, data_dir, files):
-    expected = [(name, len(rows)) for name, rows in plain_readers.read_tables(files).items()]
-    assert_rows(sources.convert_landing_files(spark, data_dir), expected)
+    tables = plain_readers.read_tables(files)
+    expected = [
+        (name, sum(None not in map(row.get, columns) for row in tables.get(name, [])))
+        for name, columns in PROMISED.items()
+    ]
+    assert_rows(convert_landing_files(spark, data_dir), expected)
 
 
 def test_bio_documents(spark, data_dir, files):
@@ -99,3 +106,33 @@ def test_a_folder_reads_the_same_even_when_files_are_split_among_tasks(spark, od
         assert_records(frames, plain_readers.read_csv(odd_season.FILES, TRACKING_FEED))
     bios = read_bio_documents(odd_folder).drop("file_path")
     assert_records(bios, plain_readers.read_bios(odd_season.FILES))
+
+
+def test_folders_and_tables_agree_on_marks_repeated_headers_and_empty_files(
+    spark, season_of, tmp_path
+):
+    files = {
+        "a/games.csv": "\ufeffgameId,week\n1,2\ngameId,week\n3,4\n",
+        "b/games.csv": "",
+        "c/games.csv": "\n\r\n",
+        "Basic_Stats.json": '\ufeff{"Player_Id": "al/1"}',
+    }
+    table = read_landing_table(spark, season_of(landing_files=landing_rows(files)))
+    for landing in (table, LandingFolder(spark, write_files(tmp_path / "raw é", files))):
+        games = GAMES_FEED.read(landing).select("game_id", "week")
+        assert_rows(games, [(1, 2), (None, None), (3, 4)])
+        assert_rows(read_bio_documents(landing).select("player_id"), [("al/1",)])
+        audit = audit_files(landing, str(tmp_path / "quarantine"))
+        assert_rows(
+            audit.select(F.substring_index("file_path", "/", -2), "data_lines", "missing_columns"),
+            [("a/games.csv", 3, 3), ("b/games.csv", 0, 5), ("c/games.csv", 0, 5)],
+        )
+
+
+def test_play_by_play_files_are_bound_by_their_own_spelling(spark, tmp_path):
+    content = 'yards_gained,desc,play_id,game_id,passer_player_id\n-3,"a, b",2,1,00-7\nNA,,3,1,\n'
+    landing = LandingFolder(spark, write_files(tmp_path, {"reg_pbp_2023.csv": content}))
+    assert_rows(
+        PLAY_BY_PLAY_FEED.read(landing).drop("file_path"),
+        [(1, 2, None, None, "00-7", None, -3), (1, 3, None, None, None, None, None)],
+    )

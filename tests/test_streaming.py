@@ -19,6 +19,7 @@ from gridlake.streaming.workload import live_player_load, live_player_stints
 from tests import plain_readers, small_season
 from tests.builders import arrow_table, at, frame, game, play, write_files
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.faults import crash_after, spoil_rows
 
 
 @pytest.fixture
@@ -42,18 +43,6 @@ def send(spark, tmp_path):
     return deliver
 
 
-def crash_after(monkeypatch, owner, method):
-    """Make ``method`` do its work and then fail once, before Spark has recorded the batch."""
-    original = getattr(owner, method)
-
-    def crashing(*arguments):
-        original(*arguments)
-        monkeypatch.undo()
-        raise ConnectionError("the cluster is gone")
-
-    monkeypatch.setattr(owner, method, crashing)
-
-
 def test_the_lowest_frame_wins_and_repeats_count_once(send, season):
     second = frame(1, 2, position="WR", route="GO")
     first_batch = send(live_participation, [second, frame(None), frame(game_id=9)], season.games)
@@ -76,6 +65,32 @@ def test_late_frames_move_and_remove_rows_of_the_position_tables(spark, send, se
     assert_rows(placed(late + early), [(1, "qb_stats", "BBB"), (2, "te_stats", "AAA")])
 
 
+def test_position_tables_skip_the_stored_games_between_a_batchs_own(
+    spark, send, season_of, tmp_path
+):
+    listed = season_of(
+        games=[game(k) for k in (1, 5, 9)], plays=[play(game_id=k) for k in (1, 5, 9)]
+    )
+    arguments = read_season(spark, listed), Lake(spark, str(tmp_path / "lake"))
+    send(LivePositionTables, [frame(game_id=5, position="QB")], *arguments)
+    for path in (tmp_path / "live" / "changes").rglob("part-*"):
+        spoil_rows(path)
+    stored = send(LivePositionTables, [frame(game_id=k, position="QB") for k in (1, 9)], *arguments)
+    assert_rows(stored.select("game_id"), [(1,), (5,), (9,)])
+
+
+def test_loading_files_skips_the_stored_games_between_a_batchs_own(spark, tmp_path):
+    header = "gameId,playId,frameId\n"
+    folder = write_files(tmp_path / "landing", {"week1.csv": f"{header}5,1,1"})
+    loader = FrameLoader(spark, folder, str(tmp_path / "live"))
+    catch_up(loader)
+    for path in (tmp_path / "live" / "frames").glob("part-*"):
+        spoil_rows(path)
+    write_files(tmp_path / "landing", {"week2.csv": f"{header}1,1,1\n9,1,1"})
+    catch_up(loader)
+    assert_rows(loader.read().where("game_id < 5 OR game_id > 5").select("game_id"), [(1,), (9,)])
+
+
 def test_a_late_snap_makes_changes_or_undoes_a_pair(send):
     def event(name, seconds, nfl_id=None):
         return frame(nfl_id, int(seconds * 2), event=name, frame_time=at(seconds))
