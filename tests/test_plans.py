@@ -1,6 +1,8 @@
 """The shape of the physical plans, on which speed at scale depends."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,15 +10,24 @@ from pyspark.sql import functions as F
 from gridlake import storage
 from gridlake.catalog import JOBS
 from gridlake.operators.joins import join_summary
-from gridlake.plans import staging
+from gridlake.plans.leaderboards import QUESTIONS
 from gridlake.profiling.browse import lookup
 from gridlake.session import overridden_settings
 from gridlake.sinks.lake import scratch_lake
 from gridlake.sources.season import read_season
+from gridlake.streaming.participation import live_participation
+from gridlake.tables.moments import at_event, between_events
 from gridlake.tables.participation import player_plays
 from gridlake.tables.positions import QB_STATS, position_rows
 
-UNWANTED_OPERATORS = ["EvalPython", "Cartesian", "NestedLoop", "Broadcast", "SinglePartition"]
+UNWANTED_OPERATORS = ["EvalPython", "Cartesian", "NestedLoop", "Broadcast"]
+BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
+# One task may take the partial aggregates of the others, and here also one row per week.
+WINDOWS_OVER_WEEKS = ["approx_weekly_reach"]
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "1000",
+}
 
 
 def plan_of(rows):
@@ -25,31 +36,72 @@ def plan_of(rows):
 
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.maxMetadataStringLength": "1000",
-    }
-    with overridden_settings(spark, settings):
+    with overridden_settings(spark, NOTHING_IS_SMALL):
         yield
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "build_participation",
-        "defensive_lineups",
-        "full_roster",
-        "fuzzy_roster_links",
-        "home_and_away_players",
-        "ingest_bio_documents",
-        "player_play_movement",
-        "qb_receiver_pairs",
-        "sack_credits",
-    ],
-)
-def test_no_python_forced_broadcast_or_single_task(spark, small_dir, name):
-    plan = plan_of(JOBS[name](spark, small_dir))
-    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+@pytest.fixture(scope="module")
+def plans_of(spark, small_dir):
+    """Gives a batch job's plans: those of all its scratch tables, and last that of its result."""
+    recorded, store = ContextVar("recorded"), storage._store
+
+    def recording(rows, *arguments):
+        recorded.get([]).append(plan_of(rows))
+        return store(rows, *arguments)
+
+    def run(name):
+        session = spark.newSession()
+        for setting in NOTHING_IS_SMALL.items():
+            session.conf.set(*setting)
+        recorded.set([])
+        last = plan_of(JOBS[name](session, small_dir))
+        return [*recorded.get(), last]
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+        patch.setattr(storage, "_store", recording)
+        started = {name: pool.submit(run, name) for name in BATCH_JOBS}
+    return lambda name: started[name].result()
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_python_forced_broadcast_or_single_task(plans_of, name):
+    plans = "\n".join(plans_of(name))
+    assert [operator for operator in UNWANTED_OPERATORS if operator in plans] == []
+    sent_to_one_task = re.findall(r"Exchange SinglePartition.*\n(.*)", plans)
+    assert name in WINDOWS_OVER_WEEKS or all("Aggregate(key" in step for step in sent_to_one_task)
+
+
+@pytest.mark.parametrize("name", ["build_lake", *QUESTIONS])
+def test_builds_and_rankings_read_tracking_once(plans_of, name):
+    assert "".join(plans_of(name)).count("/tracking.parquet") == 1
+
+
+def test_an_audit_reads_the_files_once(plans_of):
+    assert "".join(plans_of("audit_landing_files")).count("/landing_files.parquet") == 1
+
+
+def test_solver_steps_do_not_read_the_plays_again(plans_of):
+    plans = plans_of("adjusted_player_yards")
+    first_step = next(number for number, plan in enumerate(plans) if "CoGroups" in plan)
+    assert not re.search("/design-|/plays.parquet|/tracking.parquet", "".join(plans[first_step:]))
+
+
+def test_frames_at_events_are_picked_in_one_shuffle(spark, small_dir):
+    tracking = read_season(spark, small_dir).tracking
+    for picked in (at_event(tracking, "a", ["x"]), between_events(tracking, "a", "b", ["x"])):
+        assert plan_of(picked).partition("/tracking.parquet")[0].count("Exchange") == 1
+
+
+def test_a_stream_of_frames_is_not_shuffled_by_game(spark, small_dir, tmp_path):
+    season, feed = read_season(spark, small_dir), str(tmp_path / "feed")
+    season.tracking.write.parquet(feed)
+    frames = spark.readStream.schema(season.tracking.schema).parquet(feed)
+    query = (
+        live_participation(frames, str(tmp_path / "live"), season.games).start(availableNow=True)
+    )
+    query.awaitTermination()
+    keys = re.findall(r"hashpartitioning\((.*?)\)", query._jsq.explainInternal(False))
+    assert keys and all("play_id" in key for key in keys)
 
 
 def test_frames_are_pruned_and_folded_before_any_shuffle(spark, small_dir):
@@ -88,18 +140,6 @@ def test_files_of_a_landing_table_are_parsed_without_a_shuffle(spark, small_dir)
     assert "Exchange" not in plan_of(JOBS["ingest_tracking_files"](spark, small_dir))
 
 
-def test_a_build_reads_tracking_once(spark, small_dir, monkeypatch):
-    plans = []
-
-    def recording(rows, *arguments):
-        plans.append(plan_of(rows))
-        return storage.materialize(rows, *arguments)
-
-    monkeypatch.setattr(staging, "materialize", recording)
-    plans += map(plan_of, staging.stage_lake(read_season(spark, small_dir)).values())
-    assert "".join(plans).count("/tracking.parquet") == 1
-
-
 def test_lookups_reach_the_scan_and_lake_reads_skip_folders(spark, small_dir):
     season, lake = read_season(spark, small_dir), scratch_lake(spark)
     assert "EqualTo(play_id,75)" in plan_of(lookup(season.tracking, play_id=75))
