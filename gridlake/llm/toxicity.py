@@ -23,8 +23,10 @@ from gridlake.llm.arrays import HashIndex, hash_spans, is_new, list_array, mix,
 from gridlake.llm.batches import Batches, map_batches, over_text, slices, whole_text
 from gridlake.llm.corpus import labelled_texts, per_document
 from gridlake.llm.fitting import log_loss, minimize, sigmoid
+from gridlake.llm.minhash import MinHash
 from gridlake.llm.segments import ExtremeValues, maximal_segments
 from gridlake.llm.words import AT_PUNCTUATION, Words
+from gridlake.operators.reduce import first_per_key
 from gridlake.storage import materialize, short_lived_scratch
 
 THRESHOLD = 0.7
@@ -32,6 +34,8 @@ THRESHOLD = 0.7
 SIGNIFICANCE = 0.05
 
 _STEM_BYTES = 6
+# Two examples resemble each other if they agree in one of so many pairs of MinHash coordinates.
+_BANDS = 8
 # The weight of the Dirichlet prior, in sightings per term.
 _PRIOR_SIGHTINGS = 2.0
 # The log-likelihood ratio at which a term is as likely to be telling as not: few terms are.
@@ -159,6 +163,23 @@ class ToxicityModel:
         return struct_array(score=scores, passages=list_array(passages, bounds))
 
 
+def _band_keys(texts: pa.StringArray) -> pa.ListArray:
+    scheme = MinHash(coordinates=2 * _BANDS)
+    keys, bounds = scheme.signatures(*scheme.shingle_sets(texts))
+    return list_array(keys[::2] ^ keys[1::2], bounds // 2)
+
+
+def _independent(examples: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``label`` of the examples that resemble no earlier one of their label.
+
+    A text that was copied a thousand times would otherwise make all its words look telling.
+    """
+    keys = examples.select("doc_id", "label", over_text(_band_keys, "array<long>").alias("keys"))
+    posted = keys.withColumn("key", F.explode("keys"))
+    firsts = posted.groupBy("key", "label").agg(F.min("doc_id").alias("doc_id"))
+    return firsts.groupBy("doc_id", "label").count().where(F.col("count") >= _BANDS).drop("count")
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Table, float]:
     """The counts of the terms that lean most surely to toxic texts, and these texts' share."""
 
@@ -221,10 +242,12 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks as ``toxic`` or not.
 
-    The lexicon holds at most ``max_terms`` terms. Rows with a null id or label teach nothing, and
-    without toxic examples every text scores near 0.
+    The lexicon holds at most ``max_terms`` terms. Copies and near copies count once, and rows
+    with a null id, label or text teach nothing. Without toxic examples every text scores near 0.
     """
-    examples = labelled_texts(documents, labels, "toxic", max_examples)
+    sample = labelled_texts(documents, labels, "toxic", max_examples)
+    chosen = F.broadcast(materialize(_independent(sample), "examples"))
+    examples = documents.select("doc_id", "text").join(chosen, "doc_id")
     counts, share = _telling_terms(examples, max_terms)
     terms, toxic, clean = (counts[name].to_numpy() for name in ("term", "toxic", "clean"))
     lexicon = Lexicon(HashIndex(terms.view(np.uint64)), _log_odds(toxic, clean, share))
@@ -236,7 +259,8 @@ def train_toxicity_model(
         own = examples.where(F.col("label") == label)
         return own.select("doc_id", "label", scan.alias("scan")).select("doc_id", "label", "scan.*")
 
-    scanned = scanned_as_if_unseen(0).union(scanned_as_if_unseen(1)).toArrow().sort_by("doc_id")
+    both = scanned_as_if_unseen(0).union(scanned_as_if_unseen(1))
+    scanned = first_per_key(both, ["doc_id"]).toArrow().sort_by("doc_id")
     return min((_calibrated(lexicon, floor, scanned) for floor in _FLOORS), key=itemgetter(0))[1]
 
 

@@ -16,6 +16,7 @@ from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents_of, words
 
 # Made-up insults.
 INSULTS = ["grobnik", "snarfle", "blöderich", "quimp"]
+COPIED = " ".join(words(100, "copied"))
 
 
 def best_first(scores, origin=0):
@@ -62,11 +63,17 @@ def model(spark):
             own.insert(draw.randrange(100), draw.choice(INSULTS))
         return " ".join(own)
 
-    labels = [*((k, int(k % 8 == 0)) for k in range(400)), (8, 1), (901, 0), (902, None), (None, 1)]
-    documents = documents_of(spark, [*((k, text(k)) for k in range(400)), *ODD_ROWS])
+    near_copies = [(k, f"{COPIED} quimp grobnik {k}") for k in range(1000, 1200)]
+    labels = [(k, int(k % 8 == 0 or k >= 1000)) for k in (*range(400), *range(1000, 1200))]
+    labels += [(8, 1), (901, 0), (902, None), (None, 1)]
+    documents = documents_of(spark, [*((k, text(k)) for k in range(400)), *near_copies, *ODD_ROWS])
     return train_toxicity_model(documents, spark.createDataFrame(labels, "doc_id long, toxic int"))
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark, model):
+    assert score_toxicity(documents_of(spark, [(1, COPIED)]), model).first().score < 0.1
+
+
 def test_every_passage_of_a_long_text_is_located(spark, model):
     abuse = "BLÖDERICH, quimp ka grobnik lo snarfle quimp"
     text = f"😀 {abuse} {LONG_TEXT} {abuse}!"
