@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_CELL_POINTS = 2048
 
 _MAX_PIVOTS = 1024
+# Deeper splits do not overlap, so that a point's copies stop multiplying.
+_OVERLAPPING_LEVELS = 2
 _POINTS_PER_SLICE = 50_000
 _ROWS_PER_BLOCK = 256
 _TIE_WIDTH = 1e-12
@@ -99,7 +101,8 @@ def _carve(level: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
         finished.append(level.join(crowded, "cell", "left_anti"))
         if crowded.isEmpty():
             return union_all(finished)
-        level = materialize(_split(level.join(crowded, "cell"), overlap, max_cell_points), "cells")
+        copies = overlap if len(finished) <= _OVERLAPPING_LEVELS else 1
+        level = materialize(_split(level.join(crowded, "cell"), copies, max_cell_points), "cells")
 
 
 def _search(cells: DataFrame, count: int, reserves: pa.Table) -> DataFrame:

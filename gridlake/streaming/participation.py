@@ -10,12 +10,13 @@ from gridlake.operators.reduce import first_per_key, union_all
 from gridlake.plans.staging import only_games, stage_position_tables
 from gridlake.plans.summaries import stacked
 from gridlake.sinks.lake import POSITION_TABLE_NAMES, TEAM_AND_GAME, Lake, scratch_lake
+from gridlake.sinks.versions import no_rows
 from gridlake.sources.season import Season, Source, read_season
 from gridlake.storage import materialize, short_lived_scratch
 from gridlake.streaming.live_table import LiveTable
 from gridlake.streaming.replay import replay_tracking
 from gridlake.tables.frames import without_ball
-from gridlake.tables.positions import POSITION_LABELS, position_rows
+from gridlake.tables.positions import POSITION_LABELS, POSITION_TABLES, position_rows
 
 FRAME_COLUMNS = [*FRAME_KEY, *POSITION_LABELS]
 
@@ -68,8 +69,11 @@ class LivePositionTables(LiveTable):
             self._update_lake(batch_id)
 
     def read(self) -> DataFrame:
-        """The rows of the six tables as they read back from the lake, with ``table_name``."""
-        return stacked(self._lake.read_all(POSITION_TABLE_NAMES))
+        """The six tables' stored rows, with ``table_name``; none before the first batch."""
+        if any(map(self._lake.completion, POSITION_TABLE_NAMES)):
+            return stacked(self._lake.read_all(POSITION_TABLE_NAMES))
+        spark = self._lake.spark
+        return stacked({table.name: no_rows(spark, table.schema) for table in POSITION_TABLES})
 
     def _update_lake(self, batch_id: int) -> None:
         so_far = self._season.replacing(tracking=self._table.read())

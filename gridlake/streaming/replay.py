@@ -1,16 +1,15 @@
 """Running a streaming job over stored history, to try it out or to see a past season's result."""
 
 from collections.abc import Callable, Iterable, Sequence
-from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.session import overridden_settings
 from gridlake.sources.season import Season
-from gridlake.storage import make_folder, scratch_path
+from gridlake.storage import scratch_path
 
 REPLAY_BATCHES = 3
 
@@ -40,17 +39,12 @@ def deliver(batches: Iterable[DataFrameWriter], feed: str, job: StreamingJob) ->
     return job.read()
 
 
-def split_by_delivery(tracking: DataFrame, batches: int) -> list[DataFrame]:
-    """Tracking cut into equally long periods of ``delivered_at``, earliest first."""
+def delivery_period(tracking: DataFrame, batches: int) -> Column:
+    """In which of ``batches`` equally long periods, from 0, a row of ``tracking`` was delivered."""
     delivered = F.unix_seconds("delivered_at")
     span = F.zeroifnull(F.min(delivered)), F.zeroifnull(F.max(delivered))
     first, last = tracking.agg(*span).first()
-    starts = (first + (last - first + 1) * number // batches for number in range(batches + 1))
-    time = F.col("delivered_at")
-    return [
-        tracking.where((time >= start) & (time < end))
-        for start, end in pairwise(F.timestamp_seconds(F.lit(second)) for second in starts)
-    ]
+    return F.floor((delivered - first) * batches / (last - first + 1))
 
 
 def replay_tracking(
@@ -65,15 +59,19 @@ def replay_tracking(
     """
     spark = season.tracking.sparkSession
     frames = season.tracking.select(*columns)
-    feed = make_folder(spark, scratch_path(spark, "feed"))
-    stream = spark.readStream.schema(frames.schema).parquet(feed)
-    job = make_job(stream, scratch_path(spark, "live"))
-    deliveries = (
-        rows.select(*columns).write.format("parquet")
-        for rows in split_by_delivery(season.tracking, batches)
-    )
+    feed, path = scratch_path(spark, "feed"), scratch_path(spark, "live")
+    batch = delivery_period(season.tracking, batches).alias("batch")
+    season.tracking.select(*columns, batch).write.parquet(feed, partitionBy="batch")
+
+    def job_after(deliveries: int) -> StreamingJob:
+        """The job on a stream that sees just the first ``deliveries`` of the feed's folders."""
+        arrived = f"{feed}/batch={{{','.join(map(str, range(deliveries)))}}}/*.parquet"
+        return make_job(spark.readStream.schema(frames.schema).parquet(arrived), path)
+
     # State partitions are never merged as shuffle partitions are, so a small input gets fewer.
     useful = max(spark.sparkContext.defaultParallelism, frames.rdd.getNumPartitions())
     partitions = min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
     with overridden_settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
-        return deliver(deliveries, feed, job)
+        for job in map(job_after, range(1, batches + 1)):
+            catch_up(job)
+    return job.read()

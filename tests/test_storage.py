@@ -1,9 +1,19 @@
 """Where intermediate tables go."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from gridlake.session import overridden_settings, run_concurrently
-from gridlake.storage import SHARED_FOLDER_SETTING, materialize, scratch_path, short_lived_scratch
+from gridlake.storage import (
+    SHARED_FOLDER_SETTING,
+    LoopTable,
+    materialize,
+    materialize_result,
+    scratch_path,
+    short_lived_scratch,
+)
 
 MAY_CHANGE_CORE_SETTINGS = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
 
@@ -39,3 +49,22 @@ def test_only_a_local_session_may_do_without_a_shared_folder(session, monkeypatc
     monkeypatch.setattr(session.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_path(session, "numbers")
+
+
+def test_loops_and_jobs_free_what_they_no_longer_need(spark):
+    def exists(files):
+        return [Path(urlparse(file).path).exists() for file in files]
+
+    state = LoopTable("state")
+    first = state.store(spark.range(3).coalesce(1))
+    made = first.inputFiles()
+    second = state.store(first.selectExpr("id + 1 AS id"))
+
+    def compute():
+        step = materialize(second, "step")
+        made.extend(step.inputFiles())
+        return step
+
+    result = materialize_result(spark, "result", compute)
+    assert exists(made) == [False, False]
+    assert sorted(row.id for row in result.collect()) == [1, 2, 3]
