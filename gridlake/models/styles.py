@@ -42,7 +42,7 @@ def _mixes(shares: DataFrame) -> DataFrame:
 def _assign_styles(shares: DataFrame, styles: int) -> DataFrame:
     """Each player's ``style`` under the best of a few k-means runs."""
     if shares.isEmpty():
-        return shares.select("nfl_id", F.lit(0).alias("style"))
+        return shares.limit(0).select("nfl_id", F.lit(0).alias("style"))
     mixes = materialize(_mixes(shares), "mixes")
     fits = run_concurrently(
         shares.sparkSession,
