@@ -38,11 +38,10 @@ def _coverage_steps(tracking: DataFrame) -> DataFrame:
 
     Where the snap or the release was not recorded, the play's first or last frame stands in.
     """
+    snap, release = first_frame_with(SNAP_EVENT), first_frame_with(THROW_EVENT, SACK_EVENT)
     spans = tracking.groupBy(*PLAY_KEY).agg(
-        F.coalesce(first_frame_with(SNAP_EVENT), F.min("frame_id")).alias("first_frame"),
-        F.coalesce(
-            first_frame_with(THROW_EVENT, SACK_EVENT), F.max("frame_id")
-        ).alias("last_frame"),
+        F.coalesce(snap, F.min("frame_id")).alias("first_frame"),
+        F.coalesce(release, F.max("frame_id")).alias("last_frame"),
     )
     frames = within_spans(without_ball(tracking).where(is_located()), spans)
     weighted = frames.withColumn("weight", F.col("frame_id").cast("double") - F.col("first_frame"))

@@ -46,9 +46,8 @@ def fit_effects(
         )
         terms = with_row_number(totals, ["term"], "row")
         matrix = materialize(_normal_matrix(entries, terms, penalty), "meetings")
-        return terms.join(
-            _solve(matrix, terms.select("row", "residual"), block_terms), "row"
-        ).select(
+        effects = _solve(matrix, terms.select("row", "residual"), block_terms)
+        return terms.join(effects, "row").select(
             "term",
             "observations",
             F.lit(mean).alias("mean"),

@@ -66,10 +66,9 @@ class SourceStore:
         backfill. A frame, game, play or player that is already stored stays as it is.
         """
         run = max(self.runs(), default=0) + 1
+        patterns = [pattern for name in self.required for pattern in dialect.patterns(name)]
         with short_lived_scratch(self.spark):
-            landed = landing.files(
-                *(own for name in self.required for own in dialect.patterns(name))
-            )
+            landed = landing.files(*patterns)
             files = materialize(landed.exceptAll(self._files.read(self.runs())), "new-files")
             if files.isEmpty():
                 return
