@@ -22,6 +22,10 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 1 << 19
 _ROW_BYTES = 256
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+_BATCH_BYTES = 4 << 20
+
 _supplied_applications: set[str] = set()
 
 
@@ -41,6 +45,13 @@ def _ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and make the session's Arrow batches small unless it has chosen a size."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column with null as the empty text and broken UTF-8 replaced by U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
@@ -60,7 +71,7 @@ def over_text(
 
     Only that column travels to Python, as :func:`whole_text`.
     """
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for _, part in slices(texts)])
@@ -71,5 +82,5 @@ def over_text(
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
