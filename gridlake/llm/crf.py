@@ -5,6 +5,7 @@ chain, in which ``REACH`` border tokens stand before, between and after the text
 "outside any span", and the borders are held to it.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ REACH = 3
 
 _OFFSETS = range(2 * REACH + 1)
 _FORBIDDEN = -1e4
+_TOKENS_AT_ONCE = 1 << 14
 
 
 class Chain(NamedTuple):
@@ -27,10 +29,6 @@ class Chain(NamedTuple):
     features: np.ndarray
     is_border: np.ndarray
 
-    def neighbors(self, offset: int) -> np.ndarray:
-        """For each token, the symbol at the given place of its window."""
-        return np.roll(self.symbols, REACH - offset)
-
 
 def _in_step(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     """The positions at each step of a walk through all runs at once, the longest runs first."""
@@ -41,12 +39,20 @@ def _in_step(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     return [starts[:count] + step for step, count in enumerate(running)]
 
 
-def _emissions(weights: np.ndarray, chain: Chain) -> np.ndarray:
-    scores = np.zeros((len(chain.symbols), weights.shape[-1]), weights.dtype)
-    for offset in _OFFSETS:
-        scores += weights[offset][chain.features].sum(axis=1).take(chain.neighbors(offset), axis=0)
-    scores[chain.is_border, 0], scores[chain.is_border, 1:] = 0, _FORBIDDEN
-    return scores
+def _scorer(weights: np.ndarray, chain: Chain) -> Callable[[np.ndarray], np.ndarray]:
+    """The function from positions in ``chain`` to the score of each state at each of them."""
+    by_symbol = weights[:, chain.features].sum(axis=2)
+
+    def emissions(at: np.ndarray) -> np.ndarray:
+        scores = np.zeros((len(at), weights.shape[-1]), weights.dtype)
+        for offset in _OFFSETS:
+            neighbors = chain.symbols.take(at + offset - REACH, mode="wrap")
+            scores += by_symbol[offset].take(neighbors, axis=0)
+        is_border = chain.is_border[at]
+        scores[is_border, 0], scores[is_border, 1:] = 0, _FORBIDDEN
+        return scores
+
+    return emissions
 
 
 @dataclass(frozen=True)
@@ -58,10 +64,10 @@ class RandomField:
 
     def emissions(self, chain: Chain) -> np.ndarray:
         """The score of each state at each token."""
-        return _emissions(self.weights, chain)
+        return _scorer(self.weights, chain)(np.arange(len(chain.symbols)))
 
-    def _contested(self, emissions: np.ndarray) -> np.ndarray:
-        """Whether the best path may leave state 0 at each token.
+    def _contested(self, emissions: Iterable[np.ndarray]) -> np.ndarray:
+        """Whether the best path may leave state 0 at each token, given the emissions in parts.
 
         It does so only over a stretch that scores better than staying, and an upper bound on every
         stretch's gain follows from running totals. This is exact, and rules out nearly all tokens.
@@ -69,26 +75,32 @@ class RandomField:
         moves = self.transitions - self.transitions[0, 0]
         arrivals = moves[1:, 1:].max(axis=0)
         ends = (moves[0, 1:] - arrivals).max() + moves[1:, 0].max()
-        gains = (emissions[:, 1:] + arrivals).max(axis=1) - emissions[:, 0]
-        totals = np.append(0, gains.cumsum(dtype=float))
+        gains = [(part[:, 1:] + arrivals).max(axis=1) - part[:, 0] for part in emissions]
+        totals = np.concatenate([[0], *gains]).cumsum(dtype=float)
         best_after = np.maximum.accumulate(totals[:0:-1])[::-1]
         return best_after - np.minimum.accumulate(totals[:-1]) + ends >= 0
 
-    def decode(self, chain: Chain) -> np.ndarray:
-        """The states of the best path, by the Viterbi algorithm over all contested runs at once."""
-        states = np.zeros(len(chain.symbols), np.int64)
-        if len(self.transitions) == 1:
-            return states
-        best = self.emissions(chain)
-        steps = _in_step(*runs(self._contested(best) & ~chain.is_border))
+    def _viterbi(self, best: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+        """The best states within runs that lie between tokens of state 0, all runs at once."""
         for number, at in enumerate(steps):
             arriving = best[at - 1, :, None] + self.transitions
             best[at] += arriving.max(axis=1) if number else self.transitions[0]
             best[at] -= best[at].max(axis=1, keepdims=True)
+        states = np.zeros(len(best), np.int64)
         for at in reversed(steps):
             states[at] = (best[at] + self.transitions.T[states[at + 1]]).argmax(axis=1)
         return states
 
+    def decode(self, chain: Chain) -> np.ndarray:
+        """The states of the best path. Only the contested tokens' scores are held at once."""
+        emissions, size = _scorer(self.weights, chain), len(chain.symbols)
+        parts = np.array_split(np.arange(size), size // _TOKENS_AT_ONCE + 1)
+        contested = self._contested(map(emissions, parts)) & ~chain.is_border
+        kept = np.flatnonzero(contested | np.roll(contested, 1))
+        states = np.zeros(size, np.int64)
+        states[kept] = self._viterbi(emissions(kept), _in_step(*runs(contested[kept])))
+        return states
+
 
 def _expectations(
     emissions: np.ndarray, transitions: np.ndarray, steps: list[np.ndarray], is_border: np.ndarray
@@ -137,7 +149,7 @@ def fit_random_field(
 
     def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
         weights, transitions = unpack(flat)
-        emissions = _emissions(weights, chain)
+        emissions = RandomField(weights, transitions).emissions(chain)
         log_total, marginals, moves = _expectations(emissions, transitions, steps, chain.is_border)
         errors, slopes = marginals - seen_states, np.zeros(shape)
         for offset in _OFFSETS:
