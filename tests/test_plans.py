@@ -16,9 +16,11 @@ from gridlake.session import overridden_settings
 from gridlake.sinks.lake import scratch_lake
 from gridlake.sources.season import read_season
 from gridlake.streaming.participation import live_participation
+from gridlake.tables.frames import LABELS
 from gridlake.tables.moments import at_event, between_events
-from gridlake.tables.participation import player_plays
+from gridlake.tables.participation import participation, player_plays
 from gridlake.tables.positions import QB_STATS, position_rows
+from tests.builders import arrow_table, game
 
 UNWANTED_OPERATORS = ["EvalPython", "Cartesian", "NestedLoop", "Broadcast"]
 BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
@@ -28,12 +30,21 @@ NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.maxMetadataStringLength": "1000",
 }
+TINY_THRESHOLDS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def is_split(joined):
+    joined.collect()
+    return "skew=true" in plan_of(joined)
+
+
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark):
     with overridden_settings(spark, NOTHING_IS_SMALL):
@@ -122,20 +133,22 @@ def test_frames_are_pruned_and_folded_before_any_shuffle(spark, small_dir):
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark):
     rows = spark.range(0, 30_000, 1, 8).withColumn("key", F.greatest("id", F.lit(20_000)))
     summary = rows.groupBy("key").count()
-    tiny_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-
-    def is_split(joined):
-        joined.collect()
-        return "skew=true" in plan_of(joined)
-
-    with overridden_settings(spark, tiny_thresholds):
+    with overridden_settings(spark, TINY_THRESHOLDS):
         assert not is_split(rows.join(summary, "key"))
         assert is_split(join_summary(rows, summary, ["key"]))
 
 
+def test_an_oversized_game_is_split_when_joined_to_the_schedule(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "greatest(id, 50000) AS game_id", "id AS play_id"
+    )
+    tracking = rows.withColumns(dict.fromkeys(["nfl_id", "frame_id"], F.lit(1)))
+    tracking = tracking.withColumns(dict.fromkeys(LABELS, F.lit("home")))
+    games = spark.createDataFrame(arrow_table("games", [game(50_000)]))
+    with overridden_settings(spark, TINY_THRESHOLDS):
+        assert is_split(participation(tracking, games))
+
+
 def test_files_of_a_landing_table_are_parsed_without_a_shuffle(spark, small_dir):
     assert "Exchange" not in plan_of(JOBS["ingest_tracking_files"](spark, small_dir))
 
