@@ -107,7 +107,7 @@ class Block:
         order = np.argsort(self._signatures, axis=None)
         self._keys, self._posted = self._signatures.ravel()[order], order // scheme.coordinates
         self._shingles = np.sort(np.concatenate([member.shingles for member in residents]))
-        self.components = np.array([member.component for member in residents])
+        self._components = np.array([member.component for member in residents])
 
     def _candidates(self, probe: Member, component: int) -> np.ndarray:
         """Residents of other components that reach the match threshold, best first.
@@ -119,7 +119,7 @@ class Block:
         ends = np.searchsorted(self._keys, probe.prefix, "right")
         met = np.zeros(len(self._residents), bool)
         met[self._posted[ranges(starts, ends - starts)]] = True
-        found = np.flatnonzero(met & (self.components != component))
+        found = np.flatnonzero(met & (self._components != component))
         collisions = (self._signatures[found] == probe.signature).sum(axis=1)
         retained = np.count_nonzero(collisions >= self._scheme.match_threshold)
         return found[np.argsort(-collisions, kind="stable")[:retained]]
@@ -135,23 +135,28 @@ class Block:
     def _is_similar(self, a: np.ndarray, b: np.ndarray) -> bool:
         return self._scheme.suffices(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
 
-    def _link(self, probe: Member, component: int, is_resident: bool) -> int:
-        candidates = self._candidates(probe, component)
+    def _link(self, probe: Member, component: int, is_resident: bool) -> list[int]:
+        """Merge the probe's component with those of the residents similar to it, and list these."""
+        candidates, joined = self._candidates(probe, component), []
         if len(candidates) > 1:
             candidates = self._within_reach(probe, candidates, is_resident)
         for number in candidates.tolist():
-            other = int(self.components[number])
+            other = int(self._components[number])
             partner = self._residents[number]
             if other != component and self._is_similar(probe.shingles, partner.shingles):
+                joined.append(other)
                 component, absorbed = sorted((component, other))
-                self.components[self.components == absorbed] = component
-        return component
+                self._components[self._components == absorbed] = component
+        return joined
 
-    def link_residents(self) -> None:
-        """Merge the components of all similar residents."""
+    def resident_links(self) -> list[tuple[int, int]]:
+        """Each resident's component, and the least one that similar residents connect it with."""
         for number, member in enumerate(self._residents):
-            self._link(member, int(self.components[number]), is_resident=True)
-
-    def link_visitor(self, visitor: Member) -> int:
-        """Merge the components of the residents similar to ``visitor``; return its new one."""
-        return self._link(visitor, visitor.component, is_resident=False)
+            self._link(member, int(self._components[number]), is_resident=True)
+        before = (member.component for member in self._residents)
+        return list(zip(before, self._components.tolist(), strict=True))
+
+    def visitor_links(self, visitor: Member) -> list[tuple[int, int]]:
+        """The visitor's component, and each other one in which it has a similar resident."""
+        joined = self._link(visitor, visitor.component, is_resident=False)
+        return [(visitor.component, other) for other in joined]

@@ -177,17 +177,16 @@ def _tile_rows(batches: Batches) -> Iterator[tuple[int, bool, Member]]:
 
 
 def _tile_links(scheme: MinHash, batches: Batches) -> Iterator[tuple[int, int]]:
-    """For each set in a tile, its component and the one that the tile merges this into."""
+    """Enough pairs of components to connect all those that have similar sets in a tile."""
     for _, group in groupby(_tile_rows(batches), itemgetter(0)):
         residents, visitors = [], []
         for _, visits, member in group:
             (visitors if visits else residents).append(member)
         block = Block(scheme, residents)
         if not visitors:
-            block.link_residents()
-        yield from ((member.component, block.link_visitor(member)) for member in visitors)
-        before = (member.component for member in residents)
-        yield from zip(before, block.components.tolist(), strict=True)
+            yield from block.resident_links()
+        for visitor in visitors:
+            yield from block.visitor_links(visitor)
 
 
 def _merges(tiles: DataFrame, scheme: MinHash) -> DataFrame:

@@ -80,6 +80,20 @@ def test_small_blocks_lose_no_link_and_stay_small(spark, monkeypatch):
     assert len(largest_tiles) == 2 and all(0 < size < 40 for size in largest_tiles)
 
 
+def test_long_chains_that_cross_many_blocks_hold_together(spark):
+    roads = [words(700, ("road", number)) for number in range(40)]
+    links = [
+        (k, " ".join(road[at : at + 100]))
+        for k, road in enumerate(roads)
+        for at in range(0, 600, 12)
+    ]
+    random.Random(2).shuffle(links)
+    leaders = {road: doc_id for doc_id, (road, _) in reversed(list(enumerate(links)))}
+    groups = near_duplicate_groups(documents_of(spark, enumerate(text for _, text in links)))
+    expected = [(doc_id, leaders[road]) for doc_id, (road, _) in enumerate(links)]
+    assert_rows(groups.select("doc_id", "component_id"), expected)
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = rows_of(pq.read_table(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     assert_rows(queries.near_duplicate_report(spark, sample_dir), all_pairs_groups(rows))
