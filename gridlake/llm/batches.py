@@ -62,6 +62,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slice, pa
     offsets = bounds_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
     for start, end in pairwise([*np.flatnonzero(is_new(offsets // size)).tolist(), len(texts)]):
         yield slice(start, end), texts[start:end].cast(pa.string())
+    # Workers outlive their tasks, and Arrow's pool would keep all that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def over_text(

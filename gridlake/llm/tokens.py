@@ -24,9 +24,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How ids are held in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_SLOT_BITS = 20
-_KEY_BYTES = 23
-_SLOT_IDS = 12
+# The memo takes 17 MB in each Python worker.
+_SLOT_BITS = 19
+_KEY_BYTES = 15
+_SLOT_IDS = 8
 _WORDS_PER_CALL = 64
 
 _BYTES = np.arange(256)
@@ -48,29 +49,29 @@ class _Memo:
     """The ids of recent short pieces. A piece has one slot, where it is recognised by its bytes."""
 
     def __init__(self, id_type: np.dtype):
-        self._keys = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
+        self._keys = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
         self.counts = np.zeros(1 << _SLOT_BITS, np.uint8)
         self.ids = np.zeros(_SLOT_IDS << _SLOT_BITS, id_type)
 
     @staticmethod
     def locate(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each piece's key, made of its leading bytes and its length, and its slot."""
-        view, starts, lengths = octets(data + bytes(16)), bounds[:-1], np.diff(bounds)
-        first, second, third = (
+        view, starts, lengths = octets(data + bytes(8)), bounds[:-1], np.diff(bounds)
+        first, second = (
             low_bytes(view[starts + done], np.clip(lengths - done, 0, min(8, _KEY_BYTES - done)))
-            for done in (0, 8, 16)
+            for done in (0, 8)
         )
-        third |= np.minimum(lengths, 255).astype(np.uint64) << 56
-        slots = mix((first * GOLDEN + second) * GOLDEN + third) >> (64 - _SLOT_BITS)
-        return np.column_stack([first, second, third]), slots.view(np.int64)
+        second |= np.minimum(lengths, 255).astype(np.uint64) << 56
+        slots = mix(first * GOLDEN + second) >> (64 - _SLOT_BITS)
+        return np.column_stack([first, second]), slots.view(np.int64)
 
     def holds(self, keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
         differences = self._keys.take(slots, axis=0) ^ keys
-        return (differences[:, 0] | differences[:, 1] | differences[:, 2]) == 0
+        return (differences[:, 0] | differences[:, 1]) == 0
 
     def add(self, keys: np.ndarray, slots: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
         counts = np.diff(bounds)
-        fitting = np.flatnonzero((keys[:, 2] >> 56 <= _KEY_BYTES) & (counts <= _SLOT_IDS))
+        fitting = np.flatnonzero((keys[:, 1] >> 56 <= _KEY_BYTES) & (counts <= _SLOT_IDS))
         slots, winners = np.unique(slots[fitting], return_index=True)
         chosen = fitting[winners]
         counts = counts[chosen]
