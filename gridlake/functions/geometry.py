@@ -15,11 +15,6 @@ def is_located() -> Column:
     return F.col("x").isNotNull() & F.col("y").isNotNull()
 
 
-def located(points: Column) -> Column:
-    """The elements of ``points`` that have both coordinates."""
-    return F.filter(points, lambda point: point["x"].isNotNull() & point["y"].isNotNull())
-
-
 def distance(a: Column, b: Column) -> Column:
     """The straight-line distance between two points."""
     along, across = a["x"] - b["x"], a["y"] - b["y"]

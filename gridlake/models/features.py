@@ -9,40 +9,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridlake.football import SNAP_EVENT, TRACK_KEY
-from gridlake.functions.geometry import located
+from gridlake.functions.geometry import is_located
+from gridlake.operators.joins import join_summary
 from gridlake.storage import materialize
-from gridlake.tables.frames import tracks, without_ball
+from gridlake.tables.frames import without_ball
 
 LAST_TRAINING_WEEK = 12
 SEED = 7
 
 
 def snapped_tracks(tracking: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Each player's first ``labels`` and located ``points`` on each play.
+    """Each player's first ``labels`` on each play, and its ``snap`` and ``finish`` in milliseconds.
 
-    The points' ``time``, and the track's ``snap`` and ``finish``, are in milliseconds. A track that
-    missed the snap event starts from its first frame instead.
+    A track that missed the snap event starts from its first frame instead.
     """
-    time = F.col("time")
-    return tracks(
-        without_ball(tracking).withColumn("time", F.unix_millis("frame_time")),
-        ["time", "x", "y"],
-        first=F.min(F.struct("frame_id", *labels)),
-        snap=F.coalesce(F.min(F.when(F.col("event") == SNAP_EVENT, time)), F.min(time)),
-        finish=F.max(time),
-    ).select(
-        *TRACK_KEY,
-        *(f"first.{label}" for label in labels),
-        located(F.col("points")).alias("points"),
-        "snap",
-        "finish",
+    time = F.unix_millis("frame_time")
+    snap = F.coalesce(F.min(F.when(F.col("event") == SNAP_EVENT, time)), F.min(time))
+    return (
+        without_ball(tracking)
+        .groupBy(*TRACK_KEY)
+        .agg(
+            F.min(F.struct("frame_id", *labels)).alias("first"),
+            snap.alias("snap"),
+            F.max(time).alias("finish"),
+        )
+        .select(*TRACK_KEY, *(f"first.{label}" for label in labels), "snap", "finish")
     )
 
 
-def point_at(time: Column) -> Column:
-    """Where the track's ``points`` last were at ``time``; their start if they begin later."""
-    earlier = F.filter("points", lambda point: point["time"] <= time)
-    return F.coalesce(F.try_element_at(earlier, F.lit(-1)), F.get("points", 0))
+def with_points(tracks: DataFrame, tracking: DataFrame, **times: Sequence[Column]) -> DataFrame:
+    """Add, for each list of ``times``, an array of the points where the player last was by then.
+
+    A track that is located only later gives its first point, and one that never is gives nulls.
+    The points are aggregates, so a track of any length is neither gathered nor left to one task.
+    """
+    point = F.when(is_located(), F.struct("frame_id", "x", "y")).alias("point")
+    frames = tracking.select(*TRACK_KEY, F.unix_millis("frame_time").alias("time"), point)
+
+    def point_at(time: Column) -> Column:
+        return F.coalesce(F.max(F.when(F.col("time") <= time, F.col("point"))), F.min("point"))
+
+    paths = (F.array(*map(point_at, own)).alias(name) for name, own in times.items())
+    return join_summary(frames, tracks, TRACK_KEY).groupBy(*tracks.columns).agg(*paths)
 
 
 def clipped(value: Column, low: float, high: float) -> Column:

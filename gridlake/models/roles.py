@@ -24,9 +24,9 @@ from gridlake.models.features import (
     LAST_TRAINING_WEEK,
     SEED,
     feature_vector,
-    point_at,
     snapped_tracks,
     split_by_week,
+    with_points,
 )
 from gridlake.sources.season import Source, read_season
 from gridlake.tables.participation import scheduled_plays
@@ -38,18 +38,16 @@ OPENING_LEGS = 6
 OPENING_LEG_MILLISECONDS = 500
 
 
-def _with_paths(snapped: DataFrame) -> DataFrame:
-    def path(legs: int, duration: Column | int) -> Column:
-        numbers = F.sequence(F.lit(0), F.lit(legs))
-        return F.transform(
-            numbers, lambda number: point_at(F.col("snap") + number * duration / legs)
-        )
+def _with_paths(snapped: DataFrame, tracking: DataFrame) -> DataFrame:
+    def times(legs: int, duration: Column | int) -> list[Column]:
+        return [F.col("snap") + number * duration / legs for number in range(legs + 1)]
 
-    paths = {
-        "whole": path(WHOLE_LEGS, F.col("finish") - F.col("snap")),
-        "opening": path(OPENING_LEGS, OPENING_LEGS * OPENING_LEG_MILLISECONDS),
-    }
-    return snapped.withColumns(paths).drop("points")
+    return with_points(
+        snapped,
+        tracking,
+        whole=times(WHOLE_LEGS, F.col("finish") - F.col("snap")),
+        opening=times(OPENING_LEGS, OPENING_LEGS * OPENING_LEG_MILLISECONDS),
+    )
 
 
 def _path_predictors() -> list[Column]:
@@ -88,7 +86,7 @@ def classify_routes(
     season = read_season(spark, source)
     runs = snapped_tracks(season.tracking, ["route", "play_direction"]).dropna(subset=["route"])
     examples = (
-        _with_paths(runs)
+        _with_paths(runs, season.tracking)
         .join(season.games, "game_id")
         .select(*TRACK_KEY, "week", "route", feature_vector(_path_predictors()))
     )
@@ -113,7 +111,7 @@ def infer_position_group(
     predictors = [depth(F.col("whole")[0]["x"]), *_path_predictors()]
     players = snapped_tracks(season.tracking, ["position", "play_direction"])
     examples = (
-        _with_paths(players.where(has_position(*DEFENDERS, *UNGROUPED_BACKS)))
+        _with_paths(players.where(has_position(*DEFENDERS, *UNGROUPED_BACKS)), season.tracking)
         .join(scheduled_plays(season), PLAY_KEY)
         .select(*TRACK_KEY, "week", listed_group.alias("listed_group"), feature_vector(predictors))
     )

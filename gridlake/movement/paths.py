@@ -16,7 +16,7 @@ from gridlake.functions.geometry import (
 from gridlake.functions.times import seconds_between
 from gridlake.operators.neighbors import nearest_neighbors
 from gridlake.sources.season import Source, read_season
-from gridlake.tables.frames import track_steps, tracks, without_ball
+from gridlake.tables.frames import track_steps, without_ball
 
 LONGEST_FILLED_GAP = 4
 CELL_YARDS = 5
@@ -96,18 +96,31 @@ def route_shapes(tracking: DataFrame) -> DataFrame:
 
     Runs to the left are turned around, so that the same route has the same shape both ways.
     """
-    points, first = F.col("points"), F.col("points")[0]
-    last_index = F.size(points) - 1
-    waypoints = [
-        points[F.floor(last_index * number / SHAPE_POINTS).cast("int")]
+    track = Window.partitionBy(*TRACK_KEY)
+    index, last_index = F.col("index"), F.col("last_index")
+
+    def at_point(number: int, value: Column) -> Column:
+        return F.max(F.when(index == F.floor(last_index * number / SHAPE_POINTS), value))
+
+    turn = at_point(0, heading(F.col("play_direction")))
+    offsets = (
+        (at_point(number, F.col(axis)) - at_point(0, F.col(axis))) * turn
         for number in range(1, SHAPE_POINTS + 1)
-    ]
-    turn = heading(first["play_direction"])
-    shape = F.array(*((point[axis] - first[axis]) * turn for point in waypoints for axis in "xy"))
+        for axis in "xy"
+    )
+    has_route = F.col("route").isNotNull().alias("has_route")
     return (
-        tracks(without_ball(tracking).where(is_located()), ["x", "y", "route", "play_direction"])
-        .where((last_index > 0) & first["route"].isNotNull())
-        .select(F.struct(*TRACK_KEY).alias("id"), shape.alias("vector"))
+        without_ball(tracking)
+        .where(is_located())
+        .select(*FRAME_KEY, "x", "y", "play_direction", has_route)
+        .distinct()
+        .withColumn("index", F.row_number().over(track.orderBy("frame_id")) - 1)
+        .withColumn("last_index", F.max(index).over(track))
+        .where(last_index > 0)
+        .groupBy(*TRACK_KEY)
+        .agg(F.array(*offsets).alias("vector"), at_point(0, F.col("has_route")).alias("is_run"))
+        .where("is_run")
+        .select(F.struct(*TRACK_KEY).alias("id"), "vector")
     )
 
 

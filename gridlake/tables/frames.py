@@ -84,15 +84,3 @@ def track_steps(
     start = F.last(F.when(is_located(), end) if bridge else end, ignorenulls=True).over(earlier)
     frames = tracking.groupBy(*FRAME_KEY, "x", "y", *columns).agg(F.count("*").alias("copies"))
     return frames.withColumns({"start": start, "end": end})
-
-
-def tracks(tracking: DataFrame, fields: Sequence[str], **measures: Column) -> DataFrame:
-    """One row per track, with its distinct frames as ``points`` and any aggregate ``measures``.
-
-    The points are structs of ``frame_id`` and ``fields`` in frame order. Copies are folded
-    before the one shuffle, so a track's size is bounded by the length of a play.
-    """
-    return tracking.groupBy(*TRACK_KEY).agg(
-        F.sort_array(F.collect_set(F.struct("frame_id", *fields))).alias("points"),
-        *(measure.alias(name) for name, measure in measures.items()),
-    )
