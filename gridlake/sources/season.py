@@ -1,6 +1,6 @@
 """The source tables of a season, wherever they come from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,9 +84,9 @@ def read_season(spark: SparkSession, source: Source) -> Season:
     return Season(open_table)
 
 
-def input_version(spark: SparkSession, folder: str) -> str:
-    """A digest of the names, sizes and times of the lake's input files, which are not opened."""
-    paths = [f"{folder}/{name}.parquet" for name in LAKE_INPUTS]
+def input_version(spark: SparkSession, folder: str, tables: Iterable[str] = LAKE_INPUTS) -> str:
+    """A digest of the names, sizes and times of the tables' files, which are not opened."""
+    paths = [f"{folder}/{name}.parquet" for name in tables]
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(digest)).first()[0] or "empty"

@@ -29,7 +29,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", SETTINGS)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
