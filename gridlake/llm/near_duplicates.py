@@ -43,8 +43,14 @@ BLOCK_WEIGHT = 250_000
 # About so many sets of a divided home live in all its blocks, and thereby connect them.
 _BRIDGES = 8
 _LINKS_PER_BATCH = 50_000
-# Every step is stored, so its shuffle files can go as soon as it ends.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Every step is stored, so its shuffle files can go as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A long list or a large component is split among tasks, however the session was set up.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def _text_hash() -> Column:
@@ -159,7 +165,7 @@ def _members(
     full = over_text(partial(_full_sets, scheme), "signature array<long>, shingles array<long>")
     return (
         texts.join(placed, ["doc_id", "text_hash"])
-        .dropDuplicates(["set_id"])
+        .dropDuplicates(["doc_id", "text_hash"])
         .withColumns({"full": full, "block": F.xxhash64("home", "part")})
         .select("set_id", "n_shingles", "prefix", "home", "parts", "is_bridge", "block", "full.*")
     )
@@ -245,7 +251,23 @@ def _with_reach(undecided: DataFrame) -> DataFrame:
     return undecided.select("set_id", "rank", "block", "n_shingles", "prefix").join(reach, "set_id")
 
 
-def _visits(reaching: DataFrame, scheme: MinHash) -> DataFrame:
+def _with_hosts(travellers: DataFrame, hosts: DataFrame, shares: Column) -> DataFrame:
+    """Join on ``key``, with each list's travellers salted into ``shares``.
+
+    Both sides repeat the key, so the rows that come out can dwarf the bytes that go in, which are
+    all that adaptive execution sees.
+    """
+    crowds = travellers.groupBy("key").agg(shares.alias("salts"))
+    own_salt = F.pmod(F.xxhash64("set_id"), F.col("salts"))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1))
+    salted, copied = (
+        join_summary(side, crowds, ["key"]).withColumn("salt", salt).drop("salts")
+        for side, salt in ((travellers, own_salt), (hosts, every_salt))
+    )
+    return salted.join(copied, ["key", "salt"])
+
+
+def _visits(reaching: DataFrame, scheme: MinHash, block_weight: int) -> DataFrame:
     """Which set must visit which ``host`` block. Of two components, the lesser one travels."""
     postings = reaching.withColumn("key", F.explode("prefix")).drop("prefix")
     best_case = [
@@ -260,7 +282,7 @@ def _visits(reaching: DataFrame, scheme: MinHash) -> DataFrame:
     travellers = join_summary(postings, lists, ["key"]).where(may_link).select(*postings.columns)
     hosts = postings.groupBy("key", F.col("block").alias("host")).agg(*best_case)
     return (
-        travellers.join(hosts, "key")
+        _with_hosts(materialize(travellers, "travellers"), hosts, _shares(scheme, block_weight))
         .where(may_link & (F.col("host") != F.col("block")))
         .select("set_id", "n_shingles", "host")
         .distinct()
@@ -297,7 +319,8 @@ def _set_components(
     at_home = _merges(_home_tiles(members), scheme)
 
     undecided = materialize(_undecided(members, at_home), "undecided")
-    visits = materialize(_visits(materialize(_with_reach(undecided), "reach"), scheme), "visits")
+    reaching = materialize(_with_reach(undecided), "reach")
+    visits = materialize(_visits(reaching, scheme, block_weight), "visits")
     abroad = _merges(_visited_tiles(undecided, visits, scheme, block_weight), scheme)
 
     alone = sets.select("digest", "doc_id", F.col("set_id").alias("component"))
@@ -319,7 +342,7 @@ def _groups(documents: DataFrame, scheme: MinHash, block_weight: int) -> DataFra
             F.coalesce("leader", "doc_id").alias("component_id"),
         )
 
-    with overridden_settings(documents.sparkSession, _FREE_SHUFFLES):
+    with overridden_settings(documents.sparkSession, _SETTINGS):
         groups = materialize_result(documents.sparkSession, "groups", compute)
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
