@@ -9,6 +9,9 @@ stages but the last return the columns that they are given, and none reads any o
 id alone. Long texts count whole, null ids are kept, and no documents give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,9 @@ from gridlake.llm.corpus import read_table, training_labels
 from gridlake.llm.decontamination import drop_contaminated
 from gridlake.llm.near_duplicates import drop_near_duplicates
 from gridlake.llm.packing import pack_documents
+from gridlake.llm.runs import run_stages
 from gridlake.llm.toxicity import drop_toxic, train_toxicity_model
+from gridlake.session import build_session
 from gridlake.storage import LoopTable
 
 
@@ -70,3 +75,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = latest.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Keep every stage's result in a folder, going on from where an earlier run stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the results")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    for name, path in run_stages(spark, STAGES, options.corpus, options.output).items():
+        print(f"{name}: {spark.read.parquet(path).count()} rows in {path}")
+
+
+if __name__ == "__main__":
+    main()
