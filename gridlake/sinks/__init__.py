@@ -1 +1 @@
-"""Writing tables. Earlier content is only ever replaced through Spark's own overwrite modes."""
+"""Writing tables. Earlier files are only ever removed by Spark's own overwrite modes."""

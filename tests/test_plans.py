@@ -26,6 +26,9 @@ UNWANTED_OPERATORS = ["EvalPython", "Cartesian", "NestedLoop", "Broadcast"]
 BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
 # One task may take the partial aggregates of the others, and here also one row per week.
 WINDOWS_OVER_WEEKS = ["approx_weekly_reach"]
+WHOLE_LAKE_JOBS = [
+    "compact_lake",
+]
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.maxMetadataStringLength": "1000",
@@ -87,6 +90,11 @@ def test_builds_and_rankings_read_tracking_once(plans_of, name):
     assert "".join(plans_of(name)).count("/tracking.parquet") == 1
 
 
+@pytest.mark.parametrize("name", WHOLE_LAKE_JOBS)
+def test_a_pass_over_the_lake_gathers_no_list_of_its_files(plans_of, name):
+    assert not re.search(r"FileIndex.*_stats\.parquet", "\n".join(plans_of(name)))
+
+
 def test_an_audit_reads_the_files_once(plans_of):
     assert "".join(plans_of("audit_landing_files")).count("/landing_files.parquet") == 1
 
