@@ -54,12 +54,15 @@ def compare_tables(old: Tables, new: Tables) -> DataFrame:
     surplus = materialize(balance.where(F.col("surplus") != 0), "surplus")
     change = F.when(count(-1) == 0, INSERT).when(count(1) == 0, DELETE).otherwise(UPDATE)
     columns = F.when(F.col("change") == UPDATE, F.coalesce("changed_columns", F.lit("")))
-    return (
+    changes = materialize(
         keyed.join(surplus, "key", "left_semi")
         .groupBy("key")
-        .agg(change.alias("change"), count(-1).alias("old_rows"), count(1).alias("new_rows"))
-        .join(_changed_columns(surplus, values), "key", "left")
-        .select("key.*", "change", "old_rows", "new_rows", columns.alias("changed_columns"))
+        .agg(change.alias("change"), count(-1).alias("old_rows"), count(1).alias("new_rows")),
+        "changed-keys",
+    )
+    updates = surplus.join(changes.where(F.col("change") == UPDATE), "key", "left_semi")
+    return changes.join(_changed_columns(updates, values), "key", "left").select(
+        "key.*", "change", "old_rows", "new_rows", columns.alias("changed_columns")
     )
 
 
@@ -69,8 +72,8 @@ def export_changes(old: Lake, new: Lake, folder: str) -> DataFrame:
     A change set has the table's columns and ``change``. It holds the whole new rows of inserted and
     updated keys, and just the key of deleted ones.
     """
-    tables = new.read_all()
-    changes = materialize(compare_tables(old.read_all(), tables), "changes")
+    tables = new.copy_all()
+    changes = materialize(compare_tables(old.copy_all(), tables), "changes")
 
     def export(name: str) -> None:
         key = _key_of(tables[name])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.session import run_concurrently
 from gridlake.sinks.partitioned import PartitionedTable
 from gridlake.sinks.updates import UpdateLog
-from gridlake.storage import list_names, scratch_path, touch
+from gridlake.storage import list_names, materialize, scratch_path, touch
 from gridlake.tables.positions import POSITION_TABLES
 from gridlake.tables.roster import ROSTER, ROSTER_SCHEMA
 
@@ -97,6 +97,12 @@ class Lake:
 
         return dict(run_concurrently(self.spark, scan, names))
 
+    def copy_all(self, names: Iterable[str] = TABLE_NAMES) -> dict[str, DataFrame]:
+        """The tables as scratch copies in few files, for work that passes over them repeatedly."""
+        tables = self.scan_all(names)
+        copies = run_concurrently(self.spark, lambda name: materialize(tables[name], name), tables)
+        return dict(zip(tables, copies, strict=True))
+
     def replace_partitions(self, tables: Tables, scopes: Tables) -> None:
         """Replace, in each table, the games or the teams' games that its scope lists."""
 
