@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.football import TRACK_KEY
 from gridlake.plans.conversion import SourceStore
 from gridlake.plans.quality import QualityError, enforce, publishing_tolerances, quality_report
 from gridlake.plans.refresh import rewrite_games
 from gridlake.plans.staging import stage_position_tables, stage_roster
-from gridlake.plans.summaries import partition_sizes
+from gridlake.plans.summaries import SIZE_COLUMNS, partition_sizes
 from gridlake.sinks.lake import POSITION_TABLE_NAMES, TABLE_NAMES, Lake, scratch_lake
 from gridlake.sources.csv_files import TRACKING_FEED
 from gridlake.sources.ingest import BUILD_NEEDS, Dialect, read_landing_table
@@ -52,11 +53,9 @@ def take_delivery(
         lake.write_all(stage_position_tables(season))
     roster = stage_roster(season)
     lake.write_all(roster)
-    failures = {}
+    stored, failures = lake.scan_all(POSITION_TABLE_NAMES, TRACK_KEY), {}
     try:
-        enforce(
-            quality_report(roster | lake.read_all(POSITION_TABLE_NAMES)), publishing_tolerances()
-        )
+        enforce(quality_report(roster | stored), publishing_tolerances())
     except QualityError as error:
         logger.warning("%s", error)
         failures = error.failures
@@ -79,5 +78,5 @@ def refresh_lake_from_files(spark: SparkSession, source: Source) -> DataFrame:
 
     store = parsed_sources(lake)
     last_runs = store.games(store.runs()).groupBy("game_id").agg(F.max("run").alias("last_run"))
-    sizes = partition_sizes(lake.read_all())
+    sizes = partition_sizes(lake.scan_all(columns=SIZE_COLUMNS))
     return sizes.join(last_runs, "game_id", "left").select(*sizes.columns, "last_run")

@@ -41,4 +41,5 @@ class GrowingTable:
         if self.schema[self.key[0]] in ("int", "bigint"):
             stored = stored.where(near_any(arriving, self.key[0]))
         is_same = [arriving[name].eqNullSafe(stored[name]) for name in self.key]
-        return arriving.join(stored, is_same, "left_anti")
+        # Sorted keys take so little space on disk that Spark would broadcast millions of them.
+        return arriving.join(stored.hint("merge"), is_same, "left_anti")

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gridlake import storage
@@ -13,6 +14,7 @@ from gridlake.operators.joins import join_summary
 from gridlake.plans.leaderboards import QUESTIONS
 from gridlake.profiling.browse import lookup
 from gridlake.session import overridden_settings
+from gridlake.sinks.appends import GrowingTable
 from gridlake.sinks.lake import scratch_lake
 from gridlake.sources.season import read_season
 from gridlake.streaming.participation import live_participation
@@ -29,11 +31,13 @@ WINDOWS_OVER_WEEKS = ["approx_weekly_reach"]
 WHOLE_LAKE_JOBS = [
     "compact_lake",
     "export_lake_changes",
+    "refresh_lake_from_files",
 ]
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.maxMetadataStringLength": "1000",
 }
+SMALL_IS_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "10m"}
 TINY_THRESHOLDS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -78,6 +82,21 @@ def plans_of(spark, small_dir):
     return lambda name: started[name].result()
 
 
+@pytest.fixture
+def appending_plans(spark, monkeypatch):
+    """Collects the plans of all appends, in a session that broadcasts what looks small."""
+    recorded, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, mode=None, **options):
+        if mode == "append":
+            recorded.append(plan_of(writer._df))
+        write(writer, path, mode, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with overridden_settings(spark, SMALL_IS_BROADCAST):
+        yield recorded
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_forced_broadcast_or_single_task(plans_of, name):
     plans = "\n".join(plans_of(name))
@@ -169,3 +188,11 @@ def test_lookups_reach_the_scan_and_lake_reads_skip_folders(spark, small_dir):
     lake.write("qb_stats", QB_STATS.select(position_rows(season)))
     one_folder = lookup(lake.read("qb_stats"), game_id=1).where(F.col("team") == "AAA")
     assert re.search(r"PartitionFilters: \[[^]]*game_id[^]]*AAA", plan_of(one_folder))
+
+
+def test_an_append_does_not_broadcast_the_stored_keys(spark, tmp_path, appending_plans):
+    table = GrowingTable(spark, str(tmp_path), {"id": "bigint"}, ["id"])
+    for size in (3, 5):
+        table.append_new(spark.range(size))
+    assert table.read().count() == 5
+    assert "LeftAnti" in appending_plans[-1] and "Broadcast" not in appending_plans[-1]
