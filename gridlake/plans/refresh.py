@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.plans.staging import only_games, stage_lake, stage_position_tables, stage_roster
-from gridlake.plans.summaries import partition_sizes
+from gridlake.plans.summaries import SIZE_COLUMNS, partition_sizes
 from gridlake.sinks.lake import POSITION_TABLE_NAMES, TEAM_AND_GAME, Lake, scratch_lake
 from gridlake.sources.season import Season, Source, read_season
 from gridlake.storage import materialize
@@ -70,7 +70,7 @@ def refresh_lake(
 
     games = refresh(season, lake, cutoff=cutoff)
     return (
-        partition_sizes(lake.read_all(POSITION_TABLE_NAMES))
+        partition_sizes(lake.scan_all(POSITION_TABLE_NAMES, SIZE_COLUMNS))
         .join(games.withColumn("refreshed", F.lit(True)), "game_id", "left")
         .fillna({"refreshed": False})
         .select("table_name", *TEAM_AND_GAME, "row_count", "players", "refreshed")

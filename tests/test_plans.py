@@ -32,6 +32,7 @@ WHOLE_LAKE_JOBS = [
     "compact_lake",
     "export_lake_changes",
     "refresh_lake_from_files",
+    "refresh_lake",
 ]
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
