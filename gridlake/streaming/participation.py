@@ -71,7 +71,7 @@ class LivePositionTables(LiveTable):
     def read(self) -> DataFrame:
         """The six tables' stored rows, with ``table_name``; none before the first batch."""
         if any(map(self._lake.completion, POSITION_TABLE_NAMES)):
-            return stacked(self._lake.read_all(POSITION_TABLE_NAMES))
+            return stacked(self._lake.scan_all(POSITION_TABLE_NAMES))
         spark = self._lake.spark
         return stacked({table.name: no_rows(spark, table.schema) for table in POSITION_TABLES})
 

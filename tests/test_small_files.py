@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridlake.sinks import mounted, partitioned
 from gridlake.sinks.partitioned import PartitionedTable
+from gridlake.streaming import stream_position_tables
+from tests.builders import frame, game, play
 from tests.comparison import assert_rows, rows_of
 from tests.faults import files_in
 
@@ -70,3 +72,10 @@ def test_replaced_partitions_may_gain_keep_or_lose_files(spark, table):
     table.overwrite_partitions(new)
     assert_rows(table.read(), rows_of(new) + rows_of(games("old", {4: 1})))
     assert len(files_in(table.path)) == 6
+
+
+def test_streamed_tables_read_back_without_a_gathered_list_of_files(spark, season_of):
+    data_dir = season_of(tracking=[frame(1, position="QB")], games=[game()], plays=[play()])
+    stored = stream_position_tables(spark, data_dir)
+    assert_rows(stored.select("table_name", "nfl_id", "team"), [("qb_stats", 1, "AAA")])
+    assert stored.inputFiles() == []
