@@ -7,11 +7,13 @@ sum per step. They are preconditioned by solving bounded blocks of terms exactly
 the meetings between blocks to iterate on.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.operators.numbering import with_row_number
@@ -46,7 +48,8 @@ def fit_effects(
         )
         terms = with_row_number(totals, ["term"], "row")
         matrix = materialize(_normal_matrix(entries, terms, penalty), "meetings")
-        effects = _solve(matrix, terms.select("row", "residual"), block_terms)
+        with _held_by_block(matrix, block_terms) as blocks:
+            effects = _solve(blocks, terms.select("row", "residual"), block_terms)
         return terms.join(effects, "row").select(
             "term",
             "observations",
@@ -70,6 +73,22 @@ def _normal_matrix(entries: DataFrame, terms: DataFrame, penalty: float) -> Data
     )
 
 
+def _block_of(axis: str, block_terms: int) -> Column:
+    return F.floor(F.col(axis) / block_terms)
+
+
+@contextmanager
+def _held_by_block(matrix: DataFrame, block_terms: int) -> Iterator[DataFrame]:
+    """The matrix kept on the executors by its columns' ``block``, so steps move only vectors."""
+    tasks = max(matrix.rdd.getNumPartitions(), matrix.sparkSession.sparkContext.defaultParallelism)
+    blocks = matrix.withColumn("block", _block_of("column", block_terms))
+    held = blocks.repartition(tasks, "block").sortWithinPartitions("block").persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _with_guess(state: DataFrame, matrix: DataFrame, block_terms: int) -> DataFrame:
     """Add the ``guess`` that would remove the residual if no block met another."""
 
@@ -80,19 +99,31 @@ def _with_guess(state: DataFrame, matrix: DataFrame, block_terms: int) -> DataFr
         dense[tuple(places)] = cells["value"].to_numpy()
         return rows.append_column("guess", [np.linalg.solve(dense, rows["residual"].to_numpy())])
 
-    row_block, column_block = (F.floor(F.col(axis) / block_terms) for axis in ("row", "column"))
+    row_block = _block_of("row", block_terms)
     return (
         state.groupBy(row_block)
-        .cogroup(matrix.where(row_block == column_block).groupBy(row_block))
+        .cogroup(matrix.where(row_block == F.col("block")).groupBy("block"))
         .applyInArrow(solve_block, state.withColumn("guess", F.col("residual")).schema)
     )
 
 
-def _with_product(state: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Add the ``product`` of the matrix and the guess."""
-    guesses = state.select(F.col("row").alias("column"), "guess")
-    product = F.sum(F.col("value") * F.col("guess")).alias("product")
-    return state.join(matrix.join(guesses, "column").groupBy("row").agg(product), "row")
+def _with_product(state: DataFrame, matrix: DataFrame, block_terms: int) -> DataFrame:
+    """Add the ``product`` of the matrix and the guess.
+
+    Each block's guesses go to where its columns lie. Left to itself, Spark would gather and
+    broadcast the vectors of all terms at every step.
+    """
+    guesses = state.groupBy(_block_of("row", block_terms).alias("block")).agg(
+        F.min("row").alias("first"),
+        F.sort_array(F.collect_list(F.struct("row", "guess")))["guess"].alias("guesses"),
+    )
+    guess = F.get("guesses", (F.col("column") - F.col("first")).cast("int"))
+    products = (
+        matrix.join(guesses.hint("shuffle_hash"), "block")
+        .groupBy("row")
+        .agg(F.sum(F.col("value") * guess).alias("product"))
+    )
+    return state.join(products.hint("shuffle_hash"), "row")
 
 
 def _solve(matrix: DataFrame, residuals: DataFrame, block_terms: int) -> DataFrame:
@@ -103,7 +134,7 @@ def _solve(matrix: DataFrame, residuals: DataFrame, block_terms: int) -> DataFra
     errors, length = [], 1.0
     for step in count():
         state = table.store(_with_guess(state, matrix, block_terms))
-        state = table.store(_with_product(state, matrix))
+        state = table.store(_with_product(state, matrix, block_terms))
         error, curvature = state.agg(F.sum(residual * guess), F.sum(product * guess)).first()
         if not error or (errors and error <= _TOLERANCE * errors[0]):
             break

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridlake import storage
 from gridlake.catalog import JOBS
 from gridlake.operators.joins import join_summary
+from gridlake.operators.ridge import fit_effects
 from gridlake.plans.leaderboards import QUESTIONS
 from gridlake.profiling.browse import lookup
 from gridlake.session import overridden_settings
@@ -198,3 +199,18 @@ def test_an_append_does_not_broadcast_the_stored_keys(spark, tmp_path, appending
         table.append_new(spark.range(size))
     assert table.read().count() == 5
     assert "LeftAnti" in appending_plans[-1] and "Broadcast" not in appending_plans[-1]
+
+
+def test_solver_steps_broadcast_nothing(spark, monkeypatch):
+    steps, store = [], storage.LoopTable.store
+
+    def recording(table, rows):
+        steps.append(plan_of(rows))
+        return store(table, rows)
+
+    monkeypatch.setattr(storage.LoopTable, "store", recording)
+    plays = spark.range(2).selectExpr("array(id, id + 1) AS terms", "id AS outcome")
+    with overridden_settings(spark, SMALL_IS_BROADCAST):
+        effects = fit_effects(plays, 1.0, block_terms=2).orderBy("term").collect()
+    assert [row.adjusted for row in effects] == pytest.approx([0.25, 0.5, 0.75])
+    assert steps and "Broadcast" not in "".join(steps)
