@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.operators.reduce import union_all
 from gridlake.plans.build import publish
 from gridlake.plans.staging import stage_lake, stage_position_tables, stage_roster
-from gridlake.plans.summaries import table_sizes
+from gridlake.plans.summaries import SIZE_COLUMNS, table_sizes
 from gridlake.sinks.lake import TABLE_NAMES, Completion, Lake, Tables
 from gridlake.sources.season import Season, input_version, read_season
 from gridlake.tables.positions import POSITION_TABLES
@@ -54,5 +54,5 @@ def completion_report(lake: Lake) -> DataFrame:
             "players",
             F.lit(lake.completion(name).run).alias("completed_by_run"),
         )
-        for name, rows in lake.read_all().items()
+        for name, rows in lake.scan_all(columns=SIZE_COLUMNS).items()
     )

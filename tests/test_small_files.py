@@ -5,12 +5,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake.plans.resume import completion_report, resume_build
 from gridlake.sinks import mounted, partitioned
+from gridlake.sinks.lake import Lake
 from gridlake.sinks.partitioned import PartitionedTable
 from gridlake.streaming import stream_position_tables
 from tests.builders import frame, game, play
 from tests.comparison import assert_rows, rows_of
 from tests.faults import files_in
+from tests.small_season import TABLE_SIZES
 
 SCHEMA = {"id": "bigint", "team": "string", "game_id": "bigint", "note": "string"}
 # Made-up team names that a folder's name has to escape, or that look like something else.
@@ -79,3 +82,11 @@ def test_streamed_tables_read_back_without_a_gathered_list_of_files(spark, seaso
     stored = stream_position_tables(spark, data_dir)
     assert_rows(stored.select("table_name", "nfl_id", "team"), [("qb_stats", 1, "AAA")])
     assert stored.inputFiles() == []
+
+
+def test_completion_is_reported_without_a_gathered_list_of_files(spark, small_dir, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    resume_build(small_dir, lake)
+    report = completion_report(lake)
+    assert_rows(report.select("table_name", "row_count"), TABLE_SIZES.items())
+    assert report.inputFiles() == []
