@@ -18,12 +18,14 @@ from gridlake.session import overridden_settings
 from gridlake.sinks.appends import GrowingTable
 from gridlake.sinks.lake import scratch_lake
 from gridlake.sources.season import read_season
+from gridlake.streaming.feed import FrameLoader
 from gridlake.streaming.participation import live_participation
+from gridlake.streaming.replay import catch_up
 from gridlake.tables.frames import LABELS
 from gridlake.tables.moments import at_event, between_events
 from gridlake.tables.participation import participation, player_plays
 from gridlake.tables.positions import QB_STATS, position_rows
-from tests.builders import arrow_table, game
+from tests.builders import arrow_table, game, write_files
 
 UNWANTED_OPERATORS = ["EvalPython", "Cartesian", "NestedLoop", "Broadcast"]
 BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
@@ -214,3 +216,13 @@ def test_solver_steps_broadcast_nothing(spark, monkeypatch):
         effects = fit_effects(plays, 1.0, block_terms=2).orderBy("term").collect()
     assert [row.adjusted for row in effects] == pytest.approx([0.25, 0.5, 0.75])
     assert steps and "Broadcast" not in "".join(steps)
+
+
+def test_no_task_of_the_frame_loader_holds_all_stored_frames(spark, tmp_path, appending_plans):
+    loader = FrameLoader(spark, str(tmp_path / "landing"), str(tmp_path / "live"))
+    for week in (1, 2):
+        lines = f"gameId,playId,frameId\n1,1,0\n1,1,{week}\n"
+        write_files(tmp_path / "landing", {f"week{week}.csv": lines})
+        catch_up(loader)
+    assert sorted(row.frame_id for row in loader.read().collect()) == [0, 1, 2]
+    assert re.search("SortMergeJoin.*LeftAnti", appending_plans[-1])
