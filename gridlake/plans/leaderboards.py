@@ -41,10 +41,10 @@ QUESTIONS = {
 def answer(lake: Lake, questions: Iterable[str] = QUESTIONS) -> DataFrame:
     """The whole ranking for each ``question``: ``rank``, ``nfl_id``, ``name`` and ``measure``.
 
-    A college has no ``nfl_id``. Only the tables that the questions need are opened.
+    A college has no ``nfl_id``. Only the tables that the questions need are opened, each once.
     """
     asked = {name: QUESTIONS[name] for name in questions}
-    stored = lake.read_all(
+    stored = lake.copy_all(
         {ROSTER, *(table.name for own in asked.values() for table in own.tables)}
     )
 
