@@ -1,31 +1,38 @@
 """Keeping the full frame-level tracking beside the lake's summary tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.football import FRAME_KEY
 from gridlake.functions.plays import team_of_side
+from gridlake.operators.shares import task_count
 from gridlake.sinks.lake import Lake, scratch_lake
 from gridlake.sources.season import Season, Source, read_season
 
 ARCHIVE = "tracking_frames"
+FRAMES_PER_TASK = 600_000
 
 
 def archive_frames(season: Season, lake: Lake) -> DataFrame:
     """Replace the archive with each distinct frame of the scheduled games, and read it back.
 
     It is partitioned by week, and a game's frames lie together so that a lookup skips most files.
-    Rebalancing, unlike repartitioning, splits a game that is too large for one task.
+    Frames are shuffled once, by ranges, which split a game that is too large for one task. The sort
+    that orders the files also brings copies together.
     """
-    frames = (
-        season.tracking.distinct()
-        .join(season.games, "game_id")
-        .select(*season.tracking.columns, team_of_side().alias("team"), "week")
+    frames = season.tracking.join(season.games, "game_id").select(
+        *season.tracking.columns, team_of_side().alias("team"), "week"
     )
+    order = ["week", *FRAME_KEY]
+    values = [name for name in frames.columns if name not in order]
+    same_frame = Window.partitionBy(*order).orderBy(*values)
     path = f"{lake.root}/{ARCHIVE}/{ARCHIVE}.parquet"
     (
-        frames.hint("rebalance", "week", "game_id")
-        .sortWithinPartitions("week", *FRAME_KEY)
+        frames.repartitionByRange(task_count(season.tracking, FRAMES_PER_TASK), *order)
+        .withColumn("is_copy", F.row_number().over(same_frame) > F.rank().over(same_frame))
+        .where(~F.col("is_copy"))
+        .drop("is_copy")
+        .sortWithinPartitions(*order)
         .write.option("partitionOverwriteMode", "static")
         .parquet(path, mode="overwrite", partitionBy="week")
     )

@@ -12,6 +12,7 @@ from gridlake import storage
 from gridlake.catalog import JOBS
 from gridlake.operators.joins import join_summary
 from gridlake.operators.ridge import fit_effects
+from gridlake.plans.archive import archive_frames
 from gridlake.plans.leaderboards import QUESTIONS
 from gridlake.profiling.browse import lookup
 from gridlake.session import overridden_settings
@@ -25,7 +26,7 @@ from gridlake.tables.frames import LABELS
 from gridlake.tables.moments import at_event, between_events
 from gridlake.tables.participation import participation, player_plays
 from gridlake.tables.positions import QB_STATS, position_rows
-from tests.builders import arrow_table, game, write_files
+from tests.builders import arrow_table, frame, game, write_files
 
 UNWANTED_OPERATORS = ["EvalPython", "Cartesian", "NestedLoop", "Broadcast"]
 BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
@@ -227,3 +228,18 @@ def test_no_task_of_the_frame_loader_holds_all_stored_frames(spark, tmp_path, ap
         catch_up(loader)
     assert sorted(row.frame_id for row in loader.read().collect()) == [0, 1, 2]
     assert re.search("SortMergeJoin.*LeftAnti", appending_plans[-1])
+
+
+def test_archived_frames_are_shuffled_and_sorted_once(spark, season_of, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    tracking = [frame(1, x=1.0), frame(1, x=None), frame(None), frame(1, 2)] * 2
+    season = read_season(spark, season_of(tracking=tracking, games=[game()]))
+    with overridden_settings(spark, SMALL_IS_BROADCAST):
+        assert archive_frames(season, scratch_lake(spark)).count() == 4
+    assert re.findall(r"\b(Sort|Exchange|\w*Aggregate)\b", *plans) == ["Sort", "Exchange"]
