@@ -36,4 +36,4 @@ def query_lake_sql(
     """Write the lake and query it; by default for the size and weight of each team's units."""
     lake = scratch_lake(spark)
     lake.write_all(stage_lake(read_season(spark, source)))
-    return lake.sql(statement)
+    return lake.sql(statement, whole_tables=True)

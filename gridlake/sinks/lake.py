@@ -114,14 +114,18 @@ class Lake:
             raise UnfinishedTableError(f"{self.root} holds a trial build; build it in full first")
         run_concurrently(self.spark, replace, tables)
 
-    def create_views(self) -> None:
-        """Make the seven tables available to the session's SQL under their names."""
-        for name, rows in self.read_all().items():
+    def create_views(self, whole_tables: bool = False) -> None:
+        """Make the seven tables available to the session's SQL under their names.
+
+        With ``whole_tables`` they are those of :meth:`scan_all`, which suits statements that
+        do not pick teams or games.
+        """
+        for name, rows in (self.scan_all() if whole_tables else self.read_all()).items():
             rows.createOrReplaceTempView(name)
 
-    def sql(self, statement: str) -> DataFrame:
-        """Run any SQL over the tables as they are stored now."""
-        self.create_views()
+    def sql(self, statement: str, whole_tables: bool = False) -> DataFrame:
+        """Run any SQL over the tables as they are stored now; see :meth:`create_views`."""
+        self.create_views(whole_tables)
         return self.spark.sql(statement)
 
     def update_log(self, name: str) -> UpdateLog:

@@ -39,6 +39,7 @@ WHOLE_LAKE_JOBS = [
     "refresh_lake",
     "build_lake_from_files",
     "lake_leaderboards",
+    "query_lake_sql",
 ]
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
