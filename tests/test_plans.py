@@ -40,6 +40,7 @@ WHOLE_LAKE_JOBS = [
     "build_lake_from_files",
     "lake_leaderboards",
     "query_lake_sql",
+    "build_lake",
 ]
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
