@@ -15,6 +15,7 @@ from gridlake.functions.geometry import (
 )
 from gridlake.functions.times import seconds_between
 from gridlake.operators.neighbors import nearest_neighbors
+from gridlake.operators.shares import task_count
 from gridlake.sources.season import Source, read_season
 from gridlake.tables.frames import track_steps, without_ball
 
@@ -22,6 +23,7 @@ LONGEST_FILLED_GAP = 4
 CELL_YARDS = 5
 SHAPE_POINTS = 7
 SIMILAR_RUNS = 5
+POSITIONS_PER_TASK = 600_000
 
 
 def player_play_movement(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,6 +97,7 @@ def route_shapes(tracking: DataFrame) -> DataFrame:
     """Each run's ``id`` and ``vector``: seven evenly spaced points, relative to its start.
 
     Runs to the left are turned around, so that the same route has the same shape both ways.
+    One shuffle by track serves to drop copies, number the frames and pick the points.
     """
     track = Window.partitionBy(*TRACK_KEY)
     index, last_index = F.col("index"), F.col("last_index")
@@ -113,6 +116,7 @@ def route_shapes(tracking: DataFrame) -> DataFrame:
         without_ball(tracking)
         .where(is_located())
         .select(*FRAME_KEY, "x", "y", "play_direction", has_route)
+        .repartition(task_count(tracking, POSITIONS_PER_TASK), *TRACK_KEY)
         .distinct()
         .withColumn("index", F.row_number().over(track.orderBy("frame_id")) - 1)
         .withColumn("last_index", F.max(index).over(track))

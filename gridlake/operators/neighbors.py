@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.operators.reduce import union_all
+from gridlake.operators.shares import task_count
 from gridlake.storage import materialize
 
 # The task functions travel with the job, so executors need not have this package installed.
@@ -26,6 +27,7 @@ _MAX_PIVOTS = 1024
 # Deeper splits do not overlap, so that a point's copies stop multiplying.
 _OVERLAPPING_LEVELS = 2
 _POINTS_PER_SLICE = 50_000
+_POINTS_PER_TASK = 25_000
 _ROWS_PER_BLOCK = 256
 _TIE_WIDTH = 1e-12
 # Cells vary in size, so they are aimed this many times below the limit.
@@ -63,7 +65,7 @@ def _split(crowded: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
     """
 
     def join_pivots(points: pa.Table, pivots: pa.Table) -> pa.Table:
-        members = points.select(["id", "vector"])
+        members = points.select(["id", "vector", "region"])
         if not points.num_rows or not pivots.num_rows:
             return members.append_column("cell", points["next_cell"])
         rows, nearest = _closest(_vectors(points), _vectors(pivots), overlap, spread_ties=True)
@@ -78,6 +80,7 @@ def _split(crowded: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
         F.pmod(F.xxhash64("id"), slices).alias("slice"),
         "id",
         "vector",
+        "region",
         F.xxhash64("cell").alias("next_cell"),
     )
     pivots = (
@@ -88,14 +91,19 @@ def _split(crowded: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
     return (
         points.groupBy("cell", "slice")
         .cogroup(pivots.groupBy("cell", "slice"))
-        .applyInArrow(join_pivots, crowded.select("id", "vector", "cell").schema)
+        .applyInArrow(join_pivots, crowded.select("id", "vector", "region", "cell").schema)
     )
 
 
 def _carve(level: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
-    """Split the cells of ``level`` until none has more than ``max_cell_points``."""
+    """Split the cells of ``level`` until none has more than ``max_cell_points``.
+
+    A cell's ``region`` is the cell of the first split from which it stems.
+    """
     finished = []
     while True:
+        if len(finished) <= 1:
+            level = level.withColumn("region", F.col("cell"))
         sizes = level.groupBy("cell").agg(F.count("*").alias("size"))
         crowded = materialize(sizes.where(F.col("size") > max_cell_points), "crowded-cells")
         finished.append(level.join(crowded, "cell", "left_anti"))
@@ -105,10 +113,12 @@ def _carve(level: DataFrame, overlap: int, max_cell_points: int) -> DataFrame:
         level = materialize(_split(level.join(crowded, "cell"), copies, max_cell_points), "cells")
 
 
-def _search(cells: DataFrame, count: int, reserves: pa.Table) -> DataFrame:
+def _search(cells: DataFrame, count: int, reserves: pa.Table, tasks: int) -> DataFrame:
     """Pair each point with the ``count`` nearest in each of its cells.
 
     A cell with too few points also offers them the ``reserves``, so that none comes up short.
+    A region's cells share points, and so find many pairs repeatedly. They go to the same task,
+    where those repeats can be folded before they are shuffled.
     """
 
     def search_cell(cell: pa.Table) -> pa.Table:
@@ -128,7 +138,8 @@ def _search(cells: DataFrame, count: int, reserves: pa.Table) -> DataFrame:
         )
 
     schema = cells.select("id", F.col("id").alias("neighbor"), F.lit(0.0).alias("distance")).schema
-    pairs = cells.groupBy("cell").applyInArrow(search_cell, schema)
+    by_cell = cells.repartition(tasks, "region").groupBy("region", "cell")
+    pairs = by_cell.applyInArrow(search_cell, schema)
     return pairs.where(F.col("id") != F.col("neighbor"))
 
 
@@ -144,9 +155,9 @@ def nearest_neighbors(
     stored = materialize(points.select("id", "vector", root_cell), "points")
     reserves = stored.drop("cell").orderBy("id").limit(count + 1).toArrow()
     by_distance = Window.partitionBy("id").orderBy("distance", "neighbor")
+    tasks = task_count(stored, _POINTS_PER_TASK)
     return (
-        _search(_carve(stored, overlap, max_cell_points), count, reserves)
-        .repartition("id")
+        _search(_carve(stored, overlap, max_cell_points), count, reserves, tasks)
         .groupBy("id", "neighbor")
         .agg(F.min("distance").alias("distance"))
         .withColumn("neighbor_rank", F.row_number().over(by_distance))

@@ -246,3 +246,10 @@ def test_archived_frames_are_shuffled_and_sorted_once(spark, season_of, monkeypa
     with overridden_settings(spark, SMALL_IS_BROADCAST):
         assert archive_frames(season, scratch_lake(spark)).count() == 4
     assert re.findall(r"\b(Sort|Exchange|\w*Aggregate)\b", *plans) == ["Sort", "Exchange"]
+
+
+def test_similar_routes_shuffle_frames_once_and_fold_pairs_first(plans_of):
+    shapes, *_, search = plans_of("similar_routes")
+    assert shapes.count("Exchange") == 1
+    after_search = search.partition("FlatMapGroupsInArrow")[0]
+    assert "partial_min(distance" in after_search.rpartition("Exchange")[2]
