@@ -99,8 +99,8 @@ class PartitionedTable:
     def file_sizes(self) -> DataFrame:
         """One row per stored data file: its partition, ``file_path`` and number of ``rows``."""
         return (
-            self.read()
-            .groupBy(*self.partition_by, "_metadata.file_path")
+            self.scan([*self.partition_by, "file_path"])
+            .groupBy(*self.partition_by, "file_path")
             .agg(F.count("*").alias("rows"))
         )
 
