@@ -1,11 +1,12 @@
 """A stored roster of each player's present team and number, kept up to date by merging."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.football import INSTANT_KEY
+from gridlake.football import INSTANT_KEY, TRACK_KEY
 from gridlake.functions.plays import team_of_side
 from gridlake.functions.times import utc_date
 from gridlake.operators.reduce import last_per_key
@@ -35,11 +36,27 @@ def current_roster_table(spark: SparkSession, path: str) -> Versions:
     return Versions(spark, path, CURRENT_ROSTER_SCHEMA)
 
 
+def _track_ends(frames: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The greatest ``frame_time`` of each ``key``, and the greatest ``frame_id`` at that time.
+
+    The two are packed into one number, with nulls lowest. That makes this a plain hash aggregate,
+    which folds frames as they are read; for the greatest of a struct, Spark would sort them all.
+    """
+
+    def time_part(time: Column) -> Column:
+        return F.coalesce(F.unix_micros(time), F.lit(-(2**63))).cast("decimal(19)") * 2**33
+
+    no_frame = -(2**31) - 1
+    packed = time_part(F.col("frame_time")) + F.coalesce("frame_id", F.lit(no_frame))
+    frame_id = (F.max(packed) - time_part(F.max("frame_time"))).try_cast("int")
+    return frames.groupBy(*key).agg(
+        F.max("frame_time").alias("frame_time"), frame_id.alias("frame_id")
+    )
+
+
 def _last_frames(tracking: DataFrame, *also_by: str) -> DataFrame:
     """Each player's last frame of each game: the only ones that can win a merge."""
-    frames = without_ball(tracking).select(
-        *also_by, "nfl_id", "frame_time", *INSTANT_KEY, "side", *ROSTER_LABELS
-    )
+    frames = _track_ends(without_ball(tracking), [*also_by, *TRACK_KEY, "side", *ROSTER_LABELS])
     return last_per_key(
         frames, ["nfl_id", "game_id", *also_by], ["frame_time", "play_id", "frame_id"]
     )

@@ -26,7 +26,7 @@ from gridlake.tables.frames import LABELS
 from gridlake.tables.moments import at_event, between_events
 from gridlake.tables.participation import participation, player_plays
 from gridlake.tables.positions import QB_STATS, position_rows
-from tests.builders import arrow_table, frame, game, write_files
+from tests.builders import arrow_table, at, frame, game, write_files
 
 UNWANTED_OPERATORS = ["EvalPython", "Cartesian", "NestedLoop", "Broadcast"]
 BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
@@ -255,3 +255,16 @@ def test_similar_routes_shuffle_frames_once_and_fold_pairs_first(plans_of):
     assert shapes.count("Exchange") == 1
     after_search = search.partition("FlatMapGroupsInArrow")[0]
     assert "partial_min(distance" in after_search.rpartition("Exchange")[2]
+
+
+def test_roster_merges_fold_frames_before_they_sort_them(spark, season_of, plans_of):
+    before_scan = plans_of("upsert_current_roster")[0].partition("/tracking.parquet")[0]
+    assert re.findall(r"\w*Aggregate|Exchange|Sort", before_scan)[-1] == "HashAggregate"
+
+    tracking = [
+        frame(1, 2**31 - 1, frame_time=at(1), jersey_number=1),
+        frame(1, -2, frame_time=at(2), jersey_number=1),
+        frame(1, -1, frame_time=at(2), jersey_number=2),
+    ]
+    roster = JOBS["upsert_current_roster"](spark, season_of(tracking=tracking, games=[game()]))
+    assert [row.jersey_number for row in roster.collect()] == [2]
