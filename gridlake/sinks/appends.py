@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.operators.joins import near_any
 from gridlake.operators.reduce import last_per_key
 from gridlake.sources.schemas import Schema, ddl
 from gridlake.storage import make_folder, materialize
 
+# About the most rows, arriving and stored together, that one task merges or sorts for writing.
+ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class GrowingTable:
@@ -31,15 +36,30 @@ class GrowingTable:
     def append_new(self, rows: DataFrame) -> None:
         """Add the new ones among ``rows``, sorted by key so that later appends can skip them."""
         rows = rows.select(*self.schema)
-        unseen = (
-            self._unseen_keys(rows).orderBy(*self.key) if self.key else rows.exceptAll(self.read())
-        )
+        unseen = self._unseen_keys(rows) if self.key else rows.exceptAll(self.read())
         unseen.write.parquet(self.path, mode="append")
 
     def _unseen_keys(self, rows: DataFrame) -> DataFrame:
+        """One row for each key that is not stored yet, in key order.
+
+        Keys take so little space on disk that Spark, which goes by bytes, would broadcast millions
+        of them or hand them to one task. So their number decides how many tasks merge them.
+        """
         arriving, stored = materialize(last_per_key(rows, self.key), "arriving"), self.read()
         if self.schema[self.key[0]] in ("int", "bigint"):
             stored = stored.where(near_any(arriving, self.key[0]))
-        is_same = [arriving[name].eqNullSafe(stored[name]) for name in self.key]
-        # Sorted keys take so little space on disk that Spark would broadcast millions of them.
-        return arriving.join(stored.hint("merge"), is_same, "left_anti")
+        arrivals, key = arriving.count(), F.struct(*self.key).alias("_key")
+        mergers = max(
+            ceil((arrivals + stored.count()) / ROWS_PER_TASK),
+            self.spark.sparkContext.defaultParallelism,
+        )
+        # Within a struct, null equals null.
+        known = stored.select(key).repartition(mergers, "_key").hint("merge")
+        return (
+            arriving.select("*", key)
+            .repartition(mergers, "_key")
+            .join(known, "_key", "left_anti")
+            .drop("_key")
+            .repartitionByRange(max(1, ceil(arrivals / ROWS_PER_TASK)), *self.key)
+            .sortWithinPartitions(*self.key)
+        )

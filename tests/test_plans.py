@@ -16,6 +16,7 @@ from gridlake.plans.archive import archive_frames
 from gridlake.plans.leaderboards import QUESTIONS
 from gridlake.profiling.browse import lookup
 from gridlake.session import overridden_settings
+from gridlake.sinks import appends
 from gridlake.sinks.appends import GrowingTable
 from gridlake.sinks.lake import scratch_lake
 from gridlake.sources.season import read_season
@@ -235,6 +236,17 @@ def test_no_task_of_the_frame_loader_holds_all_stored_frames(spark, tmp_path, ap
     assert re.search("SortMergeJoin.*LeftAnti", appending_plans[-1])
 
 
+def test_an_append_takes_more_tasks_as_the_rows_grow(spark, tmp_path, appending_plans, monkeypatch):
+    monkeypatch.setattr(appends, "ROWS_PER_TASK", 100, raising=False)
+    table = GrowingTable(spark, str(tmp_path), {"id": "bigint", "part": "int"}, ["id", "part"])
+    for size in (1000, 2000):
+        table.append_new(spark.range(size).selectExpr("id", "int(nullif(id % 2, 0)) AS part"))
+    assert sorted(row.id for row in table.read().collect()) == list(range(2000))
+    mergers = str(max(30, spark.sparkContext.defaultParallelism))
+    shuffles = re.findall(r"Exchange (\w+)partitioning\(.*, (\d+)\)", appending_plans[-1])
+    assert shuffles == [("range", "20"), ("hash", mergers), ("hash", mergers)]
+
+
 def test_archived_frames_are_shuffled_and_sorted_once(spark, season_of, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
