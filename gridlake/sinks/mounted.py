@@ -9,7 +9,7 @@ import os
 import re
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from urllib.parse import unquote
 from uuid import uuid4
@@ -33,6 +33,8 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 _BATCH_ROWS = 4096
 _ROW_GROUP_ROWS = 250_000
+# In a file of fewer rows, a dictionary page for each column costs time and saves no space.
+_DICTIONARY_ROWS = 64
 
 
 def folder_of(partition: Mapping[str, object]) -> str:
@@ -75,8 +77,12 @@ def _pieces(
 
 
 def _write_file(path: str, pieces: Iterator[pa.RecordBatch]) -> None:
-    group = [next(pieces)]
-    options = {"store_schema": False, "write_page_checksum": True}
+    group = list(islice(pieces, 2))
+    options = {
+        "store_schema": False,
+        "write_page_checksum": True,
+        "use_dictionary": sum(map(len, group)) >= _DICTIONARY_ROWS,
+    }
     with (
         pa.output_stream(path, compression=None, buffer_size=1 << 16) as stream,
         pq.ParquetWriter(stream, group[0].schema, **options) as writer,

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,10 +96,13 @@ def position_rows(season: Season, tables: Iterable[PositionTable] = POSITION_TAB
     To place further positions, pass a table with a longer list, such as
     ``dataclasses.replace(SAFETIES_STATS, positions=["SS", "FS", "S"])``.
     """
-    table_name = F.coalesce(*(F.when(table.takes(), table.name) for table in tables))
+    conditions = [(table.takes(), table.name) for table in tables]
+    table_name = F.coalesce(*(F.when(takes, name) for takes, name in conditions))
+    # Unlike a test of the name, this lets Spark drop unwanted plays and players before the join.
+    is_taken = reduce(or_, (takes for takes, _ in conditions))
     return (
         player_plays(season, *POSITION_LABELS)
+        .where(is_taken)
         .withColumnRenamed("yards_to_go", "yds_to_go")
         .select(table_name.alias("table_name"), *QUARTERBACK_SCHEMA)
-        .where(F.col("table_name").isNotNull())
     )

@@ -26,7 +26,7 @@ from gridlake.streaming.replay import catch_up
 from gridlake.tables.frames import LABELS
 from gridlake.tables.moments import at_event, between_events
 from gridlake.tables.participation import participation, player_plays
-from gridlake.tables.positions import QB_STATS, position_rows
+from gridlake.tables.positions import QB_STATS, RECEIVER_TABLES, position_rows
 from tests.builders import arrow_table, at, frame, game, write_files
 
 UNWANTED_OPERATORS = ["EvalPython", "Cartesian", "NestedLoop", "Broadcast"]
@@ -171,6 +171,12 @@ def test_frames_are_pruned_and_folded_before_any_shuffle(spark, small_dir):
     assert "HashAggregate" in first_step
 
 
+def test_receivers_are_joined_to_completed_passes_only(spark, small_dir):
+    joined = plan_of(position_rows(read_season(spark, small_dir), RECEIVER_TABLES))
+    [scan] = [line for line in joined.splitlines() if "/plays.parquet" in line]
+    assert "EqualTo(pass_result,C)" in scan and "EqualTo(play_type,play_type_pass)" in scan
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark):
     rows = spark.range(0, 30_000, 1, 8).withColumn("key", F.greatest("id", F.lit(20_000)))
     summary = rows.groupBy("key").count()

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,17 @@ def test_a_file_may_span_batches_and_row_groups(spark, table, monkeypatch):
     assert_rows(table.scan().agg(F.count("*"), F.count_distinct("id")), [(45_000, 45_000)])
 
 
+@pytest.mark.parametrize(("size", "has_dictionary"), [(5, False), (500, True)])
+def test_only_larger_files_get_dictionary_pages(spark, table, size, has_dictionary):
+    rows = spark.range(size).selectExpr("id", "'AAA' AS team", "1L AS game_id", "'a' AS note")
+    replace(table, max_rows_per_file=size).overwrite(rows)
+    [path] = files_in(table.path)
+    note = pq.read_metadata(f"{table.path}/{path}").row_group(0).column(1)
+    assert note.has_dictionary_page == has_dictionary and note.is_stats_set
+    for stored in (table.read(), table.scan()):
+        assert_rows(stored, rows_of(rows))
+
+
 def test_replaced_partitions_may_gain_keep_or_lose_files(spark, table):
     def games(note, sizes):
         own = [(n, "AAA", game, note) for game, size in sizes.items() for n in range(size)]
